@@ -22,6 +22,7 @@ from labelwise.operators.neighbors import (
 )
 from labelwise.operators.split import first_rows, hash_sample, sequential_holdout
 from labelwise.operators.validation import assert_unique, problem_rows, usable_rows
+from labelwise.plans import duckdb_sql as S
 from labelwise.sources.tables import COLLISION_FEATURES, read_table, table_path
 
 FEATURES = list(COLLISION_FEATURES)
@@ -184,3 +185,86 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         accuracy_summary(knn).select(F.lit("knn_5").alias("model"), "*")
     )
     return rows.select("model", "test_rows", "correct", "accuracy")
+
+
+# ------------------------------------------------- DuckDB statements of the results
+_X = ", ".join(FEATURES)
+_FINITE = S.finite(FEATURES)
+_GAUSSIAN_INPUTS = f"""
+train AS (SELECT 0 AS mkey, label, {_X} FROM collision_train WHERE {_FINITE}),
+test AS (SELECT 0 AS mkey, id AS rid, label, {_X} FROM collision_test WHERE {_FINITE}),
+{S.gaussian_ctes(FEATURES)}"""
+_KNN_INPUTS = f"""
+train AS (SELECT id, label, {_X} FROM collision_train WHERE {_FINITE}),
+test AS (SELECT id, label, {_X} FROM collision_test WHERE {_FINITE})"""
+
+GAUSSIAN_SCORES_SQL = f"WITH {_GAUSSIAN_INPUTS}\nSELECT rid AS id, label, log_score FROM scores"
+GAUSSIAN_PREDICT_SQL = f"WITH {_GAUSSIAN_INPUTS}\nSELECT rid AS id, label, prediction FROM pred"
+GAUSSIAN_HOLDOUT_SQL = f"WITH {_GAUSSIAN_INPUTS}\n{S.confusion()}"
+
+KNN_JOIN_SQL = f"WITH {_KNN_INPUTS},\n{S.knn_ctes(FEATURES, 5)}\nSELECT * FROM neighbors"
+KNN_PREDICT_SQL = f"""WITH {_KNN_INPUTS},
+{S.knn_ctes(FEATURES, 5)}
+SELECT t.id, t.label, v.prediction FROM test t JOIN votes v USING (id)"""
+KNN_HOLDOUT_SQL = f"""WITH {_KNN_INPUTS},
+{S.knn_ctes(FEATURES, 5)},
+pred AS (SELECT t.id, t.label, v.prediction FROM test t JOIN votes v USING (id)),
+acc AS ({S.accuracy()})
+SELECT (SELECT count(*) FROM train) AS train_rows, test_rows, correct, accuracy FROM acc"""
+
+KNN_K_SWEEP_SQL = f"""WITH {_KNN_INPUTS},
+{S.knn_ctes(FEATURES, 15)},
+ks AS (SELECT CAST(range AS INTEGER) AS k FROM range(1, 16)),
+kc AS (SELECT n.query_id, ks.k, n.label, count(*) AS c FROM neighbors n JOIN ks ON n.rank <= ks.k
+       GROUP BY n.query_id, ks.k, n.label),
+kv AS (SELECT query_id, k, label AS prediction FROM (
+         SELECT *, row_number() OVER (PARTITION BY query_id, k ORDER BY c DESC, label) AS r FROM kc) WHERE r = 1),
+pred AS (SELECT kv.k, t.label, kv.prediction FROM kv JOIN test t ON t.id = kv.query_id),
+acc AS ({S.accuracy(by="k")})
+SELECT ks.k, coalesce(a.test_rows, 0) AS test_rows, coalesce(a.correct, 0) AS correct, a.accuracy
+FROM ks LEFT JOIN acc a USING (k)"""
+
+CLASSIFIER_COMPARISON_SQL = f"""
+SELECT 'gaussian_nb' AS model, * FROM (WITH {_GAUSSIAN_INPUTS}
+{S.accuracy()})
+UNION ALL
+SELECT 'knn_5' AS model, * FROM (WITH {_KNN_INPUTS},
+{S.knn_ctes(FEATURES, 5)},
+pred AS (SELECT t.id, t.label, v.prediction FROM test t JOIN votes v USING (id))
+{S.accuracy()})"""
+
+_NULL_ANY = " OR ".join(f"{f} IS NULL" for f in FEATURES)
+_NON_FINITE_ANY = " OR ".join(f"NOT isfinite({f})" for f in FEATURES)
+INPUT_VALIDATION_SQL = f"""
+WITH r AS (
+  SELECT 'train' AS source, * FROM collision_train UNION ALL BY NAME SELECT 'test' AS source, * FROM collision_test),
+per AS (
+  SELECT source, id, count(*) AS copies,
+         min(CASE WHEN {_NULL_ANY} THEN 0 WHEN {_NON_FINITE_ANY} THEN 1 WHEN label IS NULL THEN 2 END) AS first
+  FROM r GROUP BY source, id),
+named AS (
+  SELECT source, id, CASE WHEN copies > 1 THEN 'repeated_id' WHEN first = 0 THEN 'null_feature'
+                          WHEN first = 1 THEN 'non_finite' WHEN first = 2 THEN 'null_label' END AS reason FROM per)
+SELECT * FROM named WHERE reason IS NOT NULL"""
+
+KEYED_VECTORS_SQL = f"SELECT id, CAST([{_X}] AS DOUBLE[]) AS features, label FROM collision_train"
+LIMIT_ROWS_SQL = "SELECT * FROM collision_train ORDER BY id LIMIT 30000"
+SEQUENTIAL_HOLDOUT_SQL = """
+WITH n AS (SELECT least(30000, CAST(floor(0.8 * count(*)) AS BIGINT)) AS n FROM collision_train),
+o AS (SELECT id, label, row_number() OVER (ORDER BY id) AS pos FROM collision_train)
+SELECT id, label, CASE WHEN pos <= n THEN 'train' ELSE 'test' END AS split FROM o, n WHERE pos <= n + n // 4"""
+
+SAMPLE_FRACTION_SQL = f"""
+SELECT 'train' AS source, id, label FROM collision_train WHERE {S.hash_unit("id", f"'{TRAIN_SAMPLE_SEED}'")} < 0.3
+UNION ALL
+SELECT 'test' AS source, id, label FROM collision_test WHERE {S.hash_unit("id", f"'{TEST_SAMPLE_SEED}'")} < 0.25"""
+
+KNN_SAMPLED_HOLDOUT_SQL = f"""WITH
+train AS (SELECT id, label, {_X} FROM collision_train
+          WHERE {_FINITE} AND {S.hash_unit("id", f"'{TRAIN_SAMPLE_SEED}'")} < 0.3),
+test AS (SELECT id, label, {_X} FROM collision_test
+         WHERE {_FINITE} AND {S.hash_unit("id", f"'{TEST_SAMPLE_SEED}'")} < 0.25),
+{S.knn_ctes(FEATURES, 5)},
+pred AS (SELECT t.id, t.label, v.prediction FROM test t JOIN votes v USING (id)),
+acc AS ({S.accuracy()})
+SELECT (SELECT count(*) FROM train) AS train_rows, test_rows, correct, accuracy FROM acc"""

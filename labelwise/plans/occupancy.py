@@ -16,6 +16,7 @@ from labelwise.operators.metrics import accuracy_for_each, accuracy_summary, con
 from labelwise.operators.neighbors import align_predictions, knn_join, majority_vote
 from labelwise.operators.readings import drop_repeated, late_readings
 from labelwise.operators.split import add_split, hash_sample, split_sizes
+from labelwise.plans import duckdb_sql as S
 from labelwise.sources.tables import OCCUPANCY_FEATURES, read_table
 
 FEATURES = list(OCCUPANCY_FEATURES)
@@ -185,3 +186,95 @@ def dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings measured over 15 minutes before an earlier-arrived reading of the same room."""
     return late_readings(readings(spark, data_dir))
+
+
+# ------------------------------------------------- DuckDB statements of the results
+_U = S.hash_unit("id")
+_ELIGIBLE = S.not_null([LABEL, *FEATURES])
+_X = ", ".join(FEATURES)
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT *, CASE WHEN {_U} < 0.7 THEN 'train' ELSE 'test' END AS split FROM room_readings"""
+
+SPLIT_SIZES_SQL = f"""
+WITH s AS (SELECT CASE WHEN {_U} < 0.7 THEN 'train' ELSE 'test' END AS split FROM room_readings)
+SELECT sides.split, (SELECT count(*) FROM s WHERE s.split = sides.split) AS n
+FROM (VALUES ('train'), ('test')) sides(split)"""
+
+CLASS_BALANCE_BY_SPLIT_SQL = f"""
+SELECT CASE WHEN {_U} < 0.7 THEN 'train' ELSE 'test' END AS split, occupancy AS label, count(*) AS n
+FROM room_readings GROUP BY 1, 2"""
+
+CLASS_COUNTS_SQL = f"""
+SELECT occupancy AS label, count(*) AS n FROM room_readings
+WHERE {_ELIGIBLE} AND {_U} < 0.7 GROUP BY occupancy"""
+
+GAUSSIAN_FIT_SQL = " UNION ALL ".join(
+    f"""
+SELECT occupancy AS label, '{f}' AS feature, count(*) AS n, avg({f}) AS mean,
+       coalesce(stddev_samp({f}), 0) AS stddev
+FROM room_readings WHERE {_ELIGIBLE} AND {_U} < 0.7 GROUP BY occupancy"""
+    for f in FEATURES
+)
+
+GAUSSIAN_HOLDOUT_SQL = f"""
+WITH e AS (SELECT *, {_U} AS u FROM room_readings WHERE {_ELIGIBLE}),
+train AS (SELECT 0 AS mkey, occupancy AS label, {_X} FROM e WHERE u < 0.7),
+test AS (SELECT 0 AS mkey, row_number() OVER () AS rid, occupancy AS label, {_X} FROM e WHERE u >= 0.7),
+{S.gaussian_ctes(FEATURES)}
+{S.confusion()}"""
+
+KFOLD_SQL = f"""
+WITH e AS (SELECT *, CAST(floor(5 * {_U}) AS INTEGER) AS fold FROM room_readings WHERE {_ELIGIBLE}),
+folds AS (SELECT CAST(range AS INTEGER) AS fold FROM range(5)),
+train AS (SELECT f.fold AS mkey, e.occupancy AS label, {", ".join("e." + c for c in FEATURES)}
+          FROM e JOIN folds f ON e.fold <> f.fold),
+test AS (SELECT fold AS mkey, row_number() OVER () AS rid, occupancy AS label, {_X} FROM e),
+{S.gaussian_ctes(FEATURES)},
+acc AS ({S.accuracy(by="mkey")})
+SELECT f.fold, coalesce(a.test_rows, 0) AS test_rows, coalesce(a.correct, 0) AS correct, a.accuracy
+FROM folds f LEFT JOIN acc a ON a.mkey = f.fold"""
+
+REPEATED_HOLDOUT_SQL = f"""
+WITH e AS (SELECT * FROM room_readings WHERE {_ELIGIBLE}),
+seeds AS (SELECT CAST(range AS INTEGER) AS seed FROM range(1, 11)),
+es AS (SELECT e.*, s.seed, {S.hash_unit("e.id", "CAST(s.seed AS VARCHAR)")} AS u FROM e CROSS JOIN seeds s),
+train AS (SELECT seed AS mkey, occupancy AS label, {_X} FROM es WHERE u < 0.7),
+test AS (SELECT seed AS mkey, row_number() OVER () AS rid, occupancy AS label, {_X} FROM es WHERE u >= 0.7),
+{S.gaussian_ctes(FEATURES)},
+acc AS ({S.accuracy(by="mkey")})
+SELECT s.seed, coalesce(a.test_rows, 0) AS test_rows, coalesce(a.correct, 0) AS correct, a.accuracy
+FROM seeds s LEFT JOIN acc a ON a.mkey = s.seed"""
+
+LEARNING_CURVE_SQL = f"""
+WITH e AS (SELECT *, {_U} AS u FROM room_readings WHERE {_ELIGIBLE}),
+steps AS (SELECT CAST(range AS INTEGER) AS step FROM range(1, 11)),
+train AS (SELECT s.step AS mkey, e.occupancy AS label, {", ".join("e." + c for c in FEATURES)}
+          FROM e JOIN steps s ON e.u < 0.7 AND e.u < 0.7 * (s.step / 10.0)),
+test AS (SELECT s.step AS mkey, row_number() OVER () AS rid, e.occupancy AS label,
+                {", ".join("e." + c for c in FEATURES)} FROM e CROSS JOIN steps s WHERE e.u >= 0.7),
+{S.gaussian_ctes(FEATURES)},
+acc AS ({S.accuracy(by="mkey")}),
+sizes AS (SELECT mkey, count(*) AS train_rows FROM train GROUP BY mkey)
+SELECT round(s.step / 10.0, 1) AS fraction, coalesce(z.train_rows, 0) AS train_rows,
+       coalesce(a.test_rows, 0) AS test_rows, coalesce(a.correct, 0) AS correct, a.accuracy
+FROM steps s LEFT JOIN acc a ON a.mkey = s.step LEFT JOIN sizes z ON z.mkey = s.step"""
+
+KNN_HOLDOUT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM room_readings WHERE {_ELIGIBLE}),
+e AS (SELECT *, {_U} AS u FROM d),
+train AS (SELECT id, occupancy AS label, {_X} FROM e WHERE u < 0.7),
+test AS (SELECT id, occupancy AS label, {_X} FROM e WHERE u >= 0.7),
+{S.knn_ctes(FEATURES, 5)},
+pred AS (SELECT t.id, t.label, v.prediction FROM test t JOIN votes v USING (id)),
+acc AS ({S.accuracy()})
+SELECT (SELECT count(*) FROM train) AS train_rows, test_rows, correct, accuracy FROM acc"""
+
+DEDUP_SQL = "SELECT DISTINCT * FROM room_readings"
+
+LATE_READINGS_SQL = """
+WITH r AS (SELECT DISTINCT id, room, date FROM room_readings),
+w AS (SELECT *, max(date) OVER (PARTITION BY room ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS later_max FROM r)
+SELECT id, room, date, (epoch_us(later_max) - epoch_us(date)) // 1000000 AS lag_seconds
+FROM w WHERE later_max > date + INTERVAL 15 MINUTE"""
