@@ -58,3 +58,11 @@ def incremental_merge(
         merge_batch(spark, path, batch, "id", "day", [day], day in done)
     table = spark.read.schema(with_day.schema).parquet(path)
     return table.select(*source.columns)
+
+
+# ------------------------------------------------- DuckDB statements of the results
+EXPORT_READINGS_SQL = "SELECT * FROM room_readings"
+STRIP_METADATA_SQL = (
+    "SELECT room, temperature, humidity, light, co2, humidity_ratio, occupancy FROM room_readings"
+)
+INCREMENTAL_MERGE_SQL = "SELECT DISTINCT * FROM room_readings"

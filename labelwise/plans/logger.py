@@ -60,3 +60,59 @@ def parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logger lines that are neither headers, blank nor well-formed readings, with the reason."""
     return L.logger_quarantine(logger_lines(spark, data_dir))
+
+
+# ------------------------------------------------- DuckDB statements of the results
+# These split at every comma, which equals the quote-aware split as long as
+# no quoted field holds a comma, as in the logger exports.
+_FIELDS = r"""
+l AS (SELECT line_id, file, line_no, regexp_replace(line, '\r$', '') AS line FROM reading_lines),
+f AS (SELECT *, list_transform(string_split(line, ','),
+                 lambda x: CASE WHEN length(x) >= 2 AND regexp_full_match(x, '".*"') THEN replace(x[2:-2], '""', '"')
+                           ELSE x END) AS fields FROM l)"""
+
+SCAN_STRINGS_SQL = f"""WITH {_FIELDS}
+SELECT file, line_no, {", ".join(f"nullif(fields[{i + 1}], '') AS {c}" for i, c in enumerate(L.LOGGER_COLUMNS))}
+FROM f WHERE line_no > 1 AND line <> ''"""
+
+_DEC = r"'[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'"
+_INT = r"'[+-]?[0-9]+'"
+_TS = r"'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
+
+
+def _missing(i: int) -> str:
+    return f"(fields[{i}] IS NULL OR fields[{i}] IN ('', 'NA'))"
+
+
+def _value(i: int, kind: str) -> str:
+    if kind == "timestamp":
+        parsed = f"try_strptime(fields[{i}], '%Y-%m-%d %H:%M:%S')"
+    else:
+        parsed = f"TRY_CAST(fields[{i}] AS {kind})"
+    return f"CASE WHEN {_missing(i)} THEN NULL ELSE {parsed} END"
+
+
+def _ok(i: int, kind: str) -> str:
+    if kind == "DOUBLE":
+        return f"({_missing(i)} OR regexp_full_match(fields[{i}], {_DEC}))"
+    if kind == "timestamp":
+        return f"({_missing(i)} OR (regexp_full_match(fields[{i}], {_TS}) AND {_value(i, kind)} IS NOT NULL))"
+    return f"({_missing(i)} OR (regexp_full_match(fields[{i}], {_INT}) AND {_value(i, kind)} IS NOT NULL))"
+
+
+_KINDS = [("id", "BIGINT"), ("date", "timestamp"), ("temperature", "DOUBLE"), ("humidity", "DOUBLE"),
+          ("light", "DOUBLE"), ("co2", "DOUBLE"), ("humidity_ratio", "DOUBLE"), ("occupancy", "INTEGER")]
+_CLASSIFIED = f"""{_FIELDS},
+hd AS (SELECT file, line AS header FROM l WHERE line_no = 1),
+s AS (SELECT f.*, CASE WHEN f.line_no = 1 OR f.line = hd.header OR f.line = '' THEN 'skipped'
+                       WHEN len(f.fields) <> 8 THEN 'field_count'
+                       WHEN NOT ({" AND ".join(_ok(i + 1, k) for i, (_, k) in enumerate(_KINDS))}) THEN 'bad_value'
+                       ELSE 'valid' END AS status
+      FROM f LEFT JOIN hd USING (file))"""
+
+PARSE_SQL = f"""WITH {_CLASSIFIED}
+SELECT file, line_no, {", ".join(f"{_value(i + 1, k)} AS {n}" for i, (n, k) in enumerate(_KINDS))}
+FROM s WHERE status = 'valid'"""
+
+QUARANTINE_SQL = f"""WITH {_CLASSIFIED}
+SELECT line_id, file, line_no, status AS reason FROM s WHERE status IN ('field_count', 'bad_value')"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from labelwise.functions.hashing import hash_fold, hash_unit
 from labelwise.operators.categorical import category_counts, fit_categorical
 from labelwise.operators.metrics import accuracy_for_each, accuracy_summary, confusion_counts
+from labelwise.plans import duckdb_sql as S
 from labelwise.sources.tables import WEATHER_ATTRIBUTES, read_table
 
 FEATURES = list(WEATHER_ATTRIBUTES)
@@ -92,3 +93,55 @@ def kfold(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     summary = accuracy_summary(predicted, LABEL, "prediction", by=["fold"])
     keys = spark.range(folds).select(F.col("id").cast("int").alias("fold"))
     return accuracy_for_each(summary, keys, "fold")
+
+
+# ------------------------------------------------- DuckDB statements of the results
+_U = S.hash_unit("obs_id")
+_A = ", ".join(FEATURES)
+_LABELLED = "SELECT * FROM weather_days WHERE play IS NOT NULL"
+
+DISTINCT_LABELS_SQL = "SELECT DISTINCT play AS label FROM weather_days WHERE play IS NOT NULL"
+
+ATTRIBUTE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, {f} AS value, play AS label, count(*) AS n "
+    f"FROM weather_days WHERE play IS NOT NULL GROUP BY {f}, play"
+    for f in FEATURES
+)
+
+_COUNT_TABLE = " UNION ALL ".join(
+    f"SELECT play AS label, '{f}' AS feature, {f} AS value FROM tr" for f in FEATURES
+)
+MODEL_TABLE_SQL = f"""
+WITH tr AS (SELECT * FROM weather_days WHERE play IS NOT NULL AND {_U} < 0.7),
+cls AS (SELECT play AS label, count(*) AS class_n FROM tr GROUP BY play),
+cnt AS (SELECT label, feature, value, count(*) AS n FROM ({_COUNT_TABLE}) GROUP BY label, feature, value)
+SELECT cnt.label, feature, value, n, class_n FROM cnt JOIN cls USING (label)"""
+
+_SPLIT = f"""
+e AS (SELECT *, {_U} AS u FROM ({_LABELLED})),
+train AS (SELECT 0 AS mkey, play AS label, {_A} FROM e WHERE u < 0.7)"""
+_DISTINCT_TEST = f"""{_SPLIT},
+test AS (SELECT DISTINCT 0 AS mkey, obs_id AS rid, play AS label, {_A} FROM e WHERE u >= 0.7),
+{S.categorical_ctes(FEATURES)}"""
+_ALL_TEST = f"""{_SPLIT},
+test AS (SELECT 0 AS mkey, row_number() OVER () AS rid, obs_id, play AS label, {_A} FROM e WHERE u >= 0.7),
+{S.categorical_ctes(FEATURES)}"""
+
+SCORES_SQL = f"WITH {_DISTINCT_TEST}\nSELECT rid AS obs_id, label, log_score FROM scores"
+PREDICTIONS_SQL = f"WITH {_DISTINCT_TEST}\nSELECT rid AS obs_id, label, prediction FROM pred"
+OUTCOMES_SQL = f"""WITH {_ALL_TEST}
+SELECT t.obs_id, p.label, p.prediction, p.label = p.prediction AS correct FROM pred p JOIN test t USING (rid)"""
+HOLDOUT_SQL = f"WITH {_ALL_TEST}\n{S.confusion()}"
+
+KFOLD_SQL = f"""
+WITH e AS (SELECT *, CAST(floor(5 * {_U}) AS INTEGER) AS fold FROM ({_LABELLED})),
+folds AS (SELECT CAST(range AS INTEGER) AS fold FROM range(5)),
+train AS (SELECT f.fold AS mkey, e.play AS label, {", ".join("e." + a for a in FEATURES)}
+          FROM e JOIN folds f ON e.fold <> f.fold),
+test AS (SELECT fold AS mkey, row_number() OVER () AS rid, play AS label, {_A} FROM e),
+{S.categorical_ctes(FEATURES)},
+acc AS ({S.accuracy(by="mkey")})
+SELECT f.fold, coalesce(a.test_rows, 0) AS test_rows, coalesce(a.correct, 0) AS correct, a.accuracy
+FROM folds f LEFT JOIN acc a ON a.mkey = f.fold"""
+
+

@@ -17,6 +17,7 @@ from labelwise.operators.split import add_split
 from labelwise.session import run_folder
 from labelwise.sources import lines as L
 from labelwise.sources.csv import write_csv
+from labelwise.plans import duckdb_sql as S
 from labelwise.sources.tables import WINE_FEATURES, read_table
 
 FEATURES = list(WINE_FEATURES)
@@ -123,3 +124,69 @@ def white_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def red_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per red wine row and measurement, with the row's grade."""
     return unpivot_features(read_table(spark, data_dir, "wine_red"), "sample_id", FEATURES, "quality")
+
+
+# ------------------------------------------------- DuckDB statements of the results
+_LAB_LINES = r"""
+l AS (SELECT line_id, file, line_no, regexp_replace(line, '\r$', '') AS line FROM wine_lines),
+h AS (SELECT line AS header FROM l WHERE line_no = 1 ORDER BY file LIMIT 1),
+c AS (SELECT l.*, string_split(l.line, ';') AS fields, len(string_split(h.header, ';')) AS width,
+             l.line = h.header AS is_header FROM l, h),
+v AS (SELECT *, CASE WHEN is_header THEN 'header'
+                     WHEN len(fields) <> width THEN 'field_count'
+                     WHEN NOT list_bool_and(list_transform(fields,
+                          lambda f: regexp_full_match(trim(f), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')))
+                     THEN 'not_numeric' ELSE 'valid' END AS status FROM c),
+ex AS (SELECT line_id, list_transform(fields, lambda f: CAST(trim(f) AS DOUBLE)) AS vals FROM v WHERE status = 'valid')"""
+
+DELIMITED_TEXT_SCAN_SQL = r"""
+SELECT file, line_no, string_split(regexp_replace(line, '\r$', ''), ';') AS fields FROM wine_lines"""
+
+STRIP_HEADER_ROWS_SQL = f"WITH {_LAB_LINES}\nSELECT file, line_no, fields FROM v WHERE NOT is_header"
+
+QUARANTINE_SQL = f"""WITH {_LAB_LINES}
+SELECT line_id, file, line_no, status AS reason FROM v WHERE status IN ('field_count', 'not_numeric')"""
+
+FILE_SUMMARY_SQL = f"""WITH {_LAB_LINES}
+SELECT file, count(*) AS lines, count(*) FILTER (WHERE status = 'header') AS header_lines,
+       count(*) FILTER (WHERE status = 'valid') AS valid_lines,
+       count(*) FILTER (WHERE status IN ('field_count', 'not_numeric')) AS rejected_lines
+FROM v GROUP BY file"""
+
+LABELED_VECTORS_SQL = f"""WITH {_LAB_LINES}
+SELECT line_id, vals[1:len(vals) - 1] AS features, vals[len(vals)] AS label FROM ex"""
+
+_GRADE_FEATURES = [f"x{j}" for j in range(1, 12)]
+_GRADE_INPUTS = f"""{_LAB_LINES},
+w AS (SELECT line_id, vals[len(vals)] AS label, {", ".join(f"vals[{j}] AS x{j}" for j in range(1, 12))},
+             {S.hash_unit("line_id")} AS u FROM ex),
+train AS (SELECT 0 AS mkey, label, {", ".join(_GRADE_FEATURES)} FROM w WHERE u < 0.7),
+test AS (SELECT 0 AS mkey, line_id AS rid, label, {", ".join(_GRADE_FEATURES)} FROM w WHERE u >= 0.7),
+{S.gaussian_ctes(_GRADE_FEATURES)}"""
+
+GNB_HOLDOUT_SQL = f"WITH {_GRADE_INPUTS}\n{S.accuracy()}"
+GNB_CONFUSION_SQL = f"WITH {_GRADE_INPUTS}\n{S.confusion()}"
+
+_TAGGED = "SELECT *, 1 AS color FROM wine_red UNION ALL SELECT *, 0 AS color FROM wine_white"
+TAGGED_MERGE_SQL = _TAGGED
+
+COLOUR_HOLDOUT_SQL = f"""
+WITH m AS ({_TAGGED}),
+e AS (SELECT *, {S.hash_unit("sample_id")} AS u FROM m WHERE {S.not_null(FEATURES)}),
+train AS (SELECT 0 AS mkey, color AS label, {", ".join(FEATURES)} FROM e WHERE u < 0.7),
+test AS (SELECT 0 AS mkey, row_number() OVER () AS rid, color AS label, {", ".join(FEATURES)} FROM e WHERE u >= 0.7),
+{S.gaussian_ctes(FEATURES)}
+{S.confusion()}"""
+
+WHITE_FEATURE_STATS_SQL = " UNION ALL ".join(
+    f"""
+SELECT quality AS label, '{f}' AS feature, count({f}) AS n, avg({f}) AS mean,
+       CASE WHEN count({f}) = 1 THEN 0 ELSE stddev_samp({f}) END AS stddev
+FROM wine_white WHERE quality IS NOT NULL GROUP BY quality"""
+    for f in FEATURES
+)
+
+RED_UNPIVOT_SQL = " UNION ALL ".join(
+    f"SELECT sample_id, '{f}' AS feature, CAST({f} AS DOUBLE) AS value, quality AS label FROM wine_red"
+    for f in FEATURES
+)

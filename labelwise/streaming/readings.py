@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from labelwise.operators.categorical import category_counts
 from labelwise.operators.gaussian import fit_gaussian
+from labelwise.plans import duckdb_sql as S
 from labelwise.session import run_folder
 from labelwise.sources.tables import OCCUPANCY_FEATURES, WEATHER_ATTRIBUTES, read_table
 
@@ -218,3 +219,41 @@ def categorical_counts_stream(spark: SparkSession, data_dir: str, work: str | No
     # sum of its counts over any one attribute.
     sizes = latest.where(F.col("feature") == features[0]).groupBy("label").agg(F.sum("n").alias("class_n"))
     return latest.join(sizes, "label").select("label", "feature", "value", "n", "class_n")
+
+
+# ------------------------------------------------- DuckDB statements of the results
+_MEASURED = S.not_null(FEATURES)
+_X = ", ".join(FEATURES)
+
+DEDUP_SQL = "SELECT DISTINCT * FROM room_readings"
+
+HOURLY_OCCUPANCY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM room_readings)
+SELECT room, date_trunc('hour', date) AS hour, count(*) AS readings,
+       count(*) FILTER (WHERE occupancy = 1) AS occupied, avg(co2) AS mean_co2
+FROM r GROUP BY room, date_trunc('hour', date)"""
+
+GAUSSIAN_FIT_SQL = " UNION ALL ".join(
+    f"""
+SELECT occupancy AS label, '{f}' AS feature, count(*) AS n, avg({f}) AS mean, coalesce(stddev_samp({f}), 0) AS stddev
+FROM (SELECT DISTINCT * FROM room_readings WHERE occupancy IS NOT NULL AND {_MEASURED}) GROUP BY occupancy"""
+    for f in FEATURES
+)
+
+OCCUPANCY_SCORING_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM room_readings),
+train AS (SELECT 0 AS mkey, occupancy AS label, {_X} FROM d
+          WHERE occupancy IS NOT NULL AND {_MEASURED} AND date < TIMESTAMP '2026-05-01 00:00:00'),
+test AS (SELECT 0 AS mkey, id AS rid, occupancy AS label, {_X} FROM d
+         WHERE {_MEASURED} AND date >= TIMESTAMP '2026-05-01 00:00:00'),
+{S.gaussian_ctes(FEATURES)}
+SELECT d.id, d.room, d.date, d.occupancy, p.prediction FROM pred p JOIN d ON d.id = p.rid"""
+
+_WEATHER_LONG = " UNION ALL ".join(
+    f"SELECT play AS label, '{f}' AS feature, {f} AS value FROM w" for f in WEATHER_ATTRIBUTES
+)
+CATEGORICAL_COUNTS_SQL = f"""
+WITH w AS (SELECT * FROM weather_days WHERE play IS NOT NULL),
+cls AS (SELECT play AS label, count(*) AS class_n FROM w GROUP BY play),
+cnt AS (SELECT label, feature, value, count(*) AS n FROM ({_WEATHER_LONG}) GROUP BY label, feature, value)
+SELECT cnt.label, feature, value, n, class_n FROM cnt JOIN cls USING (label)"""
