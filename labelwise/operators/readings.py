@@ -7,7 +7,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelwise.session import default_parallelism
 
 
 def drop_repeated(df: DataFrame, key: str) -> DataFrame:
@@ -73,7 +72,7 @@ def _id_cuts(df: DataFrame, id_col: str, block_rows: int) -> list:
     One pass over the ids; only the cut points reach the driver.
     """
     total = df.count()
-    blocks = max(1, math.ceil(total / block_rows), default_parallelism(df.sparkSession))
+    blocks = max(1, math.ceil(total / block_rows))
     if blocks <= 1 or total == 0:
         return []
     probs = [i / blocks for i in range(1, blocks)]
