@@ -12,8 +12,10 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A timestamp written as yyyy-MM-dd HH:mm:ss.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# Splits at commas that are outside double quotes.
-_CSV_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One comma-led field: a double-quoted text (doubled quotes inside) or a run
+# of non-commas.  Matched against ',' + line, it reads the fields left to
+# right in one linear pass.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def strip_cr(line) -> Column:
@@ -29,9 +31,13 @@ def split_keep_empty(line, sep: str) -> Column:
 
 
 def split_csv_fields(line) -> Column:
-    """Split a comma-separated line at commas outside double quotes and unquote each field."""
+    """Split a comma-separated line at commas outside double quotes and unquote each field.
+
+    An empty line is one empty field.
+    """
     line = F.col(line) if isinstance(line, str) else line
-    return F.transform(F.split(line, _CSV_COMMA, -1), unquote)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    return F.transform(F.when(line == "", F.array(F.lit(""))).otherwise(raw), unquote)
 
 
 def unquote(field: Column) -> Column:

@@ -60,46 +60,93 @@ def nearest_in_block(
     query_x: np.ndarray,
     k: int,
     chunk_cells: int = 4_000_000,
+    group: int = 64,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Indices into the training block and squared distances of each query's k nearest rows.
 
     Returns two (queries, min(k, t)) arrays ordered by (distance, training id).
+
+    Candidates come from the expansion |q|^2 + |t|^2 - 2 q.t, one matrix
+    product per chunk of queries.  Its rounding error is below
+    ``slack = 8 * (d + 4) * eps * (|q|^2 + max |t|^2)``.  The training rows
+    are cut into groups of ``group``; the k-th smallest group minimum is an
+    upper bound of the k-th smallest expanded value, so every row within
+    twice the slack of it sits in a group whose minimum is too.  Only those
+    groups are searched; the kept rows provably include the exact k nearest,
+    ties included.  They are then scored exactly, summing squared
+    differences feature by feature, and ordered by (distance, id).
     """
     order = np.argsort(train_ids, kind="stable")
-    t, d = train_x.shape
+    tx = np.ascontiguousarray(train_x[order], dtype=np.float64)
+    t, d = tx.shape
     kk = min(k, t)
     q_total = query_x.shape[0]
     sel_all = np.empty((q_total, kk), dtype=np.int64)
     val_all = np.empty((q_total, kk), dtype=np.float64)
-    tx = train_x[order]
+    t_norm = np.einsum("ij,ij->i", tx, tx)
+    t_norm_max = float(t_norm.max()) if t else 0.0
+    # [-2 t, |t|^2, 1] so that [q, 1, |q|^2] times it is the expanded distance.
+    right = np.hstack([-2.0 * tx, t_norm[:, None], np.ones((t, 1))]).T.copy()
+    slack_share = 8.0 * np.finfo(np.float64).eps * (d + 4)
+    full = (t // group) * group
+    n_groups = full // group + (1 if full < t else 0)
+    offsets = np.arange(group)
     step = max(1, chunk_cells // max(t, 1))
     for start in range(0, q_total, step):
-        qx = query_x[start : start + step]
-        d2 = np.zeros((qx.shape[0], t), dtype=np.float64)
-        for j in range(d):
-            diff = qx[:, j : j + 1] - tx[:, j][None, :]
-            d2 += diff * diff
-        if kk < t:
-            sel = np.argpartition(d2, kk - 1, axis=1)[:, :kk]
+        qx = np.ascontiguousarray(query_x[start : start + step], dtype=np.float64)
+        rows = qx.shape[0]
+        q_norm = np.einsum("ij,ij->i", qx, qx)
+        approx = np.hstack([qx, np.ones((rows, 1)), q_norm[:, None]]) @ right
+        minima = np.empty((rows, n_groups), dtype=np.float64)
+        if full:
+            minima[:, : full // group] = approx[:, :full].reshape(rows, full // group, group).min(axis=2)
+        if full < t:
+            minima[:, -1] = approx[:, full:].min(axis=1)
+        if kk < n_groups:
+            bound = np.partition(minima, kk - 1, axis=1)[:, kk - 1]
         else:
-            sel = np.broadcast_to(np.arange(t), (qx.shape[0], t)).copy()
-        vals = np.take_along_axis(d2, sel, axis=1)
-        ordering = np.lexsort((sel, vals), axis=1)
-        sel = np.take_along_axis(sel, ordering, axis=1)
-        vals = np.take_along_axis(vals, ordering, axis=1)
-        if kk < t:
-            kth = vals[:, -1]
-            tied = np.nonzero((d2 <= kth[:, None]).sum(axis=1) > kk)[0]
-            for r in tied:
-                cand = np.nonzero(d2[r] <= kth[r])[0]
-                pick = cand[np.argsort(d2[r, cand], kind="stable")[:kk]]
-                sel[r] = pick
-                vals[r] = d2[r, pick]
-        sel_all[start : start + step] = order[sel]
-        val_all[start : start + step] = vals
+            bound = approx.max(axis=1)
+        limit = bound + 2.0 * slack_share * (q_norm + t_norm_max) + np.finfo(np.float64).tiny
+        g_rows, g_ids = np.nonzero(minima <= limit[:, None])
+        cols = g_ids[:, None] * group + offsets[None, :]
+        inside = cols < t
+        cols = np.where(inside, cols, 0)
+        near = inside & (approx[g_rows[:, None], cols] <= limit[g_rows][:, None])
+        cand_rows = np.broadcast_to(g_rows[:, None], cols.shape)[near]
+        cand_cols = cols[near]
+        exact = np.zeros(cand_rows.shape[0], dtype=np.float64)
+        for j in range(d):
+            diff = qx[cand_rows, j] - tx[cand_cols, j]
+            exact += diff * diff
+        ranked = np.lexsort((cand_cols, exact, cand_rows))
+        cand_rows, cand_cols, exact = cand_rows[ranked], cand_cols[ranked], exact[ranked]
+        first = np.searchsorted(cand_rows, np.arange(rows))
+        position = np.arange(cand_rows.shape[0]) - first[cand_rows]
+        keep = position < kk
+        sel = np.empty((rows, kk), dtype=np.int64)
+        vals = np.empty((rows, kk), dtype=np.float64)
+        sel[cand_rows[keep], position[keep]] = cand_cols[keep]
+        vals[cand_rows[keep], position[keep]] = exact[keep]
+        sel_all[start : start + rows] = order[sel]
+        val_all[start : start + rows] = vals
     return sel_all, val_all
 
 
+def nearest_in_block_direct(
+    train_ids: np.ndarray, train_x: np.ndarray, query_x: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Reference form of ``nearest_in_block``: every distance summed feature by feature, then sorted."""
+    order = np.argsort(train_ids, kind="stable")
+    tx = train_x[order]
+    d2 = np.zeros((query_x.shape[0], tx.shape[0]), dtype=np.float64)
+    for j in range(tx.shape[1]):
+        diff = query_x[:, j : j + 1] - tx[:, j][None, :]
+        d2 += diff * diff
+    idx = np.broadcast_to(np.arange(tx.shape[0]), d2.shape)
+    ranked = np.lexsort((idx, d2), axis=1)[:, : min(k, tx.shape[0])]
+    return order[ranked], np.take_along_axis(d2, ranked, axis=1)
+
+
 def _block_kernel(k: int, dims: int, chunk_cells: int):
     fcols = [f"f{j}" for j in range(dims)]
 

@@ -35,9 +35,7 @@ def scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     Header copies and blank lines are not data; 'NA' and empty fields are
     null.  A column holding any value that fits no narrower type stays text.
     """
-    lines = logger_lines(spark, data_dir)
-    classified = L.classify_logger_lines(lines).where("status != 'skipped'").select("file", "line_no")
-    rows = L.csv_rows_as_text(lines).join(classified, ["file", "line_no"], "left_semi")
+    rows = L.csv_rows_as_text(L.line_files(logger_lines(spark, data_dir)), keep_header_copies=False)
     return L.infer_csv_types(rows, L.LOGGER_COLUMNS)
 
 

@@ -34,6 +34,16 @@ from labelwise.functions.text import (
 LOGGER_COLUMNS = ("id", "date", "Temperature", "Humidity", "Light", "CO2", "HumidityRatio", "Occupancy")
 
 
+def with_column_once(df: DataFrame, name: str, expr) -> DataFrame:
+    """Add ``expr`` as ``name``, evaluated once per row.
+
+    Filters on columns derived from ``name`` would otherwise be pushed below
+    the projection with ``expr`` copied into every reference; a one-element
+    generator keeps the optimizer from inlining it.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """The lines table with one trailing carriage return removed from each line."""
     return lines.withColumn("line", strip_cr("line"))
@@ -74,16 +84,16 @@ def strip_header_rows(lines: DataFrame, sep: str = ";") -> DataFrame:
     return fields.where(~F.col("fields").eqNullSafe(header_fields))
 
 
-def classify_lab_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
+def classify_lab_lines(lines: DataFrame, sep: str = ";", header: str | None = None) -> DataFrame:
     """Every line with its verdict against the lab-file header.
 
     Adds ``fields`` and ``status``: 'header' for a copy of the header,
     'field_count' when the number of fields differs from the header's,
     'not_numeric' when a field, trimmed of spaces, is not a decimal number,
-    'valid' otherwise.
+    'valid' otherwise.  ``header`` is found with ``first_file_header`` when not given.
     """
-    header = first_file_header(lines)
-    cleaned = clean_lines(lines).withColumn("fields", split_keep_empty("line", sep))
+    header = header if header is not None else first_file_header(lines)
+    cleaned = with_column_once(clean_lines(lines), "fields", split_keep_empty("line", sep))
     if header is None:
         return cleaned.withColumn("status", F.lit("field_count"))
     width = len(header.split(sep))
@@ -97,17 +107,17 @@ def classify_lab_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
     return cleaned.withColumn("status", status)
 
 
-def lab_quarantine(lines: DataFrame, sep: str = ";") -> DataFrame:
+def lab_quarantine(lines: DataFrame, sep: str = ";", header: str | None = None) -> DataFrame:
     """(line_id, file, line_no, reason) for every line that cannot become an example."""
-    classified = classify_lab_lines(lines, sep)
+    classified = classify_lab_lines(lines, sep, header)
     return classified.where(F.col("status").isin("field_count", "not_numeric")).select(
         "line_id", "file", "line_no", F.col("status").alias("reason")
     )
 
 
-def lab_examples(lines: DataFrame, sep: str = ";") -> DataFrame:
+def lab_examples(lines: DataFrame, sep: str = ";", header: str | None = None) -> DataFrame:
     """(line_id, features ARRAY<DOUBLE>, label DOUBLE) for every valid line; the last field is the label."""
-    classified = classify_lab_lines(lines, sep).where(F.col("status") == "valid")
+    classified = classify_lab_lines(lines, sep, header).where(F.col("status") == "valid")
     values = F.transform("fields", lambda f: F.trim(f).cast("double"))
     return classified.select(
         "line_id",
@@ -140,16 +150,21 @@ def _with_file_header(lines: DataFrame) -> DataFrame:
     return cleaned.join(headers, "file", "left")
 
 
-def csv_rows_as_text(lines: DataFrame, columns=LOGGER_COLUMNS) -> DataFrame:
+def csv_rows_as_text(lines: DataFrame, columns=LOGGER_COLUMNS, keep_header_copies: bool = True) -> DataFrame:
     """Logger exports read as CSV with a header, every column as text.
 
     Line 1 of each file names the columns; every later non-blank line is a
-    row, header copies included.  Quoted fields lose their quotes, missing
-    fields are null, fields beyond the header's are dropped and an empty
-    field is null.
+    row, header copies included unless ``keep_header_copies`` is off.
+    Quoted fields lose their quotes, missing fields are null, fields beyond
+    the header's are dropped and an empty field is null.
     """
-    cleaned = clean_lines(lines).where((F.col("line_no") > 1) & (F.col("line") != ""))
-    fields = split_csv_fields("line")
+    if keep_header_copies:
+        cleaned = clean_lines(lines)
+    else:
+        cleaned = _with_file_header(lines).where(F.col("header").isNull() | (F.col("line") != F.col("header")))
+    cleaned = cleaned.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    cleaned = with_column_once(cleaned, "_fields", split_csv_fields("line"))
+    fields = F.col("_fields")
     values = [
         F.when(F.size(fields) > F.lit(i), F.nullif(F.get(fields, i), F.lit(""))).alias(name)
         for i, name in enumerate(columns)
@@ -197,8 +212,8 @@ def _logger_values(fields):
 
 def classify_logger_lines(lines: DataFrame) -> DataFrame:
     """Logger lines with ``status``: 'skipped' (header copy or blank), 'field_count', 'bad_value' or 'valid'."""
-    framed = _with_file_header(lines)
-    fields = split_csv_fields("line")
+    framed = with_column_once(_with_file_header(lines), "_fields", split_csv_fields("line"))
+    fields = F.col("_fields")
     parsed = _logger_values(fields)
     all_ok = F.lit(True)
     for _, _, ok in parsed:

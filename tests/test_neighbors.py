@@ -12,6 +12,7 @@ from labelwise.operators.neighbors import (
     knn_join,
     majority_vote,
     nearest_in_block,
+    nearest_in_block_direct,
     votes_for_each_k,
 )
 
@@ -90,6 +91,19 @@ def test_kernel_chunks_do_not_change_results():
     assert np.array_equal(whole[0], pieces[0]) and np.array_equal(whole[1], pieces[1])
 
 
+@pytest.mark.parametrize("scale", [1e-6, 1.0, 1e6])
+def test_expanded_candidates_equal_direct_distances(scale):
+    rng = np.random.default_rng(5)
+    # Made-up clustered vectors with near-ties, exact copies and a large offset.
+    tx = (rng.normal(size=(2000, 6)) * [1, 1e-3, 50, 1, 1, 300] + [20, 0.004, 600, 0, 0, 0]) * scale
+    tx[10:20] = tx[0]
+    qx = np.vstack([tx[:40] + rng.normal(size=(40, 6)) * 1e-9 * scale, tx[0:1]])
+    ids = rng.permutation(2000) + 7
+    fast = nearest_in_block(ids, tx, qx, 12, chunk_cells=5000)
+    direct = nearest_in_block_direct(ids, tx, qx, 12)
+    assert np.array_equal(fast[0], direct[0]) and np.array_equal(fast[1], direct[1])
+
+
 def test_votes_for_each_k_match_single_votes(spark):
     train, queries = _random_sets(3, 80, 20, 2)
     tdf = spark.createDataFrame([(i, *x, lab) for i, x, lab in train], "id long, a double, b double, label int")
