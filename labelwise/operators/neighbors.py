@@ -229,14 +229,14 @@ def knn_join(
         *[F.col(c).cast("double").alias(f) for c, f in zip(features, fcols, strict=True)],
     )
     tr = tr.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))).withColumn(
-        "pair", F.col("qb") * F.lit(bt) + F.pmod(F.xxhash64("tid"), F.lit(bt))
+        "pair", (F.col("qb") * F.lit(bt) + F.pmod(F.xxhash64("tid"), F.lit(bt))).cast("long")
     ).drop("qb")
     qr = queries.select(
         F.col(id_col).cast("long").alias("qid"),
         *[F.col(c).cast("double").alias(f) for c, f in zip(query_features, fcols, strict=True)],
     )
     qr = qr.withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1)))).withColumn(
-        "pair", F.pmod(F.xxhash64("qid"), F.lit(bq)) * F.lit(bt) + F.col("tb")
+        "pair", (F.pmod(F.xxhash64("qid"), F.lit(bq)) * F.lit(bt) + F.col("tb")).cast("long")
     ).drop("tb")
 
     tr = tr.repartition(pairs, "pair")

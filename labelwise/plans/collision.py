@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwise.functions.vectors import feature_array
+from labelwise.operators.approximate import approximate_knn, approximate_predictions
 from labelwise.operators.gaussian import fit_gaussian
 from labelwise.operators.metrics import accuracy_summary, confusion_counts
 from labelwise.operators.neighbors import (
@@ -176,6 +177,12 @@ def knn_sampled_holdout(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     )
 
 
+def knn_approx(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """(id, prediction, kth_distance) for every usable test event from a clustered, approximate search."""
+    train, test = collision_tables(spark, data_dir)
+    return approximate_predictions(approximate_knn(train, test, k, FEATURES))
+
+
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the Gaussian model and of 5-NN on the same usable test events."""
     train, test = collision_tables(spark, data_dir)

@@ -127,3 +127,36 @@ def test_alignment_rejects_unmatched_ids(spark):
     predictions = spark.createDataFrame([(1, 0), (3, 1)], "id long, prediction int")
     with pytest.raises(Exception, match="same ids"):
         align_predictions(truth, predictions).collect()
+
+
+def test_approximate_search_stays_within_its_error_bounds(spark, medium_dir):
+    from labelwise.plans import collision
+
+    approx = {r.id: r for r in collision.knn_approx(spark, medium_dir).collect()}
+    exact = {r.query_id: r.distance for r in collision.neighbors(spark, medium_dir).where("rank = 5").collect()}
+    votes = {r.id: r.prediction for r in collision.knn_predictions(spark, medium_dir).collect()}
+    assert set(approx) == set(exact)
+    assert all(approx[i].kth_distance >= exact[i] for i in exact)
+    close = sum(approx[i].kth_distance <= 1.05 * exact[i] for i in exact)
+    agree = sum(approx[i].prediction == votes[i] for i in votes)
+    assert close >= 0.95 * len(exact) and agree >= 0.95 * len(votes)
+
+
+def test_approximate_search_with_one_probe_per_cluster_is_still_real_rows(spark):
+    from labelwise.operators.approximate import approximate_knn
+
+    train, queries = _random_sets(13, 400, 30, 3)
+    tdf = spark.createDataFrame([(i, *x, lab) for i, x, lab in train], "id long, a double, b double, c double, label int")
+    qdf = spark.createDataFrame([(i, *x) for i, x in queries], "id long, a double, b double, c double")
+    found = approximate_knn(tdf, qdf, 4, ["a", "b", "c"], clusters=12, probes=1, block_rows=10).collect()
+    rows = {i: (x, lab) for i, x, lab in train}
+    qx = dict(queries)
+    for r in found:
+        x, lab = rows[r.neighbor_id]
+        assert r.label == lab
+        assert r.distance == pytest.approx(math.dist(qx[r.query_id], x))
+    exact = _brute_force(train, queries, 4)
+    kth = {}
+    for r in found:
+        kth[r.query_id] = max(kth.get(r.query_id, 0.0), r.distance)
+    assert all(kth[q] >= exact[q][-1][0] for q in kth)
