@@ -145,6 +145,8 @@ def fit_categorical(
     # size is the sum of its counts over any one attribute.
     sizes = counts.where(F.col("feature") == features[0]).groupBy(*keys, "label").agg(F.sum("n").alias("class_n"))
     rows = sizes.limit(max_classes + 1).collect()
+    if not rows:
+        raise ValueError("no training rows")
     if len(rows) > max_classes:
         raise ValueError(f"more than {max_classes} (model, class) pairs")
     label_type = counts.schema["label"].dataType

@@ -183,6 +183,8 @@ def fit_gaussian(
         ]
     wide = df.groupBy(*keys).agg(*aggs)
     rows = wide.limit(max_classes + 1).collect()
+    if not rows:
+        raise ValueError("no training rows")
     if len(rows) > max_classes:
         raise ValueError(f"more than {max_classes} (model, class) pairs; too many classes for in-row scoring")
     schema = wide.schema

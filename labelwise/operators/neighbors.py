@@ -283,6 +283,15 @@ def align_predictions(truth: DataFrame, predictions: DataFrame, id_col: str = "i
     return joined.select(checked.alias(id_col), "label", "prediction")
 
 
+def separate_features_labels(
+    df: DataFrame, id_col: str, features: Sequence[str], label_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """Split a labelled test table into queries (id and features) and ground truth (id, label)."""
+    queries = df.select(F.col(id_col).alias("id"), *features)
+    truth = df.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    return queries, truth
+
+
 def ordered_predictions(predictions: DataFrame, id_col: str = "id") -> DataFrame:
     """Predictions in ascending id order (a range-partitioned sort)."""
     return predictions.orderBy(F.col(id_col).asc())

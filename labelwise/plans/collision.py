@@ -19,6 +19,7 @@ from labelwise.operators.neighbors import (
     knn_join,
     majority_vote,
     ordered_predictions,
+    separate_features_labels,
     votes_for_each_k,
 )
 from labelwise.operators.split import first_rows, hash_sample, sequential_holdout
@@ -134,9 +135,10 @@ def knn_holdout_job(spark: SparkSession, train_path: str | None, test_path: str
         F.col(id_col).alias("id"), F.col(label_col).alias("label"), *features
     )
     n_train, n_test = train.count(), test.count()
-    votes = majority_vote(knn_join(train, test, k, features, train_rows=n_train, query_rows=n_test))
+    queries, truth = separate_features_labels(test, "id", features, "label")
+    votes = majority_vote(knn_join(train, queries, k, features, train_rows=n_train, query_rows=n_test))
     predictions = ordered_predictions(votes)
-    aligned = align_predictions(test.select("id", "label"), predictions)
+    aligned = align_predictions(truth, predictions)
     summary = accuracy_summary(aligned)
     return summary.select(F.lit(n_train).cast("bigint").alias("train_rows"), "test_rows", "correct", "accuracy")
 
