@@ -2,10 +2,15 @@
 
 The curated table is partitioned by a column derived from each row (for
 readings, the day of measurement) such that copies of a key always fall in
-the same partition.  Merging a batch rewrites only the partitions the batch
-touches: their current rows, minus the keys the batch brings, plus the
+the same partition.  Merging a batch rewrites only the partition it covers:
+the partition's current rows, minus the keys the batch brings, plus the
 batch's rows with one row per key.  Re-merging a batch therefore leaves the
-table unchanged, and the partitions present record which batches finished.
+table unchanged.
+
+Each partition is written as its own output folder with its own commit, so
+merges of different partitions never share temporary files and can run at
+the same time.  A folder only shows data files once its job has committed,
+so the partitions present are exactly the batches that finished.
 """
 
 from __future__ import annotations
@@ -16,6 +21,10 @@ from pyspark.sql import functions as F
 from labelwise.session import materialise
 
 
+def partition_path(path: str, partition_col: str, value) -> str:
+    return f"{path}/{partition_col}={value}"
+
+
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -29,32 +38,29 @@ def merge_batch(
     batch: DataFrame,
     key: str,
     partition_col: str,
-    parts: list | None = None,
+    part=None,
     overlaps: bool = True,
 ) -> None:
-    """Upsert ``batch`` into the table at ``path`` by ``key``; incoming rows replace stored ones.
+    """Upsert one batch, all of whose rows share ``partition_col`` = ``part``, into the table at ``path``.
 
-    ``parts`` names the partition values the batch covers (found with a
-    distinct query when not given); ``overlaps=False`` states that none of
-    them is in the table yet, which saves reading it.
+    Incoming rows replace stored rows with the same key.  ``overlaps=False``
+    states that the partition is not in the table yet, which saves reading it.
     """
     incoming = batch.dropDuplicates([key])
-    if parts is None:
-        parts = [r[0] for r in incoming.select(partition_col).distinct().collect()]
-    if not parts:
-        return
-    current = _existing(spark, path, incoming.schema) if overlaps else None
+    if part is None:
+        values = [r[0] for r in incoming.select(partition_col).distinct().collect()]
+        if not values:
+            return
+        if len(values) > 1:
+            raise ValueError("a batch must cover exactly one partition")
+        part = values[0]
+    target = partition_path(path, partition_col, part)
+    current = _existing(spark, target, incoming.drop(partition_col).schema) if overlaps else None
+    rows = incoming.drop(partition_col)
     if current is not None:
-        touched = current.where(F.col(partition_col).isin(parts))
-        if not touched.isEmpty():
-            kept = touched.join(incoming.select(key), key, "left_anti")
-            incoming = materialise(kept.unionByName(incoming))
-    (
-        incoming.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+        kept = current.join(rows.select(key), key, "left_anti")
+        rows = materialise(kept.unionByName(rows))
+    rows.write.mode("overwrite").parquet(target)
 
 
 def finished_partitions(spark: SparkSession, path: str, partition_col: str, schema) -> set:

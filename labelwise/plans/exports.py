@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwise.operators.merge import finished_partitions, merge_batch
-from labelwise.session import run_folder
+from labelwise.session import default_parallelism, run_folder
 from labelwise.sources.csv import read_csv, write_csv
 from labelwise.sources.tables import read_table
 
@@ -37,25 +39,37 @@ def incremental_merge(
     data_dir: str,
     table_dir: str | None = None,
     reload_days=(),
+    concurrent_batches: int | None = None,
 ) -> DataFrame:
     """Load room readings day by day into a curated table keyed by reading id.
 
-    Batches are the readings of one calendar day, merged in day order.  A
-    day already in the table is skipped, so a stopped load resumes at the
-    first unfinished day; days in ``reload_days`` are merged again, which
-    leaves the table unchanged.
+    Each batch is the readings of one calendar day, read with a date-range
+    filter that Parquet statistics can prune, and merged with its own
+    commit.  A day already in the curated table is skipped, so a stopped
+    load resumes at the first unfinished day; days in ``reload_days`` are
+    merged again, which leaves the table unchanged.  Pending days are
+    submitted in day order to a pool of ``concurrent_batches`` (default:
+    the cluster's parallelism, at most 8): batches touch disjoint
+    partitions, so their order does not change the result, and small daily
+    jobs overlap instead of waiting on each other.
     """
     source = read_table(spark, data_dir, "room_readings")
     path = table_dir or run_folder(spark, "curated-readings")
     with_day = source.withColumn("day", F.to_date("date"))
     days = sorted(r[0] for r in with_day.select("day").distinct().collect())
     done = finished_partitions(spark, path, "day", with_day.schema)
-    for day in days:
-        if day in done and day not in set(reload_days):
-            continue
+    reload = set(reload_days)
+    pending = [day for day in days if day not in done or day in reload]
+
+    def load(day) -> None:
         start = F.lit(day).cast("timestamp_ntz")
         batch = with_day.where((F.col("date") >= start) & (F.col("date") < start + F.expr("INTERVAL 1 DAY")))
-        merge_batch(spark, path, batch, "id", "day", [day], day in done)
+        merge_batch(spark, path, batch, "id", "day", day, day in done)
+
+    workers = concurrent_batches or min(8, default_parallelism(spark))
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        for finished in [pool.submit(load, day) for day in pending]:
+            finished.result()
     table = spark.read.schema(with_day.schema).parquet(path)
     return table.select(*source.columns)
 

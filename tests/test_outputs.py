@@ -49,7 +49,7 @@ def test_strip_metadata_ignores_absent_columns(spark, small_dir):
     assert out.columns == ["room", "temperature", "humidity", "light", "co2", "humidity_ratio", "occupancy"]
 
 
-def test_merge_is_idempotent_and_resumes(spark):
+def test_merge_is_idempotent_and_replaces_by_key(spark):
     schema = "id long, day date, v double"
     batch1 = spark.createDataFrame([(1, dt.date(2026, 1, 1), 1.0), (1, dt.date(2026, 1, 1), 1.0), (2, dt.date(2026, 1, 1), 2.0)], schema)
     batch2 = spark.createDataFrame([(3, dt.date(2026, 1, 2), 3.0)], schema)
@@ -57,11 +57,31 @@ def test_merge_is_idempotent_and_resumes(spark):
     merge_batch(spark, path, batch1, "id", "day")
     merge_batch(spark, path, batch2, "id", "day")
     first = sorted(spark.read.parquet(path).select("id", "v").collect())
+    assert first == [(1, 1.0), (2, 2.0), (3, 3.0)]
     merge_batch(spark, path, batch1, "id", "day")
     assert sorted(spark.read.parquet(path).select("id", "v").collect()) == first
-    changed = spark.createDataFrame([(2, dt.date(2026, 1, 1), 20.0)], schema)
+    changed = spark.createDataFrame([(2, dt.date(2026, 1, 1), 20.0), (4, dt.date(2026, 1, 1), 4.0)], schema)
     merge_batch(spark, path, changed, "id", "day")
-    assert sorted(spark.read.parquet(path).select("id", "v").collect()) == [(1, 1.0), (2, 20.0), (3, 3.0)]
+    assert sorted(spark.read.parquet(path).select("id", "v").collect()) == [(1, 1.0), (2, 20.0), (3, 3.0), (4, 4.0)]
+
+
+def test_merge_rejects_a_batch_spanning_partitions(spark):
+    schema = "id long, day date, v double"
+    mixed = spark.createDataFrame([(1, dt.date(2026, 1, 1), 1.0), (2, dt.date(2026, 1, 2), 2.0)], schema)
+    with pytest.raises(ValueError):
+        merge_batch(spark, _fresh(spark, "merge"), mixed, "id", "day")
+
+
+def test_incremental_merge_resumes_after_a_stop(spark, small_dir):
+    path = _fresh(spark, "curated")
+    full = sorted(exports.incremental_merge(spark, small_dir, _fresh(spark, "curated")).collect(), key=str)
+    days = sorted({r.date.date() for r in full})
+    # Made-up stop: only the first three days were loaded before it.
+    source = spark.read.parquet(os.path.join(small_dir, "room_readings.parquet")).withColumn("day", F.to_date("date"))
+    for day in days[:3]:
+        merge_batch(spark, path, source.where(F.col("day") == F.lit(day)), "id", "day", day, False)
+    resumed = exports.incremental_merge(spark, small_dir, path)
+    assert sorted(resumed.collect(), key=str) == full
 
 
 def test_incremental_merge_reload_leaves_table_unchanged(spark, small_dir):
