@@ -194,8 +194,8 @@ def knn_join(
     query_features: Sequence[str] | None = None,
     train_rows: int | None = None,
     query_rows: int | None = None,
-    train_block_rows: int = 200_000,
-    query_block_rows: int = 20_000,
+    train_block_rows: int = 100_000,
+    query_block_rows: int = 25_000,
     chunk_cells: int = 4_000_000,
 ) -> DataFrame:
     """The k nearest training rows of every query row.
@@ -205,6 +205,12 @@ def knn_join(
     in the same order).  Ids must be unique and features non-null and finite.
     Returns (query_id, rank, neighbor_id, distance, label), rank 1 nearest;
     all training rows when there are fewer than k.
+
+    A task searches one training block against one query block, so its work
+    is at most ``train_block_rows * query_block_rows`` distances.  Training
+    rows are shuffled once per query block and queries once per training
+    block; blocks of similar size keep that replication low for a given
+    amount of work per task.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelwise.session import default_parallelism, fits
 from labelwise.functions.text import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
@@ -32,6 +33,7 @@ from labelwise.functions.text import (
 )
 
 LOGGER_COLUMNS = ("id", "date", "Temperature", "Humidity", "Light", "CO2", "HumidityRatio", "Occupancy")
+HEADER_BROADCAST_ROWS = 2_000_000
 
 
 def with_column_once(df: DataFrame, name: str, expr) -> DataFrame:
@@ -49,13 +51,17 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", strip_cr("line"))
 
 
-def line_files(lines: DataFrame) -> DataFrame:
-    """Lines grouped into their files: clustered by file and ordered by line number.
+def line_files(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Lines laid out as files: each partition holds a contiguous run of one or more files, in line order.
 
-    The layout a file reader would produce; downstream operators do not rely
-    on it, since every line keeps its file and position.
+    Range partitioning on (file, line_no) keeps every file's lines together
+    and in order, and still splits a file that holds a large share of all
+    lines across several partitions.  Downstream operators do not rely on
+    the layout, since every line keeps its file and position.
     """
-    return clean_lines(lines).repartition("file").sortWithinPartitions("file", "line_no")
+    cleaned = clean_lines(lines)
+    n = partitions or default_parallelism(lines.sparkSession)
+    return cleaned.repartitionByRange(n, "file", "line_no").sortWithinPartitions("file", "line_no")
 
 
 # ------------------------------------------------------------------- lab files
@@ -141,12 +147,15 @@ def lab_file_summary(lines: DataFrame, sep: str = ";") -> DataFrame:
 def _with_file_header(lines: DataFrame) -> DataFrame:
     """Cleaned lines with their own file's first line as ``header``.
 
-    The per-file header table has one row per file and is joined on ``file``;
-    Spark broadcasts it when small and adaptive execution splits a file that
-    holds most lines.
+    The per-file header table has one row per file and is joined on
+    ``file``: broadcast when it has at most ``HEADER_BROADCAST_ROWS`` rows,
+    otherwise shuffled, where adaptive execution splits a file that holds
+    most lines.
     """
     cleaned = clean_lines(lines)
     headers = cleaned.where(F.col("line_no") == 1).select("file", F.col("line").alias("header"))
+    if fits(headers, HEADER_BROADCAST_ROWS):
+        headers = F.broadcast(headers)
     return cleaned.join(headers, "file", "left")
 
 
