@@ -4,7 +4,6 @@ from labelwise.functions.hashing import hash_fold, hash_unit, split_side
 from labelwise.functions.text import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
-    TIMESTAMP_FORMAT,
     TIMESTAMP_PATTERN,
     is_decimal,
     split_csv_fields,
@@ -12,18 +11,20 @@ from labelwise.functions.text import (
     strip_cr,
     unquote,
 )
+from labelwise.functions.times import hour_start, seconds_between
 from labelwise.functions.vectors import all_finite, feature_array, squared_distance
 
 __all__ = [
     "DECIMAL_PATTERN",
     "INTEGER_PATTERN",
-    "TIMESTAMP_FORMAT",
     "TIMESTAMP_PATTERN",
     "all_finite",
     "feature_array",
     "hash_fold",
     "hash_unit",
+    "hour_start",
     "is_decimal",
+    "seconds_between",
     "split_csv_fields",
     "split_keep_empty",
     "split_side",

@@ -11,7 +11,6 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A timestamp written as yyyy-MM-dd HH:mm:ss.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # One comma-led field: a double-quoted text (doubled quotes inside) or a run
 # of non-commas.  Matched against ',' + line, it reads the fields left to
 # right in one linear pass.

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelwise.functions.times import seconds_between
+
 
 
 def drop_repeated(df: DataFrame, key: str) -> DataFrame:
@@ -62,7 +64,7 @@ def late_readings(
         F.col("_later_max") > F.col(time_col) + F.expr(f"INTERVAL {int(allowance_seconds)} SECONDS")
     )
     return flagged.select(
-        id_col, group_col, time_col, F.timestamp_diff("SECOND", F.col(time_col), F.col("_later_max")).alias("lag_seconds")
+        id_col, group_col, time_col, seconds_between(time_col, "_later_max").alias("lag_seconds")
     )
 
 

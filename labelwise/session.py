@@ -1,8 +1,10 @@
 """Where jobs keep what they write.
 
 Jobs that write tables, cut lineage or keep streaming progress use the shared
-folder the cluster names in ``spark.checkpoint.dir``.  Each run takes a fresh
-sub-folder, so concurrent runs never touch each other's output.
+folder the cluster names in ``spark.checkpoint.dir``.  A session without one
+uses a folder inside its warehouse directory, the shared storage Spark keeps
+managed tables in.  Each run takes a fresh sub-folder, so concurrent runs
+never touch each other's output.
 """
 
 from __future__ import annotations
@@ -18,9 +20,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = f"{warehouse.rstrip('/')}/_labelwise_checkpoints"
     return root.rstrip("/")
 
 

@@ -25,7 +25,6 @@ from labelwise.session import default_parallelism, fits
 from labelwise.functions.text import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
-    TIMESTAMP_FORMAT,
     TIMESTAMP_PATTERN,
     split_csv_fields,
     split_keep_empty,
@@ -201,7 +200,9 @@ def _logger_values(fields):
         return value, ok
 
     def as_time(i):
-        parsed = F.try_to_timestamp(text(i), F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+        # The pattern fixes the layout; the cast rejects impossible dates and
+        # reads the wall-clock time without any time zone.
+        parsed = F.when(text(i).rlike(TIMESTAMP_PATTERN), text(i).try_cast("timestamp_ntz"))
         value = F.when(missing(i), F.lit(None).cast("timestamp_ntz")).otherwise(parsed)
         ok = missing(i) | (text(i).rlike(TIMESTAMP_PATTERN) & parsed.isNotNull())
         return value, ok
@@ -273,8 +274,7 @@ def infer_csv_types(rows: DataFrame, columns, null_values=("NA",)) -> DataFrame:
         "int": lambda c: c.rlike(INTEGER_PATTERN) & c.try_cast("int").isNotNull(),
         "bigint": lambda c: c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull(),
         "double": lambda c: c.rlike(DECIMAL_PATTERN),
-        "timestamp_ntz": lambda c: c.rlike(TIMESTAMP_PATTERN)
-        & F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT)).isNotNull(),
+        "timestamp_ntz": lambda c: c.rlike(TIMESTAMP_PATTERN) & c.try_cast("timestamp_ntz").isNotNull(),
         "boolean": lambda c: F.lower(c).isin("true", "false"),
     }
 
@@ -294,7 +294,7 @@ def infer_csv_types(rows: DataFrame, columns, null_values=("NA",)) -> DataFrame:
         kind = next((k for k in checks if n > 0 and stats[f"{k}{i}"] == n), "string")
         c = F.when(present(name), F.col(name))
         if kind == "timestamp_ntz":
-            value = F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+            value = c.try_cast("timestamp_ntz")
         elif kind == "string":
             value = c
         else:

@@ -19,11 +19,10 @@ executor disks.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labelwise.functions.times import hour_start
 from labelwise.operators.categorical import category_counts
 from labelwise.operators.gaussian import fit_gaussian
 from labelwise.plans import duckdb_sql as S
@@ -31,7 +30,7 @@ from labelwise.session import run_folder
 from labelwise.sources.tables import OCCUPANCY_FEATURES, WEATHER_ATTRIBUTES, read_table
 
 FEATURES = list(OCCUPANCY_FEATURES)
-SCORING_CUTOFF = dt.datetime(2026, 5, 1)
+SCORING_CUTOFF = "2026-05-01 00:00:00"
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -91,7 +90,7 @@ def hourly_occupancy(spark: SparkSession, data_dir: str, work: str | None = None
     """Per room and hour: distinct readings, occupied readings and mean CO2, updated as late readings arrive."""
     work = work or run_folder(spark, "stream-hourly")
     stream = read_stream(spark, data_dir, "room_readings").dropDuplicates(["id"])
-    hourly = stream.groupBy("room", F.date_trunc("hour", "date").cast("timestamp_ntz").alias("hour")).agg(
+    hourly = stream.groupBy("room", hour_start("date").alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("occupancy") == 1).alias("occupied"),
         F.avg("co2").alias("mean_co2"),
