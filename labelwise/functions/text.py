@@ -17,6 +17,22 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
+# Full-width forms U+FF01..U+FF5E and the ASCII characters U+0021..U+007E they stand for.
+FULL_WIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F))
+HALF_WIDTH = "".join(chr(c) for c in range(0x21, 0x7F))
+# Spaces, tabs and no-break spaces at either end of a value.
+EDGE_SPACE = "^[ \t\u00a0]+|[ \t\u00a0]+$"
+
+
+def fold_category(value) -> Column:
+    """A category spelled the canonical way: full-width letters made ASCII, edge spaces removed, lower case.
+
+    Null stays null.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    return F.lower(F.regexp_replace(F.translate(value, FULL_WIDTH, HALF_WIDTH), EDGE_SPACE, ""))
+
+
 def strip_cr(line) -> Column:
     """The line without one trailing carriage return."""
     line = F.col(line) if isinstance(line, str) else line

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from labelwise.functions.hashing import hash_fold, hash_unit, split_side
 from labelwise.operators.gaussian import fit_gaussian
 from labelwise.operators.metrics import accuracy_for_each, accuracy_summary, confusion_counts
-from labelwise.operators.neighbors import align_predictions, knn_join, majority_vote
+from labelwise.operators.neighbors import align_predictions, knn_join, majority_vote, votes_for_each_k
 from labelwise.operators.readings import drop_repeated, late_readings
 from labelwise.operators.split import add_split, hash_sample, split_sizes
 from labelwise.plans import duckdb_sql as S
@@ -177,6 +177,18 @@ def knn_holdout(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return summary.select(F.lit(n_train).cast("bigint").alias("train_rows"), "test_rows", "correct", "accuracy")
 
 
+def knn_k_sweep(spark: SparkSession, data_dir: str, k_max: int = 15) -> DataFrame:
+    """Hold-out accuracy of occupancy kNN for every k in 1..k_max, from one search for k_max neighbours."""
+    df = drop_repeated(eligible(readings(spark, data_dir)), "id")
+    df = add_split(df, "id", SPLIT_SEED).select("id", "split", F.col(LABEL).alias("label"), *FEATURES)
+    train = df.where(F.col("split") == "train")
+    test = df.where(F.col("split") == "test")
+    per_k = votes_for_each_k(knn_join(train, test, k_max, FEATURES), k_max)
+    summary = accuracy_summary(per_k.join(test.select("id", "label"), "id"), by=["k"])
+    keys = spark.range(1, k_max + 1).select(F.col("id").cast("int").alias("k"))
+    return accuracy_for_each(summary, keys, "k")
+
+
 # ------------------------------------------------------------- clean-up
 def dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reading id."""
@@ -278,3 +290,19 @@ w AS (SELECT *, max(date) OVER (PARTITION BY room ORDER BY id ROWS BETWEEN UNBOU
                AS later_max FROM r)
 SELECT id, room, date, (epoch_us(later_max) - epoch_us(date)) // 1000000 AS lag_seconds
 FROM w WHERE later_max > date + INTERVAL 15 MINUTE"""
+
+KNN_K_SWEEP_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM room_readings WHERE {_ELIGIBLE}),
+e AS (SELECT *, {_U} AS u FROM d),
+train AS (SELECT id, occupancy AS label, {_X} FROM e WHERE u < 0.7),
+test AS (SELECT id, occupancy AS label, {_X} FROM e WHERE u >= 0.7),
+{S.knn_ctes(FEATURES, 15)},
+ks AS (SELECT CAST(range AS INTEGER) AS k FROM range(1, 16)),
+kc AS (SELECT n.query_id, ks.k, n.label, count(*) AS c FROM neighbors n JOIN ks ON n.rank <= ks.k
+       GROUP BY n.query_id, ks.k, n.label),
+kv AS (SELECT query_id, k, label AS prediction FROM (
+         SELECT *, row_number() OVER (PARTITION BY query_id, k ORDER BY c DESC, label) AS r FROM kc) WHERE r = 1),
+pred AS (SELECT kv.k, t.label, kv.prediction FROM kv JOIN test t ON t.id = kv.query_id),
+acc AS ({S.accuracy(by="k")})
+SELECT ks.k, coalesce(a.test_rows, 0) AS test_rows, coalesce(a.correct, 0) AS correct, a.accuracy
+FROM ks LEFT JOIN acc a USING (k)"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwise.functions.hashing import hash_fold, hash_unit
+from labelwise.functions.text import EDGE_SPACE, FULL_WIDTH, HALF_WIDTH, fold_category
 from labelwise.operators.categorical import category_counts, fit_categorical
 from labelwise.operators.metrics import accuracy_for_each, accuracy_summary, confusion_counts
 from labelwise.plans import duckdb_sql as S
@@ -84,6 +85,22 @@ def holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_counts(model.predict(test), LABEL, "prediction")
 
 
+def normalised_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the categorical model after folding stray spellings of each attribute.
+
+    Case, spaces and no-break spaces at the ends and full-width letters are
+    folded, so 'Sun', ' sun' and the full-width spelling all count as 'sun';
+    null stays a value of its own.  Compared with ``holdout`` it shows what
+    the stray spellings cost the exact-match model.
+    """
+    train, test = _sides(spark, data_dir)
+    folded = [fold_category(f).alias(f) for f in FEATURES]
+    train = train.select(LABEL, *folded)
+    test = test.select(LABEL, *folded)
+    model = fit_categorical(train, FEATURES, LABEL)
+    return confusion_counts(model.predict(test), LABEL, "prediction")
+
+
 def kfold(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Accuracy per held-out fold; all fold models come from one count."""
     df = labelled_days(spark, data_dir).withColumn("fold", hash_fold("obs_id", folds, SPLIT_SEED))
@@ -145,3 +162,16 @@ SELECT f.fold, coalesce(a.test_rows, 0) AS test_rows, coalesce(a.correct, 0) AS
 FROM folds f LEFT JOIN acc a ON a.mkey = f.fold"""
 
 
+
+
+def _fold_sql(column: str) -> str:
+    return f"lower(regexp_replace(translate({column}, '{FULL_WIDTH}', '{HALF_WIDTH.replace("'", "''")}'), '{EDGE_SPACE}', '', 'g'))"
+
+
+_FOLDED = ", ".join(f"{_fold_sql(a)} AS {a}" for a in FEATURES)
+NORMALISED_HOLDOUT_SQL = f"""
+WITH e AS (SELECT play, {_FOLDED}, {_U} AS u FROM ({_LABELLED})),
+train AS (SELECT 0 AS mkey, play AS label, {_A} FROM e WHERE u < 0.7),
+test AS (SELECT 0 AS mkey, row_number() OVER () AS rid, play AS label, {_A} FROM e WHERE u >= 0.7),
+{S.categorical_ctes(FEATURES)}
+{S.confusion()}"""

@@ -86,3 +86,12 @@ def test_several_models_at_once_equal_separate_fits(spark):
         alone = fit_categorical(df.where(f"model = {m}"), ["v"], "label")
         single = {r.id: r.prediction for r in alone.predict(test.where(f"model = {m}").drop("model")).collect()}
         assert single == {i: together[(m, i)] for i in single}
+
+
+def test_folding_stray_spellings(spark):
+    from labelwise.functions.text import fold_category
+
+    # Made-up spellings of one value: case, edge spaces, a no-break space and full-width letters.
+    values = ["sun", " Sun", "SUN ", "sun\u00a0", "\uff53\uff55\uff4e", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [r.f for r in df.select(fold_category("v").alias("f")).collect()] == ["sun"] * 5 + [None]

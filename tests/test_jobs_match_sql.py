@@ -25,6 +25,7 @@ JOBS = [
     (occupancy.repeated_holdout, occupancy.REPEATED_HOLDOUT_SQL),
     (occupancy.learning_curve, occupancy.LEARNING_CURVE_SQL),
     (occupancy.knn_holdout, occupancy.KNN_HOLDOUT_SQL),
+    (occupancy.knn_k_sweep, occupancy.KNN_K_SWEEP_SQL),
     (occupancy.dedup, occupancy.DEDUP_SQL),
     (occupancy.late_report, occupancy.LATE_READINGS_SQL),
     (collision.gaussian_scores, collision.GAUSSIAN_SCORES_SQL),
@@ -60,6 +61,7 @@ JOBS = [
     (weather.outcomes, weather.OUTCOMES_SQL),
     (weather.holdout, weather.HOLDOUT_SQL),
     (weather.kfold, weather.KFOLD_SQL),
+    (weather.normalised_holdout, weather.NORMALISED_HOLDOUT_SQL),
     (logger.scan_strings, logger.SCAN_STRINGS_SQL),
     (logger.parse, logger.PARSE_SQL),
     (logger.quarantine, logger.QUARANTINE_SQL),
