@@ -1,0 +1 @@
+"""DataFrame operators: splits, classifiers, neighbour search, metrics, validation and merges."""

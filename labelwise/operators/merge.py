@@ -16,7 +16,6 @@ so the partitions present are exactly the batches that finished.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from labelwise.session import materialise
 
