@@ -184,6 +184,30 @@ def _block_kernel(k: int, dims: int, chunk_cells: int):
     return run
 
 
+MAX_PLACED_PAIRS = 4096
+
+
+def placed_keys(spark, count: int) -> list[int] | None:
+    """Keys 0..count-1 remapped so that hash-partitioning them into ``count`` partitions puts one in each.
+
+    Partition of a key = pmod(hash(key), count), the rule of Spark's hash
+    partitioning; a small query over ``range`` finds, for every partition,
+    the smallest key that lands there.  With few block pairs this keeps
+    every task equally loaded; None when some partition has no key in range.
+    """
+    if count > MAX_PLACED_PAIRS:
+        return None
+    found = (
+        spark.range(0, count * 64)
+        .select("id", F.pmod(F.hash("id"), F.lit(count)).alias("part"))
+        .groupBy("part")
+        .agg(F.min("id").alias("key"))
+        .collect()
+    )
+    keys = {r["part"]: r["key"] for r in found}
+    return [keys[p] for p in range(count)] if len(keys) == count else None
+
+
 def knn_join(
     train: DataFrame,
     queries: DataFrame,
@@ -224,7 +248,7 @@ def knn_join(
     dims = len(features)
     par = default_parallelism(spark)
     bt = max(1, math.ceil(n_train / train_block_rows))
-    bq = max(1, math.ceil(n_query / query_block_rows), math.ceil(4 * par / bt))
+    bq = max(1, math.ceil(n_query / query_block_rows), math.ceil(par / bt))
     bq = min(bq, max(1, n_query))
     pairs = bt * bq
     fcols = [f"f{j}" for j in range(dims)]
@@ -245,6 +269,11 @@ def knn_join(
         "pair", (F.pmod(F.xxhash64("qid"), F.lit(bq)) * F.lit(bt) + F.col("tb")).cast("long")
     ).drop("tb")
 
+    keys = placed_keys(spark, pairs)
+    if keys is not None:
+        placed = F.array(*[F.lit(k).cast("long") for k in keys])
+        tr = tr.withColumn("pair", F.element_at(placed, F.col("pair").cast("int") + 1))
+        qr = qr.withColumn("pair", F.element_at(placed, F.col("pair").cast("int") + 1))
     tr = tr.repartition(pairs, "pair")
     qr = qr.repartition(pairs, "pair")
     kernel = _block_kernel(k, dims, chunk_cells)
