@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from labelwise.session import fits, materialise
 
 MAX_CLASSES = 4096
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 200_000
 NEG_INF = float("-inf")
 
 

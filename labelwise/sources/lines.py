@@ -32,7 +32,7 @@ from labelwise.functions.text import (
 from labelwise.session import default_parallelism, fits
 
 LOGGER_COLUMNS = ("id", "date", "Temperature", "Humidity", "Light", "CO2", "HumidityRatio", "Occupancy")
-HEADER_BROADCAST_ROWS = 2_000_000
+HEADER_BROADCAST_ROWS = 200_000
 
 
 def with_column_once(df: DataFrame, name: str, expr) -> DataFrame:

@@ -114,3 +114,15 @@ def test_unpivot_keeps_nulls_and_repeats(spark):
     out = unpivot_features(df, "sid", ["a", "b"], "q").collect()
     assert len(out) == 4
     assert sorted((r.feature, r.value) for r in out) == [("a", 1.0), ("a", 1.0), ("b", None), ("b", None)]
+
+
+def test_accuracy_estimate_is_close_to_the_exact_holdout(spark, medium_dir):
+    from labelwise.plans import occupancy
+
+    cells = occupancy.gaussian_holdout(spark, medium_dir).collect()
+    exact = sum(c.n for c in cells if c.correct) / sum(c.n for c in cells)
+    (whole,) = occupancy.accuracy_estimate(spark, medium_dir).collect()
+    assert whole.rows_used == sum(c.n for c in cells) and whole.accuracy == pytest.approx(exact)
+    (sampled,) = occupancy.accuracy_estimate(spark, medium_dir, margin=0.05).collect()
+    assert sampled.rows_used < whole.rows_used
+    assert abs(sampled.accuracy - exact) <= 0.05

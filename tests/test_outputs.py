@@ -124,3 +124,14 @@ def test_late_readings_do_not_depend_on_blocks(spark):
     one_block = sorted(late_readings(df, block_rows=10**9).collect())
     many_blocks = sorted(late_readings(df, block_rows=17).collect())
     assert one_block == many_blocks and len(one_block) > 0
+
+
+def test_watermarked_hours_equal_batch_counts_for_closed_hours(spark, small_dir):
+    out = streams.hourly_occupancy_watermarked(spark, small_dir, _fresh(spark, "stream-wm")).collect()
+    batch = {
+        (r.room, r.hour): (r.readings, r.occupied)
+        for r in streams.hourly_occupancy(spark, small_dir, _fresh(spark, "stream-h")).collect()
+    }
+    assert out
+    for r in out:
+        assert batch[(r.room, r.hour)] == (r.readings, r.occupied)
