@@ -43,18 +43,20 @@ def read_csv(
 ) -> DataFrame:
     """Read comma-separated files with a header.
 
-    With ``schema`` the columns get those types and a malformed line raises;
-    with ``infer`` the types are inferred in an extra pass; otherwise every
-    column is text.
+    With ``schema`` the columns get those types; with ``infer`` the types are
+    inferred in an extra pass; otherwise every column is text.  A line with
+    more fields than the header, or a value that does not fit its type,
+    raises instead of being cut or nulled silently.
     """
     reader = (
         spark.read.option("header", True)
         .option("sep", sep)
+        .option("mode", "FAILFAST")
         .option("timestampNTZFormat", TIMESTAMP_TEXT)
         .option("timestampFormat", TIMESTAMP_TEXT)
     )
     if schema is not None:
-        reader = reader.schema(schema).option("mode", "FAILFAST").option("enforceSchema", False)
+        reader = reader.schema(schema).option("enforceSchema", False)
     elif infer:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)

@@ -160,3 +160,22 @@ def test_approximate_search_with_one_probe_per_cluster_is_still_real_rows(spark)
     for r in found:
         kth[r.query_id] = max(kth.get(r.query_id, 0.0), r.distance)
     assert all(kth[q] >= exact[q][-1][0] for q in kth)
+
+
+def test_holdout_job_needs_both_inputs_and_unique_ids(spark):
+    import tempfile
+
+    from labelwise.plans.collision import knn_holdout_job
+
+    with pytest.raises(ValueError, match="usage"):
+        knn_holdout_job(spark, None, "somewhere")
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows = [(1, 0.0, 0.0, 0), (2, 1.0, 1.0, 1), (2, 1.0, 1.0, 1)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, label int")
+    df.write.parquet(f"{folder}/train")
+    df.limit(1).write.parquet(f"{folder}/test")
+    with pytest.raises(ValueError, match="more than once"):
+        knn_holdout_job(spark, f"{folder}/train", f"{folder}/test")
+    df.dropDuplicates(["id"]).write.parquet(f"{folder}/train_unique")
+    (row,) = knn_holdout_job(spark, f"{folder}/train_unique", f"{folder}/test", k=1).collect()
+    assert (row.train_rows, row.test_rows, row.correct, row.accuracy) == (2, 1, 1, 1.0)

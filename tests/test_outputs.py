@@ -135,3 +135,12 @@ def test_watermarked_hours_equal_batch_counts_for_closed_hours(spark, small_dir)
     assert out
     for r in out:
         assert batch[(r.room, r.hour)] == (r.readings, r.occupied)
+
+
+def test_reading_csv_rejects_lines_longer_than_the_header(spark):
+    folder = _fresh(spark, "raw-csv")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.csv"), "w") as fh:
+        fh.write("a,b\n1,2\n3,4,5\n")
+    with pytest.raises(Exception):
+        read_csv(spark, folder).collect()
