@@ -18,8 +18,9 @@ Blocked plan:
   ``bt * k`` rows per query) are merged with a ranking window.
 
 Block sizes bound task memory, hashing on unique ids keeps blocks even, and
-the pair count is set to a few tasks per core, so no key or block can hold a
-third of the work.  Distances are summed left to right over the features in
+there are at least as many pairs as cores.  Pair keys are chosen so that
+hash partitioning sends each pair to its own partition, so tasks are equally
+loaded and no key or block can hold a third of the work.  Distances are summed left to right over the features in
 double precision and ties are broken by the smaller training id, so results
 do not depend on partitioning.
 """
