@@ -319,6 +319,30 @@ def align_predictions(truth: DataFrame, predictions: DataFrame, id_col: str = "i
     return joined.select(checked.alias(id_col), "label", "prediction")
 
 
+def standardise(train: DataFrame, others: Sequence[DataFrame], features: Sequence[str]) -> list[DataFrame]:
+    """Scale features to zero mean and unit sample deviation using training statistics.
+
+    One aggregation over the training rows gives 2 numbers per feature; they
+    are applied as column expressions to the training rows and to every
+    DataFrame in ``others``.  A feature with zero deviation is only centred.
+    """
+    aggs = []
+    for j, f in enumerate(features):
+        aggs += [F.avg(F.col(f).cast("double")).alias(f"m{j}"), F.stddev_samp(F.col(f).cast("double")).alias(f"s{j}")]
+    stats = train.agg(*aggs).first()
+
+    def scaled(df: DataFrame) -> DataFrame:
+        out = df
+        for j, f in enumerate(features):
+            mean = stats[f"m{j}"] or 0.0
+            dev = stats[f"s{j}"] or 0.0
+            centred = F.col(f).cast("double") - F.lit(float(mean))
+            out = out.withColumn(f, centred / F.lit(float(dev)) if dev > 0 else centred)
+        return out
+
+    return [scaled(train)] + [scaled(df) for df in others]
+
+
 def separate_features_labels(
     df: DataFrame, id_col: str, features: Sequence[str], label_col: str
 ) -> tuple[DataFrame, DataFrame]:

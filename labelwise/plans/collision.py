@@ -20,6 +20,7 @@ from labelwise.operators.neighbors import (
     majority_vote,
     ordered_predictions,
     separate_features_labels,
+    standardise,
     votes_for_each_k,
 )
 from labelwise.operators.split import first_rows, hash_sample, sequential_holdout
@@ -179,6 +180,16 @@ def knn_sampled_holdout(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     )
 
 
+def scaled_knn_holdout(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """5-NN hold-out on features standardised with the training means and sample deviations."""
+    train, test = collision_tables(spark, data_dir)
+    train, test = standardise(train, [test], FEATURES)
+    n_train, n_test = train.count(), test.count()
+    votes = majority_vote(knn_join(train, test, k, FEATURES, train_rows=n_train, query_rows=n_test))
+    summary = accuracy_summary(align_predictions(test.select("id", "label"), votes))
+    return summary.select(F.lit(n_train).cast("bigint").alias("train_rows"), "test_rows", "correct", "accuracy")
+
+
 def knn_approx(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """(id, prediction, kth_distance) for every usable test event from a clustered, approximate search."""
     train, test = collision_tables(spark, data_dir)
@@ -277,3 +288,18 @@ test AS (SELECT id, label, {_X} FROM collision_test
 pred AS (SELECT t.id, t.label, v.prediction FROM test t JOIN votes v USING (id)),
 acc AS ({S.accuracy()})
 SELECT (SELECT count(*) FROM train) AS train_rows, test_rows, correct, accuracy FROM acc"""
+
+_SCALE = ", ".join(f"avg({f}) AS avg__{f}, stddev_samp({f}) AS dev__{f}" for f in FEATURES)
+_SCALED = ", ".join(
+    f"CASE WHEN dev__{f} > 0 THEN ({f} - avg__{f}) / dev__{f} ELSE {f} - avg__{f} END AS {f}" for f in FEATURES
+)
+SCALED_KNN_HOLDOUT_SQL = f"""WITH
+raw_train AS (SELECT id, label, {_X} FROM collision_train WHERE {_FINITE}),
+raw_test AS (SELECT id, label, {_X} FROM collision_test WHERE {_FINITE}),
+scale AS (SELECT {_SCALE} FROM raw_train),
+train AS (SELECT id, label, {_SCALED} FROM raw_train, scale),
+test AS (SELECT id, label, {_SCALED} FROM raw_test, scale),
+{S.knn_ctes(FEATURES, 5)},
+pred AS (SELECT t.id, t.label, v.prediction FROM test t JOIN votes v USING (id)),
+acc AS ({S.accuracy()})
+SELECT (SELECT count(*) FROM train) AS train_rows, test_rows, correct, accuracy FROM acc"""

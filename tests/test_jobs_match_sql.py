@@ -42,6 +42,7 @@ JOBS = [
     (collision.sequential_split, collision.SEQUENTIAL_HOLDOUT_SQL),
     (collision.sample_fraction, collision.SAMPLE_FRACTION_SQL),
     (collision.knn_sampled_holdout, collision.KNN_SAMPLED_HOLDOUT_SQL),
+    (collision.scaled_knn_holdout, collision.SCALED_KNN_HOLDOUT_SQL),
     (wine.quarantine, wine.QUARANTINE_SQL),
     (wine.file_summary, wine.FILE_SUMMARY_SQL),
     (wine.delimited_text_scan, wine.DELIMITED_TEXT_SCAN_SQL),
