@@ -43,19 +43,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_CLUSTERS = 20_000
 
 
-def _nearest_centroids(x: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """Indices of the ``count`` nearest centroids of every row, nearest first."""
-    d2 = (
-        np.einsum("ij,ij->i", x, x)[:, None]
-        - 2.0 * x @ centroids.T
-        + np.einsum("ij,ij->i", centroids, centroids)[None, :]
-    )
+def _nearest_centroids(x: np.ndarray, centroids: np.ndarray, count: int, chunk_cells: int = 4_000_000) -> np.ndarray:
+    """Indices of the ``count`` nearest centroids of every row, nearest first.
+
+    Rows are taken in chunks so that a chunk's distance matrix stays below
+    ``chunk_cells`` entries however many centroids there are.
+    """
     count = min(count, centroids.shape[0])
-    if count == 1:
-        return np.argmin(d2, axis=1)[:, None]
-    part = np.argpartition(d2, count - 1, axis=1)[:, :count]
-    order = np.argsort(np.take_along_axis(d2, part, axis=1), axis=1, kind="stable")
-    return np.take_along_axis(part, order, axis=1)
+    c_norm = np.einsum("ij,ij->i", centroids, centroids)
+    out = np.empty((x.shape[0], count), dtype=np.int64)
+    step = max(1, chunk_cells // max(centroids.shape[0], 1))
+    for start in range(0, x.shape[0], step):
+        xs = x[start : start + step]
+        d2 = np.einsum("ij,ij->i", xs, xs)[:, None] - 2.0 * xs @ centroids.T + c_norm[None, :]
+        if count == 1:
+            out[start : start + step] = np.argmin(d2, axis=1)[:, None]
+            continue
+        part = np.argpartition(d2, count - 1, axis=1)[:, :count]
+        order = np.argsort(np.take_along_axis(d2, part, axis=1), axis=1, kind="stable")
+        out[start : start + step] = np.take_along_axis(part, order, axis=1)
+    return out
 
 
 def _assigner(centroids: np.ndarray, fcols: list[str], count: int | None, out: str):
@@ -154,27 +161,32 @@ def approximate_knn(
     # Sizes come from the sample; a cluster it missed still gets one block.
     parts = {c: max(1, math.ceil(n / block_rows)) for c, n in sizes.items()}
     stride = max(parts.values(), default=1)
-    part_map = F.create_map(*[x for c in range(len(centroids)) for x in (F.lit(c), F.lit(parts.get(c, 1)))])
+    # One row per cluster, at most MAX_CLUSTERS rows: a bounded broadcast.
+    blocks_per_cluster = F.broadcast(
+        train.sparkSession.createDataFrame(
+            [(c, parts.get(c, 1)) for c in range(len(centroids))], "cluster int, parts int"
+        )
+    )
 
-    placed = _with_nearest(tr, centroids, fcols, None, "cluster")
+    placed = _with_nearest(tr, centroids, fcols, None, "cluster").join(blocks_per_cluster, "cluster")
     placed = placed.withColumn(
-        "block", (F.col("cluster") * F.lit(stride) + F.pmod(F.xxhash64("tid"), part_map[F.col("cluster")])).cast("long")
-    ).drop("cluster")
+        "block", (F.col("cluster") * F.lit(stride) + F.pmod(F.xxhash64("tid"), F.col("parts"))).cast("long")
+    ).drop("cluster", "parts")
 
     qr = queries.select(
         F.col(id_col).cast("long").alias("qid"),
         *[F.col(c).cast("double").alias(f) for c, f in zip(features, fcols, strict=True)],
     )
     probing = _with_nearest(qr, centroids, fcols, probes, "probe").withColumn("cluster", F.explode("probe"))
-    probing = probing.withColumn(
+    probing = probing.join(blocks_per_cluster, "cluster").withColumn(
         "block",
         F.explode(
             F.transform(
-                F.sequence(F.lit(0), part_map[F.col("cluster")] - 1),
+                F.sequence(F.lit(0), F.col("parts") - 1),
                 lambda s: (F.col("cluster") * F.lit(stride) + s).cast("long"),
             )
         ),
-    ).drop("probe", "cluster")
+    ).drop("probe", "cluster", "parts")
 
     n_blocks = max(default_parallelism(train.sparkSession), min(sum(parts.values()), 4096))
     kernel = _block_kernel(k, dims, chunk_cells)
