@@ -179,3 +179,26 @@ def test_holdout_job_needs_both_inputs_and_unique_ids(spark):
     df.dropDuplicates(["id"]).write.parquet(f"{folder}/train_unique")
     (row,) = knn_holdout_job(spark, f"{folder}/train_unique", f"{folder}/test", k=1).collect()
     assert (row.train_rows, row.test_rows, row.correct, row.accuracy) == (2, 1, 1, 1.0)
+
+
+def test_placed_keys_land_one_per_partition(spark):
+    from pyspark.sql import functions as F
+
+    from labelwise.operators.neighbors import placed_keys
+
+    for count in (1, 7, 32):
+        keys = placed_keys(spark, count)
+        df = spark.createDataFrame([(k,) for k in keys], "pair long").repartition(count, "pair")
+        parts = df.select(F.spark_partition_id().alias("p")).collect()
+        assert sorted(r.p for r in parts) == list(range(count))
+
+
+def test_standardise_uses_training_statistics(spark):
+    from labelwise.operators.neighbors import standardise
+
+    train = spark.createDataFrame([(1, 1.0, 5.0), (2, 3.0, 5.0)], "id long, a double, b double")
+    test = spark.createDataFrame([(3, 5.0, 7.0)], "id long, a double, b double")
+    scaled_train, scaled_test = standardise(train, [test], ["a", "b"])
+    assert sorted((r.a, r.b) for r in scaled_train.collect()) == [(-1 / math.sqrt(2), 0.0), (1 / math.sqrt(2), 0.0)]
+    (row,) = scaled_test.collect()
+    assert row.a == pytest.approx(3 / math.sqrt(2)) and row.b == 2.0
