@@ -128,3 +128,27 @@ def test_line_files_keep_each_file_contiguous_and_in_order(spark):
     for part in by_part.values():
         assert part == sorted(part)
     assert sorted(x for part in by_part.values() for x in part) == sorted((f, n) for _, f, n, _ in rows)
+
+
+def test_text_files_round_trip_in_line_order(spark, medium_dir):
+    import os
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from labelwise.session import checkpoint_root
+    from labelwise.sources.text_files import read_line_files, read_written_line_files, write_line_files
+
+    lines = spark.read.parquet(os.path.join(medium_dir, "reading_lines.parquet"))
+    expected = sorted((r.file, r.line_no, r.line) for r in L.clean_lines(lines).collect())
+    folder = f"{checkpoint_root(spark)}/tests/lines-{uuid.uuid4().hex}"
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        write_line_files(lines, folder, partitions=7)
+        back = sorted((r.file, r.line_no, r.line) for r in read_written_line_files(spark, folder).collect())
+        plain = read_line_files(spark, folder).groupBy("file").agg(F.max("line_no").alias("n"), F.count("*").alias("c"))
+        assert all(r.n == r.c for r in plain.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert back == expected
