@@ -30,3 +30,18 @@ def seconds_between(start, end) -> Column:
 def hour_start(ts) -> Column:
     """The timestamp truncated to its hour, on the wall clock."""
     return F.window(_col(ts), "1 hour")["start"]
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def as_utc_instant(ts) -> Column:
+    """The wall-clock time read as UTC, as a TIMESTAMP (whole seconds); for event-time watermarks."""
+    return F.timestamp_seconds(seconds_between(F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts)))
+
+
+def from_utc_instant(ts) -> Column:
+    """Inverse of ``as_utc_instant``: the UTC wall-clock time of an instant, without a time zone."""
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(_col(ts)).cast("decimal(18,6)")
+    )

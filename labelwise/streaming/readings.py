@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelwise.functions.times import hour_start
+from labelwise.functions.times import as_utc_instant, from_utc_instant, hour_start
 from labelwise.operators.categorical import category_counts
 from labelwise.operators.gaussian import fit_gaussian
 from labelwise.plans import duckdb_sql as S
@@ -118,7 +118,7 @@ def hourly_occupancy_watermarked(spark: SparkSession, data_dir: str, work: str |
     work = work or run_folder(spark, "stream-hourly-wm")
     stream = (
         read_stream(spark, data_dir, "room_readings")
-        .withColumn("event_time", F.col("date").cast("timestamp"))
+        .withColumn("event_time", as_utc_instant("date"))
         .withWatermark("event_time", "2 hours")
         .dropDuplicatesWithinWatermark(["id"])
     )
@@ -126,7 +126,7 @@ def hourly_occupancy_watermarked(spark: SparkSession, data_dir: str, work: str |
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("occupancy") == 1).alias("occupied"),
     )
-    out = hourly.select("room", F.col("w.start").cast("timestamp_ntz").alias("hour"), "readings", "occupied")
+    out = hourly.select("room", from_utc_instant(F.col("w.start")).alias("hour"), "readings", "occupied")
     query = (
         out.writeStream.outputMode("append")
         .format("parquet")

@@ -43,3 +43,11 @@ def test_parsed_times_keep_the_wall_clock(new_york):
     )
     (row,) = L.parse_logger_lines(lines).collect()
     assert row.date == dt.datetime(2026, 3, 8, 2, 30)
+
+
+def test_utc_instants_round_trip_the_wall_clock(new_york):
+    from labelwise.functions.times import as_utc_instant, from_utc_instant
+
+    df = new_york.createDataFrame([(dt.datetime(2026, 3, 8, 2, 30, 5),)], "d timestamp_ntz")
+    row = df.select(from_utc_instant(as_utc_instant("d")).alias("back")).first()
+    assert row.back == dt.datetime(2026, 3, 8, 2, 30, 5)
