@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over room readings and weather observations.
+"""Structured Streaming jobs over room readings.
 
 Each job reads its table as a file stream, keeps its progress and operator
 state in a checkpoint folder, and writes to an output folder, so a stopped
@@ -19,50 +19,20 @@ executor disks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwise.functions.times import as_utc_instant, from_utc_instant, hour_start
-from labelwise.operators.categorical import category_counts
 from labelwise.operators.gaussian import fit_gaussian
 from labelwise.plans import duckdb_sql as S
 from labelwise.session import run_folder
-from labelwise.sources.tables import OCCUPANCY_FEATURES, WEATHER_ATTRIBUTES, read_table
+from labelwise.sources.tables import OCCUPANCY_FEATURES, read_table
+from labelwise.streaming.common import latest_versions, read_stream, run_to_end, upsert_sink
 
 FEATURES = list(OCCUPANCY_FEATURES)
 SCORING_CUTOFF = "2026-05-01 00:00:00"
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a file stream with the schema stored in its files."""
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
-
-
-def run_to_end(query) -> None:
-    """Wait for an available-now query and surface its failure."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
-def _upsert_sink(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    return write
-
-
-def latest_versions(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The newest row per key of an upsert-sink folder."""
-    versions = spark.read.parquet(out)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return versions.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch_id")
-
-
 def _eligible(df: DataFrame) -> DataFrame:
     cond = F.col("occupancy").isNotNull()
     for f in FEATURES:
@@ -98,7 +68,7 @@ def hourly_occupancy(spark: SparkSession, data_dir: str, work: str | None = None
     query = (
         hourly.writeStream.outputMode("update")
         .option("checkpointLocation", f"{work}/checkpoint")
-        .foreachBatch(_upsert_sink(f"{work}/table"))
+        .foreachBatch(upsert_sink(f"{work}/table"))
         .trigger(availableNow=True)
         .start()
     )
@@ -150,7 +120,7 @@ def gaussian_fit_stream(spark: SparkSession, data_dir: str, work: str | None = N
     query = (
         per_class.writeStream.outputMode("update")
         .option("checkpointLocation", f"{work}/checkpoint")
-        .foreachBatch(_upsert_sink(f"{work}/table"))
+        .foreachBatch(upsert_sink(f"{work}/table"))
         .trigger(availableNow=True)
         .start()
     )
@@ -199,27 +169,6 @@ def occupancy_scoring(spark: SparkSession, data_dir: str, work: str | None = Non
     return spark.read.parquet(f"{work}/table")
 
 
-def categorical_counts_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Categorical naive Bayes counts over streamed weather days; return the latest counts."""
-    work = work or run_folder(spark, "stream-cnb")
-    features = list(WEATHER_ATTRIBUTES)
-    stream = read_stream(spark, data_dir, "weather_days").where(F.col("play").isNotNull())
-    counts = category_counts(stream, features, "play")
-    query = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .foreachBatch(_upsert_sink(f"{work}/table"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
-    latest = latest_versions(spark, f"{work}/table", ["label", "feature", "value"])
-    # Each day carries one value per attribute, so a class's size is the
-    # sum of its counts over any one attribute.
-    sizes = latest.where(F.col("feature") == features[0]).groupBy("label").agg(F.sum("n").alias("class_n"))
-    return latest.join(sizes, "label").select("label", "feature", "value", "n", "class_n")
-
-
 # ------------------------------------------------- DuckDB statements of the results
 _MEASURED = S.not_null(FEATURES)
 _X = ", ".join(FEATURES)
@@ -247,12 +196,3 @@ test AS (SELECT 0 AS mkey, id AS rid, occupancy AS label, {_X} FROM d
          WHERE {_MEASURED} AND date >= TIMESTAMP '2026-05-01 00:00:00'),
 {S.gaussian_ctes(FEATURES)}
 SELECT d.id, d.room, d.date, d.occupancy, p.prediction FROM pred p JOIN d ON d.id = p.rid"""
-
-_WEATHER_LONG = " UNION ALL ".join(
-    f"SELECT play AS label, '{f}' AS feature, {f} AS value FROM w" for f in WEATHER_ATTRIBUTES
-)
-CATEGORICAL_COUNTS_SQL = f"""
-WITH w AS (SELECT * FROM weather_days WHERE play IS NOT NULL),
-cls AS (SELECT play AS label, count(*) AS class_n FROM w GROUP BY play),
-cnt AS (SELECT label, feature, value, count(*) AS n FROM ({_WEATHER_LONG}) GROUP BY label, feature, value)
-SELECT cnt.label, feature, value, n, class_n FROM cnt JOIN cls USING (label)"""

@@ -13,6 +13,7 @@ import pytest
 from compare import check, duckdb_over
 from labelwise.plans import collision, exports, logger, occupancy, weather, wine
 from labelwise.streaming import readings as streams
+from labelwise.streaming import weather as weather_streams
 
 JOBS = [
     (occupancy.train_test_split, occupancy.TRAIN_TEST_SPLIT_SQL),
@@ -72,7 +73,7 @@ JOBS = [
     (streams.hourly_occupancy, streams.HOURLY_OCCUPANCY_SQL),
     (streams.gaussian_fit_stream, streams.GAUSSIAN_FIT_SQL),
     (streams.occupancy_scoring, streams.OCCUPANCY_SCORING_SQL),
-    (streams.categorical_counts_stream, streams.CATEGORICAL_COUNTS_SQL),
+    (weather_streams.categorical_counts_stream, weather_streams.CATEGORICAL_COUNTS_SQL),
 ]
 
 

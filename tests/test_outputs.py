@@ -16,6 +16,7 @@ from labelwise.plans import exports, wine
 from labelwise.session import checkpoint_root
 from labelwise.sources.csv import read_csv, write_csv
 from labelwise.streaming import readings as streams
+from labelwise.streaming import weather as weather_streams
 
 
 def _fresh(spark, name):
@@ -100,7 +101,7 @@ def test_incremental_merge_reload_leaves_table_unchanged(spark, small_dir):
         (streams.dedup_to_table, ["id"]),
         (streams.hourly_occupancy, ["room", "hour"]),
         (streams.gaussian_fit_stream, ["label", "feature"]),
-        (streams.categorical_counts_stream, ["label", "feature", "value"]),
+        (weather_streams.categorical_counts_stream, ["label", "feature", "value"]),
     ],
 )
 def test_streams_restart_without_repeating_rows(spark, small_dir, job, keys):
