@@ -40,6 +40,7 @@ class CategoricalModel:
     label_type: T.DataType
     model_col: str | None = None
     model_type: T.DataType | None = None
+    lookup_rows: dict | None = None  # feature -> rows of its lookup table
 
     def table(self) -> DataFrame:
         keys = [self.model_col] if self.model_col else []
@@ -55,7 +56,11 @@ class CategoricalModel:
         )
         if self.model_col:
             per_value = per_value.withColumnRenamed(self.model_col, f"_k_{feature}")
-        return F.broadcast(per_value) if fits(per_value, BROADCAST_ROWS) else per_value
+        if self.lookup_rows is not None:
+            small = self.lookup_rows.get(feature, 0) <= BROADCAST_ROWS
+        else:
+            small = fits(per_value, BROADCAST_ROWS)
+        return F.broadcast(per_value) if small else per_value
 
     def _attach_counts(self, df: DataFrame) -> DataFrame:
         out = df
@@ -162,4 +167,10 @@ def fit_categorical(
     )
     size_df = df.sparkSession.createDataFrame(size_rows, size_schema)
     with_sizes = counts.join(F.broadcast(size_df), [*keys, "label"], "inner")
-    return CategoricalModel(with_sizes, features, classes, label_type, model_col, model_type)
+    # Rows of each attribute's lookup table: one per (model, value); one small job for all attributes.
+    lookup_rows = {
+        r["feature"]: int(r["rows"])
+        for r in counts.select("feature", *keys, "value").distinct().groupBy("feature").count()
+        .withColumnRenamed("count", "rows").collect()
+    }
+    return CategoricalModel(with_sizes, features, classes, label_type, model_col, model_type, lookup_rows)

@@ -186,6 +186,7 @@ def _block_kernel(k: int, dims: int, chunk_cells: int):
 
 
 MAX_PLACED_PAIRS = 4096
+_PLACED: dict[int, list[int] | None] = {}
 
 
 def placed_keys(spark, count: int) -> list[int] | None:
@@ -195,9 +196,12 @@ def placed_keys(spark, count: int) -> list[int] | None:
     partitioning; a small query over ``range`` finds, for every partition,
     the smallest key that lands there.  With few block pairs this keeps
     every task equally loaded; None when some partition has no key in range.
+    The answer depends only on ``count`` and is kept for later calls.
     """
     if count > MAX_PLACED_PAIRS:
         return None
+    if count in _PLACED:
+        return _PLACED[count]
     found = (
         spark.range(0, count * 64)
         .select("id", F.pmod(F.hash("id"), F.lit(count)).alias("part"))
@@ -206,7 +210,8 @@ def placed_keys(spark, count: int) -> list[int] | None:
         .collect()
     )
     keys = {r["part"]: r["key"] for r in found}
-    return [keys[p] for p in range(count)] if len(keys) == count else None
+    _PLACED[count] = [keys[p] for p in range(count)] if len(keys) == count else None
+    return _PLACED[count]
 
 
 def knn_join(
