@@ -43,7 +43,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_CLUSTERS = 20_000
 
 
-def _nearest_centroids(x: np.ndarray, centroids: np.ndarray, count: int, chunk_cells: int = 4_000_000) -> np.ndarray:
+def _nearest_centroids(x: np.ndarray, centroids: np.ndarray, count: int, chunk_cells: int = 1_000_000) -> np.ndarray:
     """Indices of the ``count`` nearest centroids of every row, nearest first.
 
     Rows are taken in chunks so that a chunk's distance matrix stays below
@@ -134,7 +134,7 @@ def approximate_knn(
     probes: int | None = None,
     rounds: int = 3,
     block_rows: int = 50_000,
-    chunk_cells: int = 4_000_000,
+    chunk_cells: int = 1_000_000,
 ) -> DataFrame:
     """(query_id, rank, neighbor_id, distance, label) from the probed clusters only.
 

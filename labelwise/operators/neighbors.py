@@ -60,8 +60,8 @@ def nearest_in_block(
     train_x: np.ndarray,
     query_x: np.ndarray,
     k: int,
-    chunk_cells: int = 4_000_000,
-    group: int = 64,
+    chunk_cells: int = 1_000_000,
+    group: int = 128,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Indices into the training block and squared distances of each query's k nearest rows.
 
@@ -226,7 +226,7 @@ def knn_join(
     query_rows: int | None = None,
     train_block_rows: int = 100_000,
     query_block_rows: int = 25_000,
-    chunk_cells: int = 4_000_000,
+    chunk_cells: int = 1_000_000,
 ) -> DataFrame:
     """The k nearest training rows of every query row.
 
