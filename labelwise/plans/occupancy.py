@@ -161,13 +161,19 @@ def learning_curve(spark: SparkSession, data_dir: str, steps: int = 10) -> DataF
 
 
 # ------------------------------------------------------ nearest neighbours
+def _side_sizes(df: DataFrame) -> tuple[int, int]:
+    """(training rows, test rows) of a frame with a ``split`` column, from one aggregation."""
+    sizes = {r["split"]: r["n"] for r in df.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return sizes.get("train", 0), sizes.get("test", 0)
+
+
 def knn_holdout(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Sizes and accuracy of 5-NN occupancy over the five measurements, one row per reading id."""
     df = drop_repeated(eligible(readings(spark, data_dir)), "id")
     df = add_split(df, "id", SPLIT_SEED).select("id", "split", F.col(LABEL).alias("label"), *FEATURES)
     train = df.where(F.col("split") == "train")
     test = df.where(F.col("split") == "test")
-    n_train, n_test = train.count(), test.count()
+    n_train, n_test = _side_sizes(df)
     if n_test == 0:
         return spark.createDataFrame(
             [(n_train, 0, 0, None)], "train_rows bigint, test_rows bigint, correct bigint, accuracy double"
@@ -183,7 +189,8 @@ def knn_k_sweep(spark: SparkSession, data_dir: str, k_max: int = 15) -> DataFram
     df = add_split(df, "id", SPLIT_SEED).select("id", "split", F.col(LABEL).alias("label"), *FEATURES)
     train = df.where(F.col("split") == "train")
     test = df.where(F.col("split") == "test")
-    per_k = votes_for_each_k(knn_join(train, test, k_max, FEATURES), k_max)
+    n_train, n_test = _side_sizes(df)
+    per_k = votes_for_each_k(knn_join(train, test, k_max, FEATURES, train_rows=n_train, query_rows=n_test), k_max)
     summary = accuracy_summary(per_k.join(test.select("id", "label"), "id"), by=["k"])
     keys = spark.range(1, k_max + 1).select(F.col("id").cast("int").alias("k"))
     return accuracy_for_each(summary, keys, "k")
