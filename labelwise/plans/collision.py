@@ -26,6 +26,7 @@ from labelwise.operators.neighbors import (
 from labelwise.operators.split import first_rows, hash_sample, sequential_holdout
 from labelwise.operators.validation import assert_unique, problem_rows, usable_rows
 from labelwise.plans import duckdb_sql as S
+from labelwise.sources.csv import read_csv
 from labelwise.sources.tables import COLLISION_FEATURES, read_table, table_path
 
 FEATURES = list(COLLISION_FEATURES)
@@ -114,17 +115,13 @@ def knn_predictions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return align_predictions(test.select("id", "label"), votes)
 
 
-def knn_holdout_job(spark: SparkSession, train_path: str | None, test_path: str | None, k: int = 5) -> DataFrame:
-    """kNN hold-out over two id-first, label-last parquet inputs.
+def knn_holdout_tables(spark: SparkSession, train_all: DataFrame, test_all: DataFrame, k: int = 5) -> DataFrame:
+    """kNN hold-out over two id-first, label-last tables.
 
     Leaves out rows with null or non-finite features, fails on a repeated id
     in either input, reports both sizes and the accuracy of predictions
     aligned with the true labels by id.
     """
-    if not train_path or not test_path:
-        raise ValueError("usage: knn_holdout_job(spark, train_path, test_path[, k])")
-    train_all = spark.read.parquet(train_path)
-    test_all = spark.read.parquet(test_path)
     features = train_all.columns[1:-1]
     id_col, label_col = train_all.columns[0], train_all.columns[-1]
     assert_unique(train_all, id_col, "training input")
@@ -144,6 +141,21 @@ def knn_holdout_job(spark: SparkSession, train_path: str | None, test_path: str
     return summary.select(F.lit(n_train).cast("bigint").alias("train_rows"), "test_rows", "correct", "accuracy")
 
 
+def knn_holdout_job(
+    spark: SparkSession, train_path: str | None, test_path: str | None, k: int = 5, fmt: str = "parquet"
+) -> DataFrame:
+    """kNN hold-out over two inputs, parquet or CSV with a header; a ``date`` column is dropped."""
+    if not train_path or not test_path:
+        raise ValueError("usage: knn_holdout_job(spark, train_path, test_path[, k])")
+    if fmt == "csv":
+        train_all = read_csv(spark, train_path, infer=True).drop("date")
+        test_all = read_csv(spark, test_path, infer=True).drop("date")
+    else:
+        train_all = spark.read.parquet(train_path).drop("date")
+        test_all = spark.read.parquet(test_path).drop("date")
+    return knn_holdout_tables(spark, train_all, test_all, k)
+
+
 def knn_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes and 5-NN accuracy of the collision hold-out."""
     return knn_holdout_job(

@@ -54,19 +54,27 @@ def labeled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.lab_examples(wine_lines(spark, data_dir))
 
 
-def write_quarantine(spark: SparkSession, lines: DataFrame, path: str, header: str | None = None) -> str:
+def write_quarantine(
+    spark: SparkSession, lines: DataFrame, path: str, header: str | None = None, sep: str = ";"
+) -> str:
     """Write the rejected lines to a parquet quarantine table at ``path``."""
-    L.lab_quarantine(lines, header=header).write.mode("overwrite").parquet(path)
+    L.lab_quarantine(lines, sep, header=header).write.mode("overwrite").parquet(path)
     return path
 
 
 def _grade_predictions(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    lines = L.line_files(wine_lines(spark, data_dir))
+    return grade_predictions_from_lines(spark, L.line_files(wine_lines(spark, data_dir)), quarantine_path)
+
+
+def grade_predictions_from_lines(
+    spark: SparkSession, lines: DataFrame, quarantine_path: str | None = None, sep: str = ";"
+) -> DataFrame:
+    """Gaussian hold-out predictions on a lines table (line_id, file, line_no, line) of ``sep`` lab files."""
     header = L.first_file_header(lines) or ""
     if quarantine_path:
-        write_quarantine(spark, lines, quarantine_path, header)
-    examples = L.lab_examples(lines, header=header)
-    names = [f"x{j + 1}" for j in range(len(header.split(";")) - 1)]
+        write_quarantine(spark, lines, quarantine_path, header, sep)
+    examples = L.lab_examples(lines, sep, header=header)
+    names = [f"x{j + 1}" for j in range(len(header.split(sep)) - 1)]
     wide = examples.select(
         "line_id", "label", *[F.get("features", j).alias(n) for j, n in enumerate(names)]
     ).withColumn("split", split_side("line_id", SPLIT_SEED))
