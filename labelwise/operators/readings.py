@@ -30,6 +30,23 @@ def late_readings(
 ) -> DataFrame:
     """Readings measured more than ``allowance_seconds`` before an earlier-arrived reading of the same group.
 
+    Returns (id, group, time, lag_seconds) for the late readings only; see
+    ``arrival_lags`` for every reading.
+    """
+    flagged = arrival_lags(df, id_col, group_col, time_col, allowance_seconds, block_rows)
+    return flagged.where("late").select(id_col, group_col, time_col, "lag_seconds")
+
+
+def arrival_lags(
+    df: DataFrame,
+    id_col: str = "id",
+    group_col: str = "room",
+    time_col: str = "date",
+    allowance_seconds: int = 900,
+    block_rows: int = 200_000,
+) -> DataFrame:
+    """Every distinct reading with ``lag_seconds`` (NULL when nothing earlier arrived) and ``late``.
+
     Arrival order is ascending id; copies of an id count once.  For each
     reading, ``later_max`` is the greatest time among readings of its group
     with a smaller id, and the reading is late when ``later_max`` exceeds its
@@ -60,11 +77,14 @@ def late_readings(
     within = rows.withColumn("_in_block", F.max(time_col).over(earlier_rows))
     joined = within.join(block_prefix, [group_col, "_block"], "left")
     later_max = F.greatest(F.col("_in_block"), F.col("_before_block"))
-    flagged = joined.withColumn("_later_max", later_max).where(
-        F.col("_later_max") > F.col(time_col) + F.expr(f"INTERVAL {int(allowance_seconds)} SECONDS")
-    )
-    return flagged.select(
-        id_col, group_col, time_col, seconds_between(time_col, "_later_max").alias("lag_seconds")
+    allowance = F.expr(f"INTERVAL {int(allowance_seconds)} SECONDS")
+    lagged = joined.withColumn("_later_max", later_max)
+    return lagged.select(
+        id_col,
+        group_col,
+        time_col,
+        seconds_between(time_col, "_later_max").alias("lag_seconds"),
+        F.coalesce(F.col("_later_max") > F.col(time_col) + allowance, F.lit(False)).alias("late"),
     )
 
 

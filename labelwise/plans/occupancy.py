@@ -14,7 +14,7 @@ from labelwise.functions.hashing import hash_fold, hash_unit, split_side
 from labelwise.operators.gaussian import fit_gaussian
 from labelwise.operators.metrics import accuracy_for_each, accuracy_summary, confusion_counts
 from labelwise.operators.neighbors import align_predictions, knn_join, majority_vote, votes_for_each_k
-from labelwise.operators.readings import drop_repeated, late_readings
+from labelwise.operators.readings import arrival_lags, drop_repeated, late_readings
 from labelwise.operators.split import add_split, hash_sample, split_sizes
 from labelwise.plans import duckdb_sql as S
 from labelwise.sources.tables import OCCUPANCY_FEATURES, read_table
@@ -207,6 +207,15 @@ def late_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_readings(readings(spark, data_dir))
 
 
+def late_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room and measurement day: distinct readings, late ones and their share, to watch delivery health."""
+    lags = arrival_lags(readings(spark, data_dir))
+    per_day = lags.groupBy("room", F.to_date("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if("late").alias("late")
+    )
+    return per_day.withColumn("late_share", F.col("late") / F.col("readings"))
+
+
 # ------------------------------------------------- DuckDB statements of the results
 _U = S.hash_unit("id")
 _ELIGIBLE = S.not_null([LABEL, *FEATURES])
@@ -313,3 +322,12 @@ pred AS (SELECT kv.k, t.label, kv.prediction FROM kv JOIN test t ON t.id = kv.qu
 acc AS ({S.accuracy(by="k")})
 SELECT ks.k, coalesce(a.test_rows, 0) AS test_rows, coalesce(a.correct, 0) AS correct, a.accuracy
 FROM ks LEFT JOIN acc a USING (k)"""
+
+LATE_SHARE_BY_DAY_SQL = """
+WITH r AS (SELECT DISTINCT id, room, date FROM room_readings),
+w AS (SELECT *, max(date) OVER (PARTITION BY room ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS later_max FROM r),
+f AS (SELECT room, CAST(date AS DATE) AS day, coalesce(later_max > date + INTERVAL 15 MINUTE, false) AS late FROM w)
+SELECT room, day, count(*) AS readings, count(*) FILTER (WHERE late) AS late,
+       (count(*) FILTER (WHERE late)) / count(*) AS late_share
+FROM f GROUP BY room, day"""

@@ -29,6 +29,7 @@ JOBS = [
     (occupancy.knn_k_sweep, occupancy.KNN_K_SWEEP_SQL),
     (occupancy.dedup, occupancy.DEDUP_SQL),
     (occupancy.late_report, occupancy.LATE_READINGS_SQL),
+    (occupancy.late_share_by_day, occupancy.LATE_SHARE_BY_DAY_SQL),
     (collision.gaussian_scores, collision.GAUSSIAN_SCORES_SQL),
     (collision.gaussian_predictions, collision.GAUSSIAN_PREDICT_SQL),
     (collision.gaussian_holdout, collision.GAUSSIAN_HOLDOUT_SQL),
