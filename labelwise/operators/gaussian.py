@@ -4,8 +4,9 @@ Fitting is one aggregation with map-side partial aggregation: per class (and
 per model, when several models are fitted at once) it keeps a count, a mean,
 a sample deviation and the range of every feature.  Its output has one row
 per class, so it is collected under a size bound and the model is applied as
-plain column expressions: scoring never joins or shuffles the scored rows and
-stays inside whole-stage code generation.
+plain column expressions: scoring never shuffles the scored rows and stays
+inside whole-stage code generation.  With many models the same parameters go
+out as one broadcast row per model, joined by model key.
 
 Scores are natural logarithms of the unnormalised class score
 ``n_c * prod_j N(x_j; mean_cj, stddev_cj)``:
@@ -31,9 +32,11 @@ from pyspark.sql import types as T
 
 HALF_LOG_2PI = 0.5 * math.log(2.0 * math.pi)
 VARIANCE_FLOOR_SHARE = 1e-9
-# In-row scoring writes one expression per class and feature; beyond this
-# many classes per model the generated code would grow past what is useful.
+# Most (model, class) pairs a fit may return; they travel to the driver.
 MAX_CLASSES = 4096
+# Up to this many (model, class) pairs the model is written into the plan as
+# literals; beyond it, per-model parameter arrays are joined by model key.
+IN_ROW_PAIRS = 256
 
 
 @dataclass(frozen=True)
@@ -148,16 +151,100 @@ class GaussianModel:
         )
         return F.array_min(ranked)["label"]
 
+    def pairs(self) -> int:
+        return sum(len(classes) for classes in self.models.values())
+
     def scores(self, df: DataFrame, id_col: str) -> DataFrame:
         """One row per input row and class: (id, [model], label, log_score)."""
         keep = [id_col] + ([self.model_col] if self.model_col else [])
-        exploded = df.select(*keep, F.explode(self._per_model(self._score_structs)).alias("s"))
+        if self.model_col and self.pairs() > IN_ROW_PAIRS:
+            joined = self._with_parameters(df)
+            structs = F.transform(
+                "_classes", lambda c: F.struct(c["label"].alias("label"), self._array_score(c).alias("log_score"))
+            )
+            exploded = joined.select(*keep, F.explode(structs).alias("s"))
+        else:
+            exploded = df.select(*keep, F.explode(self._per_model(self._score_structs)).alias("s"))
         return exploded.select(*keep, F.col("s.label").alias("label"), F.col("s.log_score").alias("log_score"))
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         """The input rows with the most probable class added as ``out``."""
+        if self.model_col and self.pairs() > IN_ROW_PAIRS:
+            joined = self._with_parameters(df)
+            ranked = F.transform(
+                "_classes", lambda c: F.struct((-self._array_score(c)).alias("neg_score"), c["label"].alias("label"))
+            )
+            return joined.withColumn(out, F.array_min(ranked)["label"]).drop("_classes", "_x")
         return df.withColumn(out, self._per_model(self._best))
 
+    # ------------------------------------------------------- many models
+    def _parameters(self, spark: SparkSession) -> DataFrame:
+        """One row per model key: its classes with ln n, means, 2 * variances and constant terms.
+
+        A skipped feature gets an infinite variance and a zero constant, so
+        it adds -0.0, which leaves the sum unchanged.
+        """
+        rows = []
+        for key, classes in self.models.items():
+            skipped = self.skipped(key)
+            floor = self.variance_floor(key)
+            entries = []
+            for c in classes:
+                means, two_var, consts = [], [], []
+                for j in range(len(self.features)):
+                    s = c.stddevs[j]
+                    if j in skipped:
+                        means.append(0.0)
+                        two_var.append(float("inf"))
+                        consts.append(0.0)
+                        continue
+                    if s is not None and s > 0:
+                        variance, log_s = s * s, math.log(s)
+                    else:
+                        variance, log_s = floor, 0.5 * math.log(floor)
+                    means.append(float(c.means[j]))
+                    two_var.append(2.0 * variance)
+                    consts.append(-log_s - HALF_LOG_2PI)
+                entries.append((c.label, math.log(c.n), means, two_var, consts))
+            rows.append((key, entries))
+        schema = T.StructType(
+            [
+                T.StructField(self.model_col, self.model_type, True),
+                T.StructField(
+                    "_classes",
+                    T.ArrayType(
+                        T.StructType(
+                            [
+                                T.StructField("label", self.label_type, True),
+                                T.StructField("base", T.DoubleType(), False),
+                                T.StructField("means", T.ArrayType(T.DoubleType()), False),
+                                T.StructField("two_var", T.ArrayType(T.DoubleType()), False),
+                                T.StructField("consts", T.ArrayType(T.DoubleType()), False),
+                            ]
+                        )
+                    ),
+                    False,
+                ),
+            ]
+        )
+        return spark.createDataFrame(rows, schema)
+
+    def _with_parameters(self, df: DataFrame) -> DataFrame:
+        # At most MAX_CLASSES (model, class) pairs: a bounded broadcast.
+        params = F.broadcast(self._parameters(df.sparkSession))
+        x = F.array(*[F.col(f).cast("double") for f in self.features])
+        return df.join(params, self.model_col, "left").select(*df.columns, "_classes").withColumn("_x", x)
+
+    def _array_score(self, c: Column) -> Column:
+        """The same sum as ``class_score``, in the same order, over parameter arrays."""
+        d = len(self.features)
+
+        def term(j):
+            diff = F.get(F.col("_x"), j) - F.get(c["means"], j)
+            return F.get(c["consts"], j) - diff * diff / F.get(c["two_var"], j)
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(d - 1)), c["base"], lambda acc, j: acc + term(j))
+
 
 def fit_gaussian(
     df: DataFrame,

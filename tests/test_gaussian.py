@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from labelwise.operators.gaussian import class_feature_stats, fit_gaussian, unpivot_features
 from labelwise.operators.metrics import accuracy_summary, confusion_counts
@@ -126,3 +127,22 @@ def test_accuracy_estimate_is_close_to_the_exact_holdout(spark, medium_dir):
     (sampled,) = occupancy.accuracy_estimate(spark, medium_dir, margin=0.05).collect()
     assert sampled.rows_used < whole.rows_used
     assert abs(sampled.accuracy - exact) <= 0.05
+
+
+def test_many_models_score_the_same_through_joined_parameters(spark, small_dir, monkeypatch):
+    from labelwise.operators import gaussian
+    from labelwise.plans import occupancy
+
+    df = occupancy.eligible(occupancy.readings(spark, small_dir)).withColumn("model", F.col("id") % 7)
+    # A made-up constant column, so that one feature is skipped in every model.
+    df = df.withColumn("const", F.lit(1.0))
+    features = [*occupancy.FEATURES, "const"]
+    model = fit_gaussian(df, features, occupancy.LABEL, model_col="model")
+    in_row_scores = sorted(model.scores(df, "id").collect())
+    in_row_predictions = sorted(model.predict(df).select("id", "model", "prediction").collect())
+    monkeypatch.setattr(gaussian, "IN_ROW_PAIRS", 0)
+    joined_scores = sorted(model.scores(df, "id").collect())
+    joined = model.predict(df)
+    assert joined.columns == [*df.columns, "prediction"]
+    assert sorted(joined.select("id", "model", "prediction").collect()) == in_row_predictions
+    assert joined_scores == in_row_scores
