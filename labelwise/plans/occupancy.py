@@ -80,6 +80,19 @@ def gaussian_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_counts(predicted, LABEL, "prediction")
 
 
+def gaussian_by_room_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts per room of one Gaussian occupancy model per room, on the 30% hold-out.
+
+    All room models come from one aggregation keyed by (room, class); a test
+    reading is scored by its room's model, and readings of a room with no
+    training readings get no prediction and are left out.
+    """
+    df = add_split(eligible(readings(spark, data_dir)), "id", SPLIT_SEED)
+    model = fit_gaussian(df.where(F.col("split") == "train"), FEATURES, LABEL, model_col="room")
+    predicted = model.predict(df.where(F.col("split") == "test")).where(F.col("prediction").isNotNull())
+    return confusion_counts(predicted, LABEL, "prediction", by=["room"])
+
+
 def accuracy_estimate(spark: SparkSession, data_dir: str, margin: float = 0.01) -> DataFrame:
     """Hold-out accuracy estimated from a hash sample of the test readings.
 
@@ -331,3 +344,11 @@ f AS (SELECT room, CAST(date AS DATE) AS day, coalesce(later_max > date + INTERV
 SELECT room, day, count(*) AS readings, count(*) FILTER (WHERE late) AS late,
        (count(*) FILTER (WHERE late)) / count(*) AS late_share
 FROM f GROUP BY room, day"""
+
+GAUSSIAN_BY_ROOM_HOLDOUT_SQL = f"""
+WITH e AS (SELECT *, {_U} AS u FROM room_readings WHERE {_ELIGIBLE}),
+train AS (SELECT room AS mkey, occupancy AS label, {_X} FROM e WHERE u < 0.7),
+test AS (SELECT room AS mkey, row_number() OVER () AS rid, occupancy AS label, {_X} FROM e WHERE u >= 0.7),
+{S.gaussian_ctes(FEATURES)}
+SELECT mkey AS room, label, prediction, label = prediction AS correct, count(*) AS n
+FROM pred GROUP BY mkey, label, prediction"""

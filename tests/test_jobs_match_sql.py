@@ -22,6 +22,7 @@ JOBS = [
     (occupancy.class_counts, occupancy.CLASS_COUNTS_SQL),
     (occupancy.gaussian_fit, occupancy.GAUSSIAN_FIT_SQL),
     (occupancy.gaussian_holdout, occupancy.GAUSSIAN_HOLDOUT_SQL),
+    (occupancy.gaussian_by_room_holdout, occupancy.GAUSSIAN_BY_ROOM_HOLDOUT_SQL),
     (occupancy.kfold, occupancy.KFOLD_SQL),
     (occupancy.repeated_holdout, occupancy.REPEATED_HOLDOUT_SQL),
     (occupancy.learning_curve, occupancy.LEARNING_CURVE_SQL),
