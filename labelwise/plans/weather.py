@@ -101,6 +101,19 @@ def normalised_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_counts(model.predict(test), LABEL, "prediction")
 
 
+def station_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the categorical model with the station as a fifth attribute.
+
+    Stations are many and skewed (one holds about an eighth of the days), so
+    the count table grows with them; its lookups are broadcast only while
+    small enough and are otherwise joined with a shuffle.
+    """
+    train, test = _sides(spark, data_dir)
+    attributes = [*FEATURES, "station"]
+    model = fit_categorical(train, attributes, LABEL)
+    return confusion_counts(model.predict(test), LABEL, "prediction")
+
+
 def kfold(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Accuracy per held-out fold; all fold models come from one count."""
     df = labelled_days(spark, data_dir).withColumn("fold", hash_fold("obs_id", folds, SPLIT_SEED))
@@ -175,3 +188,12 @@ train AS (SELECT 0 AS mkey, play AS label, {_A} FROM e WHERE u < 0.7),
 test AS (SELECT 0 AS mkey, row_number() OVER () AS rid, play AS label, {_A} FROM e WHERE u >= 0.7),
 {S.categorical_ctes(FEATURES)}
 {S.confusion()}"""
+
+_STATION_ATTRIBUTES = [*FEATURES, "station"]
+STATION_HOLDOUT_SQL = f"""
+WITH e AS (SELECT *, {_U} AS u FROM ({_LABELLED})),
+train AS (SELECT 0 AS mkey, play AS label, {", ".join(_STATION_ATTRIBUTES)} FROM e WHERE u < 0.7),
+test AS (SELECT 0 AS mkey, row_number() OVER () AS rid, play AS label, {", ".join(_STATION_ATTRIBUTES)}
+         FROM e WHERE u >= 0.7),
+{S.categorical_ctes(_STATION_ATTRIBUTES)}
+{S.confusion()}"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from labelwise.functions.hashing import split_side
 from labelwise.operators.gaussian import class_feature_stats, fit_gaussian, unpivot_features
 from labelwise.operators.metrics import accuracy_summary, confusion_counts
+from labelwise.operators.neighbors import align_predictions, knn_join, majority_vote
 from labelwise.operators.split import add_split
 from labelwise.plans import duckdb_sql as S
 from labelwise.session import run_folder
@@ -124,6 +125,29 @@ def colour_gnb_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_counts(predicted, "color", "prediction")
 
 
+def grade_knn_holdout(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """k-NN hold-out of the quality grade on the typed red and white results.
+
+    Loaded-twice rows are one sample (one row per sample_id); samples with a
+    missing measurement or grade are left out.  The split hashes sample_id.
+    Reports both sizes and the accuracy.
+    """
+    merged = tag_colour(spark, data_dir).dropDuplicates(["sample_id"])
+    cond = F.col("quality").isNotNull()
+    for f in FEATURES:
+        cond = cond & F.col(f).isNotNull()
+    df = add_split(merged.where(cond), "sample_id", SPLIT_SEED).select(
+        F.col("sample_id").alias("id"), F.col("quality").alias("label"), "split", *FEATURES
+    )
+    train = df.where(F.col("split") == "train")
+    test = df.where(F.col("split") == "test")
+    sizes = {r["split"]: r["n"] for r in df.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_train, n_test = sizes.get("train", 0), sizes.get("test", 0)
+    votes = majority_vote(knn_join(train, test, k, FEATURES, train_rows=n_train, query_rows=n_test))
+    summary = accuracy_summary(align_predictions(test.select("id", "label"), votes))
+    return summary.select(F.lit(n_train).cast("bigint").alias("train_rows"), "test_rows", "correct", "accuracy")
+
+
 def white_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample deviation of each white wine measurement per quality grade."""
     return class_feature_stats(read_table(spark, data_dir, "wine_white"), FEATURES, "quality")
@@ -198,3 +222,13 @@ RED_UNPIVOT_SQL = " UNION ALL ".join(
     f"SELECT sample_id, '{f}' AS feature, CAST({f} AS DOUBLE) AS value, quality AS label FROM wine_red"
     for f in FEATURES
 )
+
+GRADE_KNN_HOLDOUT_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM ({_TAGGED})),
+e AS (SELECT *, {S.hash_unit("sample_id")} AS u FROM m WHERE quality IS NOT NULL AND {S.not_null(FEATURES)}),
+train AS (SELECT sample_id AS id, quality AS label, {", ".join(FEATURES)} FROM e WHERE u < 0.7),
+test AS (SELECT sample_id AS id, quality AS label, {", ".join(FEATURES)} FROM e WHERE u >= 0.7),
+{S.knn_ctes(FEATURES, 5)},
+pred AS (SELECT t.id, t.label, v.prediction FROM test t JOIN votes v USING (id)),
+acc AS ({S.accuracy()})
+SELECT (SELECT count(*) FROM train) AS train_rows, test_rows, correct, accuracy FROM acc"""

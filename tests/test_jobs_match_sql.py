@@ -57,6 +57,7 @@ JOBS = [
     (wine.colour_gnb_holdout, wine.COLOUR_HOLDOUT_SQL),
     (wine.white_feature_stats, wine.WHITE_FEATURE_STATS_SQL),
     (wine.red_unpivot, wine.RED_UNPIVOT_SQL),
+    (wine.grade_knn_holdout, wine.GRADE_KNN_HOLDOUT_SQL),
     (weather.distinct_labels, weather.DISTINCT_LABELS_SQL),
     (weather.attribute_counts, weather.ATTRIBUTE_COUNTS_SQL),
     (weather.model_table, weather.MODEL_TABLE_SQL),
@@ -66,6 +67,7 @@ JOBS = [
     (weather.holdout, weather.HOLDOUT_SQL),
     (weather.kfold, weather.KFOLD_SQL),
     (weather.normalised_holdout, weather.NORMALISED_HOLDOUT_SQL),
+    (weather.station_holdout, weather.STATION_HOLDOUT_SQL),
     (logger.scan_strings, logger.SCAN_STRINGS_SQL),
     (logger.parse, logger.PARSE_SQL),
     (logger.quarantine, logger.QUARANTINE_SQL),
