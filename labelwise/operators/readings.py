@@ -54,17 +54,14 @@ def arrival_lags(
 
     A running maximum per group would put a hot group (one room with a third
     of all readings) into a single task.  Instead the id range is cut into
-    blocks of about ``block_rows`` rows at approximate quantiles; per
-    (group, block) the maximum time is pre-aggregated, an exclusive running
-    maximum over those few block rows gives what earlier blocks contribute,
-    and the running maximum inside each (group, block) finishes the job.
+    equal-width blocks, about one per ``block_rows`` readings (ids grow with
+    arrival, so blocks hold similar numbers of readings); per (group, block)
+    the maximum time is pre-aggregated, an exclusive running maximum over
+    those few block rows gives what earlier blocks contribute, and the
+    running maximum inside each (group, block) finishes the job.
     """
     rows = drop_repeated(df.select(id_col, group_col, time_col), id_col)
-    cuts = _id_cuts(df, id_col, block_rows)
-    block = F.lit(0)
-    for c in cuts:
-        block = block + F.when(F.col(id_col) > F.lit(c), 1).otherwise(0)
-    rows = rows.withColumn("_block", block)
+    rows = rows.withColumn("_block", _id_block(df, id_col, block_rows))
 
     block_max = rows.groupBy(group_col, "_block").agg(F.max(time_col).alias("_block_max"))
     earlier_blocks = Window.partitionBy(group_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -88,15 +85,11 @@ def arrival_lags(
     )
 
 
-def _id_cuts(df: DataFrame, id_col: str, block_rows: int) -> list:
-    """Approximate id quantiles that cut ``df`` into blocks of about ``block_rows`` rows.
-
-    One pass over the ids; only the cut points reach the driver.
-    """
-    total = df.count()
-    blocks = max(1, math.ceil(total / block_rows))
-    if blocks <= 1 or total == 0:
-        return []
-    probs = [i / blocks for i in range(1, blocks)]
-    cuts = df.agg(F.percentile_approx(id_col, probs, 10000).alias("q")).first()["q"] or []
-    return sorted(set(c for c in cuts if c is not None))
+def _id_block(df: DataFrame, id_col: str, block_rows: int):
+    """Equal-width id block of each row, about ``block_rows`` rows per block; one pass finds the range."""
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
+    if not stats["n"] or stats["lo"] is None:
+        return F.lit(0).cast("long")
+    blocks = max(1, math.ceil(stats["n"] / block_rows))
+    width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / blocks))
+    return F.expr(f"({id_col} - {int(stats['lo'])}) div {int(width)}")
