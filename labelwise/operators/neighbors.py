@@ -136,7 +136,7 @@ def nearest_in_block(
 def nearest_in_block_direct(
     train_ids: np.ndarray, train_x: np.ndarray, query_x: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Reference form of ``nearest_in_block``: every distance summed feature by feature, then sorted."""
+    """Direct form of ``nearest_in_block``: every distance summed feature by feature, then sorted."""
     order = np.argsort(train_ids, kind="stable")
     tx = train_x[order]
     d2 = np.zeros((query_x.shape[0], tx.shape[0]), dtype=np.float64)

@@ -39,7 +39,7 @@ def with_column_once(df: DataFrame, name: str, expr) -> DataFrame:
     """Add ``expr`` as ``name``, evaluated once per row.
 
     Filters on columns derived from ``name`` would otherwise be pushed below
-    the projection with ``expr`` copied into every reference; a one-element
+    the projection with ``expr`` copied into every use; a one-element
     generator keeps the optimizer from inlining it.
     """
     return df.select("*", F.explode(F.array(expr)).alias(name))
@@ -90,7 +90,7 @@ def strip_header_rows(lines: DataFrame, sep: str = ";") -> DataFrame:
 
 
 def classify_lab_lines(lines: DataFrame, sep: str = ";", header: str | None = None) -> DataFrame:
-    """Every line with its verdict against the lab-file header.
+    """Every line with its status against the lab-file header.
 
     Adds ``fields`` and ``status``: 'header' for a copy of the header,
     'field_count' when the number of fields differs from the header's,
