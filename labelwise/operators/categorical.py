@@ -28,6 +28,9 @@ from pyspark.sql import types as T
 from labelwise.session import fits, materialise
 
 MAX_CLASSES = 4096
+# Up to this many (model, class) pairs class sizes are written into the plan
+# as literals; beyond it, each model's class list is joined by model key.
+IN_ROW_PAIRS = 256
 BROADCAST_ROWS = 200_000
 NEG_INF = float("-inf")
 
@@ -73,13 +76,46 @@ class CategoricalModel:
         return out
 
     def _class_score(self, label, class_n: int) -> Column:
-        total = F.lit(math.log(class_n))
+        return self._score_of(F.lit(label).cast(self.label_type), F.lit(float(class_n)), F.lit(math.log(class_n)))
+
+    def _score_of(self, label: Column, class_n: Column, log_class_n: Column) -> Column:
+        total = log_class_n
         for f in self.features:
-            n = F.try_element_at(F.col(f"_m_{f}"), F.lit(label).cast(self.label_type))
-            term = F.when(F.coalesce(n, F.lit(0)) > 0, F.log(n / F.lit(float(class_n)))).otherwise(F.lit(NEG_INF))
+            n = F.try_element_at(F.col(f"_m_{f}"), label)
+            term = F.when(F.coalesce(n, F.lit(0)) > 0, F.log(n / class_n)).otherwise(F.lit(NEG_INF))
             total = total + term
         return total
 
+    def _many_models(self) -> bool:
+        return bool(self.model_col) and sum(len(v) for v in self.classes.values()) > IN_ROW_PAIRS
+
+    def _with_class_lists(self, df: DataFrame) -> DataFrame:
+        """Each row with its model's classes as (label, class_n, ln class_n); at most MAX_CLASSES pairs, broadcast."""
+        rows = [(k, [(lab, float(n), math.log(n)) for lab, n in v]) for k, v in self.classes.items()]
+        schema = T.StructType(
+            [
+                T.StructField(self.model_col, self.model_type, True),
+                T.StructField(
+                    "_classes",
+                    T.ArrayType(
+                        T.StructType(
+                            [
+                                T.StructField("label", self.label_type, True),
+                                T.StructField("class_n", T.DoubleType(), False),
+                                T.StructField("log_class_n", T.DoubleType(), False),
+                            ]
+                        )
+                    ),
+                    False,
+                ),
+            ]
+        )
+        lists = F.broadcast(df.sparkSession.createDataFrame(rows, schema))
+        return df.join(lists, self.model_col, "left").select(*df.columns, "_classes")
+
+    def _array_score(self, c: Column) -> Column:
+        return self._score_of(c["label"], c["class_n"], c["log_class_n"])
+
     def _per_model(self, build) -> Column:
         if not self.model_col:
             (key,) = self.classes.keys()
@@ -94,6 +130,13 @@ class CategoricalModel:
         """(id, [model], label, log_score) for every row and class of its model."""
         keep = [id_col] + ([self.model_col] if self.model_col else [])
         attached = self._attach_counts(df)
+        if self._many_models():
+            listed = self._with_class_lists(attached)
+            structs_all = F.transform(
+                "_classes", lambda c: F.struct(c["label"].alias("label"), self._array_score(c).alias("log_score"))
+            )
+            exploded = listed.select(*keep, F.explode(structs_all).alias("s"))
+            return exploded.select(*keep, "s.label", "s.log_score")
 
         def structs(key):
             return F.array(
@@ -109,6 +152,14 @@ class CategoricalModel:
     def predict(self, df: DataFrame, out: str = "prediction", digits: int = 9) -> DataFrame:
         """Input rows plus the class with the highest log score rounded to ``digits``; ties to the smallest label."""
         attached = self._attach_counts(df)
+        extra = [c for c in attached.columns if c.startswith("_m_")]
+        if self._many_models():
+            listed = self._with_class_lists(attached)
+            ranked_all = F.transform(
+                "_classes",
+                lambda c: F.struct((-F.round(self._array_score(c), digits)).alias("neg_score"), c["label"].alias("label")),
+            )
+            return listed.withColumn(out, F.array_min(ranked_all)["label"]).drop(*extra, "_classes")
 
         def best(key):
             ranked = F.array(
@@ -122,7 +173,6 @@ class CategoricalModel:
             )
             return F.array_min(ranked)["label"]
 
-        extra = [c for c in attached.columns if c.startswith("_m_")]
         return attached.withColumn(out, self._per_model(best)).drop(*extra)
 
 

@@ -95,3 +95,20 @@ def test_folding_stray_spellings(spark):
     values = ["sun", " Sun", "SUN ", "sun\u00a0", "\uff53\uff55\uff4e", None]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     assert [r.f for r in df.select(fold_category("v").alias("f")).collect()] == ["sun"] * 5 + [None]
+
+
+def test_many_models_score_the_same_through_joined_class_lists(spark, small_dir, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from labelwise.operators import categorical
+    from labelwise.plans import weather
+
+    df = weather.labelled_days(spark, small_dir).withColumn("model", F.col("obs_id") % 5)
+    model = categorical.fit_categorical(df, weather.FEATURES, "play", model_col="model")
+    in_row_scores = sorted(model.scores(df, "obs_id").collect())
+    in_row = sorted(model.predict(df).select("obs_id", "model", "prediction").collect())
+    monkeypatch.setattr(categorical, "IN_ROW_PAIRS", 0)
+    joined = model.predict(df)
+    assert joined.columns == [*df.columns, "prediction"]
+    assert sorted(joined.select("obs_id", "model", "prediction").collect()) == in_row
+    assert sorted(model.scores(df, "obs_id").collect()) == in_row_scores
