@@ -8,13 +8,25 @@ from pyspark.sql import functions as F
 from labelwise.sources.tables import read_table
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a file stream with the schema stored in its files."""
+def read_stream(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    deliveries: str | None = None,
+) -> DataFrame:
+    """A table as a file stream with the schema stored in its files.
+
+    With ``deliveries``, the stream reads every parquet file that lands in
+    that folder instead, ``files_per_batch`` files per micro-batch.
+    """
     schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    if deliveries:
+        return reader.parquet(deliveries)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def run_to_end(query) -> None:

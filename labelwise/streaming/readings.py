@@ -41,10 +41,19 @@ def _eligible(df: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------- jobs
-def dedup_to_table(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Append each reading id exactly once to an output table; return the table."""
+def dedup_to_table(
+    spark: SparkSession,
+    data_dir: str,
+    work: str | None = None,
+    deliveries: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Append each reading id exactly once to an output table; return the table.
+
+    ``deliveries`` streams a folder of delivered parquet files instead of the table.
+    """
     work = work or run_folder(spark, "stream-dedup")
-    stream = read_stream(spark, data_dir, "room_readings").dropDuplicates(["id"])
+    stream = read_stream(spark, data_dir, "room_readings", files_per_batch, deliveries).dropDuplicates(["id"])
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", f"{work}/checkpoint")
@@ -56,10 +65,19 @@ def dedup_to_table(spark: SparkSession, data_dir: str, work: str | None = None)
     return spark.read.parquet(f"{work}/table")
 
 
-def hourly_occupancy(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Per room and hour: distinct readings, occupied readings and mean CO2, updated as late readings arrive."""
+def hourly_occupancy(
+    spark: SparkSession,
+    data_dir: str,
+    work: str | None = None,
+    deliveries: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Per room and hour: distinct readings, occupied readings and mean CO2, updated as late readings arrive.
+
+    ``deliveries`` streams a folder of delivered parquet files instead of the table.
+    """
     work = work or run_folder(spark, "stream-hourly")
-    stream = read_stream(spark, data_dir, "room_readings").dropDuplicates(["id"])
+    stream = read_stream(spark, data_dir, "room_readings", files_per_batch, deliveries).dropDuplicates(["id"])
     hourly = stream.groupBy("room", hour_start("date").alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("occupancy") == 1).alias("occupied"),

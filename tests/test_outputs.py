@@ -145,3 +145,27 @@ def test_reading_csv_rejects_lines_longer_than_the_header(spark):
         fh.write("a,b\n1,2\n3,4,5\n")
     with pytest.raises(Exception):
         read_csv(spark, folder).collect()
+
+
+@pytest.mark.parametrize(
+    "job,batch_sql",
+    [
+        (streams.dedup_to_table, streams.DEDUP_SQL),
+        (streams.hourly_occupancy, streams.HOURLY_OCCUPANCY_SQL),
+    ],
+)
+def test_streams_over_several_deliveries_and_a_restart(spark, small_dir, job, batch_sql):
+    from compare import check, duckdb_over
+
+    readings = spark.read.parquet(os.path.join(small_dir, "room_readings.parquet"))
+    # Deliveries cut by row position, so copies of a reading can land in different files.
+    slot = F.monotonically_increasing_id() % 3
+    deliveries = _fresh(spark, "deliveries")
+    work = _fresh(spark, "stream-work")
+    readings.where(slot == 0).repartition(2).write.parquet(deliveries)
+    job(spark, small_dir, work, deliveries=deliveries, files_per_batch=1).collect()
+    readings.where(slot > 0).repartition(3).write.mode("append").parquet(deliveries)
+    result = job(spark, small_dir, work, deliveries=deliveries, files_per_batch=1)
+    check(result, duckdb_over(small_dir), batch_sql, job.__name__)
+    commits = os.listdir(os.path.join(work, "checkpoint", "commits"))
+    assert len([c for c in commits if c.isdigit()]) >= 3
