@@ -127,10 +127,18 @@ def hourly_occupancy_watermarked(spark: SparkSession, data_dir: str, work: str |
     return spark.read.parquet(f"{work}/table")
 
 
-def gaussian_fit_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def gaussian_fit_stream(
+    spark: SparkSession,
+    data_dir: str,
+    work: str | None = None,
+    deliveries: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Keep the Gaussian occupancy model current over distinct readings; return its latest state."""
     work = work or run_folder(spark, "stream-gnb")
-    stream = _eligible(read_stream(spark, data_dir, "room_readings")).dropDuplicates(["id"])
+    stream = _eligible(read_stream(spark, data_dir, "room_readings", files_per_batch, deliveries)).dropDuplicates(
+        ["id"]
+    )
     aggs = [F.count(F.lit(1)).alias("n")]
     for j, f in enumerate(FEATURES):
         aggs += [F.avg(f).alias(f"m{j}"), F.stddev_samp(f).alias(f"s{j}")]
@@ -161,7 +169,13 @@ def gaussian_fit_stream(spark: SparkSession, data_dir: str, work: str | None = N
     )
 
 
-def occupancy_scoring(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def occupancy_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    work: str | None = None,
+    deliveries: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Score streamed readings measured from May 2026 with a model fitted on earlier readings."""
     work = work or run_folder(spark, "stream-scoring")
     cutoff = F.lit(SCORING_CUTOFF).cast("timestamp_ntz")
@@ -171,7 +185,7 @@ def occupancy_scoring(spark: SparkSession, data_dir: str, work: str | None = Non
     for f in FEATURES:
         measured = measured & F.col(f).isNotNull()
     stream = (
-        read_stream(spark, data_dir, "room_readings")
+        read_stream(spark, data_dir, "room_readings", files_per_batch, deliveries)
         .where((F.col("date") >= cutoff) & measured)
         .dropDuplicates(["id"])
     )

@@ -16,11 +16,17 @@ from labelwise.sources.tables import WEATHER_ATTRIBUTES
 from labelwise.streaming.common import latest_versions, read_stream, run_to_end, upsert_sink
 
 
-def categorical_counts_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def categorical_counts_stream(
+    spark: SparkSession,
+    data_dir: str,
+    work: str | None = None,
+    deliveries: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Categorical naive Bayes counts over streamed weather days; return the latest counts."""
     work = work or run_folder(spark, "stream-cnb")
     features = list(WEATHER_ATTRIBUTES)
-    stream = read_stream(spark, data_dir, "weather_days").where(F.col("play").isNotNull())
+    stream = read_stream(spark, data_dir, "weather_days", files_per_batch, deliveries).where(F.col("play").isNotNull())
     counts = category_counts(stream, features, "play")
     query = (
         counts.writeStream.outputMode("update")

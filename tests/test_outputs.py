@@ -152,12 +152,16 @@ def test_reading_csv_rejects_lines_longer_than_the_header(spark):
     [
         (streams.dedup_to_table, streams.DEDUP_SQL),
         (streams.hourly_occupancy, streams.HOURLY_OCCUPANCY_SQL),
+        (streams.gaussian_fit_stream, streams.GAUSSIAN_FIT_SQL),
+        (streams.occupancy_scoring, streams.OCCUPANCY_SCORING_SQL),
+        (weather_streams.categorical_counts_stream, weather_streams.CATEGORICAL_COUNTS_SQL),
     ],
 )
 def test_streams_over_several_deliveries_and_a_restart(spark, small_dir, job, batch_sql):
     from compare import check, duckdb_over
 
-    readings = spark.read.parquet(os.path.join(small_dir, "room_readings.parquet"))
+    table = "weather_days" if job is weather_streams.categorical_counts_stream else "room_readings"
+    readings = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet"))
     # Deliveries cut by row position, so copies of a reading can land in different files.
     slot = F.monotonically_increasing_id() % 3
     deliveries = _fresh(spark, "deliveries")
