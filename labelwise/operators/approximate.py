@@ -91,7 +91,7 @@ def fit_clusters(
     train: DataFrame,
     fcols: list[str],
     clusters: int,
-    rounds: int = 3,
+    rounds: int = 2,
     seed: int = 17,
     id_col: str = "tid",
     sample_per_cluster: int = 256,
@@ -132,7 +132,7 @@ def approximate_knn(
     label_col: str = "label",
     clusters: int | None = None,
     probes: int | None = None,
-    rounds: int = 3,
+    rounds: int = 2,
     block_rows: int = 50_000,
     chunk_cells: int = 1_000_000,
 ) -> DataFrame:
