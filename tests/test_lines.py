@@ -152,3 +152,15 @@ def test_text_files_round_trip_in_line_order(spark, medium_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert back == expected
+
+
+def test_inferred_scan_of_the_logger_exports(spark, medium_dir):
+    from labelwise.plans import logger
+
+    typed = logger.scan_inferred(spark, medium_dir)
+    text = logger.scan_strings(spark, medium_dir)
+    types = dict(typed.dtypes)
+    assert types["date"] == "timestamp_ntz" and types["id"] in ("int", "bigint")
+    assert types["Occupancy"] in ("int", "bigint", "string")
+    header_copies = text.where("id = 'id'").count()
+    assert typed.count() == text.count() - header_copies
