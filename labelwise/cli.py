@@ -73,6 +73,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and print its result rows as tab-separated text."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"labelwise {args.job}").getOrCreate()
     result = run(spark, args)

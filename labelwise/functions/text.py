@@ -63,6 +63,7 @@ def unquote(field: Column) -> Column:
 
 
 def is_decimal(text: Column) -> Column:
+    """True when the text is a plain decimal number; false for null."""
     return F.coalesce(text.rlike(DECIMAL_PATTERN), F.lit(False))
 
 

@@ -37,6 +37,8 @@ NEG_INF = float("-inf")
 
 @dataclass(frozen=True)
 class CategoricalModel:
+    """A fitted count table, its class lists per model key and the sizes of its attribute lookups."""
+
     counts: DataFrame  # [model], label, feature, value, n, class_n
     features: tuple
     classes: dict  # model key -> tuple[(label, class_n), ...] ordered by label

@@ -41,6 +41,8 @@ IN_ROW_PAIRS = 256
 
 @dataclass(frozen=True)
 class GaussianClass:
+    """One class of a fitted model: its size and, per feature, mean, sample deviation and range."""
+
     label: object
     n: int
     means: tuple

@@ -21,6 +21,7 @@ from labelwise.session import materialise
 
 
 def partition_path(path: str, partition_col: str, value) -> str:
+    """The folder of one partition value, named the way Spark discovers partitions."""
     return f"{path}/{partition_col}={value}"
 
 

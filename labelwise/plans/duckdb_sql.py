@@ -19,10 +19,12 @@ def hash_unit(key: str, seed: str = "'42'") -> str:
 
 
 def finite(columns: Sequence[str]) -> str:
+    """SQL condition: every column non-null and finite."""
     return " AND ".join(f"({c} IS NOT NULL AND isfinite({c}))" for c in columns)
 
 
 def not_null(columns: Sequence[str]) -> str:
+    """SQL condition: every column non-null."""
     return " AND ".join(f"{c} IS NOT NULL" for c in columns)
 
 
@@ -120,6 +122,7 @@ votes AS (
 
 
 def confusion(pred: str = "pred") -> str:
+    """Confusion counts (label, prediction, correct, n) of a (label, prediction) relation."""
     return (
         f"SELECT label, prediction, label = prediction AS correct, count(*) AS n FROM {pred} "
         "GROUP BY label, prediction"
@@ -127,6 +130,7 @@ def confusion(pred: str = "pred") -> str:
 
 
 def accuracy(pred: str = "pred", by: str | None = None) -> str:
+    """test_rows, correct and accuracy (NULL without rows) of a (label, prediction) relation."""
     keys = f"{by}, " if by else ""
     group = f" GROUP BY {by}" if by else ""
     return (

@@ -26,6 +26,7 @@ ESTIMATE_SEED = 4242
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The room readings as delivered, copies and gaps included."""
     return read_table(spark, data_dir, "room_readings")
 
 

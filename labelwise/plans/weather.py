@@ -24,6 +24,7 @@ SPLIT_SEED = 42
 
 
 def labelled_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather days with a play label; copies included."""
     return read_table(spark, data_dir, "weather_days").where(F.col(LABEL).isNotNull())
 
 

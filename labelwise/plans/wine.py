@@ -26,6 +26,7 @@ SPLIT_SEED = 42
 
 
 def wine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lab result files as a lines table."""
     return read_table(spark, data_dir, "wine_lines")
 
 

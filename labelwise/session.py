@@ -54,6 +54,7 @@ def fits(df: DataFrame, max_rows: int) -> bool:
 
 
 def default_parallelism(spark: SparkSession) -> int:
+    """Number of task slots of the cluster, as Spark reports it."""
     try:
         return max(1, spark.sparkContext.defaultParallelism)
     except Exception:

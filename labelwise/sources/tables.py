@@ -43,6 +43,7 @@ WEATHER_ATTRIBUTES = ("sky", "wind", "humidity", "temperature")
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
