@@ -6,6 +6,10 @@ Every builder works on two named inputs:
 
 * ``train``: ``mkey`` (model key), ``label`` and the feature columns;
 * ``test``: ``mkey``, ``rid`` (row key), ``label`` and the same features.
+
+They are definitions written for clarity, not plans for large data: the
+nearest-neighbour statement compares every test row with every training row,
+which the Spark jobs never do.
 """
 
 from __future__ import annotations
