@@ -55,6 +55,11 @@ def parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(readings_path)
 
 
+def file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logger export file: lines, header lines, blank lines, parsed and rejected lines, to check each delivery."""
+    return L.logger_file_summary(logger_lines(spark, data_dir))
+
+
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logger lines that are neither headers, blank nor well-formed readings, with the reason."""
     return L.logger_quarantine(logger_lines(spark, data_dir))
@@ -114,3 +119,11 @@ FROM s WHERE status = 'valid'"""
 
 QUARANTINE_SQL = f"""WITH {_CLASSIFIED}
 SELECT line_id, file, line_no, status AS reason FROM s WHERE status IN ('field_count', 'bad_value')"""
+
+FILE_SUMMARY_SQL = f"""WITH {_CLASSIFIED}
+SELECT file, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'skipped' AND line <> '') AS header_lines,
+       count(*) FILTER (WHERE status = 'skipped' AND line = '') AS blank_lines,
+       count(*) FILTER (WHERE status = 'valid') AS parsed_lines,
+       count(*) FILTER (WHERE status IN ('field_count', 'bad_value')) AS rejected_lines
+FROM s GROUP BY file"""

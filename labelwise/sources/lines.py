@@ -221,7 +221,10 @@ def _logger_values(fields):
 
 
 def classify_logger_lines(lines: DataFrame) -> DataFrame:
-    """Logger lines with ``status``: 'skipped' (header copy or blank), 'field_count', 'bad_value' or 'valid'."""
+    """Logger lines with ``status``: 'skipped' (header or blank), 'field_count', 'bad_value' or 'valid'.
+
+    Also carries ``blank`` and the eight parsed values.
+    """
     framed = with_column_once(_with_file_header(lines), "_fields", split_csv_fields("line"))
     fields = F.col("_fields")
     parsed = _logger_values(fields)
@@ -235,7 +238,25 @@ def classify_logger_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("valid"))
     )
     return framed.select(
-        "line_id", "file", "line_no", status.alias("status"), *[v.alias(name) for name, v, _ in parsed]
+        "line_id",
+        "file",
+        "line_no",
+        status.alias("status"),
+        (F.col("line") == "").alias("blank"),
+        *[v.alias(name) for name, v, _ in parsed],
+    )
+
+
+def logger_file_summary(lines: DataFrame) -> DataFrame:
+    """Per logger file: all lines, header lines (first and copies), blank lines, parsed and rejected lines."""
+    classified = classify_logger_lines(lines)
+    skipped = F.col("status") == "skipped"
+    return classified.groupBy("file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(skipped & ~F.col("blank")).alias("header_lines"),
+        F.count_if(skipped & F.col("blank")).alias("blank_lines"),
+        F.count_if(F.col("status") == "valid").alias("parsed_lines"),
+        F.count_if(F.col("status").isin("field_count", "bad_value")).alias("rejected_lines"),
     )
 
 

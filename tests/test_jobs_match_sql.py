@@ -71,6 +71,7 @@ JOBS = [
     (logger.scan_strings, logger.SCAN_STRINGS_SQL),
     (logger.parse, logger.PARSE_SQL),
     (logger.quarantine, logger.QUARANTINE_SQL),
+    (logger.file_summary, logger.FILE_SUMMARY_SQL),
     (exports.export_readings, exports.EXPORT_READINGS_SQL),
     (exports.strip_metadata, exports.STRIP_METADATA_SQL),
     (streams.dedup_to_table, streams.DEDUP_SQL),

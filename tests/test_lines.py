@@ -164,3 +164,12 @@ def test_inferred_scan_of_the_logger_exports(spark, medium_dir):
     assert types["Occupancy"] in ("int", "bigint", "string")
     header_copies = text.where("id = 'id'").count()
     assert typed.count() == text.count() - header_copies
+
+
+def test_logger_file_summary(spark):
+    lines = spark.createDataFrame(LOGS, LINE_SCHEMA)
+    summary = {
+        r.file: (r.lines, r.header_lines, r.blank_lines, r.parsed_lines, r.rejected_lines)
+        for r in L.logger_file_summary(lines).collect()
+    }
+    assert summary == {"f1": (8, 2, 1, 2, 3), "f2": (3, 1, 0, 1, 1)}
