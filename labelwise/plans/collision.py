@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from labelwise.functions.vectors import feature_array
 from labelwise.operators.approximate import approximate_knn, approximate_predictions
 from labelwise.operators.gaussian import fit_gaussian
-from labelwise.operators.metrics import accuracy_summary, confusion_counts
+from labelwise.functions.hashing import hash_fold
+from labelwise.operators.metrics import accuracy_for_each, accuracy_summary, confusion_counts
 from labelwise.operators.neighbors import (
     align_predictions,
     knn_join,
@@ -101,6 +102,24 @@ def gaussian_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_counts(gaussian_predictions(spark, data_dir))
 
 
+def gaussian_kfold(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Five-fold cross-validation of the Gaussian model on the usable training events, one accuracy per fold.
+
+    Folds hash the event id; every fold model comes from one aggregation in
+    which each event counts for the folds it does not belong to.
+    """
+    train, _ = collision_tables(spark, data_dir)
+    df = train.withColumn("fold", hash_fold("id", folds, 42))
+    fit_rows = df.withColumn(
+        "model", F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold")))
+    )
+    model = fit_gaussian(fit_rows, FEATURES, "label", model_col="model")
+    scored = model.predict(df.withColumn("model", F.col("fold")))
+    summary = accuracy_summary(scored, by=["fold"])
+    keys = spark.range(folds).select(F.col("id").cast("int").alias("fold"))
+    return accuracy_for_each(summary, keys, "fold")
+
+
 # ------------------------------------------------------ nearest neighbours
 def neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k nearest training events of every usable test event."""
@@ -315,3 +334,13 @@ test AS (SELECT id, label, {_SCALED} FROM raw_test, scale),
 pred AS (SELECT t.id, t.label, v.prediction FROM test t JOIN votes v USING (id)),
 acc AS ({S.accuracy()})
 SELECT (SELECT count(*) FROM train) AS train_rows, test_rows, correct, accuracy FROM acc"""
+
+GAUSSIAN_KFOLD_SQL = f"""
+WITH e AS (SELECT *, CAST(floor(5 * {S.hash_unit("id")}) AS INTEGER) AS fold FROM collision_train WHERE {_FINITE}),
+folds AS (SELECT CAST(range AS INTEGER) AS fold FROM range(5)),
+train AS (SELECT f.fold AS mkey, e.label, {", ".join("e." + c for c in FEATURES)} FROM e JOIN folds f ON e.fold <> f.fold),
+test AS (SELECT fold AS mkey, id AS rid, label, {_X} FROM e),
+{S.gaussian_ctes(FEATURES)},
+acc AS ({S.accuracy(by="mkey")})
+SELECT f.fold, coalesce(a.test_rows, 0) AS test_rows, coalesce(a.correct, 0) AS correct, a.accuracy
+FROM folds f LEFT JOIN acc a ON a.mkey = f.fold"""

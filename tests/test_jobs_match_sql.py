@@ -34,6 +34,7 @@ JOBS = [
     (collision.gaussian_scores, collision.GAUSSIAN_SCORES_SQL),
     (collision.gaussian_predictions, collision.GAUSSIAN_PREDICT_SQL),
     (collision.gaussian_holdout, collision.GAUSSIAN_HOLDOUT_SQL),
+    (collision.gaussian_kfold, collision.GAUSSIAN_KFOLD_SQL),
     (collision.neighbors, collision.KNN_JOIN_SQL),
     (collision.knn_predictions, collision.KNN_PREDICT_SQL),
     (collision.knn_holdout, collision.KNN_HOLDOUT_SQL),
