@@ -17,10 +17,13 @@ def one_label_each(labels: DataFrame, key: str, label: str) -> DataFrame:
 
 
 def bounded_sample(labels: DataFrame, key: str, label: str, most: int) -> DataFrame:
-    """About ``most`` keys of each label, chosen by a hash of the key; all keys when there are fewer."""
+    """About ``most`` keys of each label, chosen by a hash of the key; all keys when there are fewer.
+
+    Its size is bounded, so joins may broadcast it.
+    """
     counts = {row[label]: row["count"] for row in labels.groupBy(label).count().collect()}
     position = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) / 1_000_000
     keep = F.lit(False)
     for value, count in counts.items():
         keep = keep | ((F.col(label) == value) & (position < most / count))
-    return labels.where(keep)
+    return F.broadcast(labels.where(keep))

@@ -27,6 +27,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
+from sys import intern
 from zlib import crc32
 
 import numpy as np
@@ -39,7 +40,7 @@ from labelwise.llm.labelled import bounded_sample, key_fold, one_label_each
 from labelwise.llm.words import find_words, slices, span_hashes, text_bytes
 from labelwise.sources.tables import read_table
 
-SAMPLE = 4000  # most documents of each label that the fit sees
+SAMPLE = 2500  # most documents of each label that the fit sees
 LANDMARKS = 240
 ORDER, REACH, DECAY = 4, 7, 0.8  # letters of a subsequence, most characters it may span, discount per character
 FOLDS, HELD_OUT, FLAGGED = 4, 2, 0.3
@@ -273,7 +274,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, label:
     chosen = bounded_sample(one_label_each(labels, key, label), key, label, sample)
     known = docs.join(chosen, key).select(F.col(label).cast("int").alias("_label"), F.col(text).alias("_text"))
     rows = known.mapInArrow(_distinct_words, "_label int, words array<string>").collect()
-    return fit_insults([r["words"] for r in rows if r["_label"] == 1], [r["words"] for r in rows if r["_label"] == 0])
+    words = {1: [], 0: []}
+    while rows:
+        row = rows.pop()
+        words[row["_label"]].append([intern(w) for w in row["words"]])  # documents share most words
+    return fit_insults(words[1], words[0])
 
 
 def score_toxicity(docs: DataFrame, model: InsultModel, text: str = "text", name: str = "score") -> DataFrame:
