@@ -3,15 +3,15 @@
 A line is described by its character shingles: the ``SHINGLE`` characters from
 each word's start on.  Its signature is the ``SIGNATURE`` smallest shingle hashes
 (MinHash with one permutation), and every pair of them is a band: lines with a
-Jaccard similarity of 0.8 share a band with probability 0.99.  Lines that share a
+Jaccard similarity of 0.8 share a band with probability 0.97, of 0.9 with 0.996.  Lines that share a
 band are verified by the exact Jaccard similarity of their shingle sets, and
 verified links are joined into components, of which the first line, by document
 key and position, stays.
 
 Identical lines are collapsed first, so a line repeated in a third of all
-documents costs one row.  Within a band all lines are compared with one of them;
-only lines that this leaves in different components are compared with each
-other, so a large family of near copies needs few comparisons and no link is
+documents costs one row.  Every line is first compared with one other line of its
+bands; only lines that this leaves in different components are compared with
+each other, so a large family of near copies needs few comparisons and no link is
 lost.  Blank lines always stay.  Null and empty texts stay as they are, rows that
 are repeated keep the same lines, and other columns pass by untouched.
 """
@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwise.llm.components import connected_components
+from labelwise.llm.storage import stored
 from labelwise.session import materialise
 from labelwise.sources.tables import read_table
 
-SHINGLE, SIGNATURE, MIN_SIMILARITY = 12, 5, 0.8
+SHINGLE, SIGNATURE, MIN_SIMILARITY = 12, 4, 0.8
 
 
 def shingle_hashes(line: Column) -> Column:
@@ -55,22 +56,24 @@ def line_components(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     places = [(i, j) for i in range(SIGNATURE) for j in range(i + 1, SIGNATURE)]
     bands = F.array(*[F.xxhash64(F.get("signature", F.lit(i)), F.get("signature", F.lit(j))) for i, j in places])
     short = F.array(F.xxhash64(F.get("signature", F.lit(0))))  # a line with one shingle has one band
-    banded = distinct.select("h", F.explode(F.when(F.size("signature") > 1, F.array_distinct(bands)).otherwise(short)).alias("band"))
+    every = F.when(F.size("signature") > 1, F.array_distinct(bands)).otherwise(short)
+    banded = distinct.select("h", F.explode(every).alias("band")).repartition("band")  # moved once for both uses
     leads = banded.groupBy("band").agg(F.min("h").alias("lead"), F.max("h").alias("_last")).where("lead < _last").drop("_last")
     met = materialise(banded.join(leads, "band"))
 
     wanted = met.select("h").distinct()
     texts = lines.select("h", "line").join(wanted, "h", "left_semi").dropDuplicates(["h"])
-    sets = materialise(texts.select("h", shingle_hashes(F.col("line")).alias("shingles")))
-    led = met.where("h != lead").select(F.col("lead").alias("a"), F.col("h").alias("b")).distinct()
+    short_hashes = F.transform(shingle_hashes(F.col("line")), lambda s: F.shiftright(s, 32).cast("int"))
+    sets = materialise(texts.select("h", F.array_distinct(short_hashes).alias("shingles")))
+    led = met.where("h != lead").groupBy(F.col("h").alias("b")).agg(F.min("lead").alias("a"))
     links = materialise(_verified(led, sets))
 
     groups = connected_components(links)
     placed = met.join(groups, met["h"] == groups["node"], "left").select(
-        "band", "h", "lead", F.coalesce("component", "h").alias("part")
+        "band", "h", F.coalesce("component", "h").alias("part")
     )
     split = placed.groupBy("band").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low < _high")
-    apart = materialise(placed.join(split, "band", "left_semi").where("h != lead"))
+    apart = materialise(placed.join(split, "band", "left_semi"))
     other = apart.select("band", F.col("h").alias("b"), F.col("part").alias("_part"))
     across = apart.select("band", F.col("h").alias("a"), "part").join(other, "band").where("part < _part").select("a", "b")
     more = materialise(_verified(across.distinct(), sets))
@@ -83,9 +86,10 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     lines = _numbered_lines(docs.select(F.col(key).alias("_id"), body.alias("_doc"), F.col(text).alias("_text")))
     filled = lines.where("h is not null")
     place = F.struct("_id", "_doc", "no")
-    distinct = materialise(
+    distinct = stored(
         filled.select("h", place.alias("place"), F.slice(shingle_hashes(F.col("line")), 1, SIGNATURE).alias("signature"))
-        .groupBy("h").agg(F.min("place").alias("place"), F.any_value("signature").alias("signature"))
+        .groupBy("h").agg(F.min("place").alias("place"), F.any_value("signature").alias("signature")),
+        "lines",
     )
     groups = line_components(distinct, filled)
     member = distinct.join(groups, distinct["h"] == groups["node"], "left").select(
