@@ -58,14 +58,14 @@ def line_components(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     short = F.array(F.xxhash64(F.get("signature", F.lit(0))))  # a line with one shingle has one band
     every = F.when(F.size("signature") > 1, F.array_distinct(bands)).otherwise(short)
     banded = distinct.select("h", F.explode(every).alias("band")).repartition("band")  # moved once for both uses
-    leads = banded.groupBy("band").agg(F.min("h").alias("lead"), F.max("h").alias("_last")).where("lead < _last").drop("_last")
+    leads = banded.groupBy("band").agg(F.min("h").alias("lead"), F.max("h").alias("last")).where("lead < last")
     met = materialise(banded.join(leads, "band"))
 
     wanted = met.select("h").distinct()
     texts = lines.select("h", "line").join(wanted, "h", "left_semi").dropDuplicates(["h"])
     short_hashes = F.transform(shingle_hashes(F.col("line")), lambda s: F.shiftright(s, 32).cast("int"))
     sets = materialise(texts.select("h", F.array_distinct(short_hashes).alias("shingles")))
-    led = met.where("h != lead").groupBy(F.col("h").alias("b")).agg(F.min("lead").alias("a"))
+    led = met.select(F.explode(F.array("lead", "last")).alias("a"), F.col("h").alias("b")).where("a != b").distinct()
     links = materialise(_verified(led, sets))
 
     groups = connected_components(links)
