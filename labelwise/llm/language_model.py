@@ -129,14 +129,13 @@ def score_documents(
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, counts = _word_hashes(texts.to_batches())
         codes, exists = ngram_codes(hashes, counts, order, buckets)
-        used = codes[exists]
-        _, place = np.unique(used, return_inverse=True)
         packed = answers.sort_by("bucket").column("totals").to_pylist()
         totals = np.concatenate([np.empty(0, dtype=np.uint64), *(unpack_numbers(x, 5) for x in packed)])
         owner = np.broadcast_to(np.repeat(np.arange(len(counts), dtype=np.uint64), counts), codes.shape)[exists]
+        others, used = np.zeros(codes.shape), codes[exists]
+        others[exists] = totals[np.unique(used, return_inverse=True)[1]]
         _, same, own = np.unique(mix(used) + owner, return_inverse=True, return_counts=True)
-        others = np.zeros(codes.shape)
-        others[exists] = totals[place].astype(np.int64) - own[same]
+        others[exists] -= own[same]
         each = backoff_scores(others, exists, corpus_words - np.repeat(counts, counts))
         total = sums(each, np.append(0, np.cumsum(counts)))
         mean = pa.array(total / np.maximum(counts, 1), mask=counts == 0)

@@ -40,12 +40,11 @@ def _numbered_lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("h", F.when(F.col("line").rlike(r"\S"), F.xxhash64("line")))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of line hashes whose shingle sets are similar enough."""
-    left, right = (sets.select(F.col("h").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    similar = common >= MIN_SIMILARITY * (F.size("set_a") + F.size("set_b") - common)
-    return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
+def _similar(a: str, b: str) -> Column:
+    """Whether two shingle sets have a Jaccard similarity of ``MIN_SIMILARITY``; sizes that rule it out decide first."""
+    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+    common = F.size(F.array_intersect(a, b))
+    return (small >= MIN_SIMILARITY * large) & (common >= MIN_SIMILARITY * (small + large - common))
 
 
 def line_components(distinct: DataFrame, lines: DataFrame) -> DataFrame:
@@ -66,22 +65,26 @@ def line_components(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     short_hashes = F.transform(shingle_hashes(F.col("line")), lambda s: F.shiftright(s, 32).cast("int"))
     sets = materialise(texts.select("h", F.array_distinct(short_hashes).alias("shingles")))
     led = met.select(F.explode(F.array("lead", "last")).alias("a"), F.col("h").alias("b")).where("a != b").distinct()
-    links = materialise(_verified(led, sets))
+    left, right = (sets.select(F.col("h").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
+    links = materialise(led.join(left, "a").join(right, "b").where(_similar("set_a", "set_b")).select("a", "b"))
 
     groups = connected_components(links)
     placed = met.join(groups, met["h"] == groups["node"], "left").select(
         "band", "h", F.coalesce("component", "h").alias("part")
     )
     split = placed.groupBy("band").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low < _high")
-    apart = materialise(placed.join(split, "band", "left_semi"))
-    other = apart.select("band", F.col("h").alias("b"), F.col("part").alias("_part"))
-    across = apart.select("band", F.col("h").alias("a"), "part").join(other, "band").where("part < _part").select("a", "b")
-    more = materialise(_verified(across.distinct(), sets))
+    apart = materialise(placed.join(split, "band", "left_semi").join(sets, "h"))
+    other = apart.select(
+        F.col("band").alias("_band"), F.col("h").alias("b"), F.col("part").alias("_part"), F.col("shingles").alias("_set")
+    )
+    # Compared where they meet: only links leave the join, not the pairs that it looks at.
+    linked = (F.col("band") == F.col("_band")) & (F.col("part") < F.col("_part")) & _similar("shingles", "_set")
+    more = materialise(apart.join(other, linked).select(F.col("h").alias("a"), "b").distinct())
     return connected_components(links.union(more)) if not more.isEmpty() else groups
 
 
 def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every line removed that is, nearly or exactly, an earlier one; adds ``lines_removed``."""
+    """``docs`` with every line removed that is, nearly or exactly, an earlier one; adds or replaces ``lines_removed``."""
     body = F.xxhash64(F.col(key), F.col(text))
     lines = _numbered_lines(docs.select(F.col(key).alias("_id"), body.alias("_doc"), F.col(text).alias("_text")))
     filled = lines.where("h is not null")
@@ -103,10 +106,11 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         lines.join(stays, ["_doc", "no"], "left")
         .groupBy("_doc").agg(F.sort_array(F.collect_set(F.struct("no", keep))).alias("_flags"))
     )
-    joined = docs.withColumn("_doc", body).join(flags, "_doc", "left")
+    joined = docs.withColumn("_lines_of", body).join(flags.withColumnRenamed("_doc", "_lines_of"), "_lines_of", "left")
     left = F.filter(F.split(F.col(text), "\n"), lambda _, i: F.get(F.col("_flags.keep"), i))
     removed = F.coalesce(F.size(F.filter("_flags", lambda flag: ~flag["keep"])), F.lit(0))
-    others = [F.col(f"`{c}`") if c != text else F.array_join(left, "\n").alias(text) for c in docs.columns]
+    kept = [c for c in docs.columns if c != "lines_removed"]
+    others = [F.col(f"`{c}`") if c != text else F.array_join(left, "\n").alias(text) for c in kept]
     return joined.select(*others, removed.alias("lines_removed"))
 
 

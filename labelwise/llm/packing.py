@@ -34,6 +34,7 @@ from labelwise.sources.tables import read_table
 CAPACITY = 1024
 END = 2
 RANKS = "byte_bpe_50k.tiktoken"
+END_OF_TEXT = {"<|endoftext|>": 50256}  # the vocabulary's one special token, recognised where a text spells it out
 #: How the byte-pair vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -43,7 +44,7 @@ def load_encoding(ranks_file: str) -> tiktoken.Encoding:
     """A byte-level BPE tokenizer from a file of base64 tokens and their ids."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, key: str, text: str, capacity: int, with_ids: bool) -> DataFrame:
@@ -59,7 +60,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, key: str, text: str, capacity
                 part = batch.slice(at, 500)
                 rows, numbers, starts, lengths, sums, ids = [], [], [], [], [], []
                 for row, body in enumerate(part.column(1).to_pylist()):
-                    tokens = np.array([*encoding.encode_ordinary(body or ""), END], dtype="<u4")
+                    tokens = np.array([*encoding.encode(body or "", allowed_special="all"), END], dtype="<u4")
                     edges = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)]
                     for number, (start, stop) in enumerate(zip(edges, edges[1:])):
                         piece = tokens[start:stop].tobytes()

@@ -73,7 +73,7 @@ def line_measures(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             _ENDS[words.data[words.ends[b - 1] - 1]] if n else np.empty(0),
             np.ones(n),
         ]
-    ).astype(np.float64).reshape(n, -1)
+    ).astype(np.float64)
     before, after = np.zeros_like(own), np.zeros_like(own)
     follows = text[1:] == text[:-1]
     before[1:][follows], after[:-1][follows] = own[:-1][follows], own[1:][follows]
@@ -194,7 +194,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str, text: str, label:
 
 
 def score_quality(docs: DataFrame, chain: LineChain, text: str = "text", name: str = "score") -> DataFrame:
-    """Add each document's probability of being good to all its columns."""
+    """Add each document's probability of being good to all its columns; a column called ``name`` is replaced."""
+    docs = docs.drop(name)
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words in word_batches(batches, text):

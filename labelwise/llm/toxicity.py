@@ -9,11 +9,13 @@ by its similarity to a few landmark words.  Since the kernel is a sum over
 subsequences, the fitted machine collapses into one weight per subsequence, and
 scoring costs the same for any number of landmarks.
 
-A sentence is as toxic as its worst word, a document as its worst sentence.
-Labelled documents teach this.  Every sentence of a clean document is clean; the
-sentence that makes a document toxic holds a word with a run of letters that
-recurs in toxic documents and hardly occurs in clean ones.  Copies of a document
-count once there.  The fit sees at most ``SAMPLE`` documents of either label.
+A document's score follows from its worst word and from the share of its words
+that the machine takes for insults: some insults are never harmless, others are
+only toxic when they pile up.  Labelled documents teach this.  Sentences of clean
+documents are clean; a sentence of a toxic document is toxic if it holds a word
+with a run of letters that is far more frequent in toxic documents than in clean
+ones.  Copies of a document count once there.  The fit sees at most ``SAMPLE``
+documents of either label.
 
 Letters are compared without case or accents, other characters only widen the
 gap between letters, and single letters set apart by spaces form one word.
@@ -45,8 +47,10 @@ LANDMARKS = 240
 ORDER, REACH, DECAY = 4, 7, 0.8  # letters of a subsequence, most characters it may span, discount per character
 FOLDS, HELD_OUT, FLAGGED = 4, 2, 0.3
 PIECE = 32  # longer words are read in overlapping pieces
+RUN, EXCESS = 5, 10  # letters of a run that tells insults, the word's start included; how much more frequent it must be
 
-_SIZE = 27**ORDER
+_START = 27  # stands before a word's first character, so that the kernel sees where words begin
+_SIZE = (_START + 1) ** ORDER
 _GAPS = [(0, *rest) for rest in combinations(range(1, REACH), ORDER - 1)]
 _LETTER = np.zeros(256, dtype=np.int32)
 _LETTER[65:91] = _LETTER[97:123] = np.arange(1, 27)
@@ -73,25 +77,26 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 def subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """For words of about equal length: rows of word indices, subsequence codes (0: none) and their common discount."""
-    width = int((ends - starts).max(initial=0))
-    at = starts[:, None] + np.arange(width + REACH)
-    letters = np.where(at < ends[:, None], _LETTER[data[np.minimum(at, len(data) - 1)]], 0)
+    width = int((ends - starts).max(initial=0)) + 1
+    at = starts[:, None] + np.arange(-1, width + REACH - 1)
+    letters = np.where(at < ends[:, None], _LETTER[data[np.clip(at, 0, len(data) - 1)]], 0)
+    letters[:, 0] = _START
     for gaps in _GAPS:
         code, whole = np.zeros((len(starts), width), dtype=np.int32), np.ones((len(starts), width), dtype=bool)
         for gap in gaps:
             part = letters[:, gap : gap + width]
-            code = code * 27 + part
+            code = code * (_START + 1) + part
             whole &= part > 0
         yield code, whole, DECAY ** (gaps[-1] + 1)
 
 
 @dataclass
 class InsultModel:
-    """One weight per letter subsequence, an offset, and the scale from margin to probability."""
+    """One weight per letter subsequence, an offset, and what makes a document toxic."""
 
     weights: np.ndarray
     offset: float
-    scale: tuple[float, float] = (0.0, 1.0)
+    scale: tuple[float, ...] = (-1.0, 1.0, 0.0)
 
     def margins(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Signed distance of each word from the boundary; positive for insults."""
@@ -103,8 +108,9 @@ class InsultModel:
                     out[some] += discount * (self.weights[code] * whole).sum(axis=1)
         return out
 
-    def probability(self, margin: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.scale[0] + self.scale[1] * margin, -30, 30)))
+    def probability(self, margins: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+        """Probability that each of ``texts`` documents is toxic, from its words' margins."""
+        return 1 / (1 + np.exp(-np.clip(evidence(margins, text, texts) @ np.array(self.scale), -30, 30)))
 
 
 class _Remembered:
@@ -126,11 +132,13 @@ class _Remembered:
         return out
 
 
-def worst(margins: np.ndarray, text: np.ndarray, texts: int, floor: float) -> np.ndarray:
-    """Largest margin in each text; ``floor`` for a text without words."""
-    out = np.full(texts, floor, dtype=np.float64)
-    np.maximum.at(out, text, margins)
-    return out
+def evidence(margins: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """Per document: 1, the largest margin of its words (-1 without words) and the share of insults among them."""
+    top = np.full(texts, -2.0)
+    np.maximum.at(top, text, margins)
+    insults = np.bincount(text, weights=np.clip(margins, 0, 1), minlength=texts)  # doubtful words count in part
+    words = np.bincount(text, minlength=texts)
+    return np.column_stack([np.ones(texts), np.where(words > 0, np.clip(top, -2, 2), -1), np.log1p(100 * insults / (words + 10))])
 
 
 def _joined(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,32 +177,39 @@ def without_copies(documents: list[list[str]]) -> list[list[str]]:
     seen: set[int] = set()
     kept = []
     for words in documents:
-        smallest = sorted(crc32(w.encode()) for w in words)[:8]
+        smallest = sorted({crc32(w.encode()) for w in words})[:8]
         if sum(h in seen for h in smallest) <= len(smallest) // 2:
             kept.append(words)
         seen.update(smallest)
     return kept
 
 
+def _per_document(words: Iterable[Iterable[str]], documents: int) -> dict[str, float]:
+    return {w: n / max(1, documents) for w, n in Counter(w for some in words for w in some).items()}
+
+
 def telling_runs(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
-    """Runs of ``ORDER`` letters that recur in toxic documents and hardly occur in clean ones."""
-    bad, good = (Counter(run for words in side for run in {r for w in words for r in _runs(w)}) for side in (toxic, clean))
-    least = max(4, len(toxic) // 50)
-    return {run for run, count in bad.items() if count >= least and good[run] * 50 <= count}
+    """Runs of ``RUN`` letters that recur in toxic documents, ``EXCESS`` times as often as in clean ones."""
+    bad, good = (_per_document((_runs(w) for words in side for w in words), len(side)) for side in (toxic, clean))
+    spread = Counter(run for words in toxic for run in {r for w in words for r in _runs(w)})
+    least = max(6, len(toxic) // 50)
+    return {run for run, rate in bad.items() if spread[run] >= least and rate >= EXCESS * good.get(run, 0.0)}
 
 
 def _runs(word: str) -> list[str]:
-    letters = "".join(c for c in word if "a" <= c <= "z")
-    return [letters[i : i + ORDER] for i in range(len(letters) - ORDER + 1)]
+    letters = "^" + "".join(c for c in word if "a" <= c <= "z")
+    return [letters[i : i + RUN] for i in range(len(letters) - RUN + 1)]
 
 
 def fit_insults(toxic: list[list[str]], clean: list[list[str]], landmarks: int = LANDMARKS, rounds: int = 4) -> InsultModel:
     """Fit to the distinct words of toxic and of clean documents."""
     telling = telling_runs(without_copies(toxic), without_copies(clean))
-    harmless = Counter(w for words in clean for w in words)
-    insults = Counter(w for words in toxic for w in words if w not in harmless and not telling.isdisjoint(_runs(w)))
+    bad, good = _per_document(toxic, len(toxic)), _per_document(clean, len(clean))
+    insulting = {w for w, rate in bad.items() if rate >= EXCESS * good.get(w, 0.0) and not telling.isdisjoint(_runs(w))}
+    harmless = Counter(w for words in clean for w in words if w not in insulting)
+    insults = Counter(w for words in toxic for w in words if w in insulting)
     if not insults or not harmless:
-        return InsultModel(np.zeros(_SIZE, dtype=np.float32), -1.0, (-1.0, 1.0))  # nothing tells the labels apart
+        return InsultModel(np.zeros(_SIZE, dtype=np.float32), -1.0)  # nothing tells the labels apart
     common = [w for w, _ in sorted(harmless.items(), key=lambda x: (-x[1], x[0]))]
     typical = [w for w, _ in sorted(insults.items(), key=lambda x: (-x[1], x[0]))]
     marks = typical[: landmarks * 2 // 3] + common[: landmarks // 3]
@@ -238,42 +253,44 @@ def fit_insults(toxic: list[list[str]], clean: list[list[str]], landmarks: int =
         harm = model.margins(*everything)
         against = list(dict.fromkeys([*against, *(common[i] for i in np.argsort(-harm)[:4000] if harm[i] > -1)]))  # near misses
     margin_of = dict(zip(common, harm))
-    top = [max((margin_of[w] for w in words), default=model.offset) for words in clean]
-    bad = [float(model.margins(*_joined(words)).max()) for words in toxic if any(w in insults for w in words)]
-    model.scale = _probability_scale(np.array(bad), np.array(top))
+    others = sorted({w for words in [*toxic, *clean] for w in words} - margin_of.keys())
+    margin_of.update(zip(others, model.margins(*_joined(others))))
+    both = [*toxic, *clean]
+    margins = np.array([margin_of[w] for words in both for w in words])
+    seen = evidence(margins, np.repeat(np.arange(len(both)), [len(words) for words in both]), len(both))
+    model.scale = _document_scale(seen, np.repeat([1.0, 0.0], [len(toxic), len(clean)]))
     return model
 
 
-def _probability_scale(positive: np.ndarray, negative: np.ndarray) -> tuple[float, float]:
-    """Logistic curve through the margins of toxic and clean documents, with softened targets."""
-    x = np.column_stack([np.ones(len(positive) + len(negative)), np.concatenate([positive, negative])])
-    target = np.concatenate(
-        [np.full(len(positive), (len(positive) + 1) / (len(positive) + 2)), np.full(len(negative), 1 / (len(negative) + 2))]
-    )
-    w = np.array([0.0, 1.0])
-    for _ in range(50):
+def _document_scale(x: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
+    """Logistic regression of the label on the evidence, with targets softened by the number of examples."""
+    n = toxic.sum()
+    target = np.where(toxic > 0, (n + 1) / (n + 2), 1 / (len(toxic) - n + 2))
+    w = np.zeros(x.shape[1])
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (p - target) + 1e-3 * w)
-    return float(w[0]), float(w[1])
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(len(w)), x.T @ (p - target) + 0.01 * w)
+        w = w - step * min(1.0, 2 / (np.abs(step).max() + 1e-9))
+    return tuple(w.tolist())
 
 
-def _distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _long_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "_text"):
             data, starts, ends, text = word_spans(part.column("_text"))
             raw = data.tobytes()
-            found: list[dict[str, None]] = [{} for _ in range(part.num_rows)]
+            found: list[list[str]] = [[] for _ in range(part.num_rows)]
             for t, a, b in zip(text.tolist(), starts.tolist(), ends.tolist()):
                 if b - a >= ORDER:
-                    found[t][raw[a:b].decode("utf-8", "ignore").lower()] = None
-            yield pa.record_batch([part.column("_label"), pa.array([list(f) for f in found], pa.list_(pa.string()))], names=["_label", "words"])
+                    found[t].append(raw[a:b].decode("utf-8", "ignore").lower())
+            yield pa.record_batch([part.column("_label"), pa.array(found, pa.list_(pa.string()))], names=["_label", "words"])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, sample: int = SAMPLE) -> InsultModel:
     """Fit on a bounded sample of the documents that ``labels`` names."""
     chosen = bounded_sample(one_label_each(labels, key, label), key, label, sample)
     known = docs.join(chosen, key).select(F.col(label).cast("int").alias("_label"), F.col(text).alias("_text"))
-    rows = known.mapInArrow(_distinct_words, "_label int, words array<string>").collect()
+    rows = known.mapInArrow(_long_words, "_label int, words array<string>").collect()
     words = {1: [], 0: []}
     while rows:
         row = rows.pop()
@@ -282,17 +299,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, label:
 
 
 def score_toxicity(docs: DataFrame, model: InsultModel, text: str = "text", name: str = "score") -> DataFrame:
-    """Add each document's probability of being toxic to all its columns."""
+    """Add each document's probability of being toxic to all its columns; a column called ``name`` is replaced."""
+    docs = docs.drop(name)
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _Remembered(model)
         for batch in batches:
             for part in slices(batch, text):
                 data, starts, ends, of = word_spans(part.column(part.schema.get_field_index(text)))
-                margin = worst(memory.margins(data, starts, ends), of, part.num_rows, model.offset)
-                yield pa.record_batch(
-                    [*part.columns, pa.array(model.probability(margin), pa.float64())], names=[*part.schema.names, name]
-                )
+                long = ends - starts >= ORDER
+                score = model.probability(memory.margins(data, starts[long], ends[long]), of[long], part.num_rows)
+                yield pa.record_batch([*part.columns, pa.array(score, pa.float64())], names=[*part.schema.names, name])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return docs.mapInArrow(scored, f"{fields}, `{name}` double")
