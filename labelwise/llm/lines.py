@@ -40,6 +40,20 @@ def _numbered_lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("h", F.when(F.col("line").rlike(r"\S"), F.xxhash64("line")))
 
 
+def _marks(shingles: str) -> list[Column]:
+    """A 256-bit picture of a shingle set: every shingle sets one bit."""
+    return [
+        F.expr(f"aggregate(filter({shingles}, s -> (s >> 6 & 3) = {word}), 0L, (m, s) -> m | shiftleft(1L, s & 63))").alias(f"marks_{word}")
+        for word in range(4)
+    ]
+
+
+def _may_be_similar(a: list[str], b: list[str], sizes: Column) -> Column:
+    """False only for sets that differ in too many shingles: each bit that differs stands for one at least."""
+    differing = sum((F.bit_count(F.col(x).bitwiseXOR(F.col(y))) for x, y in zip(a, b)), F.lit(0))
+    return differing * (1 + MIN_SIMILARITY) <= sizes * (1 - MIN_SIMILARITY) + 1e-6
+
+
 def _similar(a: str, b: str) -> Column:
     """Whether two shingle sets have a Jaccard similarity of ``MIN_SIMILARITY``; sizes that rule it out decide first."""
     small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
@@ -73,12 +87,15 @@ def line_components(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         "band", "h", F.coalesce("component", "h").alias("part")
     )
     split = placed.groupBy("band").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low < _high")
-    apart = materialise(placed.join(split, "band", "left_semi").join(sets, "h"))
+    apart = materialise(placed.join(split, "band", "left_semi").join(sets, "h").select("*", *_marks("shingles")))
+    marks = [c for c in apart.columns if c.startswith("marks_")]
     other = apart.select(
-        F.col("band").alias("_band"), F.col("h").alias("b"), F.col("part").alias("_part"), F.col("shingles").alias("_set")
+        F.col("band").alias("_band"), F.col("h").alias("b"), F.col("part").alias("_part"), F.col("shingles").alias("_set"),
+        *[F.col(c).alias(f"_{c}") for c in marks],
     )
+    near = _may_be_similar(marks, [f"_{c}" for c in marks], F.size("shingles") + F.size("_set"))
     # Compared where they meet: only links leave the join, not the pairs that it looks at.
-    linked = (F.col("band") == F.col("_band")) & (F.col("part") < F.col("_part")) & _similar("shingles", "_set")
+    linked = (F.col("band") == F.col("_band")) & (F.col("part") < F.col("_part")) & near & _similar("shingles", "_set")
     more = materialise(apart.join(other, linked).select(F.col("h").alias("a"), "b").distinct())
     return connected_components(links.union(more)) if not more.isEmpty() else groups
 
