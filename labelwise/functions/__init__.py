@@ -5,14 +5,13 @@ from labelwise.functions.text import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
     TIMESTAMP_PATTERN,
-    is_decimal,
     split_csv_fields,
     split_keep_empty,
     strip_cr,
     unquote,
 )
 from labelwise.functions.times import hour_start, seconds_between
-from labelwise.functions.vectors import all_finite, feature_array, squared_distance
+from labelwise.functions.vectors import all_finite, feature_array
 
 __all__ = [
     "DECIMAL_PATTERN",
@@ -23,12 +22,10 @@ __all__ = [
     "hash_fold",
     "hash_unit",
     "hour_start",
-    "is_decimal",
     "seconds_between",
     "split_csv_fields",
     "split_keep_empty",
     "split_side",
-    "squared_distance",
     "strip_cr",
     "unquote",
 ]

@@ -6,15 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A whole number with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A timestamp written as yyyy-MM-dd HH:mm:ss.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# One comma-led field: a double-quoted text (doubled quotes inside) or a run
-# of non-commas.  Matched against ',' + line, it reads the fields left to
-# right in one linear pass.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# A whole field in double quotes, doubled quotes inside.  Nothing is tried twice,
+# so a field of any length needs no stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# One comma-led field: quoted, or a run of non-commas.  Matched against ',' + line,
+# it reads the fields left to right in one linear pass.
+_CSV_FIELD = rf',({_QUOTED}(?=,|\z)|[^,]*+)'
 
 
 # Full-width forms U+FF01..U+FF5E and the ASCII characters U+0021..U+007E they stand for.
@@ -36,7 +38,7 @@ def fold_category(value) -> Column:
 def strip_cr(line) -> Column:
     """The line without one trailing carriage return."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_keep_empty(line, sep: str) -> Column:
@@ -57,14 +59,8 @@ def split_csv_fields(line) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove one pair of enclosing double quotes; a doubled quote inside becomes one."""
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, 2147483647), r'"$', "")
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def is_decimal(text: Column) -> Column:
-    """True when the text is a plain decimal number; false for null."""
-    return F.coalesce(text.rlike(DECIMAL_PATTERN), F.lit(False))
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.rlike(rf"^{_QUOTED}\z"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _regex_escape(sep: str) -> str:

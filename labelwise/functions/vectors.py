@@ -20,12 +20,3 @@ def all_finite(columns: Sequence[str]) -> Column:
         x = F.col(c).cast("double")
         cond = cond & x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
     return cond
-
-
-def squared_distance(a: Sequence[Column], b: Sequence[Column]) -> Column:
-    """Sum of squared differences, added left to right."""
-    total = None
-    for x, y in zip(a, b, strict=True):
-        term = (x - y) * (x - y)
-        total = term if total is None else total + term
-    return total if total is not None else F.lit(0.0)

@@ -15,6 +15,7 @@ so the partitions present are exactly the batches that finished.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from labelwise.session import materialise
@@ -28,7 +29,9 @@ def partition_path(path: str, partition_col: str, value) -> str:
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # any other error must not pass for an empty table
+            raise
         return None
 
 

@@ -62,12 +62,3 @@ def sequential_holdout(df: DataFrame, order_col: str, cap: int = 30000, train_sh
     return kept.withColumn(
         "split", F.when(position <= F.lit(n), F.lit("train")).otherwise(F.lit("test"))
     )
-
-
-def rebalance(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows evenly over ``partitions`` (default: the cluster's parallelism); rows are unchanged.
-
-    A single large file is one scan task; rebalancing before a compute-heavy
-    step lets every core take part.
-    """
-    return df.repartition(partitions or default_parallelism(df.sparkSession))

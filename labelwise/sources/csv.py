@@ -3,7 +3,9 @@
 Sinks always replace the target folder's contents, never append, and write
 a header line in every part file.  Doubles are written with Java's shortest
 round-trip representation, so reading a file back with the same schema gives
-the same doubles; nulls are written as empty fields.
+the same doubles.  Nulls are written as empty fields and empty text as ``""``;
+edge spaces, quotes, commas and backslashes come back unchanged.  Text with line
+breaks is written, but ``read_csv`` reads line by line and stops at it.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
+#: What an empty unquoted field stands for while reading, so that quoted empty text is not taken for null.
+NO_TEXT = "\x00"
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
@@ -29,6 +33,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
         .option("timestampFormat", TIMESTAMP_TEXT)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
@@ -52,6 +59,8 @@ def read_csv(
         spark.read.option("header", True)
         .option("sep", sep)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
+        .option("nullValue", NO_TEXT)
         .option("timestampNTZFormat", TIMESTAMP_TEXT)
         .option("timestampFormat", TIMESTAMP_TEXT)
     )

@@ -123,7 +123,7 @@ def lab_quarantine(lines: DataFrame, sep: str = ";", header: str | None = None)
 def lab_examples(lines: DataFrame, sep: str = ";", header: str | None = None) -> DataFrame:
     """(line_id, features ARRAY<DOUBLE>, label DOUBLE) for every valid line; the last field is the label."""
     classified = classify_lab_lines(lines, sep, header).where(F.col("status") == "valid")
-    values = F.transform("fields", lambda f: F.trim(f).cast("double"))
+    values = F.transform("fields", lambda f: F.trim(f).try_cast("double"))
     return classified.select(
         "line_id",
         F.slice(values, 1, F.size(values) - 1).alias("features"),

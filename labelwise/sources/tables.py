@@ -50,8 +50,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with the schema stored in its files."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def middle_columns(df: DataFrame) -> list[str]:
-    """Feature columns of an id-first, label-last table."""
-    return df.columns[1:-1]
