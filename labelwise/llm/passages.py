@@ -10,7 +10,8 @@ one.  Neighbouring windows with one minimiser travel together, as one packed
 string, to the minimiser's bucket, where sorting the windows finds the smallest
 key of each.  Two steps keep this small: minimisers that occur in a single
 document are left out before any text moves, and minimisers of very many
-documents are not gathered in a bucket but counted window by window, with
+documents are not gathered in a bucket: strings equal to one of an earlier
+document go whole, and the windows of the others are counted one by one, with
 partial sums on every task.
 
 Keys are integers.  Null and empty texts have no words; rows with a null key
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwise.llm.arrays import covered
+from labelwise.llm.storage import stored
 from labelwise.llm.words import Words, find_words, span_hashes, word_batches
 from labelwise.sources.tables import read_table
 
@@ -87,12 +89,12 @@ def _packed(docs: DataFrame, spans: DataFrame, window: int) -> DataFrame:
             a, b = words.starts[at], words.ends[at + count.to_numpy() + window - 2]
             raw = words.data.tobytes()
             yield pa.record_batch(
-                [minimiser, hot, part.column(0).take(pa.array(row)), start, pa.array([raw[x:y] for x, y in zip(a.tolist(), b.tolist())], pa.binary())],
-                names=["minimiser", "hot", "_id", "start", "packed"],
+                [minimiser, hot, part.column(0).take(pa.array(row)), start, count, pa.array([raw[x:y] for x, y in zip(a.tolist(), b.tolist())], pa.binary())],
+                names=["minimiser", "hot", "_id", "start", "windows", "packed"],
             )
 
     return docs.join(spans, "_id").select("_id", "_text", "spans").mapInArrow(
-        cut, "minimiser long, hot boolean, _id long, start int, packed binary"
+        cut, "minimiser long, hot boolean, _id long, start int, windows int, packed binary"
     )
 
 
@@ -170,10 +172,13 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, run: int = RUN) -> D
                 hashes, ids, position = _unpack(batch.slice(at, 2000), window)
                 yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(ids), pa.array(position.astype(np.int32))], names=["hash", "_id", "first"])
 
-    windows = packed.where("hot").select("_id", "start", "packed").mapInArrow(each_window, "hash long, _id long, first int")
+    frequent = stored(packed.where("hot").select("_id", "start", "windows", "packed", F.xxhash64("packed").alias("string")), "passages")
+    owned = frequent.join(frequent.groupBy("string").agg(F.min("_id").alias("_owner")), "string")
+    copies = owned.where("_id > _owner").select("_id", F.col("start").alias("first"), F.expr("start + windows - 1").alias("last"))
+    windows = owned.where("_id = _owner").select("_id", "start", "packed").mapInArrow(each_window, "hash long, _id long, first int")
     smallest = windows.groupBy("hash").agg(F.min("_id").alias("_low"), F.max("_id").alias("_high")).where("_low < _high")
     from_counts = windows.join(smallest, "hash").where("_id > _low").select("_id", "first", F.col("first").alias("last"))
-    return from_buckets.union(from_counts)
+    return from_buckets.union(copies).union(from_counts)
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
