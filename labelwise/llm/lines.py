@@ -9,8 +9,9 @@ verified links are joined into components, of which the first line, by document
 key and position, stays.
 
 Identical lines are collapsed first, so a line repeated in a third of all
-documents costs one row.  Every line is first compared with one other line of its
-bands; only lines that this leaves in different components are compared with
+documents costs one row.  Every line is first compared with two others of each of its
+bands, the most frequent one among them: edited copies resemble their common original more
+than each other.  Only lines that this leaves in different components are compared with
 each other, so a large family of near copies needs few comparisons and no link is
 lost.  Blank lines always stay.  Null and empty texts stay as they are, rows that
 are repeated keep the same lines, and other columns pass by untouched.
@@ -64,21 +65,23 @@ def _similar(a: str, b: str) -> Column:
 def line_components(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the distinct lines that have near copies.
 
-    ``distinct`` has each line's hash ``h`` and ``signature``, ``lines`` hashes and texts.
+    ``distinct`` has each line's hash ``h``, ``signature`` and number of ``copies``, ``lines`` hashes and texts.
     """
     places = [(i, j) for i in range(SIGNATURE) for j in range(i + 1, SIGNATURE)]
     bands = F.array(*[F.xxhash64(F.get("signature", F.lit(i)), F.get("signature", F.lit(j))) for i, j in places])
     short = F.array(F.xxhash64(F.get("signature", F.lit(0))))  # a line with one shingle has one band
     every = F.when(F.size("signature") > 1, F.array_distinct(bands)).otherwise(short)
-    banded = distinct.select("h", F.explode(every).alias("band")).repartition("band")  # moved once for both uses
-    leads = banded.groupBy("band").agg(F.min("h").alias("lead"), F.max("h").alias("last")).where("lead < last")
-    met = materialise(banded.join(leads, "band"))
+    banded = distinct.select("h", "copies", F.explode(every).alias("band")).repartition("band")  # moved once for both uses
+    leads = banded.groupBy("band").agg(
+        F.max_by("h", "copies").alias("lead"), F.min("h").alias("other"), F.count("*").alias("members")
+    )
+    met = materialise(banded.drop("copies").join(leads.where("members > 1").drop("members"), "band"))
 
     wanted = met.select("h").distinct()
     texts = lines.select("h", "line").join(wanted, "h", "left_semi").dropDuplicates(["h"])
     short_hashes = F.transform(shingle_hashes(F.col("line")), lambda s: F.shiftright(s, 32).cast("int"))
     sets = materialise(texts.select("h", F.array_distinct(short_hashes).alias("shingles")))
-    led = met.select(F.explode(F.array("lead", "last")).alias("a"), F.col("h").alias("b")).where("a != b").distinct()
+    led = met.select(F.explode(F.array("lead", "other")).alias("a"), F.col("h").alias("b")).where("a != b").distinct()
     left, right = (sets.select(F.col("h").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     links = materialise(led.join(left, "a").join(right, "b").where(_similar("set_a", "set_b")).select("a", "b"))
 
@@ -108,7 +111,7 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     place = F.struct("_id", "_doc", "no")
     distinct = stored(
         filled.select("h", place.alias("place"), F.slice(shingle_hashes(F.col("line")), 1, SIGNATURE).alias("signature"))
-        .groupBy("h").agg(F.min("place").alias("place"), F.any_value("signature").alias("signature")),
+        .groupBy("h").agg(F.min("place").alias("place"), F.any_value("signature").alias("signature"), F.count("*").alias("copies")),
         "lines",
     )
     groups = line_components(distinct, filled)
