@@ -77,7 +77,7 @@ def line_components(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     )
     met = materialise(banded.drop("copies").join(leads.where("members > 1").drop("members"), "band"))
 
-    wanted = met.select("h").distinct()
+    wanted = stored(met.select("h").distinct(), "lines")  # from files Spark knows its size: few hashes spare moving all texts
     texts = lines.select("h", "line").join(wanted, "h", "left_semi").dropDuplicates(["h"])
     short_hashes = F.transform(shingle_hashes(F.col("line")), lambda s: F.shiftright(s, 32).cast("int"))
     sets = materialise(texts.select("h", F.array_distinct(short_hashes).alias("shingles")))
@@ -125,12 +125,14 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     flags = (
         lines.join(stays, ["_doc", "no"], "left")
         .groupBy("_doc").agg(F.sort_array(F.collect_set(F.struct("no", keep))).alias("_flags"))
+        .where(F.exists("_flags", lambda flag: ~flag["keep"]))
     )
     joined = docs.withColumn("_lines_of", body).join(flags.withColumnRenamed("_doc", "_lines_of"), "_lines_of", "left")
     left = F.filter(F.split(F.col(text), "\n"), lambda _, i: F.get(F.col("_flags.keep"), i))
     removed = F.coalesce(F.size(F.filter("_flags", lambda flag: ~flag["keep"])), F.lit(0))
     kept = [c for c in docs.columns if c != "lines_removed"]
-    others = [F.col(f"`{c}`") if c != text else F.array_join(left, "\n").alias(text) for c in kept]
+    rest = F.when(F.col("_flags").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
+    others = [F.col(f"`{c}`") if c != text else rest.alias(text) for c in kept]
     return joined.select(*others, removed.alias("lines_removed"))
 
 
