@@ -93,14 +93,16 @@ def line_components(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     apart = materialise(placed.join(split, "band", "left_semi").join(sets, "h").select("*", *_marks("shingles")))
     marks = [c for c in apart.columns if c.startswith("marks_")]
     other = apart.select(
-        F.col("band").alias("_band"), F.col("h").alias("b"), F.col("part").alias("_part"), F.col("shingles").alias("_set"),
+        F.col("band").alias("_band"), F.col("part").alias("_part"), F.col("shingles").alias("_set"),
         *[F.col(c).alias(f"_{c}") for c in marks],
     )
     near = _may_be_similar(marks, [f"_{c}" for c in marks], F.size("shingles") + F.size("_set"))
     # Compared where they meet: only links leave the join, not the pairs that it looks at.
     linked = (F.col("band") == F.col("_band")) & (F.col("part") < F.col("_part")) & near & _similar("shingles", "_set")
-    more = materialise(apart.join(other, linked).select(F.col("h").alias("a"), "b").distinct())
-    return connected_components(links.union(more)) if not more.isEmpty() else groups
+    more = apart.join(other, linked).select(F.col("part").alias("a"), F.col("_part").alias("b"))
+    joined = connected_components(more).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    nodes = groups.union(joined.select("component", "component")).distinct()  # with lines that had no link before
+    return nodes.join(joined, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
 
 
 def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
