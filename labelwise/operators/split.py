@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelwise.functions.hashing import hash_unit, split_side
-from labelwise.session import default_parallelism
+
+ACCURACY = 100_000  # of the quantiles that narrow a search for the first rows
 
 
 def add_split(
@@ -41,12 +42,17 @@ def hash_sample(df: DataFrame, key: str, fraction: float, seed) -> DataFrame:
 
 
 def first_rows(df: DataFrame, order_col: str, n: int) -> DataFrame:
-    """The ``n`` rows with the smallest ``order_col`` (all rows if fewer).
+    """The ``n`` rows with the smallest ``order_col``, a number or time (all rows if fewer).
 
-    Planned as a per-partition top-n followed by one merge, so at most
-    n rows per partition are shuffled.
+    Quantiles of the column give a value that at least n rows do not exceed.  Only
+    rows up to it are sorted, so the merging task gets about 2n rows and a
+    ``1 / ACCURACY`` share of the table, not n from every partition.
     """
-    return df.orderBy(F.col(order_col).asc()).limit(n)
+    column, shares = F.col(order_col), [2.0**-step for step in range(21)]
+    rows, values = df.agg(F.count(column), F.percentile_approx(column, shares, ACCURACY)).first()
+    enough = [value for share, value in zip(shares, values or []) if (share - 2 / ACCURACY) * rows >= n]
+    near = df.where(column.isNull() | (column <= F.lit(enough[-1]))) if enough else df
+    return near.orderBy(column.asc()).limit(n)
 
 
 def sequential_holdout(df: DataFrame, order_col: str, cap: int = 30000, train_share: float = 0.8) -> DataFrame:

@@ -61,3 +61,11 @@ def test_first_rows_and_sequential_holdout(spark):
     rows = sorted((r.id, r.split) for r in held.collect())
     assert [i for i, s in rows if s == "train"] == list(range(1, 31))
     assert [i for i, s in rows if s == "test"] == list(range(31, 38))
+
+
+def test_first_rows_with_ties_nulls_and_many_partitions(spark):
+    ids = [None] * 3 + [7] * 50 + list(range(100, 5000)) + [10**15]
+    df = spark.createDataFrame([(i,) for i in reversed(ids)], "id long").repartition(40)
+    for n in (0, 2, 20, 53, 60, 3000, len(ids), 10_000):
+        assert [r.id for r in first_rows(df, "id", n).collect()] == ids[:n]
+    assert first_rows(df.limit(0), "id", 5).count() == 0
