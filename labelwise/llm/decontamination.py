@@ -1,14 +1,13 @@
 """Training documents that contain benchmark items, copied, edited or paraphrased.
 
-Three-word runs of the items serve as seeds.  Their frequency over all training
-documents is counted first, and of every few neighbouring runs of an item only
-the rarest is kept, so everyday phrases cause no comparisons, while an item that
-leaked into a third of the corpus still has seeds everywhere.  Where a document
-shares a seed with an item, Smith-Waterman alignment of the item's words with
-the passage around the seed gives a score from 0 to 1: the share of the item
-found again, less its edits.
-
-Documents are read where they lie and never shuffled.  Items are the small side:
+Every three-word run of an item is a seed, so a copy is met wherever three
+neighbouring words of it are left unchanged.  Where a document shares a seed with
+an item, Smith-Waterman alignment of the item's words with the passage around
+the seed gives a score from 0 to 1: the share of the item found again, less its
+edits.  Everyday phrases cause few alignments: a passage that holds too few of
+the item's words to reach the least score is left out before.
+
+Documents are read once, where they lie, and never shuffled.  Items are the small side:
 they are handled in blocks of ``BLOCK_ITEMS``, so a benchmark of any size needs
 bounded memory.  Words are compared without case or ASCII punctuation.  Null and
 empty texts and items match nothing; items with fewer than three words must
@@ -32,8 +31,6 @@ from labelwise.session import materialise
 from labelwise.sources.tables import read_table
 
 SEED_WORDS = 3
-#: Of so many neighbouring runs of an item, the rarest is a seed.
-STRETCH = 4
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 BLOCK_ITEMS = 20_000
@@ -67,19 +64,6 @@ class Items:
         starts = np.arange(len(words) - size + 1)
         return span_hashes(words, starts, starts + size)
 
-    def keep_rarest(self, frequency: dict[int, int]) -> None:
-        """Keep the rarest run of every stretch of neighbouring runs."""
-        order = np.lexsort((self.at, self.item))
-        counts = np.array([frequency.get(r, 0) for r in self.run.view(np.int64).tolist()], dtype=np.int64)
-        chosen = np.zeros(len(self.run), dtype=bool)
-        item_first = np.flatnonzero(np.diff(self.item[order], prepend=-1))
-        for a, b in zip(item_first, [*item_first[1:], len(order)]):
-            rows = order[a:b]
-            for at in range(max(1, len(rows) - STRETCH + 1)):
-                some = rows[at : at + STRETCH]
-                chosen[some[np.argmin(counts[some])]] = True
-        self.run, self.item, self.at = self.run[chosen], self.item[chosen], self.at[chosen]
-
 
 def _hits(words: Words, hashes: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word positions in a batch whose run is one of the sorted ``runs``, and the run's first index there."""
@@ -119,13 +103,16 @@ def _aligned(words: Words, hashes: np.ndarray, items: Items, min_score: float) -
     for (t, i), starts in begins.items():
         item, low, high = items.words[i], int(words.first[t]), int(words.first[t + 1])
         slack = len(item) // 4 + 2
-        best, reached = (0.0, 0, 0), -1
+        passages: list[list[int]] = []
         for start in sorted(starts):
-            if start <= reached:  # the previous passage covers this one
-                continue
-            a, b = max(low, start - slack), min(high, start + len(item) + 2 * slack)
-            reached = start + slack
-            best = max(best, (alignment(item, hashes[a:b]), a - low, b - low))
+            if not passages or start > passages[-1][0] + slack:
+                passages.append([start, start])
+            passages[-1][1] = start
+        best = (0.0, 0, 0)
+        for earliest, latest in passages:
+            a, b = max(low, earliest - slack), min(high, latest + len(item) + 2 * slack)
+            if np.isin(item, hashes[a:b]).sum() >= min_score * len(item):  # no score exceeds the share of words found
+                best = max(best, (alignment(item, hashes[a:b]), a - low, b - low))
         if best[0] >= min_score:
             yield t, i, *best
 
@@ -152,19 +139,6 @@ def _leaks_of(texts: DataFrame, block: DataFrame, min_score: float, key: str, it
     schema = f"`{key}` {id_type}, `{item_key}` {item_type}, score double, first_word int, end_word int"
     if not len(items.run):
         return texts.sparkSession.createDataFrame([], schema)
-    runs = np.unique(items.run)
-
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(runs), dtype=np.int64)
-        for batch in batches:
-            for part in slices(batch, "_text"):
-                words = plain_words(part.column(0))
-                total += np.bincount(_hits(words, words.hashes(), runs)[1], minlength=len(runs))
-        met = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(runs[met].view(np.int64)), pa.array(total[met])], names=["run", "n"])
-
-    frequency = texts.select("_text").mapInArrow(counted, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    items.keep_rarest({r["run"]: r["n"] for r in frequency.collect()})  # at most one row per run of the block's items
 
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

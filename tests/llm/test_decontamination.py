@@ -31,3 +31,19 @@ def test_copies_and_edited_copies_are_found(spark):
     assert clean.columns == table.columns and sorted(r.doc_id for r in clean.collect()) == [2, 2, 3, 4, 5]
     assert without_leaks(table, bench.limit(0)).count() == len(docs)
     assert find_leaks(table.limit(0), bench).count() == 0
+
+
+def test_copies_with_many_replaced_words_are_found(spark):
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choices("abcdefghijklmnop", k=6))
+    items = [[word() for _ in range(draw.randint(20, 50))] for _ in range(60)]
+    docs = []
+    for key, item in enumerate(items):
+        every = 4 + key % 3  # every fourth, fifth or sixth word is another one
+        copy = [word() if at % every == every - 1 else w for at, w in enumerate(item)]
+        docs.append((key, " ".join([word() for _ in range(30)] + copy + [word() for _ in range(30)])))
+        docs.append((100 + key, " ".join(item)))  # whole copies elsewhere make no difference
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(table, bench).collect()}
+    assert found == {(key + more, key) for key in range(60) for more in (0, 100)}
