@@ -1,7 +1,9 @@
 """Fuzzy duplicate lines across documents, with DataFrame functions only.
 
 A line is described by its character shingles: the ``SHINGLE`` characters from
-each word's start on.  Its signature is the ``SIGNATURE`` smallest shingle hashes
+each word's start on and, in longer words, from every further character on that
+has as many left in the word.  So each character counts, also in addresses and in
+scripts that set no spaces.  Its signature is the ``SIGNATURE`` smallest shingle hashes
 (MinHash with one permutation), and every pair of them is a band: lines with a
 Jaccard similarity of 0.8 share a band with probability 0.97, of 0.9 with 0.996.  Lines that share a
 band are verified by the exact Jaccard similarity of their shingle sets, and
@@ -31,8 +33,9 @@ SHINGLE, SIGNATURE, MIN_SIMILARITY = 12, 4, 0.8
 
 
 def shingle_hashes(line: Column) -> Column:
-    """Distinct hashes of the characters from each word's start on, in ascending order."""
-    starts = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(\S.{{0,{SHINGLE - 1}}}))\S+"), F.lit(1))
+    """Distinct hashes of the line's shingles, in ascending order."""
+    # The next shingle starts one character on while a whole one is left in the word, else at the next word.
+    starts = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(\S.{{0,{SHINGLE - 1}}}))(?:\S(?=\S{{{SHINGLE}}})|\S++)"), F.lit(1))
     return F.sort_array(F.array_distinct(F.transform(starts, lambda s: F.xxhash64(s))))
 
 

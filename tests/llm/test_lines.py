@@ -8,7 +8,9 @@ from labelwise.llm.lines import MIN_SIMILARITY, SHINGLE, dedup_lines
 
 
 def shingles(line: str) -> set[str]:
-    return {line[i : i + SHINGLE] for i in range(len(line)) if line[i] != " " and (i == 0 or line[i - 1] == " ")}
+    starts = [i for i in range(len(line)) if line[i] != " " and (i == 0 or line[i - 1] == " ")]
+    inside = [i for i in range(len(line) - SHINGLE + 1) if " " not in line[i : i + SHINGLE]]
+    return {line[i : i + SHINGLE] for i in starts + inside}
 
 
 def lines_left(docs: list[tuple[int, str]]) -> dict[int, list[str]]:
@@ -63,3 +65,15 @@ def test_odd_rows(spark):
     assert found[None, "same"] == 0 and found[4, ""] == 2  # a null key sorts first
     assert found[6, "é\r\n" + "x" * 100_000] == 0
     assert dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_long_words_count_to_their_end(spark):
+    draw = random.Random(8)
+    chinese = lambda n: "".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(n))
+    start = chinese(14)
+    different = [start + chinese(30) for _ in range(10)]  # made-up lines without spaces
+    different += ["https://www." + "".join(draw.choices("abcdefghij", k=20)) + ".example" for _ in range(10)]
+    different += ["Donaudampfschiff" + "".join(draw.choices("abcdefghij", k=25)) + " legt ab" for _ in range(10)]
+    docs = [(key, line) for key, line in enumerate(different)] + [(100, different[0][:-1] + "\u4e00"), (101, different[10])]
+    found = dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.lines_removed} == {100, 101}
