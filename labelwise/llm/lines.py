@@ -65,16 +65,23 @@ def _similar(a: str, b: str) -> Column:
     return (small >= MIN_SIMILARITY * large) & (common >= MIN_SIMILARITY * (small + large - common))
 
 
+def line_bands(signature: Column) -> Column:
+    """Bands of a line: every pair of its signature's hashes.
+
+    A signature that is not full is the whole shingle set.  Sets that small are only similar if they are equal, so it
+    is one band.
+    """
+    pairs = [(i, j) for i in range(SIGNATURE) for j in range(i + 1, SIGNATURE)]
+    bands = F.array(*[F.xxhash64(F.get(signature, F.lit(i)), F.get(signature, F.lit(j))) for i, j in pairs])
+    return F.when(F.size(signature) == SIGNATURE, F.array_distinct(bands)).otherwise(F.array(F.xxhash64(signature)))
+
+
 def line_components(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the distinct lines that have near copies.
 
     ``distinct`` has each line's hash ``h``, ``signature`` and number of ``copies``, ``lines`` hashes and texts.
     """
-    places = [(i, j) for i in range(SIGNATURE) for j in range(i + 1, SIGNATURE)]
-    bands = F.array(*[F.xxhash64(F.get("signature", F.lit(i)), F.get("signature", F.lit(j))) for i, j in places])
-    short = F.array(F.xxhash64(F.get("signature", F.lit(0))))  # a line with one shingle has one band
-    every = F.when(F.size("signature") > 1, F.array_distinct(bands)).otherwise(short)
-    banded = distinct.select("h", "copies", F.explode(every).alias("band")).repartition("band")  # moved once for both uses
+    banded = distinct.select("h", "copies", F.explode(line_bands(F.col("signature"))).alias("band")).repartition("band")  # moved once for both uses
     leads = banded.groupBy("band").agg(
         F.max_by("h", "copies").alias("lead"), F.min("h").alias("other"), F.count("*").alias("members")
     )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from labelwise.llm.lines import MIN_SIMILARITY, SHINGLE, dedup_lines
+from pyspark.sql import functions as F
+
+from labelwise.llm.lines import MIN_SIMILARITY, SHINGLE, SIGNATURE, dedup_lines, line_bands, shingle_hashes
 
 
 def shingles(line: str) -> set[str]:
@@ -77,3 +79,11 @@ def test_long_words_count_to_their_end(spark):
     docs = [(key, line) for key, line in enumerate(different)] + [(100, different[0][:-1] + "\u4e00"), (101, different[10])]
     found = dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id for r in found if r.lines_removed} == {100, 101}
+
+
+def test_different_short_lines_share_no_band(spark):
+    lines = [(" ".join(f"w{key}x{no}" for no in range(words)),) for key in range(50) for words in (1, 2, 3)]
+    signature = F.slice(shingle_hashes(F.col("line")), 1, SIGNATURE)
+    bands = spark.createDataFrame(lines, "line string").select("line", F.explode(line_bands(signature)).alias("band"))
+    assert bands.select("line").distinct().count() == 150
+    assert bands.groupBy("band").agg(F.count_distinct("line").alias("lines")).where("lines > 1").count() == 0
