@@ -19,6 +19,8 @@ documents of either label.
 
 Letters are compared without case or accents, other characters only widen the
 gap between letters, and single letters set apart by spaces form one word.
+Letters of other scripts are mapped to a-z, those of scripts with thousands of
+characters to two letters each.  Words count from three letters on.
 Whole texts are scored.  Null, empty and letterless texts score as a text of
 harmless words; other columns pass by untouched.
 """
@@ -28,8 +30,10 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
-from sys import intern
+from sys import intern, maxunicode
+from unicodedata import category, combining
 from zlib import crc32
 
 import numpy as np
@@ -49,6 +53,9 @@ FOLDS, HELD_OUT, FLAGGED = 4, 2, 0.3
 PIECE = 32  # longer words are read in overlapping pieces
 RUN, EXCESS = 5, 10  # letters of a run that tells insults, the word's start included; how much more frequent it must be
 
+SHORTEST = ORDER - 1  # letters of a word that, with the mark at its start, has a subsequence
+_WIDE = 0x2E80  # from here on, scripts have thousands of characters
+
 _START = 27  # stands before a word's first character, so that the kernel sees where words begin
 _SIZE = (_START + 1) ** ORDER
 _GAPS = [(0, *rest) for rest in combinations(range(1, REACH), ORDER - 1)]
@@ -56,15 +63,45 @@ _LETTER = np.zeros(256, dtype=np.int32)
 _LETTER[65:91] = _LETTER[97:123] = np.arange(1, 27)
 
 
+@cache
+def _other_scripts() -> np.ndarray:
+    """Two bytes for every character: letters for a letter, a full stop for a sign, 0 for nothing."""
+    out = np.zeros((maxunicode + 1, 2), dtype=np.uint8)
+    out[:, 0] = ord(".")
+    for code in range(128, maxunicode + 1):
+        kind = category(chr(code))[0]
+        if combining(chr(code)):
+            out[code] = 0
+        elif kind in "LM":  # vowel signs are marks
+            out[code] = 97 + code % 26, 97 + code // 26 % 26 if code >= _WIDE else 0
+    return out
+
+
+def latin_letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts in ASCII, without capitals or accents, as bytes and each text's offset."""
+    data, bounds = text_bytes(pc.utf8_normalize(pc.utf8_lower(pc.fill_null(texts, "")), form="NFKD"))
+    at = np.flatnonzero(data >= 0xC0)  # first bytes of all characters outside ASCII
+    if not len(at):
+        return data, bounds
+    code, size = data[at].astype(np.int64), 2 + (data[at] >= 0xE0) + (data[at] >= 0xF0)
+    code &= 0x7F >> size
+    for more in range(1, 4):
+        longer = size > more
+        code[longer] = code[longer] << 6 | data[at[longer] + more] & 0x3F
+    out, letters = np.where(data < 128, data, 0), _other_scripts()[code]
+    out[at], out[at + 1] = letters[:, 0], letters[:, 1]
+    kept = (out > 0) | (data == 0)
+    return out[kept], np.append(0, np.cumsum(kept))[bounds]
+
+
 def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of the accent-free texts, start and end of every word and piece, and the text each belongs to."""
-    plain = pc.utf8_normalize(pc.fill_null(texts, ""), form="NFKD")
-    words = find_words(*text_bytes(plain))
+    """Bytes of the texts in plain letters, start and end of every word and piece, and the text each belongs to."""
+    words = find_words(*latin_letters(texts))
     starts, ends, text = words.starts, words.ends, words.text_of_word()
     single = (ends - starts == 1) & (_LETTER[words.data[starts]] > 0)
     run_starts = np.flatnonzero(single & ~np.append(False, single[:-1] & (text[1:] == text[:-1]))[: len(single)])
     run_ends = np.flatnonzero(single & ~np.append(single[1:] & (text[1:] == text[:-1]), False)[: len(single)])
-    spelled = run_ends - run_starts >= ORDER - 1
+    spelled = run_ends - run_starts >= SHORTEST - 1
     starts = np.concatenate([starts, starts[run_starts[spelled]]])
     ends = np.concatenate([ends, ends[run_ends[spelled]]])
     text = np.concatenate([text, text[run_starts[spelled]]])
@@ -101,7 +138,7 @@ class InsultModel:
     def margins(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Signed distance of each word from the boundary; positive for insults."""
         out, length = np.full(len(starts), self.offset), ends - starts
-        for low, high in ((ORDER, 6), (7, 10), (11, 16), (17, PIECE)):
+        for low, high in ((SHORTEST, 6), (7, 10), (11, 16), (17, PIECE)):
             chosen = np.flatnonzero((length >= low) & (length <= high))
             for some in np.array_split(chosen, len(chosen) // 20_000 + 1):
                 for code, whole, discount in subsequences(data, starts[some], ends[some]):
@@ -198,6 +235,8 @@ def telling_runs(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
 
 def _runs(word: str) -> list[str]:
     letters = "^" + "".join(c for c in word if "a" <= c <= "z")
+    if len(letters) == RUN - 1:
+        letters += "$"  # a short word is a run as a whole
     return [letters[i : i + RUN] for i in range(len(letters) - RUN + 1)]
 
 
@@ -281,8 +320,8 @@ def _long_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             raw = data.tobytes()
             found: list[list[str]] = [[] for _ in range(part.num_rows)]
             for t, a, b in zip(text.tolist(), starts.tolist(), ends.tolist()):
-                if b - a >= ORDER:
-                    found[t].append(raw[a:b].decode("utf-8", "ignore").lower())
+                if b - a >= SHORTEST:
+                    found[t].append(raw[a:b].decode("ascii"))
             yield pa.record_batch([part.column("_label"), pa.array(found, pa.list_(pa.string()))], names=["_label", "words"])
 
 
@@ -307,7 +346,7 @@ def score_toxicity(docs: DataFrame, model: InsultModel, text: str = "text", name
         for batch in batches:
             for part in slices(batch, text):
                 data, starts, ends, of = word_spans(part.column(part.schema.get_field_index(text)))
-                long = ends - starts >= ORDER
+                long = ends - starts >= SHORTEST
                 score = model.probability(memory.margins(data, starts[long], ends[long]), of[long], part.num_rows)
                 yield pa.record_batch([*part.columns, pa.array(score, pa.float64())], names=[*part.schema.names, name])
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from labelwise.llm.labelled import key_fold
@@ -36,3 +38,22 @@ def test_quality_needs_labels(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     with pytest.raises(ValueError):
         fit_quality(docs, spark.createDataFrame([], "doc_id long, quality int"), "doc_id", "text", "quality")
+
+
+@pytest.mark.parametrize(
+    "letters, insult",
+    [("abcdefghijklmnoprstu", "zqx"), ("абвгдежзийклмнопрсту", "щъыэюя"), ("αβγδεζηθικλμνοπρστυ", "χψωφχψ"), ("ابتثجحخدذرزسشصضطظ", "غقكلمن")],
+)
+def test_insults_of_any_script_and_of_three_letters_are_learned(spark, letters, insult):
+    draw = random.Random(9)
+    vocabulary = ["".join(draw.choices(letters, k=draw.randint(3, 9))) for _ in range(400)]
+    docs = []
+    for key in range(400):  # made-up words; every fourth document holds the made-up insult
+        words = draw.choices(vocabulary, k=40)
+        if key % 4 == 0:
+            words[5] = words[25] = insult
+        docs.append((key, " ".join(words), int(key % 4 == 0)))
+    table = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table.drop("toxic"), table.where("doc_id < 300").select("doc_id", "toxic"), "doc_id", "text", "toxic")
+    found = score_toxicity(table.where("doc_id >= 300"), model).collect()
+    assert sum((r.score >= 0.3) == r.toxic for r in found) >= 97
