@@ -11,10 +11,11 @@ scoring costs the same for any number of landmarks.
 
 A document's score follows from its worst word and from the share of its words
 that the machine takes for insults: some insults are never harmless, others are
-only toxic when they pile up.  Labelled documents teach this.  Sentences of clean
-documents are clean; a sentence of a toxic document is toxic if it holds a word
-with a run of letters that is far more frequent in toxic documents than in clean
-ones.  Copies of a document count once there.  The fit sees at most ``SAMPLE``
+only toxic when they pile up.  Labelled documents teach this.  Words of clean
+documents are harmless; a word of a toxic document is an insult if it has a run of
+letters that is far more frequent in toxic documents than in clean ones, and common
+there or beyond chance.  Words are judged one by one, so toxic phrases made of harmless words are
+not found.  Copies of a document count once there.  The fit sees at most ``SAMPLE``
 documents of either label.
 
 Letters are compared without case or accents, other characters only widen the
@@ -54,6 +55,8 @@ PIECE = 32  # longer words are read in overlapping pieces
 RUN, EXCESS = 5, 10  # letters of a run that tells insults, the word's start included; how much more frequent it must be
 
 SHORTEST = ORDER - 1  # letters of a word that, with the mark at its start, has a subsequence
+LEAST, COMMON = 6, 0.02  # toxic documents that a telling run is in at least, and the share of them that is enough
+CHANCE = 1e-6  # a rarer run tells if mere chance is no more likely than this
 _WIDE = 0x2E80  # from here on, scripts have thousands of characters
 
 _START = 27  # stands before a word's first character, so that the kernel sees where words begin
@@ -228,9 +231,21 @@ def _per_document(words: Iterable[Iterable[str]], documents: int) -> dict[str, f
 def telling_runs(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
     """Runs of ``RUN`` letters that recur in toxic documents, ``EXCESS`` times as often as in clean ones."""
     bad, good = (_per_document((_runs(w) for words in side for w in words), len(side)) for side in (toxic, clean))
-    spread = Counter(run for words in toxic for run in {r for w in words for r in _runs(w)})
-    least = max(6, len(toxic) // 50)
-    return {run for run, rate in bad.items() if spread[run] >= least and rate >= EXCESS * good.get(run, 0.0)}
+    spread, clean_spread = (Counter(run for words in side for run in {r for w in words for r in _runs(w)}) for side in (toxic, clean))
+    share = len(toxic) / max(1, len(toxic) + len(clean))
+    return {
+        run for run, rate in bad.items()
+        if spread[run] >= LEAST and rate >= EXCESS * good.get(run, 0.0)
+        and (spread[run] >= COMMON * len(toxic) or _chance(spread[run], clean_spread[run], share) <= CHANCE)
+    }
+
+
+def _chance(toxic: int, clean: int, share: float) -> float:
+    """Upper bound (Chernoff) of the probability that so many of a run's documents are toxic, as ``share`` of all are."""
+    part = toxic / (toxic + clean)
+    if part <= share:
+        return 1.0
+    return (share / part) ** toxic * ((1 - share) / (1 - part)) ** clean if clean else share**toxic
 
 
 def _runs(word: str) -> list[str]:

@@ -8,7 +8,7 @@ import pytest
 
 from labelwise.llm.labelled import key_fold
 from labelwise.llm.quality_classifier import document_quality, fit_quality, score_quality
-from labelwise.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity
+from labelwise.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity, telling_runs
 
 
 @pytest.mark.parametrize("job, label, least", [(document_quality, "quality", 0.85), (document_toxicity, "toxic", 0.95)])
@@ -57,3 +57,12 @@ def test_insults_of_any_script_and_of_three_letters_are_learned(spark, letters,
     model = fit_toxicity(table.drop("toxic"), table.where("doc_id < 300").select("doc_id", "toxic"), "doc_id", "text", "toxic")
     found = score_toxicity(table.where("doc_id >= 300"), model).collect()
     assert sum((r.score >= 0.3) == r.toxic for r in found) >= 97
+
+
+def test_rare_insults_are_told_from_chance():
+    toxic, clean = ([["harmless", "words"] for _ in range(2500)] for _ in range(2))
+    for at in range(25):
+        toxic[at].append("zqxjkv")  # a made-up insult in one toxic document of a hundred
+    for at in range(8):
+        toxic[100 + at].append("seldom")
+    assert telling_runs(toxic, clean) == {"^zqxj", "zqxjk", "qxjkv"}
