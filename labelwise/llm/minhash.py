@@ -14,11 +14,12 @@ are bands: documents that agree in a band are compared.  A pair at a similarity
 0.8 is missed with probability 0.000003, a closer one with less.
 
 Documents with equal sets are one node.  In each band, all nodes are first
-compared with the one that meets most others, the likely origin of its copies;
-only what this leaves apart is compared with each other.  So a large family of
-copies takes few comparisons, and no link between components is lost.  Texts are
-sent to the node they are compared with, and a node with many partners is sent to
-several tasks.
+compared with its lead, the node that meets most others and so the likely origin
+of its copies.  Nodes that stay apart from their lead are then compared with all
+its other partners.  Any two nodes that share a band share its lead, so no link
+between components is lost, while a large family of copies takes few comparisons.
+Texts travel to their lead, once or, for those apart, to each of its tasks; a task
+holds about ``PARTNERS`` texts, and only links leave it.
 
 Words are runs of anything but ASCII white space with A-Z lower-cased.  A text
 with fewer words than a shingle is one shingle; null, empty and blank texts have
@@ -43,15 +44,12 @@ from labelwise.sources.tables import read_table
 
 SHINGLE_WORDS, MIN_PERCENT = 2, 80
 BINS, BAND = 160, 5
-#: Two sets at the least similarity differ in more bins' marks than this with probability below 0.000001.
-MARKS_APART = 59
-#: Documents compared with one copy of a node's text, and rows of a band compared in one task.
-PARTNERS, BAND_ROWS = 1000, 2000
+#: Documents of one lead that are held in one task.
+PARTNERS = 1000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _EMPTY = np.uint64(2**64 - 1)
-_MARKS = [f"marks_{i}" for i in range(BINS // 16)]
 
 
 def lower_words(texts: pa.Array) -> Words:
@@ -84,17 +82,16 @@ def sketches(values: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     return out
 
 
-def _sketch_columns(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band hashes, and four bits of every bin packed into 64-bit marks."""
+def band_hashes(bins: np.ndarray) -> np.ndarray:
+    """One hash for every run of ``BAND`` bins, one row per text."""
     bands = np.zeros((len(bins), BINS // BAND), dtype=np.uint64) + np.arange(BINS // BAND, dtype=np.uint64)
     for i in range(BAND):
         bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + bins[:, i::BAND])
-    nibbles = (mix(bins) & np.uint64(15)).reshape(len(bins), -1, 16)
-    return bands, (nibbles << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(axis=2, dtype=np.uint64)
+    return bands
 
 
 def _sketched(docs: DataFrame, words: int) -> DataFrame:
-    """Per row: ``_id``, ``n_shingles``, the set's identity and, unless only equal sets can be similar, its sketch."""
+    """Per row: ``_id``, ``n_shingles``, the set's identity and its bands."""
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,84 +104,99 @@ def _sketched(docs: DataFrame, words: int) -> DataFrame:
                 for salt in (1, 2):
                     total = np.append(np.uint64(0), np.cumsum(np.where(again, np.uint64(0), mix(hashes ^ np.uint64(salt))), dtype=np.uint64))
                     identity.append((total[first[1:]] - total[first[:-1]]).view(np.int64))
-                bands, marks = _sketch_columns(sketches(hashes, text, part.num_rows))
+                bands = band_hashes(sketches(hashes, text, part.num_rows))
                 ends = np.arange(0, bands.size + 1, bands.shape[1], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel().view(np.int64)))
                 yield pa.record_batch(
-                    [part.column(0), pa.array(size), *map(pa.array, identity), lists, *(pa.array(m) for m in marks.view(np.int64).T)],
-                    names=["_id", "n_shingles", "set_a", "set_b", "bands", *_MARKS],
+                    [part.column(0), pa.array(size), *map(pa.array, identity), lists],
+                    names=["_id", "n_shingles", "set_a", "set_b", "bands"],
                 )
 
     id_type = docs.schema["_id"].dataType.simpleString()
-    longs = ", ".join(f"{c} long" for c in _MARKS)
-    return docs.select("_id", "_text").mapInArrow(
-        found, f"_id {id_type}, n_shingles long, set_a long, set_b long, bands array<long>, {longs}"
-    )
-
-
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (columns ``lead`` and ``member``) whose whole sets are similar enough, as links ``a`` and ``b``."""
-    counts = pairs.groupBy("lead").count().withColumn("tasks", F.expr(f"cast(1 + count div {PARTNERS} as int)"))
-    members = pairs.join(counts, "lead").select(
-        "lead", F.pmod(F.xxhash64("member"), F.col("tasks")).cast("int").alias("task"), F.lit(True).alias("is_member"), F.col("member").alias("_id")
-    )
-    leads = counts.select("lead", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.lit(False), "lead")
-    places = stored(members.union(leads), "places")  # from files Spark knows its size: few places spare moving all texts
-    gathered = docs.join(places, "_id").select("lead", "task", "is_member", "_id", "_text")
+    return docs.select("_id", "_text").mapInArrow(found, f"_id {id_type}, n_shingles long, set_a long, set_b long, bands array<long>")
+
+
+class HeldSets:
+    """Shingle sets that others are compared with, by an index from shingle to set."""
+
+    def __init__(self) -> None:
+        self.sets: list[np.ndarray] = []
+        self.parts: list = []
+        self.keys: list = []
+        self.index: tuple[np.ndarray, np.ndarray] | None = None
+
+    def add(self, shingle_set: np.ndarray, key, part) -> None:
+        self.sets.append(shingle_set), self.keys.append(key), self.parts.append(part)
+        self.index = None
+
+    def similar(self, shingle_set: np.ndarray, part, percent: int) -> list:
+        """Keys of similar sets, one of each part other than ``part``."""
+        if self.index is None:
+            shingle, owner = np.concatenate([*self.sets, shingle_set[:0]]), np.repeat(np.arange(len(self.sets)), [len(x) for x in self.sets])
+            order = np.argsort(shingle, kind="stable")
+            self.index = shingle[order], owner[order]
+        shingle, owner = self.index
+        low, high = (np.searchsorted(shingle, shingle_set, side=side) for side in ("left", "right"))
+        count = high - low
+        at = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+        common = np.bincount(owner[at], minlength=len(self.sets))
+        union = np.array([len(x) for x in self.sets]) + len(shingle_set) - common
+        return list({self.parts[i]: self.keys[i] for i in np.flatnonzero(100 * common >= percent * union) if self.parts[i] != part}.values())
+
+
+def _links(places: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Similar documents ``a`` and ``b`` among those sent to one ``lead`` and ``task``.
+
+    Each document with ``searches`` is compared with all without; one link is
+    enough for each ``part``, the component known so far.
+    """
+    places = stored(places, "places")  # from files Spark knows its size: few places spare moving all texts
+    gathered = docs.join(places, "_id").select("lead", "task", "searches", "_id", "part", "_text")
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows arrive by lead and task, the lead's own text first."""
-        here, sets = None, []
+        here, held = None, HeldSets()
         for batch in batches:
-            for part in slices(batch, "_text"):
-                hashes, first = shingles(lower_words(part.column(4)), words)
-                similar = []
-                for i, (lead, task, is_member) in enumerate(zip(*(part.column(c).to_pylist() for c in range(3)))):
+            for rows in slices(batch, "_text"):
+                hashes, first = shingles(lower_words(rows.column(5)), words)
+                a, b = [], []
+                for i, (lead, task, searches, key, part) in enumerate(zip(*(rows.column(c).to_pylist() for c in range(5)))):
                     own = np.unique(hashes[first[i] : first[i + 1]])
                     if (lead, task) != here:
-                        here, sets = (lead, task), []
-                    if not is_member:
-                        sets.append(own)
-                    elif any(_similar(own, other, percent) for other in sets):
-                        similar.append(i)
-                found = part.take(pa.array(similar, pa.int64()))
-                yield pa.record_batch([found.column(0), found.column(3)], names=["a", "b"])
+                        here, held = (lead, task), HeldSets()
+                    if searches:
+                        b += held.similar(own, part, percent)
+                        a += [key] * (len(b) - len(a))
+                    else:
+                        held.add(own, key, part)
+                keys = rows.column(3).type
+                yield pa.record_batch([pa.array(a, keys), pa.array(b, keys)], names=["a", "b"])
 
     id_type = docs.schema["_id"].dataType.simpleString()
-    in_order = gathered.repartition("lead", "task").sortWithinPartitions("lead", "task", "is_member")
-    return in_order.mapInArrow(compared, f"a {id_type}, b {id_type}")
+    in_order = gathered.repartition("lead", "task").sortWithinPartitions("lead", "task", "searches")
+    return stored(in_order.mapInArrow(compared, f"a {id_type}, b {id_type}"), "links")
 
 
-def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * common >= percent * (len(a) + len(b) - common)
+def _task(member: str) -> Column:
+    return F.pmod(F.xxhash64(member), F.col("tasks")).cast("int").alias("task")
 
 
-def _marks_apart(other: str) -> Column:
-    """In how many bins' marks two sketches differ."""
-    total = F.lit(0)
-    for name in _MARKS:
-        x = F.col(name).bitwiseXOR(F.col(other + name))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        total = total + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
-    return total
+def node_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that join all similar nodes with a common lead; ``pairs`` has every ``lead`` with each ``member``."""
+    leads = stored(pairs.groupBy("lead").agg(F.count("*").alias("members")).withColumn("tasks", F.expr(f"cast(1 + members div {PARTNERS} as int)")), "leads")
+    every_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task")
+    members = pairs.join(leads, "lead").select("lead", _task("member"), F.lit(True).alias("searches"), F.col("member").alias("_id"), F.col("member").alias("part"))
+    links = _links(members.union(leads.select("lead", every_task, F.lit(False), "lead", "lead")), docs, words, percent)
 
-
-def _left_apart(met: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a band but no component, and whose sketches allow the least similarity."""
     groups = connected_components(links)
-    placed = met.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("part"))
-    split = placed.groupBy("band").agg(F.min("part").alias("_low"), F.max("part").alias("_high"), F.count("*").alias("_n"))
-    tasks = F.expr(f"cast(1 + _n div {BAND_ROWS} as int)").alias("tasks")
-    apart = stored(placed.join(split.where("_low < _high").select("band", tasks), "band").join(nodes.select("node", *_MARKS), "node"), "apart")
-    left = apart.withColumn("task", F.pmod(F.xxhash64("node"), F.col("tasks")).cast("int"))
-    right = apart.withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
-    right = right.select("band", "task", *[F.col(c).alias(f"_{c}") for c in ("node", "part", *_MARKS)])
-    met_again = left.join(right, ["band", "task"]).where((F.col("part") < F.col("_part")) & (_marks_apart("_") <= MARKS_APART))
-    return met_again.select(F.col("node").alias("lead"), F.col("_node").alias("member")).distinct()
+    of_lead = leads.join(groups, F.col("lead") == F.col("node"), "left").select("lead", "members", "tasks", F.coalesce("component", "lead").alias("lead_part"))
+    placed = pairs.join(groups, F.col("member") == F.col("node"), "left").select("lead", F.col("member").alias("_id"), F.coalesce("component", "member").alias("part"))
+    placed = stored(placed.join(of_lead.where("members > 1"), "lead"), "members")
+    apart = placed.where("part != lead_part")
+    beside = placed.join(apart.select("lead").distinct(), "lead", "left_semi")
+    more = beside.select("lead", _task("_id"), F.lit(False).alias("searches"), "_id", "part").union(
+        apart.select("lead", every_task, F.lit(True), "_id", "part")
+    )
+    return links.union(_links(more, docs, words, percent))
 
 
 def similar_documents(
@@ -195,7 +207,7 @@ def similar_documents(
     sketched = stored(_sketched(docs, words), "sketches")
     filled = sketched.where("n_shingles > 0 and _id is not null")
     nodes = stored(
-        filled.groupBy("set_a", "set_b").agg(F.min("_id").alias("node"), *[F.any_value(c).alias(c) for c in ("n_shingles", "bands", *_MARKS)]),
+        filled.groupBy("set_a", "set_b").agg(F.min("_id").alias("node"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands")),
         "sets",
     )
     # A set of n shingles has no similar but unequal set unless n of n + 1 are enough.
@@ -204,12 +216,8 @@ def similar_documents(
     met = stored(banded.join(banded.groupBy("band").count().where("count > 1"), "band"), "bands")
     origin = F.max(F.struct("weight", "node"))["node"].alias("lead")
     leads = met.join(met.groupBy("node").agg(F.sum("count").alias("weight")), "node").groupBy("band").agg(origin)
-    first_pairs = stored(met.join(leads, "band").where("node != lead").select("lead", F.col("node").alias("member")).distinct(), "pairs")
-    links = stored(confirmed(first_pairs, docs, words, percent), "links")
-    rest = stored(_left_apart(met, links, wide).join(first_pairs, ["lead", "member"], "left_anti"), "pairs")
-    links = links.union(stored(confirmed(rest, docs, words, percent), "links"))
-
-    groups = connected_components(links)
+    pairs = stored(met.join(leads, "band").where("node != lead").select("lead", F.col("node").alias("member")).distinct(), "pairs")
+    groups = connected_components(node_links(pairs, docs, words, percent))
     known = nodes.join(groups, "node", "left").select(
         F.col("set_a").alias("_a"), F.col("set_b").alias("_b"), F.coalesce("component", "node").alias("component_id")
     )

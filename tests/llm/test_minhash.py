@@ -50,7 +50,6 @@ def families(seed: int) -> list[tuple[int, str | None]]:
 @pytest.mark.parametrize("partners", [minhash.PARTNERS, 2])
 def test_components_equal_a_comparison_of_all_pairs(spark, monkeypatch, partners):
     monkeypatch.setattr(minhash, "PARTNERS", partners)  # 2: nearly every node's partners are spread over tasks
-    monkeypatch.setattr(minhash, "BAND_ROWS", partners)
     docs = families(partners)
     found = minhash.similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain_components(docs)
