@@ -3,10 +3,11 @@
 Fitting is one aggregation with map-side partial aggregation: per class (and
 per model, when several models are fitted at once) it keeps a count, a mean,
 a sample deviation and the range of every feature.  Its output has one row
-per class, so it is collected under a size bound and the model is applied as
+per class; a small one is collected and the model is applied as
 plain column expressions: scoring never shuffles the scored rows and stays
-inside whole-stage code generation.  With many models the same parameters go
-out as one broadcast row per model, joined by model key.
+inside whole-stage code generation.  With many models or classes the fitted
+model stays a table, one row per model, and is joined by model key; there is no
+limit on either.  ``save_gaussian`` keeps a fitted model for other sessions.
 
 Scores are natural logarithms of the unnormalised class score
 ``n_c * prod_j N(x_j; mean_cj, stddev_cj)``:
@@ -26,16 +27,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labelwise.session import materialise, run_folder
+
 HALF_LOG_2PI = 0.5 * math.log(2.0 * math.pi)
 VARIANCE_FLOOR_SHARE = 1e-9
-# Most (model, class) pairs a fit may return; they travel to the driver.
-MAX_CLASSES = 4096
 # Up to this many (model, class) pairs the model is written into the plan as
-# literals; beyond it, per-model parameter arrays are joined by model key.
+# literals; beyond it, the fitted table is joined by model key.
 IN_ROW_PAIRS = 256
 
 
@@ -86,23 +88,18 @@ class GaussianModel:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The model as rows of (label, feature, n, mean, stddev)."""
-        fields = []
-        if self.model_col:
-            fields.append(T.StructField(self.model_col, self.model_type, True))
-        fields += [
-            T.StructField("label", self.label_type, True),
-            T.StructField("feature", T.StringType(), False),
-            T.StructField("n", T.LongType(), False),
-            T.StructField("mean", T.DoubleType(), True),
-            T.StructField("stddev", T.DoubleType(), True),
+        return _readable(self.moments(spark), self.features, self.model_col)
+
+    def moments(self, spark: SparkSession) -> DataFrame:
+        """One row per class, as the fit aggregated it."""
+        rows = [
+            tuple(([key] if self.model_col else []) + [c.label, c.n, *(x for four in zip(c.means, c.stddevs, c.lows, c.highs) for x in four)])
+            for key, classes in self.models.items()
+            for c in classes
         ]
-        rows = []
-        for key, classes in self.models.items():
-            for c in classes:
-                for j, f in enumerate(self.features):
-                    row = [c.label, f, c.n, c.means[j], c.stddevs[j]]
-                    rows.append(tuple(([key] if self.model_col else []) + row))
-        return spark.createDataFrame(rows, T.StructType(fields))
+        keys = [T.StructField(self.model_col, self.model_type, True)] if self.model_col else []
+        values = [T.StructField(f"{kind}{j}", T.DoubleType(), True) for j in range(len(self.features)) for kind in _KINDS]
+        return spark.createDataFrame(rows, T.StructType([*keys, T.StructField("label", self.label_type, True), T.StructField("n", T.LongType(), False), *values]))
 
     # --------------------------------------------------------------- scoring
     def _label_lit(self, value) -> Column:
@@ -153,99 +150,143 @@ class GaussianModel:
         )
         return F.array_min(ranked)["label"]
 
-    def pairs(self) -> int:
-        return sum(len(classes) for classes in self.models.values())
+    def log_odds(self, label, other) -> Column:
+        """Log score of one class minus that of another for the current row; null if either is not in the model."""
+        scores = {c.label: self.class_score(None, c) for c in self.models[None]}
+        return scores[label] - scores[other] if label in scores and other in scores else F.lit(None).cast("double")
 
     def scores(self, df: DataFrame, id_col: str) -> DataFrame:
         """One row per input row and class: (id, [model], label, log_score)."""
         keep = [id_col] + ([self.model_col] if self.model_col else [])
-        if self.model_col and self.pairs() > IN_ROW_PAIRS:
-            joined = self._with_parameters(df)
-            structs = F.transform(
-                "_classes", lambda c: F.struct(c["label"].alias("label"), self._array_score(c).alias("log_score"))
-            )
-            exploded = joined.select(*keep, F.explode(structs).alias("s"))
-        else:
-            exploded = df.select(*keep, F.explode(self._per_model(self._score_structs)).alias("s"))
+        exploded = df.select(*keep, F.explode(self._per_model(self._score_structs)).alias("s"))
         return exploded.select(*keep, F.col("s.label").alias("label"), F.col("s.log_score").alias("log_score"))
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         """The input rows with the most probable class added as ``out``."""
-        if self.model_col and self.pairs() > IN_ROW_PAIRS:
-            joined = self._with_parameters(df)
-            ranked = F.transform(
-                "_classes", lambda c: F.struct((-self._array_score(c)).alias("neg_score"), c["label"].alias("label"))
-            )
-            return joined.withColumn(out, F.array_min(ranked)["label"]).drop("_classes", "_x")
         return df.withColumn(out, self._per_model(self._best))
 
-    # ------------------------------------------------------- many models
-    def _parameters(self, spark: SparkSession) -> DataFrame:
-        """One row per model key: its classes with ln n, means, 2 * variances and constant terms.
 
-        A skipped feature gets an infinite variance and a zero constant, so
-        it adds -0.0, which leaves the sum unchanged.
+@dataclass(frozen=True)
+class GaussianTable:
+    """A fitted model of any number of models and classes, kept as a table that scored rows are joined with.
+
+    ``classes`` has one row per class, as the fit aggregated it.  Spark broadcasts
+    the joined parameters when they are small and shuffles both sides otherwise.
+    """
+
+    features: tuple
+    classes: DataFrame
+    model_col: str | None = None
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The model as rows of ([model], label, feature, n, mean, stddev)."""
+        return _readable(self.classes, self.features, self.model_col)
+
+    def moments(self, spark: SparkSession) -> DataFrame:
+        return self.classes
+
+    def _parameters(self) -> DataFrame:
+        """One row per model: its classes with ln n, means, 2 * variances and constant terms.
+
+        A feature that is constant over the whole model gets an infinite variance
+        and a zero constant, so it adds nothing to any score.
         """
-        rows = []
-        for key, classes in self.models.items():
-            skipped = self.skipped(key)
-            floor = self.variance_floor(key)
-            entries = []
-            for c in classes:
-                means, two_var, consts = [], [], []
-                for j in range(len(self.features)):
-                    s = c.stddevs[j]
-                    if j in skipped:
-                        means.append(0.0)
-                        two_var.append(float("inf"))
-                        consts.append(0.0)
-                        continue
-                    if s is not None and s > 0:
-                        variance, log_s = s * s, math.log(s)
-                    else:
-                        variance, log_s = floor, 0.5 * math.log(floor)
-                    means.append(float(c.means[j]))
-                    two_var.append(2.0 * variance)
-                    consts.append(-log_s - HALF_LOG_2PI)
-                entries.append((c.label, math.log(c.n), means, two_var, consts))
-            rows.append((key, entries))
-        schema = T.StructType(
-            [
-                T.StructField(self.model_col, self.model_type, True),
-                T.StructField(
-                    "_classes",
-                    T.ArrayType(
-                        T.StructType(
-                            [
-                                T.StructField("label", self.label_type, True),
-                                T.StructField("base", T.DoubleType(), False),
-                                T.StructField("means", T.ArrayType(T.DoubleType()), False),
-                                T.StructField("two_var", T.ArrayType(T.DoubleType()), False),
-                                T.StructField("consts", T.ArrayType(T.DoubleType()), False),
-                            ]
-                        )
-                    ),
-                    False,
-                ),
-            ]
+        places = range(len(self.features))
+        varies = [F.min(f"lo{j}") < F.max(f"hi{j}") for j in places]
+        largest = F.greatest(F.lit(0.0), *[F.coalesce(F.when(v, F.max(F.pow(f"s{j}", 2))), F.lit(0.0)) for j, v in enumerate(varies)])
+        moments = F.struct(
+            "label", F.log("n").alias("base"), F.array(*[f"m{j}" for j in places]).alias("means"), F.array(*[f"s{j}" for j in places]).alias("devs")
         )
-        return spark.createDataFrame(rows, schema)
+        per_model = self.classes.groupBy(F.col(self.model_col) if self.model_col else F.lit(0).alias("_one")).agg(
+            F.collect_list(moments).alias("_moments"), F.array(*varies).alias("_varies"),
+            (VARIANCE_FLOOR_SHARE * F.when(largest > 0, largest).otherwise(1.0)).alias("_floor"),
+        )
+
+        def parameters(c: Column) -> Column:
+            variance = F.transform(c["devs"], lambda s: F.when(s > 0, s * s).otherwise(F.col("_floor")))
+            return F.struct(
+                c["label"].alias("label"), c["base"].alias("base"), c["means"].alias("means"),
+                F.zip_with(variance, "_varies", lambda v, on: F.when(on, 2 * v).otherwise(float("inf"))).alias("two_var"),
+                F.zip_with(variance, "_varies", lambda v, on: F.when(on, -0.5 * F.log(v) - HALF_LOG_2PI).otherwise(0.0)).alias("consts"),
+            )
+
+        key = F.col(self.model_col).alias("_model") if self.model_col else F.col("_one").alias("_model")
+        path = run_folder(self.classes.sparkSession, "model-parameters")  # files tell Spark whether to broadcast them
+        per_model.select(key, F.transform("_moments", parameters).alias("_classes")).write.parquet(path)
+        return self.classes.sparkSession.read.parquet(path)
 
-    def _with_parameters(self, df: DataFrame) -> DataFrame:
-        # At most MAX_CLASSES (model, class) pairs: a bounded broadcast.
-        params = F.broadcast(self._parameters(df.sparkSession))
+    def _joined(self, df: DataFrame) -> DataFrame:
+        of_row = F.col(self.model_col) if self.model_col else F.lit(0)
         x = F.array(*[F.col(f).cast("double") for f in self.features])
-        return df.join(params, self.model_col, "left").select(*df.columns, "_classes").withColumn("_x", x)
+        return df.join(self._parameters(), of_row == F.col("_model"), "left").select(*df.columns, "_classes", x.alias("_x"))
 
-    def _array_score(self, c: Column) -> Column:
-        """The same sum as ``class_score``, in the same order, over parameter arrays."""
-        d = len(self.features)
+    def _score(self, c: Column) -> Column:
+        """The same sum as ``GaussianModel.class_score``, in the same order, over parameter arrays."""
 
-        def term(j):
+        def term(j: Column) -> Column:
             diff = F.get(F.col("_x"), j) - F.get(c["means"], j)
             return F.get(c["consts"], j) - diff * diff / F.get(c["two_var"], j)
 
-        return F.aggregate(F.sequence(F.lit(0), F.lit(d - 1)), c["base"], lambda acc, j: acc + term(j))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(len(self.features) - 1)), c["base"], lambda total, j: total + term(j))
+
+    def scores(self, df: DataFrame, id_col: str) -> DataFrame:
+        """One row per input row and class of its model: (id, [model], label, log_score)."""
+        keep = [id_col] + ([self.model_col] if self.model_col else [])
+        scored = F.transform("_classes", lambda c: F.struct(c["label"].alias("label"), self._score(c).alias("log_score")))
+        return self._joined(df).select(*keep, F.explode(scored).alias("s")).select(*keep, "s.label", "s.log_score")
+
+    def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        """The input rows with the most probable class of their model added as ``out``; null without a model."""
+        ranked = F.transform("_classes", lambda c: F.struct((-self._score(c)).alias("neg_score"), c["label"].alias("label")))
+        return self._joined(df).withColumn(out, F.array_min(ranked)["label"]).drop("_classes", "_x")
+
+
+# What the fit keeps of each feature: mean, sample deviation, lowest and highest value.
+_KINDS = ("m", "s", "lo", "hi")
+_SAVED = {"m": "mean", "s": "stddev", "lo": "low", "hi": "high"}
+
+
+def _long(classes: DataFrame, features: tuple, model_col: str | None) -> DataFrame:
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(j).alias("position"), F.lit(f).alias("feature"), *[F.col(f"{k}{j}").alias(_SAVED[k]) for k in _KINDS])
+        for j, f in enumerate(features)
+    ]))
+    keys = [model_col] if model_col else []
+    return classes.select(*keys, "label", "n", entries.alias("e")).select(*keys, "label", "n", "e.*")
+
+
+def _readable(classes: DataFrame, features: tuple, model_col: str | None) -> DataFrame:
+    return _long(classes, features, model_col).select(*([model_col] if model_col else []), "label", "feature", "n", "mean", "stddev")
+
+
+def save_gaussian(spark: SparkSession, model: GaussianModel | GaussianTable, path: str) -> None:
+    """Write a fitted model as a Parquet table with one row per (model, class, feature); fails if ``path`` has a model."""
+    if saved_gaussian(spark, path) is not None:
+        raise FileExistsError(f"{path} already holds a model")
+    # A folder without a model is what an interrupted save leaves; appending completes it.
+    _long(model.moments(spark), model.features, model.model_col).write.mode("append").parquet(path)
+
+
+def saved_gaussian(spark: SparkSession, path: str) -> GaussianModel | GaussianTable | None:
+    """The model saved at ``path``, or None if there is none."""
+    try:
+        return load_gaussian(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def load_gaussian(spark: SparkSession, path: str) -> GaussianModel | GaussianTable:
+    """A model written by ``save_gaussian``; it scores exactly as the one that was saved."""
+    saved = spark.read.parquet(path)
+    features = tuple(r["feature"] for r in saved.select("position", "feature").distinct().orderBy("position").collect())
+    own = {"label", "n", "position", "feature", *_SAVED.values()}
+    model_col = next((c for c in saved.columns if c not in own), None)
+    values = [
+        F.max(F.when(F.col("position") == j, F.col(_SAVED[k]))).alias(f"{k}{j}") for j in range(len(features)) for k in _KINDS
+    ]
+    return _fitted(saved.groupBy(*([model_col] if model_col else []), "label").agg(F.max("n").alias("n"), *values), features, model_col)
 
 
 def fit_gaussian(
@@ -253,8 +294,7 @@ def fit_gaussian(
     features: Sequence[str],
     label: str,
     model_col: str | None = None,
-    max_classes: int = MAX_CLASSES,
-) -> GaussianModel:
+) -> GaussianModel | GaussianTable:
     """Fit one model, or one per value of ``model_col``, on the rows of ``df``.
 
     Rows must already be free of null labels and null or non-finite features.
@@ -270,12 +310,18 @@ def fit_gaussian(
             F.min(x).alias(f"lo{j}"),
             F.max(x).alias(f"hi{j}"),
         ]
-    wide = df.groupBy(*keys).agg(*aggs)
-    rows = wide.limit(max_classes + 1).collect()
+    return _fitted(df.groupBy(*keys).agg(*aggs), features, model_col)
+
+
+def _fitted(wide: DataFrame, features: tuple, model_col: str | None) -> GaussianModel | GaussianTable:
+    """The model of one aggregated row per class, on the driver if it is small."""
+    if model_col:
+        wide = materialise(wide)  # likely to be many rows, which are then read again
+    rows = wide.limit(IN_ROW_PAIRS + 1).collect()
     if not rows:
         raise ValueError("no training rows")
-    if len(rows) > max_classes:
-        raise ValueError(f"more than {max_classes} (model, class) pairs; too many classes for in-row scoring")
+    if len(rows) > IN_ROW_PAIRS:
+        return GaussianTable(features, wide if model_col else materialise(wide), model_col)
     schema = wide.schema
     label_type = schema["label"].dataType
     model_type = schema[model_col].dataType if model_col else None

@@ -1,14 +1,14 @@
-"""Clean-up of delivered sensor readings: repeated deliveries and late arrivals."""
+"""Delivered sensor readings: repeated deliveries, late arrivals, gaps and spells."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelwise.functions.times import seconds_between
-
+from labelwise.operators.running import running
 
 
 def drop_repeated(df: DataFrame, key: str) -> DataFrame:
@@ -21,75 +21,63 @@ def drop_repeated(df: DataFrame, key: str) -> DataFrame:
 
 
 def late_readings(
-    df: DataFrame,
-    id_col: str = "id",
-    group_col: str = "room",
-    time_col: str = "date",
-    allowance_seconds: int = 900,
-    block_rows: int = 200_000,
+    df: DataFrame, id_col: str = "id", group_col: str = "room", time_col: str = "date", allowance_seconds: int = 900
 ) -> DataFrame:
     """Readings measured more than ``allowance_seconds`` before an earlier-arrived reading of the same group.
 
     Returns (id, group, time, lag_seconds) for the late readings only; see
     ``arrival_lags`` for every reading.
     """
-    flagged = arrival_lags(df, id_col, group_col, time_col, allowance_seconds, block_rows)
+    flagged = arrival_lags(df, id_col, group_col, time_col, allowance_seconds)
     return flagged.where("late").select(id_col, group_col, time_col, "lag_seconds")
 
 
 def arrival_lags(
-    df: DataFrame,
-    id_col: str = "id",
-    group_col: str = "room",
-    time_col: str = "date",
-    allowance_seconds: int = 900,
-    block_rows: int = 200_000,
+    df: DataFrame, id_col: str = "id", group_col: str = "room", time_col: str = "date", allowance_seconds: int = 900
 ) -> DataFrame:
     """Every distinct reading with ``lag_seconds`` (NULL when nothing earlier arrived) and ``late``.
 
-    Arrival order is ascending id; copies of an id count once.  For each
-    reading, ``later_max`` is the greatest time among readings of its group
-    with a smaller id, and the reading is late when ``later_max`` exceeds its
-    own time by more than the allowance.
-
-    A running maximum per group would put a hot group (one room with a third
-    of all readings) into a single task.  Instead the id range is cut into
-    equal-width blocks, about one per ``block_rows`` readings (ids grow with
-    arrival, so blocks hold similar numbers of readings); per (group, block)
-    the maximum time is pre-aggregated, an exclusive running maximum over
-    those few block rows gives what earlier blocks contribute, and the
-    running maximum inside each (group, block) finishes the job.
+    Arrival order is ascending id; copies of an id count once.  A reading is
+    late when the greatest time among readings of its group with a smaller id
+    exceeds its own time by more than the allowance.
     """
     rows = drop_repeated(df.select(id_col, group_col, time_col), id_col)
-    rows = rows.withColumn("_block", _id_block(df, id_col, block_rows))
-
-    block_max = rows.groupBy(group_col, "_block").agg(F.max(time_col).alias("_block_max"))
-    earlier_blocks = Window.partitionBy(group_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    block_prefix = block_max.select(
-        group_col, "_block", F.max("_block_max").over(earlier_blocks).alias("_before_block")
-    )
-    earlier_rows = (
-        Window.partitionBy(group_col, "_block").orderBy(id_col).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    within = rows.withColumn("_in_block", F.max(time_col).over(earlier_rows))
-    joined = within.join(block_prefix, [group_col, "_block"], "left")
-    later_max = F.greatest(F.col("_in_block"), F.col("_before_block"))
+    latest = running(rows, [group_col], [id_col], {"_latest": ("max", time_col)}, with_row=False)
     allowance = F.expr(f"INTERVAL {int(allowance_seconds)} SECONDS")
-    lagged = joined.withColumn("_later_max", later_max)
-    return lagged.select(
+    return latest.select(
         id_col,
         group_col,
         time_col,
-        seconds_between(time_col, "_later_max").alias("lag_seconds"),
-        F.coalesce(F.col("_later_max") > F.col(time_col) + allowance, F.lit(False)).alias("late"),
+        seconds_between(time_col, "_latest").alias("lag_seconds"),
+        F.coalesce(F.col("_latest") > F.col(time_col) + allowance, F.lit(False)).alias("late"),
     )
 
 
-def _id_block(df: DataFrame, id_col: str, block_rows: int):
-    """Equal-width id block of each row, about ``block_rows`` rows per block; one pass finds the range."""
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
-    if not stats["n"] or stats["lo"] is None:
-        return F.lit(0).cast("long")
-    blocks = max(1, math.ceil(stats["n"] / block_rows))
-    width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / blocks))
-    return F.expr(f"({id_col} - {int(stats['lo'])}) div {int(width)}")
+def fill_gaps(df: DataFrame, columns: Sequence[str], id_col: str = "id", group_col: str = "room", time_col: str = "date") -> DataFrame:
+    """One row per id; a null in ``columns`` takes the column's latest earlier value of the same group.
+
+    Earlier means a smaller time, or an equal time and a smaller id.  Each column
+    is filled by itself; a null with no earlier value stays.
+    """
+    rows = drop_repeated(df, id_col)
+    known = running(rows, [group_col], [time_col, id_col], {f"_known_{c}": ("last", c) for c in columns})
+    return known.select(*[F.col(f"_known_{c}").alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
+def spells(df: DataFrame, state_col: str, id_col: str = "id", group_col: str = "room", time_col: str = "date") -> DataFrame:
+    """Unbroken runs of readings with ``state_col`` = 1 per group: first id, start, end and number of readings.
+
+    Readings are taken by time, then id, each id once; those without a state are
+    left out.  Every reading of a spell has seen equally many readings in another
+    state, so a spell is a group of that number, however many blocks it spans.
+    """
+    known = drop_repeated(df.where(F.col(state_col).isNotNull()).select(id_col, group_col, time_col, state_col), id_col)
+    broken = known.withColumn("_other", (F.col(state_col) != 1).cast("long"))
+    counted = running(broken, [group_col], [time_col, id_col], {"_breaks": ("sum", "_other")})
+    place = F.struct(time_col, id_col)
+    found = counted.where(F.col(state_col) == 1).groupBy(group_col, "_breaks").agg(
+        F.min(place).alias("first"), F.max(time_col).alias("ended"), F.count("*").alias("readings")
+    )
+    return found.select(
+        group_col, F.col(f"first.{id_col}").alias("first_id"), F.col(f"first.{time_col}").alias("started"), "ended", "readings"
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from labelwise.functions.vectors import feature_array
 from labelwise.operators.approximate import approximate_knn, approximate_predictions
+from labelwise.operators.distributions import long_values, separation
 from labelwise.operators.gaussian import fit_gaussian
 from labelwise.functions.hashing import hash_fold
 from labelwise.operators.metrics import accuracy_for_each, accuracy_summary, confusion_counts
@@ -102,6 +103,15 @@ def gaussian_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_counts(gaussian_predictions(spark, data_dir))
 
 
+def signal_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature, and the Gaussian model over all of them, ranks signal above background among the test events."""
+    model, test = _gaussian(spark, data_dir)
+    measures = [*FEATURES, "gaussian_nb"]
+    found = separation(long_values(test.withColumn("gaussian_nb", model.log_odds(1, 0)), measures, ["label"]), "label")
+    listed = spark.createDataFrame([(m,) for m in measures], "measure string")
+    return listed.join(found, "measure", "left")
+
+
 def gaussian_kfold(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Five-fold cross-validation of the Gaussian model on the usable training events, one accuracy per fold.
 
@@ -344,3 +354,18 @@ test AS (SELECT fold AS mkey, id AS rid, label, {_X} FROM e),
 acc AS ({S.accuracy(by="mkey")})
 SELECT f.fold, coalesce(a.test_rows, 0) AS test_rows, coalesce(a.correct, 0) AS correct, a.accuracy
 FROM folds f LEFT JOIN acc a ON a.mkey = f.fold"""
+
+
+_SEPARATED = " UNION ALL ".join(
+    [f"SELECT '{f}' AS measure, label, {f} AS x FROM test" for f in FEATURES]
+    + ["SELECT 'gaussian_nb', t.label, a.log_score - b.log_score FROM test t JOIN scores a ON a.rid = t.rid AND a.label = 1 "
+       "JOIN scores b ON b.rid = t.rid AND b.label = 0"]
+)
+SIGNAL_SEPARATION_SQL = f"""
+WITH {_GAUSSIAN_INPUTS},
+v AS ({_SEPARATED}),
+r AS (SELECT measure, label, rank() OVER w + (count(*) OVER (PARTITION BY measure, x) - 1) / 2.0 AS place
+      FROM v WINDOW w AS (PARTITION BY measure ORDER BY x)),
+c AS (SELECT measure, sum(place) FILTER (WHERE label = 1) AS places,
+             count(*) FILTER (WHERE label = 1) AS ones, count(*) FILTER (WHERE label = 0) AS zeros FROM r GROUP BY measure)
+SELECT measure, (places - ones * (ones + 1) / 2.0) / (ones * zeros) AS auc FROM c"""

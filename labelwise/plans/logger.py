@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labelwise.operators.gaussian import load_gaussian, save_gaussian
+from labelwise.operators.validation import usable_rows
+from labelwise.plans import duckdb_sql as S
+from labelwise.plans import occupancy
 from labelwise.session import run_folder
 from labelwise.sources import lines as L
 from labelwise.sources.tables import table_path
@@ -65,6 +70,21 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.logger_quarantine(logger_lines(spark, data_dir))
 
 
+def export_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predicted occupancy of every complete reading in the logger exports, by a saved model.
+
+    ``model_path`` names a model saved earlier, which is used as it is.  Without
+    it, the occupancy model is fitted on the room readings and saved first.
+    """
+    if model_path is None:
+        model_path = run_folder(spark, "occupancy-model")
+        save_gaussian(spark, occupancy.fitted_model(spark, data_dir), model_path)
+    model = load_gaussian(spark, model_path)
+    parsed = L.classify_logger_lines(logger_lines(spark, data_dir)).where(F.col("status") == "valid")
+    complete = usable_rows(parsed.select("line_id", "file", "line_no", "occupancy", *model.features), list(model.features))
+    return model.predict(complete).select("line_id", "file", "line_no", "occupancy", "prediction")
+
+
 # ------------------------------------------------- DuckDB statements of the results
 # These split at every comma, which equals the quote-aware split as long as
 # no quoted field holds a comma, as in the logger exports.
@@ -127,3 +147,15 @@ SELECT file, count(*) AS lines,
        count(*) FILTER (WHERE status = 'valid') AS parsed_lines,
        count(*) FILTER (WHERE status IN ('field_count', 'bad_value')) AS rejected_lines
 FROM s GROUP BY file"""
+
+_SCORED_LINES = ", ".join(
+    f"{_value(i + 1, kind)} AS {name}" for i, (name, kind) in enumerate(_KINDS) if name in (*occupancy.FEATURES, "occupancy")
+)
+EXPORT_SCORING_SQL = f"""WITH {_CLASSIFIED},
+parsed AS (SELECT line_id, file, line_no, {_SCORED_LINES} FROM s WHERE status = 'valid'),
+train AS (SELECT 0 AS mkey, occupancy AS label, {", ".join(occupancy.FEATURES)} FROM room_readings
+          WHERE occupancy IS NOT NULL AND {S.not_null(occupancy.FEATURES)} AND {S.hash_unit("id")} < 0.7),
+test AS (SELECT 0 AS mkey, line_id AS rid, occupancy AS label, {", ".join(occupancy.FEATURES)} FROM parsed
+         WHERE {S.finite(occupancy.FEATURES)}),
+{S.gaussian_ctes(occupancy.FEATURES)}
+SELECT line_id, file, line_no, occupancy, prediction FROM parsed JOIN pred ON rid = line_id"""

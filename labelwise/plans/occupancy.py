@@ -14,7 +14,8 @@ from labelwise.functions.hashing import hash_fold, hash_unit, split_side
 from labelwise.operators.gaussian import fit_gaussian
 from labelwise.operators.metrics import accuracy_for_each, accuracy_summary, confusion_counts
 from labelwise.operators.neighbors import align_predictions, knn_join, majority_vote, votes_for_each_k
-from labelwise.operators.readings import arrival_lags, drop_repeated, late_readings
+from labelwise.operators.distributions import drift, long_values
+from labelwise.operators.readings import arrival_lags, drop_repeated, fill_gaps, late_readings, spells
 from labelwise.operators.split import add_split, hash_sample, split_sizes
 from labelwise.plans import duckdb_sql as S
 from labelwise.sources.tables import OCCUPANCY_FEATURES, read_table
@@ -23,6 +24,8 @@ FEATURES = list(OCCUPANCY_FEATURES)
 LABEL = "occupancy"
 SPLIT_SEED = 42
 ESTIMATE_SEED = 4242
+#: Models in service are trained on readings measured before this time.
+MODEL_CUTOFF = "2026-05-01 00:00:00"
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +69,14 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------- Gaussian model
+def fitted_model(spark: SparkSession, data_dir: str):
+    """The Gaussian occupancy model of the training readings."""
+    return fit_gaussian(_training_rows(spark, data_dir).select(*FEATURES, LABEL), FEATURES, LABEL)
+
+
 def gaussian_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gaussian occupancy model as (label, feature, n, mean, stddev)."""
-    model = fit_gaussian(_training_rows(spark, data_dir).select(*FEATURES, LABEL), FEATURES, LABEL)
-    return model.table(spark)
+    return fitted_model(spark, data_dir).table(spark)
 
 
 def gaussian_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,6 +237,24 @@ def late_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_day.withColumn("late_share", F.col("late") / F.col("readings"))
 
 
+# ------------------------------------------------------- readings over time
+def gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct reading, measurements lost in dropouts replaced by the room's last known values."""
+    return fill_gaps(readings(spark, data_dir), FEATURES)
+
+
+def occupancy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken period in which a room was occupied, with its start, end and number of readings."""
+    return spells(readings(spark, data_dir), LABEL)
+
+
+def measurement_drift(spark: SparkSession, data_dir: str, trained_until: str = MODEL_CUTOFF) -> DataFrame:
+    """Per day from ``trained_until`` on and measurement, how far its values are from those before."""
+    day = F.when(F.col("date") >= F.lit(trained_until).cast("timestamp_ntz"), F.to_date("date")).alias("day")
+    values = long_values(drop_repeated(readings(spark, data_dir), "id").select(day, *FEATURES), FEATURES, ["day"])
+    return drift(values, "day").select("day", F.col("measure").alias("feature"), "n", "drift")
+
+
 # ------------------------------------------------- DuckDB statements of the results
 _U = S.hash_unit("id")
 _ELIGIBLE = S.not_null([LABEL, *FEATURES])
@@ -353,3 +378,37 @@ test AS (SELECT room AS mkey, row_number() OVER () AS rid, occupancy AS label, {
 {S.gaussian_ctes(FEATURES)}
 SELECT mkey AS room, label, prediction, label = prediction AS correct, count(*) AS n
 FROM pred GROUP BY mkey, label, prediction"""
+
+
+_LATEST = ", ".join(
+    f"last_value({f} IGNORE NULLS) OVER (PARTITION BY room ORDER BY date, id ROWS UNBOUNDED PRECEDING) AS {f}" for f in FEATURES
+)
+GAP_FILL_SQL = f"SELECT id, date, room, {_LATEST}, occupancy FROM (SELECT DISTINCT * FROM room_readings)"
+
+SPELLS_SQL = """
+WITH r AS (SELECT DISTINCT id, room, date, occupancy FROM room_readings WHERE occupancy IS NOT NULL),
+b AS (SELECT *, row_number() OVER (PARTITION BY room ORDER BY date, id)
+             - row_number() OVER (PARTITION BY room, occupancy ORDER BY date, id) AS island FROM r)
+SELECT room, arg_min(id, (date, id)) AS first_id, min(date) AS started, max(date) AS ended, count(*) AS readings
+FROM b WHERE occupancy = 1 GROUP BY room, island"""
+
+_LONG_READINGS = " UNION ALL ".join(
+    f"SELECT CAST(date AS DATE) AS day, date < TIMESTAMP '{MODEL_CUTOFF}' AS base, '{f}' AS feature, {f} AS x "
+    f"FROM r WHERE {f} IS NOT NULL AND isfinite({f})"
+    for f in FEATURES
+)
+DRIFT_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM room_readings), v AS ({_LONG_READINGS}),
+b AS (SELECT feature, x, sum(count(*)) OVER (PARTITION BY feature ORDER BY x) / sum(count(*)) OVER (PARTITION BY feature) AS share
+      FROM v WHERE base GROUP BY feature, x),
+d AS (SELECT day, feature, x, sum(count(*)) OVER (PARTITION BY day, feature ORDER BY x)
+             / sum(count(*)) OVER (PARTITION BY day, feature) AS share
+      FROM v WHERE NOT base GROUP BY day, feature, x),
+days AS (SELECT day, feature, count(*) AS n FROM v WHERE NOT base GROUP BY day, feature),
+points AS (SELECT days.day, days.feature, p.x FROM days JOIN (SELECT feature, x FROM b UNION SELECT feature, x FROM d) p USING (feature)),
+shares AS (SELECT points.*, coalesce(b.share, 0) AS base_share, coalesce(d.share, 0) AS day_share
+           FROM points ASOF LEFT JOIN b ON points.feature = b.feature AND points.x >= b.x
+           ASOF LEFT JOIN d ON points.feature = d.feature AND points.day = d.day AND points.x >= d.x)
+SELECT s.day, s.feature, any_value(days.n) AS n,
+       CASE WHEN s.feature IN (SELECT feature FROM b) THEN max(abs(base_share - day_share)) END AS drift
+FROM shares s JOIN days USING (day, feature) GROUP BY s.day, s.feature"""

@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwise.functions.times import as_utc_instant, from_utc_instant, hour_start
-from labelwise.operators.gaussian import fit_gaussian
+from labelwise.operators.gaussian import fit_gaussian, save_gaussian, saved_gaussian
 from labelwise.plans import duckdb_sql as S
+from labelwise.plans.occupancy import MODEL_CUTOFF
 from labelwise.session import run_folder
 from labelwise.sources.tables import OCCUPANCY_FEATURES, read_table
 from labelwise.streaming.common import latest_versions, read_stream, run_to_end, upsert_sink
 
 FEATURES = list(OCCUPANCY_FEATURES)
-SCORING_CUTOFF = "2026-05-01 00:00:00"
 
 
 def _eligible(df: DataFrame) -> DataFrame:
@@ -169,6 +169,28 @@ def gaussian_fit_stream(
     )
 
 
+def _scored_stream(
+    spark: SparkSession, data_dir: str, work: str, deliveries: str | None, files_per_batch: int | None
+) -> DataFrame:
+    """The stream of distinct complete readings measured from the cut-off on, with predictions.
+
+    The model is fitted on the batch table's earlier readings when the job first
+    starts and saved beside its checkpoint, so every restart scores alike.
+    """
+    cutoff = F.lit(MODEL_CUTOFF).cast("timestamp_ntz")
+    model = saved_gaussian(spark, f"{work}/model")
+    if model is None:
+        history = _eligible(read_table(spark, data_dir, "room_readings")).where(F.col("date") < cutoff)
+        model = fit_gaussian(history.dropDuplicates(["id"]), FEATURES, "occupancy")
+        save_gaussian(spark, model, f"{work}/model")
+    measured = F.lit(True)
+    for f in FEATURES:
+        measured = measured & F.col(f).isNotNull()
+    stream = read_stream(spark, data_dir, "room_readings", files_per_batch, deliveries)
+    scored = model.predict(stream.where((F.col("date") >= cutoff) & measured).dropDuplicates(["id"]))
+    return scored.select("id", "room", "date", "occupancy", "prediction")
+
+
 def occupancy_scoring(
     spark: SparkSession,
     data_dir: str,
@@ -176,22 +198,11 @@ def occupancy_scoring(
     deliveries: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Score streamed readings measured from May 2026 with a model fitted on earlier readings."""
+    """Score streamed readings measured from May 2026 with a model fitted once on earlier readings."""
     work = work or run_folder(spark, "stream-scoring")
-    cutoff = F.lit(SCORING_CUTOFF).cast("timestamp_ntz")
-    history = _eligible(read_table(spark, data_dir, "room_readings")).where(F.col("date") < cutoff)
-    model = fit_gaussian(history.dropDuplicates(["id"]), FEATURES, "occupancy")
-    measured = F.lit(True)
-    for f in FEATURES:
-        measured = measured & F.col(f).isNotNull()
-    stream = (
-        read_stream(spark, data_dir, "room_readings", files_per_batch, deliveries)
-        .where((F.col("date") >= cutoff) & measured)
-        .dropDuplicates(["id"])
-    )
-    scored = model.predict(stream).select("id", "room", "date", "occupancy", "prediction")
     query = (
-        scored.writeStream.format("parquet")
+        _scored_stream(spark, data_dir, work, deliveries, files_per_batch)
+        .writeStream.format("parquet")
         .option("checkpointLocation", f"{work}/checkpoint")
         .option("path", f"{work}/table")
         .trigger(availableNow=True)
@@ -201,6 +212,34 @@ def occupancy_scoring(
     return spark.read.parquet(f"{work}/table")
 
 
+def occupancy_daily_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    work: str | None = None,
+    deliveries: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Per measurement day, how many streamed predictions agree with the reading's label.
+
+    A late reading revises the day it was measured on; readings without a label are not counted.
+    """
+    work = work or run_folder(spark, "stream-accuracy")
+    labelled = _scored_stream(spark, data_dir, work, deliveries, files_per_batch).where("occupancy is not null")
+    daily = labelled.groupBy(F.to_date("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(F.col("prediction") == F.col("occupancy")).alias("correct")
+    )
+    query = (
+        daily.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .foreachBatch(upsert_sink(f"{work}/table"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+    latest = latest_versions(spark, f"{work}/table", ["day"])
+    return latest.select("day", "readings", "correct", (F.col("correct") / F.col("readings")).alias("accuracy"))
+
+
 # ------------------------------------------------- DuckDB statements of the results
 _MEASURED = S.not_null(FEATURES)
 _X = ", ".join(FEATURES)
@@ -228,3 +267,8 @@ test AS (SELECT 0 AS mkey, id AS rid, occupancy AS label, {_X} FROM d
          WHERE {_MEASURED} AND date >= TIMESTAMP '2026-05-01 00:00:00'),
 {S.gaussian_ctes(FEATURES)}
 SELECT d.id, d.room, d.date, d.occupancy, p.prediction FROM pred p JOIN d ON d.id = p.rid"""
+
+DAILY_ACCURACY_SQL = f"""
+SELECT CAST(date AS DATE) AS day, count(*) AS readings, count(*) FILTER (WHERE prediction = occupancy) AS correct,
+       (count(*) FILTER (WHERE prediction = occupancy)) / count(*) AS accuracy
+FROM ({OCCUPANCY_SCORING_SQL}) WHERE occupancy IS NOT NULL GROUP BY CAST(date AS DATE)"""

@@ -7,8 +7,16 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from labelwise.operators.gaussian import class_feature_stats, fit_gaussian, unpivot_features
+from labelwise.operators.gaussian import (
+    class_feature_stats,
+    fit_gaussian,
+    load_gaussian,
+    save_gaussian,
+    saved_gaussian,
+    unpivot_features,
+)
 from labelwise.operators.metrics import accuracy_summary, confusion_counts
+from labelwise.plans import occupancy as occupancy_plans
 
 TRAIN = [(1.0, 10.0, 0), (2.0, 20.0, 0), (3.0, 30.0, 0), (6.0, 10.0, 1), (8.0, 15.0, 1), (10.0, 20.0, 1)]
 TEST = [
@@ -141,8 +149,37 @@ def test_many_models_score_the_same_through_joined_parameters(spark, small_dir,
     in_row_scores = sorted(model.scores(df, "id").collect())
     in_row_predictions = sorted(model.predict(df).select("id", "model", "prediction").collect())
     monkeypatch.setattr(gaussian, "IN_ROW_PAIRS", 0)
-    joined_scores = sorted(model.scores(df, "id").collect())
-    joined = model.predict(df)
+    as_table = fit_gaussian(df, features, occupancy.LABEL, model_col="model")
+    joined = as_table.predict(df)
     assert joined.columns == [*df.columns, "prediction"]
     assert sorted(joined.select("id", "model", "prediction").collect()) == in_row_predictions
-    assert joined_scores == in_row_scores
+    joined_scores = sorted(as_table.scores(df, "id").collect())
+    assert [r[:3] for r in joined_scores] == [r[:3] for r in in_row_scores]
+    assert [r[3] for r in joined_scores] == pytest.approx([r[3] for r in in_row_scores], rel=1e-12)
+
+
+@pytest.mark.parametrize("model_col", ["m", None])
+def test_five_thousand_classes_are_fitted_saved_and_scored(spark, tmp_path, model_col):
+    # Made-up classes: class c lies around 10 c, and each model has its own 50 classes.
+    df = spark.range(15_000).selectExpr(
+        "cast(id div 150 as int) as m", "cast(id div 3 as int) as label", "10.0 * (id div 3) + id % 3 as x", "id"
+    )
+    model = fit_gaussian(df, ["x"], "label", model_col=model_col)
+    save_gaussian(spark, model, str(tmp_path / "model"))
+    again = load_gaussian(spark, str(tmp_path / "model"))
+    some = df.where("id % 100 = 0")
+    assert model.predict(some).where("prediction = label").count() == some.count() == 150
+    assert sorted(again.predict(some).collect()) == sorted(model.predict(some).collect())
+    assert again.table(spark).count() == 5000
+    assert again.scores(some.limit(2), "id").count() == (100 if model_col else 10_000)
+
+
+def test_a_saved_model_scores_alike_and_is_not_replaced(spark, small_dir, tmp_path):
+    model, path = occupancy_plans.fitted_model(spark, small_dir), str(tmp_path / "model")
+    rows = occupancy_plans.eligible(occupancy_plans.readings(spark, small_dir))
+    assert saved_gaussian(spark, path) is None
+    save_gaussian(spark, model, path)
+    assert load_gaussian(spark, path) == model
+    assert sorted(load_gaussian(spark, path).scores(rows, "id").collect()) == sorted(model.scores(rows, "id").collect())
+    with pytest.raises(FileExistsError):
+        save_gaussian(spark, model, path)

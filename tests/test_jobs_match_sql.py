@@ -31,6 +31,10 @@ JOBS = [
     (occupancy.dedup, occupancy.DEDUP_SQL),
     (occupancy.late_report, occupancy.LATE_READINGS_SQL),
     (occupancy.late_share_by_day, occupancy.LATE_SHARE_BY_DAY_SQL),
+    (occupancy.gap_fill, occupancy.GAP_FILL_SQL),
+    (occupancy.occupancy_spells, occupancy.SPELLS_SQL),
+    (occupancy.measurement_drift, occupancy.DRIFT_SQL),
+    (collision.signal_separation, collision.SIGNAL_SEPARATION_SQL),
     (collision.gaussian_scores, collision.GAUSSIAN_SCORES_SQL),
     (collision.gaussian_predictions, collision.GAUSSIAN_PREDICT_SQL),
     (collision.gaussian_holdout, collision.GAUSSIAN_HOLDOUT_SQL),
@@ -73,12 +77,14 @@ JOBS = [
     (logger.parse, logger.PARSE_SQL),
     (logger.quarantine, logger.QUARANTINE_SQL),
     (logger.file_summary, logger.FILE_SUMMARY_SQL),
+    (logger.export_scoring, logger.EXPORT_SCORING_SQL),
     (exports.export_readings, exports.EXPORT_READINGS_SQL),
     (exports.strip_metadata, exports.STRIP_METADATA_SQL),
     (streams.dedup_to_table, streams.DEDUP_SQL),
     (streams.hourly_occupancy, streams.HOURLY_OCCUPANCY_SQL),
     (streams.gaussian_fit_stream, streams.GAUSSIAN_FIT_SQL),
     (streams.occupancy_scoring, streams.OCCUPANCY_SCORING_SQL),
+    (streams.occupancy_daily_accuracy, streams.DAILY_ACCURACY_SQL),
     (weather_streams.categorical_counts_stream, weather_streams.CATEGORICAL_COUNTS_SQL),
 ]
 
