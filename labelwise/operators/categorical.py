@@ -9,10 +9,10 @@ never seen with a class gives that class a score of minus infinity.
 
 Fitting is one partially aggregated count.  The count table grows with the
 number of distinct values, so it is written to the checkpoint folder once
-and scoring joins each attribute's slice of it to the scored rows: a
-broadcast hash join when the slice is small (checked by counting it), a
-shuffle join otherwise, where adaptive execution splits hot values.  Only
-the class list, bounded by ``MAX_CLASSES``, reaches the driver.
+and scoring joins each attribute's slice of it to the scored rows: Spark
+broadcasts a slice whose files are small and shuffles otherwise, where adaptive
+execution splits hot values.  A short class list is written into the plan; a
+long one stays a table too, so there is no limit on classes or models.
 """
 
 from __future__ import annotations
@@ -25,19 +25,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelwise.session import fits, materialise
+from labelwise.session import written
 
-MAX_CLASSES = 4096
 # Up to this many (model, class) pairs class sizes are written into the plan
 # as literals; beyond it, each model's class list is joined by model key.
 IN_ROW_PAIRS = 256
-BROADCAST_ROWS = 200_000
 NEG_INF = float("-inf")
 
 
 @dataclass(frozen=True)
 class CategoricalModel:
-    """A fitted count table, its class lists per model key and the sizes of its attribute lookups."""
+    """A fitted count table and its classes: per model key on the driver, or as a table when there are many."""
 
     counts: DataFrame  # [model], label, feature, value, n, class_n
     features: tuple
@@ -45,7 +43,7 @@ class CategoricalModel:
     label_type: T.DataType
     model_col: str | None = None
     model_type: T.DataType | None = None
-    lookup_rows: dict | None = None  # feature -> rows of its lookup table
+    class_lists: DataFrame | None = None  # [model], _classes: used instead of ``classes``
 
     def table(self) -> DataFrame:
         keys = [self.model_col] if self.model_col else []
@@ -61,11 +59,7 @@ class CategoricalModel:
         )
         if self.model_col:
             per_value = per_value.withColumnRenamed(self.model_col, f"_k_{feature}")
-        if self.lookup_rows is not None:
-            small = self.lookup_rows.get(feature, 0) <= BROADCAST_ROWS
-        else:
-            small = fits(per_value, BROADCAST_ROWS)
-        return F.broadcast(per_value) if small else per_value
+        return per_value
 
     def _attach_counts(self, df: DataFrame) -> DataFrame:
         out = df
@@ -77,6 +71,14 @@ class CategoricalModel:
             out = out.join(lookup, cond, "left").drop(f"_v_{f}", *([f"_k_{f}"] if self.model_col else []))
         return out
 
+    def with_counts(self, df: DataFrame) -> DataFrame:
+        """``df`` with the counts that ``value_evidence`` reads."""
+        return self._attach_counts(df)
+
+    def value_evidence(self, label, class_n: int) -> Column:
+        """The log score of one class without its prior, for rows of ``with_counts``."""
+        return self._score_of(F.lit(label).cast(self.label_type), F.lit(float(class_n)), F.lit(0.0))
+
     def _class_score(self, label, class_n: int) -> Column:
         return self._score_of(F.lit(label).cast(self.label_type), F.lit(float(class_n)), F.lit(math.log(class_n)))
 
@@ -88,32 +90,11 @@ class CategoricalModel:
             total = total + term
         return total
 
-    def _many_models(self) -> bool:
-        return bool(self.model_col) and sum(len(v) for v in self.classes.values()) > IN_ROW_PAIRS
-
     def _with_class_lists(self, df: DataFrame) -> DataFrame:
-        """Each row with its model's classes as (label, class_n, ln class_n); at most MAX_CLASSES pairs, broadcast."""
-        rows = [(k, [(lab, float(n), math.log(n)) for lab, n in v]) for k, v in self.classes.items()]
-        schema = T.StructType(
-            [
-                T.StructField(self.model_col, self.model_type, True),
-                T.StructField(
-                    "_classes",
-                    T.ArrayType(
-                        T.StructType(
-                            [
-                                T.StructField("label", self.label_type, True),
-                                T.StructField("class_n", T.DoubleType(), False),
-                                T.StructField("log_class_n", T.DoubleType(), False),
-                            ]
-                        )
-                    ),
-                    False,
-                ),
-            ]
-        )
-        lists = F.broadcast(df.sparkSession.createDataFrame(rows, schema))
-        return df.join(lists, self.model_col, "left").select(*df.columns, "_classes")
+        """Each row with its model's classes as (label, class_n, ln class_n)."""
+        lists = self.class_lists.withColumnRenamed(self.model_col or "_one", "_model")
+        of_row = F.col(self.model_col) if self.model_col else F.lit(0)
+        return df.join(lists, of_row == F.col("_model"), "left").select(*df.columns, "_classes")
 
     def _array_score(self, c: Column) -> Column:
         return self._score_of(c["label"], c["class_n"], c["log_class_n"])
@@ -132,7 +113,7 @@ class CategoricalModel:
         """(id, [model], label, log_score) for every row and class of its model."""
         keep = [id_col] + ([self.model_col] if self.model_col else [])
         attached = self._attach_counts(df)
-        if self._many_models():
+        if self.class_lists is not None:
             listed = self._with_class_lists(attached)
             structs_all = F.transform(
                 "_classes", lambda c: F.struct(c["label"].alias("label"), self._array_score(c).alias("log_score"))
@@ -155,7 +136,7 @@ class CategoricalModel:
         """Input rows plus the class with the highest log score rounded to ``digits``; ties to the smallest label."""
         attached = self._attach_counts(df)
         extra = [c for c in attached.columns if c.startswith("_m_")]
-        if self._many_models():
+        if self.class_lists is not None:
             listed = self._with_class_lists(attached)
             ranked_all = F.transform(
                 "_classes",
@@ -192,37 +173,26 @@ def fit_categorical(
     features: Sequence[str],
     label: str,
     model_col: str | None = None,
-    max_classes: int = MAX_CLASSES,
 ) -> CategoricalModel:
     """Count table of one model, or one per ``model_col`` value; rows must have a label."""
     features = tuple(features)
     keys = [model_col] if model_col else []
-    counts = materialise(category_counts(df, features, label, keys))
+    counts = written(category_counts(df, features, label, keys), "category-counts")
     # Every row carries exactly one value of each attribute, so a class's
     # size is the sum of its counts over any one attribute.
     sizes = counts.where(F.col("feature") == features[0]).groupBy(*keys, "label").agg(F.sum("n").alias("class_n"))
-    rows = sizes.limit(max_classes + 1).collect()
+    rows = sizes.limit(IN_ROW_PAIRS + 1).collect()
     if not rows:
         raise ValueError("no training rows")
-    if len(rows) > max_classes:
-        raise ValueError(f"more than {max_classes} (model, class) pairs")
+    with_sizes = counts.join(sizes, [*keys, "label"], "inner")
     label_type = counts.schema["label"].dataType
     model_type = counts.schema[model_col].dataType if model_col else None
+    if len(rows) > IN_ROW_PAIRS:
+        entry = F.struct("label", F.col("class_n").cast("double").alias("class_n"), F.log("class_n").alias("log_class_n"))
+        lists = sizes.groupBy(F.col(model_col) if model_col else F.lit(0).alias("_one")).agg(F.sort_array(F.collect_list(entry)).alias("_classes"))
+        return CategoricalModel(with_sizes, features, {}, label_type, model_col, model_type, written(lists, "class-lists"))
     classes: dict = {}
     for r in rows:
         classes.setdefault(r[model_col] if model_col else None, []).append((r["label"], int(r["class_n"])))
     classes = {k: tuple(sorted(v, key=lambda x: x[0])) for k, v in classes.items()}
-    size_rows = [tuple(([k] if model_col else []) + [lab, n]) for k, v in classes.items() for lab, n in v]
-    size_schema = T.StructType(
-        ([T.StructField(model_col, model_type, True)] if model_col else [])
-        + [T.StructField("label", label_type, True), T.StructField("class_n", T.LongType(), False)]
-    )
-    size_df = df.sparkSession.createDataFrame(size_rows, size_schema)
-    with_sizes = counts.join(F.broadcast(size_df), [*keys, "label"], "inner")
-    # Rows of each attribute's lookup table: one per (model, value); one small job for all attributes.
-    lookup_rows = {
-        r["feature"]: int(r["rows"])
-        for r in counts.select("feature", *keys, "value").distinct().groupBy("feature").count()
-        .withColumnRenamed("count", "rows").collect()
-    }
-    return CategoricalModel(with_sizes, features, classes, label_type, model_col, model_type, lookup_rows)
+    return CategoricalModel(with_sizes, features, classes, label_type, model_col, model_type)

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelwise.session import materialise, run_folder
+from labelwise.session import materialise, written
 
 HALF_LOG_2PI = 0.5 * math.log(2.0 * math.pi)
 VARIANCE_FLOOR_SHARE = 1e-9
@@ -101,6 +101,20 @@ class GaussianModel:
         values = [T.StructField(f"{kind}{j}", T.DoubleType(), True) for j in range(len(self.features)) for kind in _KINDS]
         return spark.createDataFrame(rows, T.StructType([*keys, T.StructField("label", self.label_type, True), T.StructField("n", T.LongType(), False), *values]))
 
+    def only(self, features: Sequence[str]) -> GaussianModel:
+        """The model that a fit on these features alone would give: features are fitted independently."""
+        places = [self.features.index(f) for f in features]
+        pick = lambda values: tuple(values[j] for j in places)
+        models = {
+            key: tuple(GaussianClass(c.label, c.n, pick(c.means), pick(c.stddevs), pick(c.lows), pick(c.highs)) for c in classes)
+            for key, classes in self.models.items()
+        }
+        return GaussianModel(tuple(features), self.label_type, models, self.model_col, self.model_type)
+
+    def best_class(self) -> Column:
+        """The most probable class of the current row; exact ties go to the smallest."""
+        return self._per_model(self._best)
+
     # --------------------------------------------------------------- scoring
     def _label_lit(self, value) -> Column:
         return F.lit(value).cast(self.label_type)
@@ -163,7 +177,7 @@ class GaussianModel:
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         """The input rows with the most probable class added as ``out``."""
-        return df.withColumn(out, self._per_model(self._best))
+        return df.withColumn(out, self.best_class())
 
 
 @dataclass(frozen=True)
@@ -211,9 +225,7 @@ class GaussianTable:
             )
 
         key = F.col(self.model_col).alias("_model") if self.model_col else F.col("_one").alias("_model")
-        path = run_folder(self.classes.sparkSession, "model-parameters")  # files tell Spark whether to broadcast them
-        per_model.select(key, F.transform("_moments", parameters).alias("_classes")).write.parquet(path)
-        return self.classes.sparkSession.read.parquet(path)
+        return written(per_model.select(key, F.transform("_moments", parameters).alias("_classes")), "model-parameters")
 
     def _joined(self, df: DataFrame) -> DataFrame:
         of_row = F.col(self.model_col) if self.model_col else F.lit(0)

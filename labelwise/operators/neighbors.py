@@ -362,6 +362,7 @@ def separate_features_labels(
     return queries, truth
 
 
-def ordered_predictions(predictions: DataFrame, id_col: str = "id") -> DataFrame:
-    """Predictions in ascending id order (a range-partitioned sort)."""
-    return predictions.orderBy(F.col(id_col).asc())
+def keep_ordered(predictions: DataFrame, path: str, id_col: str = "id") -> DataFrame:
+    """Write predictions to a new folder in ascending id order, from file to file and within each; return them read back."""
+    predictions.orderBy(F.col(id_col).asc()).write.parquet(path)
+    return predictions.sparkSession.read.schema(predictions.schema).parquet(path)

@@ -18,9 +18,9 @@ from labelwise.functions.hashing import hash_fold
 from labelwise.operators.metrics import accuracy_for_each, accuracy_summary, confusion_counts
 from labelwise.operators.neighbors import (
     align_predictions,
+    keep_ordered,
     knn_join,
     majority_vote,
-    ordered_predictions,
     separate_features_labels,
     standardise,
     votes_for_each_k,
@@ -28,6 +28,7 @@ from labelwise.operators.neighbors import (
 from labelwise.operators.split import first_rows, hash_sample, sequential_holdout
 from labelwise.operators.validation import assert_unique, problem_rows, usable_rows
 from labelwise.plans import duckdb_sql as S
+from labelwise.session import run_folder
 from labelwise.sources.csv import read_csv
 from labelwise.sources.tables import COLLISION_FEATURES, read_table, table_path
 
@@ -144,12 +145,15 @@ def knn_predictions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return align_predictions(test.select("id", "label"), votes)
 
 
-def knn_holdout_tables(spark: SparkSession, train_all: DataFrame, test_all: DataFrame, k: int = 5) -> DataFrame:
+def knn_holdout_tables(
+    spark: SparkSession, train_all: DataFrame, test_all: DataFrame, k: int = 5, predictions_path: str | None = None
+) -> DataFrame:
     """kNN hold-out over two id-first, label-last tables.
 
     Leaves out rows with null or non-finite features, fails on a repeated id
-    in either input, reports both sizes and the accuracy of predictions
-    aligned with the true labels by id.
+    in either input, keeps the predictions in id order at ``predictions_path``
+    (a folder under the checkpoint folder by default), and reports both sizes and
+    the accuracy of predictions aligned with the true labels by id.
     """
     features = train_all.columns[1:-1]
     id_col, label_col = train_all.columns[0], train_all.columns[-1]
@@ -164,7 +168,7 @@ def knn_holdout_tables(spark: SparkSession, train_all: DataFrame, test_all: Data
     n_train, n_test = train.count(), test.count()
     queries, truth = separate_features_labels(test, "id", features, "label")
     votes = majority_vote(knn_join(train, queries, k, features, train_rows=n_train, query_rows=n_test))
-    predictions = ordered_predictions(votes)
+    predictions = keep_ordered(votes, predictions_path or run_folder(spark, "knn-predictions"))
     aligned = align_predictions(truth, predictions)
     summary = accuracy_summary(aligned)
     return summary.select(F.lit(n_train).cast("bigint").alias("train_rows"), "test_rows", "correct", "accuracy")

@@ -18,7 +18,7 @@ def export_readings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     df = read_table(spark, data_dir, "room_readings")
     path = out_dir or run_folder(spark, "readings-csv")
     write_csv(df, path)
-    return read_csv(spark, path, schema=df.schema)
+    return read_csv(spark, path, schema=df.schema, line_breaks=True)
 
 
 def strip_metadata(
@@ -31,7 +31,7 @@ def strip_metadata(
     df = read_table(spark, data_dir, "room_readings").drop(*drop)
     path = out_dir or run_folder(spark, "readings-stripped")
     write_csv(df, path)
-    return read_csv(spark, path, schema=df.schema)
+    return read_csv(spark, path, schema=df.schema, line_breaks=True)
 
 
 def incremental_merge(

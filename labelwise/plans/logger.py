@@ -31,7 +31,7 @@ def logger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logger exports as CSV with a header, every column as text, header copies included."""
-    return L.csv_rows_as_text(L.line_files(logger_lines(spark, data_dir)))
+    return L.csv_rows_as_text(logger_lines(spark, data_dir))
 
 
 def scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     Header copies and blank lines are not data; 'NA' and empty fields are
     null.  A column holding any value that fits no narrower type stays text.
     """
-    rows = L.csv_rows_as_text(L.line_files(logger_lines(spark, data_dir)), keep_header_copies=False)
+    rows = L.csv_rows_as_text(logger_lines(spark, data_dir), keep_header_copies=False)
     return L.infer_csv_types(rows, L.LOGGER_COLUMNS)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from labelwise.functions.hashing import hash_fold, hash_unit, split_side
 from labelwise.operators.gaussian import fit_gaussian
 from labelwise.operators.metrics import accuracy_for_each, accuracy_summary, confusion_counts
+from labelwise.operators.mixed import predict_mixed
 from labelwise.operators.neighbors import align_predictions, knn_join, majority_vote, votes_for_each_k
 from labelwise.operators.distributions import drift, long_values
 from labelwise.operators.readings import arrival_lags, drop_repeated, fill_gaps, late_readings, spells
@@ -88,6 +89,14 @@ def gaussian_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_counts(predicted, LABEL, "prediction")
 
 
+def mixed_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of a model that joins room, weekday and hour with the five measurements, on the 30% hold-out."""
+    df = add_split(eligible(readings(spark, data_dir)), "id", SPLIT_SEED)
+    df = df.select(*FEATURES, LABEL, "split", "room", F.weekday("date").alias("weekday"), F.hour("date").alias("hour"))
+    train, test = df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
+    return confusion_counts(predict_mixed(train, test, FEATURES, ["room", "weekday", "hour"], LABEL), LABEL, "prediction")
+
+
 def gaussian_by_room_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts per room of one Gaussian occupancy model per room, on the 30% hold-out.
 
@@ -412,3 +421,23 @@ shares AS (SELECT points.*, coalesce(b.share, 0) AS base_share, coalesce(d.share
 SELECT s.day, s.feature, any_value(days.n) AS n,
        CASE WHEN s.feature IN (SELECT feature FROM b) THEN max(abs(base_share - day_share)) END AS drift
 FROM shares s JOIN days USING (day, feature) GROUP BY s.day, s.feature"""
+
+_CATEGORIES = {"room": "room", "weekday": "isodow(date)", "hour": "hour(date)"}
+_SHARES = " + ".join(
+    f"coalesce(ln((SELECT k.n FROM counts k WHERE k.label = c.label AND k.kind = '{kind}' AND k.value = CAST(t.{kind} AS VARCHAR)) / c.n), '-inf'::DOUBLE)"
+    for kind in _CATEGORIES
+)
+_KINDS_SQL = " UNION ALL ".join(
+    f"SELECT label, '{kind}' AS kind, CAST({kind} AS VARCHAR) AS value, count(*) AS n FROM train GROUP BY label, {kind}" for kind in _CATEGORIES
+)
+MIXED_HOLDOUT_SQL = f"""
+WITH e AS (SELECT {", ".join(f"{sql} AS {kind}" for kind, sql in _CATEGORIES.items())}, occupancy AS label, {_X}, {_U} AS u
+           FROM room_readings WHERE {_ELIGIBLE}),
+train AS (SELECT 0 AS mkey, * FROM e WHERE u < 0.7),
+test AS (SELECT 0 AS mkey, row_number() OVER () AS rid, * FROM e WHERE u >= 0.7),
+{S.gaussian_ctes(FEATURES)},
+counts AS ({_KINDS_SQL}),
+joined AS (SELECT t.rid, t.label, c.label AS class, s.log_score + {_SHARES} AS score
+           FROM test t JOIN scores s ON s.rid = t.rid JOIN g_classes c ON c.label = s.label),
+best AS (SELECT label, class AS prediction, row_number() OVER (PARTITION BY rid ORDER BY score DESC, class) AS r FROM joined)
+{S.confusion("(SELECT * FROM best WHERE r = 1)")}"""

@@ -14,12 +14,15 @@ from labelwise.functions.hashing import split_side
 from labelwise.operators.gaussian import class_feature_stats, fit_gaussian, unpivot_features
 from labelwise.operators.metrics import accuracy_summary, confusion_counts
 from labelwise.operators.neighbors import align_predictions, knn_join, majority_vote
+from labelwise.operators.selection import select_features
 from labelwise.operators.split import add_split
+from labelwise.operators.validation import usable_rows
 from labelwise.plans import duckdb_sql as S
-from labelwise.session import run_folder
+from labelwise.session import materialise, run_folder
 from labelwise.sources import lines as L
 from labelwise.sources.csv import write_csv
 from labelwise.sources.tables import WINE_FEATURES, read_table
+from labelwise.sources.text_files import read_written_line_files, write_line_files
 
 FEATURES = list(WINE_FEATURES)
 SPLIT_SEED = 42
@@ -33,7 +36,7 @@ def wine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ raw lab files
 def delimited_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lab file line split at every ';', empty fields and quotes kept."""
-    return L.delimited_fields(L.line_files(wine_lines(spark, data_dir)))
+    return L.delimited_fields(L.clean_lines(wine_lines(spark, data_dir)))
 
 
 def strip_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +44,9 @@ def strip_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.strip_header_rows(wine_lines(spark, data_dir))
 
 
-def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lab file lines that cannot become labelled examples, with the reason."""
-    return L.lab_quarantine(wine_lines(spark, data_dir))
+def quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the lab file lines that cannot become labelled examples, with the reason, to a quarantine table; return it."""
+    return spark.read.parquet(write_quarantine(spark, wine_lines(spark, data_dir), path or run_folder(spark, "wine-quarantine")))
 
 
 def file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +67,15 @@ def write_quarantine(
     return path
 
 
-def _grade_predictions(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    return grade_predictions_from_lines(spark, L.line_files(wine_lines(spark, data_dir)), quarantine_path)
+def _as_files(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Write every lab file as one text file and return the lines read from them, with their line ids."""
+    cleaned = L.clean_lines(lines)
+    read = read_written_line_files(spark, write_line_files(cleaned, path, one_file_each=True))
+    return read.join(cleaned.select("file", "line_no", "line_id"), ["file", "line_no"])
+
+
+def _grade_predictions(spark: SparkSession, lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+    return grade_predictions_from_lines(spark, lines, quarantine_path)
 
 
 def grade_predictions_from_lines(
@@ -84,18 +94,20 @@ def grade_predictions_from_lines(
     return model.predict(wide.where(F.col("split") == "test"))
 
 
-def gnb_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def gnb_holdout(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Hold-out accuracy of the Gaussian grade model on the valid lab lines.
 
-    Rejected lines are written to a quarantine table under the checkpoint folder.
+    The lab files are written as files to ``work``/files and read from there;
+    rejected lines go to a quarantine table at ``work``/quarantine.
     """
-    predicted = _grade_predictions(spark, data_dir, run_folder(spark, "wine-quarantine"))
-    return accuracy_summary(predicted)
+    work = work or run_folder(spark, "wine-holdout")
+    lines = materialise(_as_files(spark, wine_lines(spark, data_dir), f"{work}/files"))
+    return accuracy_summary(_grade_predictions(spark, lines, f"{work}/quarantine"))
 
 
 def gnb_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of the Gaussian grade model on the valid lab test lines."""
-    return confusion_counts(_grade_predictions(spark, data_dir))
+    return confusion_counts(_grade_predictions(spark, wine_lines(spark, data_dir)))
 
 
 # ------------------------------------------------------- typed red and white
@@ -149,6 +161,33 @@ def grade_knn_holdout(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     return summary.select(F.lit(n_train).cast("bigint").alias("train_rows"), "test_rows", "correct", "accuracy")
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test samples whose eleven measurements also occur in the training side of the same colour, with the number of such twins.
+
+    Null equals null and NaN equals NaN.  Training samples are counted per record
+    first, so a record that occurs very often is one row of the join.
+    """
+    samples = add_split(tag_colour(spark, data_dir).dropDuplicates(["color", "sample_id"]), "sample_id", SPLIT_SEED)
+    record = ["color", *FEATURES]
+    graded = samples.where(F.col("split") == "train").groupBy(*record, "quality").agg(F.count("*").alias("n"))
+    by_grade = F.map_from_entries(F.collect_list(F.when(F.col("quality").isNotNull(), F.struct("quality", "n"))))
+    known = graded.groupBy(*record).agg(F.sum("n").alias("twins"), by_grade.alias("_grades"))
+    known = known.select("twins", "_grades", *[F.col(c).alias(f"_{c}") for c in record])
+    same = F.lit(True)
+    for c in record:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return samples.where(F.col("split") == "test").join(known, same).select(
+        "color", "sample_id", "twins", F.coalesce(F.try_element_at("_grades", F.col("quality")), F.lit(0)).cast("bigint").alias("same_quality")
+    )
+
+
+def measurement_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lab measurements in the order in which each adds most to the prediction of quality."""
+    rows = usable_rows(tag_colour(spark, data_dir).where(F.col("quality").isNotNull()), FEATURES)
+    df = add_split(rows, "sample_id", SPLIT_SEED).select(*FEATURES, "quality", "split")
+    return select_features(df.where(F.col("split") == "train"), df.where(F.col("split") != "train"), FEATURES, "quality")
+
+
 def white_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample deviation of each white wine measurement per quality grade."""
     return class_feature_stats(read_table(spark, data_dir, "wine_white"), FEATURES, "quality")
@@ -233,3 +272,12 @@ test AS (SELECT sample_id AS id, quality AS label, {", ".join(FEATURES)} FROM e
 pred AS (SELECT t.id, t.label, v.prediction FROM test t JOIN votes v USING (id)),
 acc AS ({S.accuracy()})
 SELECT (SELECT count(*) FROM train) AS train_rows, test_rows, correct, accuracy FROM acc"""
+
+
+_SAMPLES = f"""
+s AS (SELECT DISTINCT 1 AS color, * FROM wine_red UNION ALL SELECT DISTINCT 0, * FROM wine_white)"""
+_TWIN = " AND ".join(f"t.{f} IS NOT DISTINCT FROM q.{f}" for f in ["color", *FEATURES])
+SPLIT_LEAKAGE_SQL = f"""WITH {_SAMPLES}
+SELECT q.color, q.sample_id, count(*) AS twins, count(*) FILTER (WHERE t.quality = q.quality) AS same_quality
+FROM s q JOIN s t ON {_TWIN}
+WHERE {S.hash_unit("q.sample_id")} >= 0.7 AND {S.hash_unit("t.sample_id")} < 0.7 GROUP BY q.color, q.sample_id"""

@@ -4,8 +4,7 @@ Sinks always replace the target folder's contents, never append, and write
 a header line in every part file.  Doubles are written with Java's shortest
 round-trip representation, so reading a file back with the same schema gives
 the same doubles.  Nulls are written as empty fields and empty text as ``""``;
-edge spaces, quotes, commas and backslashes come back unchanged.  Text with line
-breaks is written, but ``read_csv`` reads line by line and stops at it.
+edge spaces, quotes, commas, backslashes and line breaks come back unchanged.
 """
 
 from __future__ import annotations
@@ -47,9 +46,13 @@ def read_csv(
     schema: T.StructType | None = None,
     infer: bool = False,
     sep: str = ",",
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read comma-separated files with a header.
 
+    ``line_breaks`` reads text that holds line breaks, one task per file; without
+    it, large files are split over tasks and such text raises.
+
     With ``schema`` the columns get those types; with ``infer`` the types are
     inferred in an extra pass; otherwise every column is text.  A line with
     more fields than the header, or a value that does not fit its type,
@@ -64,6 +67,8 @@ def read_csv(
         .option("timestampNTZFormat", TIMESTAMP_TEXT)
         .option("timestampFormat", TIMESTAMP_TEXT)
     )
+    if line_breaks:
+        reader = reader.option("multiLine", True).option("lineSep", "\n")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     elif infer:

@@ -29,10 +29,9 @@ from labelwise.functions.text import (
     split_keep_empty,
     strip_cr,
 )
-from labelwise.session import default_parallelism, fits
+from labelwise.session import written
 
 LOGGER_COLUMNS = ("id", "date", "Temperature", "Humidity", "Light", "CO2", "HumidityRatio", "Occupancy")
-HEADER_BROADCAST_ROWS = 200_000
 
 
 def with_column_once(df: DataFrame, name: str, expr) -> DataFrame:
@@ -50,19 +49,6 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", strip_cr("line"))
 
 
-def line_files(lines: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Lines laid out as files: each partition holds a contiguous run of one or more files, in line order.
-
-    Range partitioning on (file, line_no) keeps every file's lines together
-    and in order, and still splits a file that holds a large share of all
-    lines across several partitions.  Downstream operators do not rely on
-    the layout, since every line keeps its file and position.
-    """
-    cleaned = clean_lines(lines)
-    n = partitions or default_parallelism(lines.sparkSession)
-    return cleaned.repartitionByRange(n, "file", "line_no").sortWithinPartitions("file", "line_no")
-
-
 # ------------------------------------------------------------------- lab files
 def delimited_fields(lines: DataFrame, sep: str = ";") -> DataFrame:
     """(file, line_no, fields): every line split at every ``sep``, empty fields kept."""
@@ -146,15 +132,12 @@ def lab_file_summary(lines: DataFrame, sep: str = ";") -> DataFrame:
 def _with_file_header(lines: DataFrame) -> DataFrame:
     """Cleaned lines with their own file's first line as ``header``.
 
-    The per-file header table has one row per file and is joined on
-    ``file``: broadcast when it has at most ``HEADER_BROADCAST_ROWS`` rows,
-    otherwise shuffled, where adaptive execution splits a file that holds
-    most lines.
+    The per-file header table has one row per file.  Spark broadcasts it when its
+    files are small; otherwise adaptive execution splits a file that holds most
+    lines.
     """
     cleaned = clean_lines(lines)
-    headers = cleaned.where(F.col("line_no") == 1).select("file", F.col("line").alias("header"))
-    if fits(headers, HEADER_BROADCAST_ROWS):
-        headers = F.broadcast(headers)
+    headers = written(cleaned.where(F.col("line_no") == 1).select("file", F.col("line").alias("header")), "line-headers")
     return cleaned.join(headers, "file", "left")
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labelwise.functions.text import strip_cr
+
 
 def _number_lines(raw: DataFrame) -> DataFrame:
     """Line numbers for rows of (file, part, block, position, line), in (part, block, position) order per file."""
@@ -47,22 +49,25 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     return _number_lines(_split_rows(raw, F.col("_metadata.file_path")))
 
 
-def write_line_files(lines: DataFrame, path: str, partitions: int | None = None) -> str:
+def write_line_files(lines: DataFrame, path: str, partitions: int | None = None, one_file_each: bool = False) -> str:
     """Write a lines table as text, one folder per ``file`` value, lines in order; replaces ``path``.
 
     Rows are range-partitioned on (file, line_no), so a file's lines stay in
     order across the part files of its folder (part files sort in line
     order), and a file holding most lines is still written by several tasks.
+    With ``one_file_each`` every folder holds exactly one file, written by one task.
     """
-    n = partitions or max(1, lines.sparkSession.sparkContext.defaultParallelism)
-    laid = lines.select("file", "line_no", "line").repartitionByRange(n, "file", "line_no")
-    laid.sortWithinPartitions("file", "line_no").select("file", "line").write.mode("overwrite").partitionBy(
-        "file"
-    ).text(path)
+    laid = lines.select("file", "line_no", "line")
+    if one_file_each:
+        laid = laid.repartition("file")
+    else:
+        laid = laid.repartitionByRange(partitions or max(1, lines.sparkSession.sparkContext.defaultParallelism), "file", "line_no")
+    writer = laid.sortWithinPartitions("file", "line_no").select("file", "line").write
+    writer.mode("overwrite").option("lineSep", "\n").partitionBy("file").text(path)
     return path
 
 
 def read_written_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Read back a folder made by ``write_line_files`` as (file, line_no, line)."""
-    raw = spark.read.schema("value string, file string").text(path)
-    return _number_lines(_split_rows(raw, F.col("file")))
+    raw = spark.read.schema("value string, file string").option("lineSep", "\n").text(path)
+    return _number_lines(_split_rows(raw, F.col("file"))).withColumn("line", strip_cr("line"))

@@ -108,7 +108,20 @@ def test_many_models_score_the_same_through_joined_class_lists(spark, small_dir,
     in_row_scores = sorted(model.scores(df, "obs_id").collect())
     in_row = sorted(model.predict(df).select("obs_id", "model", "prediction").collect())
     monkeypatch.setattr(categorical, "IN_ROW_PAIRS", 0)
+    model = categorical.fit_categorical(df, weather.FEATURES, "play", model_col="model")
     joined = model.predict(df)
     assert joined.columns == [*df.columns, "prediction"]
     assert sorted(joined.select("obs_id", "model", "prediction").collect()) == in_row
-    assert sorted(model.scores(df, "obs_id").collect()) == in_row_scores
+    scores = sorted(model.scores(df, "obs_id").collect())
+    assert [r[:3] for r in scores] == [r[:3] for r in in_row_scores]
+    assert [r[3] for r in scores] == pytest.approx([r[3] for r in in_row_scores], rel=1e-12)
+
+
+def test_five_thousand_classes_are_fitted_and_scored(spark):
+    from labelwise.operators.categorical import fit_categorical
+
+    # Made-up classes, each with two values of its own.
+    df = spark.range(15_000).selectExpr("id", "cast(id div 3 as int) as label", "concat('v', id div 3, '-', id % 2) as v")
+    some = df.where("id % 100 = 0")
+    found = fit_categorical(df, ["v"], "label").predict(some)
+    assert found.where("prediction = label").count() == some.count() == 150

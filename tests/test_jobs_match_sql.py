@@ -31,6 +31,8 @@ JOBS = [
     (occupancy.dedup, occupancy.DEDUP_SQL),
     (occupancy.late_report, occupancy.LATE_READINGS_SQL),
     (occupancy.late_share_by_day, occupancy.LATE_SHARE_BY_DAY_SQL),
+    (occupancy.mixed_holdout, occupancy.MIXED_HOLDOUT_SQL),
+    (wine.split_leakage, wine.SPLIT_LEAKAGE_SQL),
     (occupancy.gap_fill, occupancy.GAP_FILL_SQL),
     (occupancy.occupancy_spells, occupancy.SPELLS_SQL),
     (occupancy.measurement_drift, occupancy.DRIFT_SQL),

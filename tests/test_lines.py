@@ -116,20 +116,6 @@ def test_type_inference(spark):
     assert types["Occupancy"] == "int"
 
 
-def test_line_files_keep_each_file_contiguous_and_in_order(spark):
-    from pyspark.sql import functions as F
-
-    rows = [(i, f"f{i % 3}", i // 3 + 1, f"line {i}") for i in range(300)]
-    lines = spark.createDataFrame(rows, LINE_SCHEMA).repartition(5)
-    laid = L.line_files(lines, partitions=4).select("file", "line_no", F.spark_partition_id().alias("p")).collect()
-    by_part = {}
-    for r in laid:
-        by_part.setdefault(r.p, []).append((r.file, r.line_no))
-    for part in by_part.values():
-        assert part == sorted(part)
-    assert sorted(x for part in by_part.values() for x in part) == sorted((f, n) for _, f, n, _ in rows)
-
-
 def test_text_files_round_trip_in_line_order(spark, medium_dir):
     import os
     import uuid

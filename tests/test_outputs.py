@@ -7,12 +7,15 @@ import glob
 import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from labelwise.operators.gaussian import fit_gaussian
 from labelwise.operators.merge import merge_batch
 from labelwise.operators.readings import late_readings
-from labelwise.plans import exports, wine
+from labelwise.operators.selection import select_features
+from labelwise.plans import collision, exports, wine
 from labelwise.session import checkpoint_root
 from labelwise.sources.csv import read_csv, write_csv
 from labelwise.streaming import readings as streams
@@ -101,6 +104,7 @@ def test_incremental_merge_reload_leaves_table_unchanged(spark, small_dir):
         (streams.dedup_to_table, ["id"]),
         (streams.hourly_occupancy, ["room", "hour"]),
         (streams.gaussian_fit_stream, ["label", "feature"]),
+        (streams.occupancy_daily_accuracy, ["day"]),
         (weather_streams.categorical_counts_stream, ["label", "feature", "value"]),
     ],
 )
@@ -122,9 +126,14 @@ def test_late_readings_do_not_depend_on_blocks(spark):
         rows.append((i, base + dt.timedelta(minutes=minutes), room))
     rows.append((41, base + dt.timedelta(minutes=41 * 3), "hot" if 41 % 5 else "r2"))
     df = spark.createDataFrame(rows, "id long, date timestamp_ntz, room string")
-    one_block = sorted(late_readings(df, block_rows=10**9).collect())
-    many_blocks = sorted(late_readings(df, block_rows=17).collect())
-    assert one_block == many_blocks and len(one_block) > 0
+    # One id far beyond all others must not push the rest into one block.
+    df = df.union(spark.createDataFrame([(10**15, base, "far")], df.schema))
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for blocks in ("1", "23"):
+        spark.conf.set("spark.sql.shuffle.partitions", blocks)
+        found.append(sorted(late_readings(df).collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and len(found[0]) > 0
 
 
 def test_watermarked_hours_equal_batch_counts_for_closed_hours(spark, small_dir):
@@ -154,6 +163,7 @@ def test_reading_csv_rejects_lines_longer_than_the_header(spark):
         (streams.hourly_occupancy, streams.HOURLY_OCCUPANCY_SQL),
         (streams.gaussian_fit_stream, streams.GAUSSIAN_FIT_SQL),
         (streams.occupancy_scoring, streams.OCCUPANCY_SCORING_SQL),
+        (streams.occupancy_daily_accuracy, streams.DAILY_ACCURACY_SQL),
         (weather_streams.categorical_counts_stream, weather_streams.CATEGORICAL_COUNTS_SQL),
     ],
 )
@@ -173,3 +183,44 @@ def test_streams_over_several_deliveries_and_a_restart(spark, small_dir, job, ba
     check(result, duckdb_over(small_dir), batch_sql, job.__name__)
     commits = os.listdir(os.path.join(work, "checkpoint", "commits"))
     assert len([c for c in commits if c.isdigit()]) >= 3
+
+
+def test_csv_keeps_line_breaks_in_text(spark):
+    texts = ["two\nlines", "carriage\r\nreturn", "\n", 'quoted "word"\nand, comma', "plain", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(2)
+    back = read_csv(spark, write_csv(df, _fresh(spark, "csv-lines")), schema=df.schema, line_breaks=True)
+    assert dict(map(tuple, back.collect())) == dict(enumerate(texts))
+
+
+def test_knn_predictions_are_kept_in_id_order(spark, small_dir):
+    path = _fresh(spark, "predictions")
+    train, test = (spark.read.parquet(f"{small_dir}/collision_{side}.parquet") for side in ("train", "test"))
+    summary = collision.knn_holdout_tables(spark, train, test, predictions_path=path).first()
+    files = sorted(glob.glob(os.path.join(path, "part-*.parquet")))
+    ids = [i for file in files for i in pq.read_table(file)["id"].to_pylist()]
+    assert ids == sorted(ids) and len(ids) == summary.test_rows > 0
+
+
+def test_lab_holdout_writes_one_file_per_file_and_a_quarantine_table(spark, small_dir):
+    work = _fresh(spark, "lab")
+    wine.gnb_holdout(spark, small_dir, work)
+    lines = spark.read.parquet(f"{small_dir}/wine_lines.parquet")
+    folders = [f for f in os.listdir(f"{work}/files") if f.startswith("file=")]
+    assert len(folders) == lines.select("file").distinct().count()
+    assert all(len(glob.glob(os.path.join(glob.escape(f"{work}/files/{f}"), "part-*"))) == 1 for f in folders)
+    rejected = spark.read.parquet(f"{work}/quarantine")
+    assert sorted(rejected.collect()) == sorted(wine.quarantine(spark, small_dir).collect()) and rejected.count() > 0
+
+
+def test_selection_equals_separate_fits(spark, small_dir):
+    train = wine.tag_colour(spark, small_dir).dropna().select("alcohol", "ph", "density", "quality")
+    found = select_features(train, train, ["ph", "density", "alcohol"], "quality").collect()
+    chosen = []
+    for row in found:
+        right = {}
+        for f in [f for f in ("ph", "density", "alcohol") if f not in chosen]:
+            right[f] = fit_gaussian(train, [*chosen, f], "quality").predict(train).where("prediction = quality").count()
+        best = max(right, key=right.get)
+        assert (row.feature, row.correct) == (best, right[best])
+        chosen.append(best)
+    assert len(chosen) == 3
