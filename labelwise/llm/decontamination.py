@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelwise.llm.storage import free_name
 from labelwise.llm.words import Words, find_words, slices, span_hashes, text_bytes
 from labelwise.session import materialise
 from labelwise.sources.tables import read_table
@@ -161,8 +162,9 @@ def _leaks_of(texts: DataFrame, block: DataFrame, min_score: float, key: str, it
 
 def without_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents in which no benchmark item was found, with all their columns."""
-    leaked = materialise(find_leaks(docs, items, key=key, text=text, **options).select(F.col(key).alias("_leaked")).distinct())
-    return docs.join(leaked, F.col(key).eqNullSafe(F.col("_leaked")), "left_anti")
+    name = free_name(docs, "_leaked")
+    leaked = materialise(find_leaks(docs, items, key=key, text=text, **options).select(F.col(key).alias(name)).distinct())
+    return docs.join(leaked, F.col(key).eqNullSafe(F.col(name)), "left_anti")
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

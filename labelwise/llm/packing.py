@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -47,6 +48,21 @@ def load_encoding(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
+#: Runs of white space that the splitting pattern cannot take in one go, by Unicode's list of such characters.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{20000,}")
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text.  Very long white space, all but its last character, is a piece of its own, as the pattern has it."""
+    ids, at = [], 0
+    for run in _LONG_SPACE.finditer(text) if len(text) >= 20000 else ():
+        end = run.end() - (run.end() < len(text))  # the last character goes with the word after it
+        ids += encoding.encode(text[at : run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, key: str, text: str, capacity: int, with_ids: bool) -> DataFrame:
     """Pieces of at most ``capacity`` tokens; only the first piece of a document may be shorter than a full one.
 
@@ -60,7 +76,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, key: str, text: str, capacity
                 part = batch.slice(at, 500)
                 rows, numbers, starts, lengths, sums, ids = [], [], [], [], [], []
                 for row, body in enumerate(part.column(1).to_pylist()):
-                    tokens = np.array([*encoding.encode(body or "", allowed_special="all"), END], dtype="<u4")
+                    tokens = np.array([*token_ids(encoding, body or ""), END], dtype="<u4")
                     edges = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)]
                     for number, (start, stop) in enumerate(zip(edges, edges[1:])):
                         piece = tokens[start:stop].tobytes()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from labelwise.llm.arrays import covered, repeats, sums
 from labelwise.llm.labelled import bounded_sample, key_fold, one_label_each
-from labelwise.llm.words import Words, mix, span_hashes, word_batches
+from labelwise.llm.words import Words, find_words, mix, span_hashes, text_bytes, word_batches
 from labelwise.sources.tables import read_table
 
 #: Most documents of each label that the fit sees.
@@ -183,8 +183,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str, text: str, label:
     chosen = bounded_sample(one_label_each(labels, key, label), key, label, sample)
     known = docs.join(chosen, key).select(F.col(label).cast("int").alias("_good"), F.col(text).alias("_text"))
     rows = known.mapInArrow(_sampled_measures, "_good int, measures binary, n_bytes binary").collect()
-    if not rows:
-        raise ValueError("no labelled documents to learn from")
+    if not rows:  # nothing to learn from: every text scores 0.5
+        width = line_measures(find_words(*text_bytes(pa.array([], pa.string()))))[0].shape[1]
+        return LineChain(np.zeros(width), np.zeros((2, 2)), (0.0, 0.0))
     n_bytes = [np.frombuffer(r["n_bytes"], dtype=np.float64) for r in rows]
     first = np.concatenate([[0], np.cumsum([len(n) for n in n_bytes])])
     measures = np.frombuffer(b"".join(r["measures"] for r in rows), dtype=np.float32)

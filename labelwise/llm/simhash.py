@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from labelwise.llm.components import connected_components
+from labelwise.llm.storage import free_name
 from labelwise.session import materialise
 from labelwise.sources.tables import read_table
 
@@ -159,9 +160,10 @@ def near_duplicates(
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents whose key is the smallest of their group, with all their columns; repeated rows once."""
     found = near_duplicates(docs, key, text)
-    firsts = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_kept")).distinct()
-    kept = docs.join(firsts, F.col(key).eqNullSafe(F.col("_kept")), "left_semi")
-    return kept.withColumn("_body", F.xxhash64(text)).dropDuplicates([key, "_body"]).drop("_body")
+    first, body = free_name(docs, "_kept"), free_name(docs, "_body")
+    firsts = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias(first)).distinct()
+    kept = docs.join(firsts, F.col(key).eqNullSafe(F.col(first)), "left_semi")
+    return kept.withColumn(body, F.xxhash64(text)).dropDuplicates([key, body]).drop(body)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

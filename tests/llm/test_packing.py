@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from labelwise.llm.packing import CAPACITY, END, default_ranks_file, exact_complement, pack, plan_patterns, training_sequences
 
-TEXTS = ["", None, "Hello  world\n\n it's 123", "<|endoftext|> spelled out", "żółć 漢字 🙂 x", "word " * 3000, "a" * 5000, "Hello  world\n\n it's 123"]
+TEXTS = ["", None, "Hello  world\n\n it's 123", "<|endoftext|> spelled out", "żółć 漢字 🙂 x", "word " * 3000, "a" * 5000, "x" + " " * 1_000_000 + "y", "\n" * 30_000, " \n" * 20_000 + "\u3000z", "Hello  world\n\n it's 123"]
 
 
 def test_round_trip(spark, small_dir):
@@ -52,3 +52,7 @@ def test_plan_uses_every_length_once():
     used = {n: sum(pattern.count(n) * times for pattern, times in plan) for n in lengths}
     assert used == lengths and all(sum(pattern) <= 10 for pattern, _ in plan)
     assert plan_patterns({}, 10) == []
+
+
+def test_empty_table(spark):
+    assert pack(spark.createDataFrame([], "doc_id long, text string"), default_ranks_file()).count() == 0
