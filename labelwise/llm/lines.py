@@ -25,8 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwise.llm.components import connected_components
-from labelwise.llm.storage import stored
-from labelwise.session import materialise
+from labelwise.llm.storage import free_name, free_shuffles, stored
 from labelwise.sources.tables import read_table
 
 SHINGLE, SIGNATURE, MIN_SIMILARITY = 12, 4, 0.8
@@ -85,22 +84,25 @@ def line_components(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     leads = banded.groupBy("band").agg(
         F.max_by("h", "copies").alias("lead"), F.min("h").alias("other"), F.count("*").alias("members")
     )
-    met = materialise(banded.drop("copies").join(leads.where("members > 1").drop("members"), "band"))
+    met = stored(banded.drop("copies").join(leads.where("members > 1").drop("members"), "band"), "bands")
+    free_shuffles(distinct.sparkSession)
 
     wanted = stored(met.select("h").distinct(), "lines")  # from files Spark knows its size: few hashes spare moving all texts
     texts = lines.select("h", "line").join(wanted, "h", "left_semi").dropDuplicates(["h"])
     short_hashes = F.transform(shingle_hashes(F.col("line")), lambda s: F.shiftright(s, 32).cast("int"))
-    sets = materialise(texts.select("h", F.array_distinct(short_hashes).alias("shingles")))
+    sets = stored(texts.select("h", F.array_distinct(short_hashes).alias("shingles")), "shingles")
+    free_shuffles(distinct.sparkSession)
     led = met.select(F.explode(F.array("lead", "other")).alias("a"), F.col("h").alias("b")).where("a != b").distinct()
     left, right = (sets.select(F.col("h").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-    links = materialise(led.join(left, "a").join(right, "b").where(_similar("set_a", "set_b")).select("a", "b"))
+    links = stored(led.join(left, "a").join(right, "b").where(_similar("set_a", "set_b")).select("a", "b"), "links")
+    free_shuffles(distinct.sparkSession)
 
     groups = connected_components(links)
     placed = met.join(groups, met["h"] == groups["node"], "left").select(
         "band", "h", F.coalesce("component", "h").alias("part")
     )
     split = placed.groupBy("band").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).where("_low < _high")
-    apart = materialise(placed.join(split, "band", "left_semi").join(sets, "h").select("*", *_marks("shingles")))
+    apart = stored(placed.join(split, "band", "left_semi").join(sets, "h").select("*", *_marks("shingles")), "apart")
     marks = [c for c in apart.columns if c.startswith("marks_")]
     other = apart.select(
         F.col("band").alias("_band"), F.col("part").alias("_part"), F.col("shingles").alias("_set"),
@@ -115,8 +117,8 @@ def line_components(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     return nodes.join(joined, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
 
 
-def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every line removed that is, nearly or exactly, an earlier one; adds or replaces ``lines_removed``."""
+def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", removed_name: str = "lines_removed") -> DataFrame:
+    """``docs`` with every line removed that is, nearly or exactly, an earlier one; adds or replaces ``removed_name``, their number."""
     body = F.xxhash64(F.col(key), F.col(text))
     lines = _numbered_lines(docs.select(F.col(key).alias("_id"), body.alias("_doc"), F.col(text).alias("_text")))
     filled = lines.where("h is not null")
@@ -126,6 +128,7 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         .groupBy("h").agg(F.min("place").alias("place"), F.any_value("signature").alias("signature"), F.count("*").alias("copies")),
         "lines",
     )
+    free_shuffles(docs.sparkSession)
     groups = line_components(distinct, filled)
     member = distinct.join(groups, distinct["h"] == groups["node"], "left").select(
         "h", "place", F.coalesce("component", "h").alias("_group")
@@ -139,13 +142,13 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         .groupBy("_doc").agg(F.sort_array(F.collect_set(F.struct("no", keep))).alias("_flags"))
         .where(F.exists("_flags", lambda flag: ~flag["keep"]))
     )
-    joined = docs.withColumn("_lines_of", body).join(flags.withColumnRenamed("_doc", "_lines_of"), "_lines_of", "left")
-    left = F.filter(F.split(F.col(text), "\n"), lambda _, i: F.get(F.col("_flags.keep"), i))
-    removed = F.coalesce(F.size(F.filter("_flags", lambda flag: ~flag["keep"])), F.lit(0))
-    kept = [c for c in docs.columns if c != "lines_removed"]
-    rest = F.when(F.col("_flags").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
-    others = [F.col(f"`{c}`") if c != text else rest.alias(text) for c in kept]
-    return joined.select(*others, removed.alias("lines_removed"))
+    place, marks = free_name(docs, "_lines_of"), free_name(docs, "_flags")
+    joined = docs.withColumn(place, body).join(flags.select(F.col("_doc").alias(place), F.col("_flags").alias(marks)), place, "left")
+    left = F.filter(F.split(F.col(text), "\n"), lambda _, i: F.get(F.col(f"{marks}.keep"), i))
+    removed = F.coalesce(F.size(F.filter(marks, lambda flag: ~flag["keep"])), F.lit(0))
+    rest = F.when(F.col(marks).isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))
+    others = [F.col(f"`{c}`") if c != text else rest.alias(text) for c in docs.columns if c != removed_name]
+    return joined.select(*others, removed.alias(removed_name))
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
