@@ -16,6 +16,7 @@ from labelwise.llm.lines import dedup_lines
 from labelwise.llm.packing import default_ranks_file, pack
 from labelwise.llm.quality_classifier import FOLDS, HELD_OUT, fit_quality, score_quality
 from labelwise.llm.simhash import keep_one_of_each
+from labelwise.llm.storage import free_name
 from labelwise.session import run_folder
 from labelwise.sources.tables import read_table
 
@@ -24,12 +25,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Documents that the line classifier finds more likely good than bad."""
     labels = read_table(spark, sf_dir, "labels").where(key_fold("doc_id", FOLDS) != HELD_OUT)
     chain = fit_quality(docs, labels, "doc_id", "text", "quality")
-    return score_quality(docs, chain, name="_quality").where("_quality >= 0.5").drop("_quality")
+    score = free_name(docs, "_quality")
+    return score_quality(docs, chain, name=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, each near-duplicate line only in the first place it occurs; ``n_chars`` follows the text."""
-    return dedup_lines(docs).drop("lines_removed").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    left = dedup_lines(docs, removed_name=free_name(docs, "_removed"))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
