@@ -19,7 +19,9 @@ of its copies.  Nodes that stay apart from their lead are then compared with all
 its other partners.  Any two nodes that share a band share its lead, so no link
 between components is lost, while a large family of copies takes few comparisons.
 Texts travel to their lead, once or, for those apart, to each of its tasks; a task
-holds about ``PARTNERS`` texts, and only links leave it.
+holds about ``PARTNERS`` texts, and only links leave it.  Only texts that share a
+band travel, and they are fetched once, by a sorted join whatever their number, so
+that small runs show how large ones behave.
 
 Words are runs of anything but ASCII white space with A-Z lower-cased.  A text
 with fewer words than a shingle is one shingle; null, empty and blank texts have
@@ -38,7 +40,7 @@ from pyspark.sql import functions as F
 
 from labelwise.llm.arrays import repeats, sums
 from labelwise.llm.components import connected_components
-from labelwise.llm.storage import stored
+from labelwise.llm.storage import free_shuffles, stored
 from labelwise.llm.words import Words, find_words, mix, slices, span_hashes, text_bytes
 from labelwise.sources.tables import read_table
 
@@ -150,8 +152,7 @@ def _links(places: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     Each document with ``searches`` is compared with all without; one link is
     enough for each ``part``, the component known so far.
     """
-    places = stored(places, "places")  # from files Spark knows its size: few places spare moving all texts
-    gathered = docs.join(places, "_id").select("lead", "task", "searches", "_id", "part", "_text")
+    gathered = docs.hint("merge").join(stored(places, "places"), "_id").select("lead", "task", "searches", "_id", "part", "_text")
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here, held = None, HeldSets()
@@ -217,7 +218,9 @@ def similar_documents(
     origin = F.max(F.struct("weight", "node"))["node"].alias("lead")
     leads = met.join(met.groupBy("node").agg(F.sum("count").alias("weight")), "node").groupBy("band").agg(origin)
     pairs = stored(met.join(leads, "band").where("node != lead").select("lead", F.col("node").alias("member")).distinct(), "pairs")
-    groups = connected_components(node_links(pairs, docs, words, percent))
+    texts = stored(docs.hint("merge").join(met.select(F.col("node").alias("_id")).distinct(), "_id", "left_semi"), "texts")
+    free_shuffles(docs.sparkSession)
+    groups = connected_components(node_links(pairs, texts, words, percent))
     known = nodes.join(groups, "node", "left").select(
         F.col("set_a").alias("_a"), F.col("set_b").alias("_b"), F.coalesce("component", "node").alias("component_id")
     )
