@@ -1,17 +1,22 @@
 """Training documents that contain benchmark items, copied, edited or paraphrased.
 
-Every three-word run of an item is a seed, so a copy is met wherever three
-neighbouring words of it are left unchanged.  Where a document shares a seed with
-an item, Smith-Waterman alignment of the item's words with the passage around
-the seed gives a score from 0 to 1: the share of the item found again, less its
-edits.  Everyday phrases cause few alignments: a passage that holds too few of
-the item's words to reach the least score is left out before.
-
-Documents are read once, where they lie, and never shuffled.  Items are the small side:
-they are handled in blocks of ``BLOCK_ITEMS``, so a benchmark of any size needs
-bounded memory.  Words are compared without case or ASCII punctuation.  Null and
-empty texts and items match nothing; items with fewer than three words must
-occur whole.  Repeated documents are judged one by one.
+Rare word runs of the items are the seeds: at every word of an item starts a run of
+three words or, if more than ``RARE_ITEMS`` items hold that one, of 6, 12, ... words.
+A copy is so met wherever three neighbouring words of it are left unchanged,
+and one word of a document starts few hits, however many items there are.  Where
+a document shares a seed with an item, Smith-Waterman alignment of the item's
+words with the passage around the seed gives a score from 0 to 1: the share of
+the item found again, less its edits.  Passages that hold too few of the item's
+words to reach the least score are left out before.
+
+The least score rises for short items, so that at least ``LEAST_WORDS`` words
+speak for a copy: items with no more words than that must occur whole, and items
+with fewer than three words match only texts that consist of them.
+
+Documents are never shuffled; they are read once for every ``BLOCK_ITEMS`` items, so a
+benchmark of any size needs bounded memory in a task.  Words are compared without
+case or ASCII punctuation.  Null and empty texts and items match nothing; equal
+items are all reported.  Repeated documents are judged one by one.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +38,8 @@ from labelwise.session import materialise
 from labelwise.sources.tables import read_table
 
 SEED_WORDS = 3
-MIN_SCORE = 0.5
+RARE_ITEMS = 8  # a run that more items hold is no seed; a longer one from the same word is
+MIN_SCORE, LEAST_WORDS = 0.5, 7
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 BLOCK_ITEMS = 20_000
 
@@ -47,33 +54,58 @@ def plain_words(texts: pa.Array) -> Words:
 
 
 class Items:
-    """Benchmark items as word hashes, with all their short runs."""
+    """Distinct benchmark items as word hashes, with the ids of each and all their seeds."""
 
-    def __init__(self, ids: list, texts: list[str | None]) -> None:
+    def __init__(self, ids: list, texts: list[str | None], rare: int = RARE_ITEMS) -> None:
         words = plain_words(pa.array(texts, pa.string()))
         hashes = words.hashes()
-        filled = [i for i in range(len(ids)) if words.first[i + 1] > words.first[i]]
-        self.ids = [ids[i] for i in filled]
-        self.words = [hashes[words.first[i] : words.first[i + 1]] for i in filled]
-        runs = [(run, i, at) for i, w in enumerate(self.words) for at, run in enumerate(self.runs(w))]
-        runs.sort()
-        self.run, self.item, self.at = (np.array(x, dtype=t) for x, t in zip(zip(*runs), (np.uint64, np.int64, np.int64))) if runs else (np.empty(0, dtype=np.uint64),) * 3
-
-    @staticmethod
-    def runs(words: np.ndarray) -> np.ndarray:
-        size = min(SEED_WORDS, len(words))
-        starts = np.arange(len(words) - size + 1)
-        return span_hashes(words, starts, starts + size)
-
-
-def _hits(words: Words, hashes: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word positions in a batch whose run is one of the sorted ``runs``, and the run's first index there."""
+        same: dict[bytes, list] = defaultdict(list)
+        for i, own in enumerate(np.split(hashes, words.first[1:-1])):
+            if len(own):
+                same[own.tobytes()].append(ids[i])
+        self.ids = list(same.values())
+        self.words = [np.frombuffer(own, dtype=np.uint64) for own in same]
+        run, item, at = self._seeds(rare)
+        order = np.argsort(run, kind="stable")
+        self.run, self.item, self.at = run[order], item[order], at[order]
+        self.sizes: list[int] = np.unique(self._size[order]).tolist()
+
+    def _seeds(self, rare: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, item and position of every seed."""
+        lengths = np.array([len(w) for w in self.words], dtype=np.int64)
+        hashes = np.concatenate([*self.words, np.empty(0, dtype=np.uint64)])
+        first = np.cumsum(lengths) - lengths
+        whole = lengths <= LEAST_WORDS
+        chosen = [(np.flatnonzero(whole), first[whole], lengths[whole])]
+        item = np.repeat(np.arange(len(lengths)), lengths)
+        start = np.flatnonzero(~whole[item])
+        seeded, size = whole.copy(), SEED_WORDS
+        while len(start):
+            start = start[start + size <= (first + lengths)[item[start]]]
+            _, back, holders = np.unique(span_hashes(hashes, start, start + size), return_inverse=True, return_counts=True)
+            few = holders[back] <= rare
+            chosen.append((item[start[few]], start[few], np.full(few.sum(), size)))
+            seeded[item[start[few]]] = True
+            start, size = start[~few], 2 * size
+        rest = np.flatnonzero(~seeded)  # every run is frequent, but no other item is equal
+        chosen.append((rest, first[rest], lengths[rest]))
+        of, begin, self._size = (np.concatenate(x) for x in zip(*chosen))
+        return span_hashes(hashes, begin, begin + self._size), of, begin - first[of]
+
+
+def least_score(words: int, min_score: float) -> float:
+    """The score that a copy of an item with so many words must reach."""
+    return max(min_score, min(1.0, LEAST_WORDS / words))
+
+
+def _hits(words: Words, hashes: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Word positions in a batch where a seed starts, and the seed's first index in the sorted ``items.run``."""
     positions, found = [], []
-    for size in range(1, SEED_WORDS + 1):  # items shorter than a seed have shorter runs
+    for size in items.sizes:
         at = words.ngram_starts(size)
         own = span_hashes(hashes, at, at + size)
-        place = np.minimum(np.searchsorted(runs, own), len(runs) - 1)
-        same = runs[place] == own
+        place = np.minimum(np.searchsorted(items.run, own), len(items.run) - 1)
+        same = items.run[place] == own
         positions.append(at[same]), found.append(place[same])
     return np.concatenate(positions), np.concatenate(found)
 
@@ -90,9 +122,9 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
-def _aligned(words: Words, hashes: np.ndarray, items: Items, min_score: float) -> Iterator[tuple[int, int, float, int, int]]:
-    """Text, item, score and passage (first and last word) of every item found in a batch."""
-    position, place = _hits(words, hashes, items.run)
+def _aligned(words: Words, hashes: np.ndarray, items: Items, min_score: float) -> Iterator[tuple[int, Any, float, int, int]]:
+    """Text, item id, score and passage (first and last word) of every item found in a batch."""
+    position, place = _hits(words, hashes, items)
     last = np.searchsorted(items.run, items.run[place], side="right")
     count = last - place
     hit = np.repeat(np.arange(len(place)), count)
@@ -103,6 +135,9 @@ def _aligned(words: Words, hashes: np.ndarray, items: Items, min_score: float) -
         begins[t, i].add(start)
     for (t, i), starts in begins.items():
         item, low, high = items.words[i], int(words.first[t]), int(words.first[t + 1])
+        least = least_score(len(item), min_score)
+        if len(item) < SEED_WORDS and high - low != len(item):
+            continue
         slack = len(item) // 4 + 2
         passages: list[list[int]] = []
         for start in sorted(starts):
@@ -112,10 +147,11 @@ def _aligned(words: Words, hashes: np.ndarray, items: Items, min_score: float) -
         best = (0.0, 0, 0)
         for earliest, latest in passages:
             a, b = max(low, earliest - slack), min(high, latest + len(item) + 2 * slack)
-            if np.isin(item, hashes[a:b]).sum() >= min_score * len(item):  # no score exceeds the share of words found
+            if np.isin(item, hashes[a:b]).sum() >= least * len(item):  # no score exceeds the share of words found
                 best = max(best, (alignment(item, hashes[a:b]), a - low, b - low))
-        if best[0] >= min_score:
-            yield t, i, *best
+        if best[0] >= least:
+            for key in items.ids[i]:
+                yield t, key, *best
 
 
 def find_leaks(
@@ -150,13 +186,13 @@ def _leaks_of(texts: DataFrame, block: DataFrame, min_score: float, key: str, it
                 yield pa.record_batch(
                     [
                         part.column(0).take(pa.array(t, pa.int64())),
-                        pa.array([items.ids[x] for x in i], item_arrow),
+                        pa.array(i, item_arrow),
                         pa.array(score, pa.float64()), pa.array(a, pa.int32()), pa.array(b, pa.int32()),
                     ],
                     names=[key, item_key, "score", "first_word", "end_word"],
                 )
 
-    item_arrow = pa.array(items.ids).type
+    item_arrow = pa.array([r["_item"] for r in rows]).type
     return texts.mapInArrow(aligned, schema)
 
 
