@@ -1,12 +1,12 @@
 """Quality rules whose cut-offs provably reject few good documents.
 
 A rule rejects a document when a measure of its text exceeds a cut-off.  Labelled
-documents choose the cut-offs, separately for each stratum (say, language).  For
-one stratum and rule, cut-offs are tested from the loosest to the strictest:
-the hypothesis "this cut-off rejects more than ``max_false_rejection`` of good
-documents" must be refused by an exact binomial test before the next one is
-tried.  The error level is divided by the number of strata and rules, so with
-probability ``1 - error`` no stratum has any cut-off above its limit.  Among the
+documents choose the cut-offs, separately for each stratum (say, language).  In
+one stratum, rule after rule is added, its cut-offs from the loosest to the strictest:
+the hypothesis "this cut-off and those of the rules before it together reject more than
+``max_false_rejection`` of good documents" must be refused by an exact binomial
+test before the next one is tried.  The error level is divided by the number of strata and rules, so with
+probability ``1 - error`` no stratum loses more good documents than its limit to all rules together.  Among the
 proven cut-offs the one with the best balance of rejected bad and kept good
 documents is used; a stratum with too few labels gets no cut-off and keeps all.
 
@@ -111,46 +111,63 @@ def binomial_tail(errors: int, trials: int, rate: float) -> float:
     return math.exp(log_term) * total
 
 
-def choose_cutoff(good: np.ndarray, bad: np.ndarray, max_false_rejection: float, level: float) -> float | None:
+def choose_cutoff(
+    good: np.ndarray, bad: np.ndarray, max_false_rejection: float, level: float, lost: int = 0
+) -> float | None:
     """The cut-off for one rule from counts of good and bad documents per step of its measure.
 
     ``good[i]`` counts good documents whose measure lies above ``(i - 1) / STEPS``
-    and at most at ``i / STEPS``.  Returns None when no cut-off is proven.
+    and at most at ``i / STEPS``; ``lost`` more good documents are rejected by
+    other rules.  Returns None when no cut-off is proven.
     """
-    trials, best, chosen = int(good.sum()), 0, None
+    trials, best, chosen = int(good.sum()) + lost, 0, None
     for step in range(STEPS - 1, -1, -1):
         false, true = int(good[step + 1 :].sum()), int(bad[step + 1 :].sum())
-        if trials == 0 or binomial_tail(false, trials, max_false_rejection) > level:
+        if trials == 0 or binomial_tail(lost + false, trials, max_false_rejection) > level:
             break
         if true - 10 * false > best:  # a lost good document weighs as much as ten kept bad ones
             best, chosen = true - 10 * false, step / STEPS
     return chosen
 
 
+def choose_cutoffs(
+    steps: np.ndarray, good: np.ndarray, count: np.ndarray, max_false_rejection: float, level: float
+) -> list[float | None]:
+    """One cut-off per rule from counted documents: the step of each rule's measure (by column) and whether they are good."""
+    kept, lost, chosen = np.ones(len(steps), dtype=bool), 0, []
+    for step in steps.T:
+        sides = (np.bincount(step[kept & side], weights=count[kept & side], minlength=STEPS + 1) for side in (good, ~good))
+        cutoff = choose_cutoff(*sides, max_false_rejection, level, lost)
+        chosen.append(cutoff)
+        if cutoff is not None:
+            kept &= step <= round(cutoff * STEPS)
+            lost = int(count[good & ~kept].sum())
+    return chosen
+
+
 def fit_cutoffs(counted: DataFrame, labels: DataFrame, key: str, label: str, max_false_rejection: float, error: float) -> DataFrame:
-    """Cut-offs per stratum and rule, from all labelled documents."""
+    """Cut-offs per stratum, one column per rule, from all labelled documents.
+
+    A stratum's documents arrive counted by their steps, so their number is bounded by the steps' combinations.
+    """
     names = list(measures())
-    steps = F.explode(
-        F.array(*[F.struct(F.lit(n).alias("rule"), F.ceil(m * STEPS).cast("int").alias("step")) for n, m in measures().items()])
-    )
     known = one_label_each(labels, key, label).select(F.col(key).alias("_id"), F.col(label).alias("_good"))
     histogram = materialise(
-        counted.join(known, "_id").select("_stratum", "_good", steps.alias("s"))
-        .groupBy("_stratum", F.col("s.rule").alias("rule"), F.col("s.step").alias("step"), "_good")
+        counted.join(known, "_id")
+        .groupBy("_stratum", (F.col("_good") == 1).alias("_good"), *[F.ceil(m * STEPS).cast("int").alias(n) for n, m in measures().items()])
         .count()
     )
     strata = histogram.select("_stratum").distinct().count()
     level = error / max(1, strata * len(names))
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
-        good, bad = np.zeros(STEPS + 1, dtype=np.int64), np.zeros(STEPS + 1, dtype=np.int64)
-        for step, is_good, count in zip(group["step"], group["_good"], group["count"]):
-            (good if is_good == 1 else bad)[step] += count
-        cutoff = choose_cutoff(good, bad, max_false_rejection, level)
-        return pd.DataFrame({"_stratum": [group["_stratum"].iloc[0]], "rule": [group["rule"].iloc[0]], "cutoff": [cutoff]}).astype({"cutoff": "float64"})
-
-    chosen = histogram.groupBy("_stratum", "rule").applyInPandas(choose, "_stratum string, rule string, cutoff double")
-    return chosen.groupBy("_stratum").pivot("rule", names).agg(F.first("cutoff"))
+        chosen = choose_cutoffs(
+            group[names].to_numpy(), group["_good"].to_numpy(dtype=bool), group["count"].to_numpy(), max_false_rejection, level
+        )
+        cutoffs = pd.DataFrame([chosen], columns=names, dtype="float64")
+        return cutoffs.assign(_stratum=group["_stratum"].iloc[0])
+
+    return histogram.groupBy("_stratum").applyInPandas(choose, ", ".join(f"{n} double" for n in names) + ", _stratum string")
 
 
 def apply_rules(

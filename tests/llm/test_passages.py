@@ -40,3 +40,12 @@ def test_empty_table_and_null_keys(spark):
     docs = spark.createDataFrame([(None, "a " * 80), (1, "a " * 80)], "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in passages.remove_repeated_passages(docs).collect()} == {None: 0, 1: 0}
     assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("bucket_rows", [passages.BUCKET_ROWS, 1])
+def test_different_texts_under_one_key(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(passages, "BUCKET_ROWS", bucket_rows)
+    some = lambda mark, n: " ".join(f"{mark}{i}" for i in range(n))
+    rows = [(1, some("a", 90)), (2, some("b", 200) + " " + some("a", 90)), (2, "short text"), (2, some("a", 90)), (2, some("c", 300)), (2, None)]
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.n_words, r.n_removed) for r in found) == [(0, 0), (2, 0), (90, 0), (90, 90), (290, 90), (300, 0)]

@@ -9,7 +9,7 @@ from math import comb
 import numpy as np
 import pytest
 
-from labelwise.llm.quality_rules import STEPS, apply_rules, binomial_tail, choose_cutoff
+from labelwise.llm.quality_rules import STEPS, apply_rules, binomial_tail, choose_cutoff, choose_cutoffs
 
 TEXTS = [None, "", " \n ", "a b c", "one two three four five six seven eight nine ten é#$", "x y z u v " * 6, "# a\nline here\nline here\n\nline here", "w" * 50_000 + " |"]
 
@@ -46,3 +46,16 @@ def test_cutoff_stops_before_too_many_good_documents_go():
     good[5], good[40], bad[60] = 1000, 100, 300
     assert 0.40 <= choose_cutoff(good, bad, 0.02, 0.01) < 0.60
     assert choose_cutoff(good // 100, bad, 0.02, 0.01) is None  # ten good documents prove nothing
+
+
+def test_rules_share_one_limit():
+    steps = np.array([[0, 0, 0], [50, 0, 0], [0, 50, 0], [0, 0, 50], [90, 0, 0], [0, 90, 0], [0, 0, 90], [50, 0, 0], [0, 50, 0], [0, 0, 50]])
+    good = np.arange(10) < 7
+    count = np.array([9700, 80, 80, 80, 0, 0, 0, 5000, 5000, 5000])
+    cutoffs = choose_cutoffs(steps, good, count, 0.02, 0.01)
+    rejected = np.zeros(10, dtype=bool)
+    for step, cutoff in zip(steps.T, cutoffs):
+        if cutoff is not None:
+            rejected |= step > cutoff * STEPS
+    lost = int(count[good & rejected].sum())
+    assert lost == 160 and cutoffs[2] is None  # the third rule would bring the loss to 2.4%
