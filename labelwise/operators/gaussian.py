@@ -119,11 +119,9 @@ class GaussianModel:
     def _label_lit(self, value) -> Column:
         return F.lit(value).cast(self.label_type)
 
-    def class_score(self, key, cls: GaussianClass) -> Column:
-        """Log score of the current row for one class of one model."""
-        skipped = self.skipped(key)
-        floor = self.variance_floor(key)
-        total = F.lit(math.log(cls.n))
+    def terms(self, key, cls: GaussianClass) -> list[tuple[str, float, float, float]]:
+        """Per feature that counts: name, constant, mean and twice the variance of its log density in a class."""
+        skipped, floor, out = self.skipped(key), self.variance_floor(key), []
         for j, f in enumerate(self.features):
             if j in skipped:
                 continue
@@ -132,8 +130,15 @@ class GaussianModel:
                 variance, log_s = s * s, math.log(s)
             else:
                 variance, log_s = floor, 0.5 * math.log(floor)
-            diff = F.col(f).cast("double") - F.lit(float(cls.means[j]))
-            total = total + (F.lit(-log_s - HALF_LOG_2PI) - diff * diff / F.lit(2.0 * variance))
+            out.append((f, -log_s - HALF_LOG_2PI, float(cls.means[j]), 2.0 * variance))
+        return out
+
+    def class_score(self, key, cls: GaussianClass) -> Column:
+        """Log score of the current row for one class of one model."""
+        total = F.lit(math.log(cls.n))
+        for f, constant, mean, spread in self.terms(key, cls):
+            diff = F.col(f).cast("double") - F.lit(mean)
+            total = total + (F.lit(constant) - diff * diff / F.lit(spread))
         return total
 
     def _per_model(self, build) -> Column:

@@ -11,16 +11,17 @@ Blocked plan:
   blocks, giving ``bt * bq`` block pairs;
 * every training row is replicated to the ``bq`` pairs of its block and every
   query row to the ``bt`` pairs of its block, and both sides are shuffled once
-  on the pair number into exactly one partition per pair;
+  on the pair number; partitions hold equally many pairs, and their number
+  depends on the cluster's cores, not on the tables;
 * a cogrouped Arrow/NumPy kernel computes the distances of one pair in
   bounded chunks and keeps, per query, the k nearest training rows;
 * when there is more than one training block, the per-block lists (at most
   ``bt * k`` rows per query) are merged with a ranking window.
 
 Block sizes bound task memory, hashing on unique ids keeps blocks even, and
-there are at least as many pairs as cores.  Pair keys are chosen so that
-hash partitioning sends each pair to its own partition, so tasks are equally
-loaded and no key or block can hold a third of the work.  Distances are summed left to right over the features in
+there are at least as many pairs as cores.  Pairs are dealt to partitions by
+number, so tasks are equally loaded and no key or block can hold a third of
+the work.  Distances are summed left to right over the features in
 double precision and ties are broken by the smaller training id, so results
 do not depend on partitioning.
 """
@@ -185,33 +186,8 @@ def _block_kernel(k: int, dims: int, chunk_cells: int):
     return run
 
 
-MAX_PLACED_PAIRS = 4096
-_PLACED: dict[int, list[int] | None] = {}
-
-
-def placed_keys(spark, count: int) -> list[int] | None:
-    """Keys 0..count-1 remapped so that hash-partitioning them into ``count`` partitions puts one in each.
-
-    Partition of a key = pmod(hash(key), count), the rule of Spark's hash
-    partitioning; a small query over ``range`` finds, for every partition,
-    the smallest key that lands there.  With few block pairs this keeps
-    every task equally loaded; None when some partition has no key in range.
-    The answer depends only on ``count`` and is kept for later calls.
-    """
-    if count > MAX_PLACED_PAIRS:
-        return None
-    if count in _PLACED:
-        return _PLACED[count]
-    found = (
-        spark.range(0, count * 64)
-        .select("id", F.pmod(F.hash("id"), F.lit(count)).alias("part"))
-        .groupBy("part")
-        .agg(F.min("id").alias("key"))
-        .collect()
-    )
-    keys = {r["part"]: r["key"] for r in found}
-    _PLACED[count] = [keys[p] for p in range(count)] if len(keys) == count else None
-    return _PLACED[count]
+#: Most shuffle partitions per core; each takes an equal number of block pairs, one after the other.
+PARTITIONS_PER_CORE = 16
 
 
 def knn_join(
@@ -275,17 +251,12 @@ def knn_join(
         "pair", (F.pmod(F.xxhash64("qid"), F.lit(bq)) * F.lit(bt) + F.col("tb")).cast("long")
     ).drop("tb")
 
-    keys = placed_keys(spark, pairs)
-    if keys is not None:
-        placed = F.array(*[F.lit(key).cast("long") for key in keys])
-        tr = tr.withColumn("pair", F.element_at(placed, F.col("pair").cast("int") + 1))
-        qr = qr.withColumn("pair", F.element_at(placed, F.col("pair").cast("int") + 1))
-    tr = tr.repartition(pairs, "pair")
-    qr = qr.repartition(pairs, "pair")
+    parts = min(pairs, PARTITIONS_PER_CORE * par)
+    tr, qr = (df.withColumn("part", (F.col("pair") % parts).cast("int")).repartitionById(parts, "part") for df in (tr, qr))
     kernel = _block_kernel(k, dims, chunk_cells)
     partial = (
-        tr.groupBy("pair")
-        .cogroup(qr.groupBy("pair"))
+        tr.groupBy("part", "pair")
+        .cogroup(qr.groupBy("part", "pair"))
         .applyInPandas(lambda a, b: kernel(a, b), NEIGHBOR_SCHEMA)
     )
     if bt == 1:

@@ -181,16 +181,19 @@ def test_holdout_job_needs_both_inputs_and_unique_ids(spark):
     assert (row.train_rows, row.test_rows, row.correct, row.accuracy) == (2, 1, 1, 1.0)
 
 
-def test_placed_keys_land_one_per_partition(spark):
-    from pyspark.sql import functions as F
-
-    from labelwise.operators.neighbors import placed_keys
-
-    for count in (1, 7, 32):
-        keys = placed_keys(spark, count)
-        df = spark.createDataFrame([(k,) for k in keys], "pair long").repartition(count, "pair")
-        parts = df.select(F.spark_partition_id().alias("p")).collect()
-        assert sorted(r.p for r in parts) == list(range(count))
+def test_more_block_pairs_than_partitions(spark, monkeypatch):
+    from labelwise.operators import neighbors
+
+    monkeypatch.setattr(neighbors, "default_parallelism", lambda _: 1)
+    monkeypatch.setattr(neighbors, "PARTITIONS_PER_CORE", 3)
+    rows = [(i, i % 2, float(i * 7919 % 101), float(i * 31 % 17)) for i in range(120)]
+    table = spark.createDataFrame(rows, "id long, label int, a double, b double")
+    joined = neighbors.knn_join(table, table, 4, ["a", "b"], train_block_rows=20, query_block_rows=25)
+    assert "passthrough(direct_shuffle_partition_id(part" in joined._jdf.queryExecution().toString()
+    found = {(r.query_id, r["rank"]): r.neighbor_id for r in joined.collect()}
+    for key, _, a, b in rows:
+        nearest = sorted((math.hypot(a - c, b - d), other) for other, _, c, d in rows)[:4]
+        assert [found[key, rank] for rank in (1, 2, 3, 4)] == [other for _, other in nearest]
 
 
 def test_standardise_uses_training_statistics(spark):
