@@ -26,7 +26,9 @@ from __future__ import annotations
 
 import math
 import sys
+import time
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import cloudpickle
@@ -110,7 +112,7 @@ def fit_clusters(
     sample = train.where(hash_unit(id_col, seed) < F.lit(share)) if share < 1.0 else train
     sample = materialise(sample.select(id_col, *fcols))
     seeds = sample.orderBy(hash_unit(id_col, seed + 1)).limit(clusters).select(*fcols).collect()
-    centroids = np.array([[float(v) for v in r] for r in seeds], dtype=np.float64)
+    centroids = np.unique(np.array([[float(v) for v in r] for r in seeds], dtype=np.float64), axis=0)  # equal ones would stay empty
     sizes: dict[int, int] = {}
     for _ in range(max(1, rounds)):
         assigned = _with_nearest(sample, centroids, fcols, None, "cluster")
@@ -123,76 +125,75 @@ def fit_clusters(
     return centroids, sizes
 
 
-def approximate_knn(
-    train: DataFrame,
-    queries: DataFrame,
-    k: int,
-    features: Sequence[str],
-    id_col: str = "id",
-    label_col: str = "label",
-    clusters: int | None = None,
-    probes: int | None = None,
-    rounds: int = 2,
-    block_rows: int = 50_000,
-    chunk_cells: int = 1_000_000,
-) -> DataFrame:
-    """(query_id, rank, neighbor_id, distance, label) from the probed clusters only.
+@dataclass
+class ClusteredRows:
+    """Training rows by block, and the clusters that the blocks belong to."""
 
-    ``clusters`` defaults to about sqrt(training rows) and ``probes`` to a
-    third of them (at least 8); on the collision events that returns a k-th
-    distance within 5% of the exact one for over 99% of queries.
-    """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    features = list(features)
-    dims = len(features)
-    fcols = [f"f{j}" for j in range(dims)]
+    placed: DataFrame
+    centroids: np.ndarray
+    parts: dict[int, int]  # blocks of each cluster; a cluster that the sample missed has one
+    features: int
+
+    @property
+    def stride(self) -> int:
+        """Distance between the first block numbers of neighbouring clusters."""
+        return max(self.parts.values(), default=1)
+
+    @property
+    def blocks_per_cluster(self) -> DataFrame:
+        """One row per cluster, at most ``MAX_CLUSTERS`` rows: a bounded broadcast."""
+        rows = [(c, self.parts.get(c, 1)) for c in range(len(self.centroids))]
+        return F.broadcast(self.placed.sparkSession.createDataFrame(rows, "cluster int, parts int"))
+
+
+def _numbered(df: DataFrame, key: str, id_col: str, features: Sequence[str], *more) -> DataFrame:
+    return df.select(
+        F.col(id_col).cast("long").alias(key), *more, *[F.col(c).cast("double").alias(f"f{j}") for j, c in enumerate(features)]
+    )
+
+
+def cluster_rows(
+    train: DataFrame, features: Sequence[str], id_col: str = "id", label_col: str = "label",
+    clusters: int | None = None, rounds: int = 2, block_rows: int = 50_000,
+) -> ClusteredRows:
+    """Group the training rows around ``clusters`` centroids, by default about the square root of their number."""
     n_train = train.count()
     if n_train == 0:
         raise ValueError("no training rows")
     clusters = clusters or max(1, min(MAX_CLUSTERS, int(round(math.sqrt(n_train)))))
-    probes = min(clusters, probes or max(8, clusters // 3))
-
-    tr = train.select(
-        F.col(id_col).cast("long").alias("tid"),
-        F.col(label_col).cast("int").alias("tlabel"),
-        *[F.col(c).cast("double").alias(f) for c, f in zip(features, fcols, strict=True)],
-    )
+    fcols = [f"f{j}" for j in range(len(features))]
+    tr = _numbered(train, "tid", id_col, features, F.col(label_col).cast("int").alias("tlabel"))
     centroids, sizes = fit_clusters(tr, fcols, clusters, rounds, total_rows=n_train)
-    # Sizes come from the sample; a cluster it missed still gets one block.
-    parts = {c: max(1, math.ceil(n / block_rows)) for c, n in sizes.items()}
-    stride = max(parts.values(), default=1)
-    # One row per cluster, at most MAX_CLUSTERS rows: a bounded broadcast.
-    blocks_per_cluster = F.broadcast(
-        train.sparkSession.createDataFrame(
-            [(c, parts.get(c, 1)) for c in range(len(centroids))], "cluster int, parts int"
-        )
-    )
-
-    placed = _with_nearest(tr, centroids, fcols, None, "cluster").join(blocks_per_cluster, "cluster")
-    placed = placed.withColumn(
-        "block", (F.col("cluster") * F.lit(stride) + F.pmod(F.xxhash64("tid"), F.col("parts"))).cast("long")
+    index = ClusteredRows(tr, centroids, {c: max(1, math.ceil(n / block_rows)) for c, n in sizes.items()}, len(fcols))
+    placed = _with_nearest(tr, centroids, fcols, None, "cluster").join(index.blocks_per_cluster, "cluster")
+    index.placed = placed.withColumn(
+        "block", (F.col("cluster") * F.lit(index.stride) + F.pmod(F.xxhash64("tid"), F.col("parts"))).cast("long")
     ).drop("cluster", "parts")
+    return index
 
-    qr = queries.select(
-        F.col(id_col).cast("long").alias("qid"),
-        *[F.col(c).cast("double").alias(f) for c, f in zip(features, fcols, strict=True)],
-    )
-    probing = _with_nearest(qr, centroids, fcols, probes, "probe").withColumn("cluster", F.explode("probe"))
-    probing = probing.join(blocks_per_cluster, "cluster").withColumn(
+
+def search_clusters(
+    index: ClusteredRows, queries: DataFrame, k: int, features: Sequence[str], probes: int, id_col: str = "id", chunk_cells: int = 1_000_000
+) -> DataFrame:
+    """(query_id, rank, neighbor_id, distance, label): the k nearest rows of each query's ``probes`` nearest clusters."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    fcols = [f"f{j}" for j in range(index.features)]
+    probing = _with_nearest(_numbered(queries, "qid", id_col, features), index.centroids, fcols, probes, "probe")
+    probing = probing.withColumn("cluster", F.explode("probe")).join(index.blocks_per_cluster, "cluster").withColumn(
         "block",
         F.explode(
             F.transform(
                 F.sequence(F.lit(0), F.col("parts") - 1),
-                lambda s: (F.col("cluster") * F.lit(stride) + s).cast("long"),
+                lambda s: (F.col("cluster") * F.lit(index.stride) + s).cast("long"),
             )
         ),
     ).drop("probe", "cluster", "parts")
 
-    n_blocks = max(default_parallelism(train.sparkSession), min(sum(parts.values()), 4096))
-    kernel = _block_kernel(k, dims, chunk_cells)
+    n_blocks = max(default_parallelism(queries.sparkSession), min(sum(index.parts.values()), 4096))
+    kernel = _block_kernel(k, index.features, chunk_cells)
     partial = (
-        placed.repartition(n_blocks, "block")
+        index.placed.repartition(n_blocks, "block")
         .groupBy("block")
         .cogroup(probing.repartition(n_blocks, "block").groupBy("block"))
         .applyInPandas(lambda a, b: kernel(a, b), NEIGHBOR_SCHEMA)
@@ -202,6 +203,45 @@ def approximate_knn(
     return ranked.where(F.col("rank") <= F.lit(k)).select(*[f.name for f in NEIGHBOR_SCHEMA.fields])
 
 
+def approximate_knn(
+    train: DataFrame, queries: DataFrame, k: int, features: Sequence[str], id_col: str = "id", label_col: str = "label",
+    clusters: int | None = None, probes: int | None = None, rounds: int = 2, block_rows: int = 50_000, chunk_cells: int = 1_000_000,
+) -> DataFrame:
+    """(query_id, rank, neighbor_id, distance, label) from the probed clusters only.
+
+    ``clusters`` defaults to about sqrt(training rows) and ``probes`` to a
+    third of them (at least 8); on the collision events that returns a k-th
+    distance within 5% of the exact one for over 99% of queries.
+    """
+    index = cluster_rows(train, features, id_col, label_col, clusters, rounds, block_rows)
+    return search_clusters(index, queries, k, features, probes or max(8, len(index.centroids) // 3), id_col, chunk_cells)
+
+
+def recall_by_probes(
+    train: DataFrame, queries: DataFrame, exact: DataFrame, k: int, features: Sequence[str], clusters: int | None = None
+) -> DataFrame:
+    """Per number of probes: queries whose k neighbours equal the ``exact`` ones, their share, and the search's seconds.
+
+    The clusters are fitted and written once.  Searches take a tenth, a third, two thirds and all of
+    them; a larger one covers the smaller ones' clusters, so recall never falls.
+    """
+    spark, schema = train.sparkSession, "probes int, test_rows long, matched long, recall double, seconds double"
+    neighbours = lambda found: found.groupBy("query_id").agg(F.sort_array(F.collect_list("neighbor_id")).alias("ids"))
+    total = queries.count()
+    truth = materialise(neighbours(exact))
+    index = cluster_rows(train, features, clusters=clusters)
+    index.placed = materialise(index.placed)
+    groups = len(index.centroids)
+    report = []
+    for probes in sorted({max(1, groups // 10), max(1, groups // 3), max(1, 2 * groups // 3), groups}):
+        began = time.monotonic()
+        found = materialise(search_clusters(index, queries, k, features, probes))
+        seconds = time.monotonic() - began
+        matched = neighbours(found).join(truth, ["query_id", "ids"]).count()
+        report.append((probes, total, matched, matched / total if total else None, seconds))
+    return spark.createDataFrame(report, schema)
+
+
 def approximate_predictions(neighbors: DataFrame) -> DataFrame:
     """(id, prediction, kth_distance): majority label (ties to the smallest) and the largest returned distance."""
     return neighbors.groupBy("query_id").agg(

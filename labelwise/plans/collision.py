@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwise.functions.vectors import feature_array
-from labelwise.operators.approximate import approximate_knn, approximate_predictions
+from labelwise.operators.approximate import approximate_knn, approximate_predictions, recall_by_probes
 from labelwise.operators.distributions import long_values, separation
 from labelwise.operators.gaussian import fit_gaussian
 from labelwise.functions.hashing import hash_fold
@@ -241,6 +241,12 @@ def knn_approx(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return approximate_predictions(approximate_knn(train, test, k, FEATURES))
 
 
+def knn_approx_recall(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """How often the clustered search finds the exact neighbours of a test event, and its time, by number of probes."""
+    train, test = collision_tables(spark, data_dir)
+    return recall_by_probes(train, test, knn_join(train, test, k, FEATURES), k, FEATURES)
+
+
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the Gaussian model and of 5-NN on the same usable test events."""
     train, test = collision_tables(spark, data_dir)

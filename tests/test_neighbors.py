@@ -205,3 +205,18 @@ def test_standardise_uses_training_statistics(spark):
     assert sorted((r.a, r.b) for r in scaled_train.collect()) == [(-1 / math.sqrt(2), 0.0), (1 / math.sqrt(2), 0.0)]
     (row,) = scaled_test.collect()
     assert row.a == pytest.approx(3 / math.sqrt(2)) and row.b == 2.0
+
+
+def test_recall_grows_with_probes_and_ends_at_one(spark):
+    from labelwise.operators.approximate import recall_by_probes
+    from labelwise.operators.neighbors import knn_join
+
+    rows = [(i, i % 2, float(i * 7919 % 997), float(i * 31 % 613)) for i in range(900)] + [(i, 0, 5.0, 5.0) for i in range(900, 960)]
+    train = spark.createDataFrame(rows, "id long, label int, a double, b double")
+    test = train.where("id % 9 = 0")
+    found = sorted(recall_by_probes(train, test, knn_join(train, test, 5, ["a", "b"]), 5, ["a", "b"], clusters=30).collect())
+    recalls = [r.recall for r in found]
+    assert len(found) >= 3 and recalls == sorted(recalls) and recalls[0] < recalls[-1] == 1.0
+    assert all(r.test_rows == test.count() and r.recall == r.matched / r.test_rows and r.seconds > 0 for r in found)
+    none = recall_by_probes(train, test.limit(0), knn_join(train, test.limit(0), 5, ["a", "b"]), 5, ["a", "b"], clusters=3)
+    assert {(r.test_rows, r.matched, r.recall) for r in none.collect()} == {(0, 0, None)}
