@@ -3,8 +3,9 @@
 Two words are similar when they share letters in the same order, close
 together: every common subsequence of ``ORDER`` letters counts, discounted by
 ``DECAY`` for each letter it spans, so "idiot", "i.d.i.o.t" and "idxiot" stay
-alike.  A support vector machine on this kernel separates insults from other
-words.  Its kernel is approximated by the Nystroem method: a word is described
+alike.  A word's length has no say: the kernel is divided by the word's own norm.  A
+support vector machine on it separates insults from other words; frequent
+insults are also learned in the disguises that people give them.  Its kernel is approximated by the Nystroem method: a word is described
 by its similarity to a few landmark words.  Since the kernel is a sum over
 subsequences, the fitted machine collapses into one weight per subsequence, and
 scoring costs the same for any number of landmarks.
@@ -33,6 +34,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import combinations
+from random import Random
 from sys import intern, maxunicode
 from unicodedata import category, combining
 from zlib import crc32
@@ -57,6 +59,7 @@ RUN, EXCESS = 5, 10  # letters of a run that tells insults, the word's start inc
 SHORTEST = ORDER - 1  # letters of a word that, with the mark at its start, has a subsequence
 LEAST, COMMON = 6, 0.02  # toxic documents that a telling run is in at least, and the share of them that is enough
 CHANCE = 1e-6  # a rarer run tells if mere chance is no more likely than this
+DISGUISED = 1000  # most frequent insults that are also learned in disguise
 _WIDE = 0x2E80  # from here on, scripts have thousands of characters
 
 _START = 27  # stands before a word's first character, so that the kernel sees where words begin
@@ -144,8 +147,11 @@ class InsultModel:
         for low, high in ((SHORTEST, 6), (7, 10), (11, 16), (17, PIECE)):
             chosen = np.flatnonzero((length >= low) & (length <= high))
             for some in np.array_split(chosen, len(chosen) // 20_000 + 1):
+                total, square = np.zeros(len(some)), np.full(len(some), 1e-9)
                 for code, whole, discount in subsequences(data, starts[some], ends[some]):
-                    out[some] += discount * (self.weights[code] * whole).sum(axis=1)
+                    total += discount * (self.weights[code] * whole).sum(axis=1)
+                    square += discount**2 * whole.sum(axis=1)
+                out[some] += total / np.sqrt(square)
         return out
 
     def probability(self, margins: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
@@ -192,8 +198,11 @@ def _landmark_similarity(words: list[str], table: np.ndarray, column: np.ndarray
     out = np.zeros((len(words), table.shape[1]), dtype=np.float32)
     order = np.argsort(ends - starts, kind="stable")
     for some in np.array_split(order, len(order) // 1000 + 1):
+        square = np.full(len(some), 1e-9)
         for code, whole, discount in subsequences(data, starts[some], ends[some]):
             out[some] += discount * table[np.where(whole, column[code], 0)].sum(axis=1)
+            square += discount**2 * whole.sum(axis=1)
+        out[some] /= np.sqrt(square)[:, None]
     return out
 
 
@@ -213,14 +222,16 @@ def _squared_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: fl
 
 
 def without_copies(documents: list[list[str]]) -> list[list[str]]:
-    """Leave out documents whose words mostly come from one met before, told by their smallest word hashes."""
-    seen: set[int] = set()
-    kept = []
+    """Leave out copies: documents that share most of their smallest word hashes with one document kept before."""
+    holders: dict[int, list[int]] = {}
+    kept: list[list[str]] = []
     for words in documents:
         smallest = sorted({crc32(w.encode()) for w in words})[:8]
-        if sum(h in seen for h in smallest) <= len(smallest) // 2:
+        shared = Counter(at for h in smallest for at in holders.get(h, ()))
+        if max(shared.values(), default=0) <= len(smallest) // 2:
+            for h in smallest:
+                holders.setdefault(h, []).append(len(kept))
             kept.append(words)
-        seen.update(smallest)
     return kept
 
 
@@ -255,6 +266,19 @@ def _runs(word: str) -> list[str]:
     return [letters[i : i + RUN] for i in range(len(letters) - RUN + 1)]
 
 
+def disguised(words: list[str]) -> list[str]:
+    """Each word as people hide it: a letter added, doubled, left out or starred, and all letters set apart."""
+    draw = Random(11)
+    out = []
+    for word in words:
+        at = draw.randrange(1, len(word))
+        head, tail, other = word[:at], word[at:], draw.choice("abcdefghijklmnopqrstuvwxyz")
+        out += [head + other + tail, head + tail[0] + tail, head + "*" + tail[1:], ".".join(word)]
+        if len(word) > SHORTEST + 1:
+            out.append(head + tail[1:])
+    return out
+
+
 def fit_insults(toxic: list[list[str]], clean: list[list[str]], landmarks: int = LANDMARKS, rounds: int = 4) -> InsultModel:
     """Fit to the distinct words of toxic and of clean documents."""
     telling = telling_runs(without_copies(toxic), without_copies(clean))
@@ -292,13 +316,15 @@ def fit_insults(toxic: list[list[str]], clean: list[list[str]], landmarks: int =
     chosen = typical[:6000]
     often = np.sqrt([insults[w] for w in chosen])
     everything = _joined(common)
-    positive = _landmark_similarity(chosen, table, column) @ root
+    hidden = [w for w in dict.fromkeys(disguised([w for w in chosen[:DISGUISED] if w.isalpha()])) if w not in harmless]
+    positive = _landmark_similarity([*chosen, *hidden], table, column) @ root
+    strength = np.concatenate([often / often.sum(), np.full(len(hidden), 1 / max(1, len(hidden)))])
     for _ in range(rounds):
         negative = _landmark_similarity(against, table, column) @ root
         w = _squared_hinge(
             np.vstack([positive, negative]),
-            np.repeat([1.0, -1.0], [len(chosen), len(against)]),
-            np.concatenate([often * len(against) / often.sum() / 4, np.ones(len(against))]),
+            np.repeat([1.0, -1.0], [len(positive), len(against)]),
+            np.concatenate([strength * len(against) / 4, np.ones(len(against))]),
             penalty=1.0,
         )
         weights = np.zeros(_SIZE, dtype=np.float32)

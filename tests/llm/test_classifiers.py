@@ -8,7 +8,7 @@ import pytest
 
 from labelwise.llm.labelled import key_fold
 from labelwise.llm.quality_classifier import document_quality, fit_quality, score_quality
-from labelwise.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity, telling_runs
+from labelwise.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity, telling_runs, without_copies
 
 
 @pytest.mark.parametrize("job, label, least", [(document_quality, "quality", 0.85), (document_toxicity, "toxic", 0.95)])
@@ -66,3 +66,18 @@ def test_rare_insults_are_told_from_chance():
     for at in range(8):
         toxic[100 + at].append("seldom")
     assert telling_runs(toxic, clean) == {"^zqxj", "zqxjk", "qxjkv"}
+
+
+def test_most_toxic_documents_held_out_are_found(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    toxic = spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 1")
+    found = [r.predicted for r in document_toxicity(spark, folder).where("held_out").join(toxic, "doc_id").collect()]
+    assert sum(found) >= 0.85 * len(found)
+
+
+def test_only_copies_of_one_document_are_left_out():
+    draw = random.Random(3)
+    vocabulary = [f"word{i}" for i in range(300)]
+    documents = [draw.choices(vocabulary, k=40) for _ in range(200)]
+    assert without_copies([*documents, *documents[:50]]) == without_copies(documents)
+    assert len(without_copies(documents)) >= 190
