@@ -370,10 +370,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str, text: str, label:
     """Fit on a bounded sample of the documents that ``labels`` names."""
     chosen = bounded_sample(one_label_each(labels, key, label), key, label, sample)
     known = docs.join(chosen, key).select(F.col(label).cast("int").alias("_label"), F.col(text).alias("_text"))
-    rows = known.mapInArrow(_long_words, "_label int, words array<string>").collect()
     words = {1: [], 0: []}
-    while rows:
-        row = rows.pop()
+    for row in known.mapInArrow(_long_words, "_label int, words array<string>").toLocalIterator():  # one partition at a time
         words[row["_label"]].append([intern(w) for w in row["words"]])  # documents share most words
     return fit_insults(words[1], words[0])
 
