@@ -1,14 +1,16 @@
 """Near-duplicate documents by SimHash, compared at the anchors of a covering code.
 
 A document's fingerprint has 64 bits; near copies differ in few of them.  To
-find all pairs within ``max_bits`` without comparing everything, two blocks of
-23 bits are covered by the binary Golay code: every block value lies within
-``RADIUS`` = 3 bits of exactly one code word, its anchor.  A pair of code words
-anchors a fingerprint.  Each distinct fingerprint is filed at its own anchor and
-copied to every anchor within the covering radius plus the threshold, so any two
-fingerprints within the threshold meet at the anchor of the smaller one, where
-all 64 bits are compared.  Equal fingerprints are collapsed first, so a text
-copied a million times is compared once.
+find all pairs within ``max_bits`` without comparing everything, the bits are cut
+into blocks of 23, 23, 15 and 3, the lengths of perfect codes (Golay, Golay,
+Hamming, repetition): every block value lies within the code's radius of exactly
+one code word.  Four code words, one per block, are an anchor.  Each distinct
+fingerprint is filed at its own anchor and copied to every anchor within the
+covering radius plus the threshold, so any two fingerprints within the threshold
+meet at the anchor of the smaller one, where all 64 bits are compared.  There are
+2**36 anchors, so few fingerprints that are not near meet, in large collections
+too.  Equal fingerprints are collapsed first, so a text copied a million times is
+compared once.
 
 Words are runs of anything but ASCII white space with A-Z lower-cased, shingles
 are runs of ``words`` words joined by a space, repeats included; a shorter text
@@ -19,8 +21,9 @@ linked like any other.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cache
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +37,24 @@ from labelwise.session import materialise
 from labelwise.sources.tables import read_table
 
 SHINGLE_WORDS, MAX_BITS, SEED = 3, 2, 42
-BLOCK, CHECKS, RADIUS = 23, 11, 3
-GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
+
+
+class Code(NamedTuple):
+    """A perfect cyclic code: every value of ``length`` bits lies within ``radius`` bits of exactly one code word."""
+
+    length: int
+    generator: int  # polynomial over two elements; code words are its multiples
+    radius: int
+
+    @property
+    def checks(self) -> int:
+        return self.generator.bit_length() - 1
+
+
+GOLAY = Code(23, 0b101011100011, 3)  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
+HAMMING = Code(15, 0b10011, 1)  # x^4 + x + 1
+REPETITION = Code(3, 0b111, 1)  # x^2 + x + 1
+BLOCKS = (GOLAY, GOLAY, HAMMING, REPETITION)  # from the lowest bit on; 64 bits in all
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -74,32 +93,28 @@ def with_fingerprints(docs: DataFrame, text: str, words: int = SHINGLE_WORDS, na
     return rows.mapInArrow(hashed, ", ".join([*fields, f"`{name}` long"]))
 
 
-def _remainder(values: np.ndarray) -> np.ndarray:
-    """What is left of each block value after division by the generator; 0 for code words."""
+def _remainder(code: Code, values: np.ndarray) -> np.ndarray:
+    """What is left of each block value after division by the code's generator; 0 for code words."""
     values = values.copy()
-    for bit in range(BLOCK - 1, CHECKS - 1, -1):
-        values ^= np.where((values >> bit) & 1, GENERATOR << (bit - CHECKS), 0)
+    for bit in range(code.length - 1, code.checks - 1, -1):
+        values ^= np.where((values >> bit) & 1, code.generator << (bit - code.checks), 0)
     return values
 
 
-@lru_cache(maxsize=2)
-def _flips(reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bit patterns of weight up to ``reach`` in order of their remainder, their weights, and each remainder's first."""
-    flips = np.array([sum(1 << b for b in bits) for w in range(reach + 1) for bits in combinations(range(BLOCK), w)])
-    left = _remainder(flips)
-    order = np.argsort(left, kind="stable")
-    weights = np.array([bin(x).count("1") for x in flips])
-    return flips[order], weights[order], np.searchsorted(left[order], np.arange((1 << CHECKS) + 1))
-
+@cache
+def _flips(code: Code, beyond: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bit patterns of weight up to the radius plus ``beyond``, by remainder, light ones first.
 
-def _near_words(block: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every code word within ``reach`` bits of each block value: row, code word, distance."""
-    flips, weights, first = _flips(reach)
-    left = _remainder(block)
-    count = first[left + 1] - first[left]
-    row = np.repeat(np.arange(len(block)), count)
-    at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first[left], count)
-    return row, block[row] ^ flips[at], weights[at]
+    With them: the bits that each has beyond the radius, where each remainder's
+    patterns start, and how many of them have at most 0, 1, ... such bits.
+    """
+    most = min(code.radius + beyond, code.length)
+    flips = np.array([sum(1 << b for b in bits) for w in range(most + 1) for bits in combinations(range(code.length), w)])
+    excess = np.array([max(0, x.bit_count() - code.radius) for x in flips.tolist()])
+    left = _remainder(code, flips)
+    order = np.argsort(left, kind="stable")
+    within = np.stack([np.bincount(left[excess <= more], minlength=1 << code.checks) for more in range(beyond + 1)])
+    return flips[order], excess[order], np.cumsum(within[-1]) - within[-1], within
 
 
 def anchors(prints: np.ndarray, beyond: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,17 +122,19 @@ def anchors(prints: np.ndarray, beyond: int) -> tuple[np.ndarray, np.ndarray]:
 
     With ``beyond`` = 0 every fingerprint has exactly one, its own.
     """
-    mask = (1 << BLOCK) - 1
-    high, low = (prints >> BLOCK) & mask, prints & mask
-    row, word, distance = _near_words(high, RADIUS + beyond)
-    other, last, more = _near_words(low, RADIUS + beyond)
-    count = np.bincount(other, minlength=len(prints))
-    start = np.cumsum(count) - count
-    pair = np.repeat(np.arange(len(row)), count[row])
-    at = np.arange(len(pair)) - np.repeat(np.cumsum(count[row]) - count[row], count[row]) + np.repeat(start[row], count[row])
-    excess = np.maximum(distance[pair] - RADIUS, 0) + np.maximum(more[at] - RADIUS, 0)
-    near = excess <= beyond
-    return row[pair][near], ((word[pair] << BLOCK) | last[at])[near]
+    row, anchor = np.arange(len(prints)), np.zeros(len(prints), dtype=np.int64)
+    spare, low = np.full(len(prints), beyond), 0  # bits that the blocks to come may lie beyond their radius
+    for code in BLOCKS:
+        flips, excess, first, within = _flips(code, beyond)
+        block = (prints >> low) & ((1 << code.length) - 1)
+        left = _remainder(code, block)[row]
+        count = within[spare, left]
+        last = np.repeat(np.arange(len(row)), count)
+        at = np.arange(len(last)) + np.repeat(first[left] - np.cumsum(count) + count, count)
+        row, spare = row[last], spare[last] - excess[at]
+        anchor = anchor[last] | ((block[row] ^ flips[at]) << low)
+        low += code.length
+    return row, anchor
 
 
 def _filed(prints: DataFrame, beyond: int, name: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from xxhash import xxh64_intdigest
 
-from labelwise.llm.simhash import fingerprint, keep_one_of_each, near_duplicates, near_prints
+from labelwise.llm.simhash import anchors, fingerprint, keep_one_of_each, near_duplicates, near_prints
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -38,6 +39,17 @@ def test_all_near_pairs_are_found_at_the_anchors(spark):
     assert len(expected) > 50 and sorted((r.a, r.b) for r in found) == sorted(expected)
 
 
+def test_every_bit_takes_part_in_the_anchors():
+    prints = np.random.default_rng(5).integers(-(2**63), 2**63 - 1, 2000)
+    row, own = anchors(prints, 0)
+    assert row.tolist() == list(range(2000))
+    assert max(bin((a ^ b) & (1 << 64) - 1).count("1") for a, b in zip(prints.tolist(), own.tolist())) <= 3 + 3 + 1 + 1
+    for bit in range(64):  # each bit alone moves some fingerprints to another anchor
+        assert (anchors(prints ^ np.int64(-(2**63) if bit == 63 else 1 << bit), 0)[1] != own).any()
+    row, copies = anchors(prints, 2)
+    assert len(set(zip(row.tolist(), copies.tolist()))) == len(row) < 200 * len(prints)
+
+
 def test_groups_and_survivors(spark):
     text = "the quick brown fox jumps over the lazy dog " * 9
     rows = [(5, text), (3, text), (3, text), (9, "something else entirely different"), (8, None), (2, ""), (None, text)]
