@@ -15,16 +15,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def seconds_between(start, end) -> Column:
-    """Whole seconds from ``start`` to ``end``, rounded down, as BIGINT."""
+def exact_seconds_between(start, end) -> Column:
+    """Seconds from ``start`` to ``end`` with their fraction, as a decimal number."""
     gap = _col(end) - _col(start)
-    total = (
+    return (
         F.extract(F.lit("DAY"), gap) * F.lit(86400)
         + F.extract(F.lit("HOUR"), gap) * F.lit(3600)
         + F.extract(F.lit("MINUTE"), gap) * F.lit(60)
         + F.extract(F.lit("SECOND"), gap)
     )
-    return F.floor(total).cast("bigint")
+
+
+def seconds_between(start, end) -> Column:
+    """Whole seconds from ``start`` to ``end``, rounded down, as BIGINT."""
+    return F.floor(exact_seconds_between(start, end)).cast("bigint")
 
 
 def hour_start(ts) -> Column:

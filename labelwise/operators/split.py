@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from labelwise.functions.hashing import hash_unit, split_side
 
-ACCURACY = 100_000  # of the quantiles that narrow a search for the first rows
+ACCURACY = 1000  # of the quantiles that narrow a search for the first rows; bounds what a partition reports
+HALVINGS = 8  # of the rows in one narrowing pass
 
 
 def add_split(
@@ -44,14 +45,22 @@ def hash_sample(df: DataFrame, key: str, fraction: float, seed) -> DataFrame:
 def first_rows(df: DataFrame, order_col: str, n: int) -> DataFrame:
     """The ``n`` rows with the smallest ``order_col``, a number or time (all rows if fewer).
 
-    Quantiles of the column give a value that at least n rows do not exceed.  Only
-    rows up to it are sorted, so the merging task gets about 2n rows and a
-    ``1 / ACCURACY`` share of the table, not n from every partition.
+    Quantiles of the column give a value that at least n rows do not exceed, and
+    only rows up to it are sorted: about 2n.  One pass leaves at least one row in
+    2**HALVINGS, so a much larger table is narrowed in several passes.  Every
+    partition reports a few kilobytes per pass, not n rows.
     """
-    column, shares = F.col(order_col), [2.0**-step for step in range(21)]
-    rows, values = df.agg(F.count(column), F.percentile_approx(column, shares, ACCURACY)).first()
-    enough = [value for share, value in zip(shares, values or []) if (share - 2 / ACCURACY) * rows >= n]
-    near = df.where(column.isNull() | (column <= F.lit(enough[-1]))) if enough else df
+    column, shares = F.col(order_col), [2.0**-step for step in range(1, HALVINGS + 1)]
+    near, bound = df, None
+    while True:
+        rows, values = near.agg(F.count(column), F.percentile_approx(column, shares, ACCURACY)).first()
+        enough = [value for share, value in zip(shares, values or []) if (share - 2 / ACCURACY) * rows >= n]
+        if not enough or enough[-1] == bound:
+            break
+        bound = enough[-1]
+        near = df.where(column.isNull() | (column <= F.lit(bound)))
+        if len(enough) < len(shares):  # the next smaller share has too few rows
+            break
     return near.orderBy(column.asc()).limit(n)
 
 

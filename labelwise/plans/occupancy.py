@@ -16,8 +16,17 @@ from labelwise.operators.metrics import accuracy_for_each, accuracy_summary, con
 from labelwise.operators.mixed import predict_mixed
 from labelwise.operators.neighbors import align_predictions, knn_join, majority_vote, votes_for_each_k
 from labelwise.operators.distributions import drift, long_values
-from labelwise.operators.readings import arrival_lags, drop_repeated, fill_gaps, late_readings, spells
+from labelwise.operators.readings import (
+    arrival_lags,
+    drop_repeated,
+    fill_gaps,
+    late_readings,
+    most_at_once_by_day,
+    periods_in_use,
+    spells,
+)
 from labelwise.operators.split import add_split, hash_sample, split_sizes
+from labelwise.operators.tree import fit_tree
 from labelwise.plans import duckdb_sql as S
 from labelwise.sources.tables import OCCUPANCY_FEATURES, read_table
 
@@ -257,6 +266,17 @@ def occupancy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spells(readings(spark, data_dir), LABEL)
 
 
+def rooms_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the greatest number of rooms in use at once, when, and the rooms' time in use."""
+    found = most_at_once_by_day(periods_in_use(readings(spark, data_dir), LABEL))
+    return found.select("day", F.col("peak").alias("peak_rooms"), "peak_at", F.col("seconds").alias("room_seconds"))
+
+
+def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tree of up to seven splits that tells from the measurements whether a room is occupied."""
+    return fit_tree(drop_repeated(readings(spark, data_dir), "id"), FEATURES, LABEL)
+
+
 def measurement_drift(spark: SparkSession, data_dir: str, trained_until: str = MODEL_CUTOFF) -> DataFrame:
     """Per day from ``trained_until`` on and measurement, how far its values are from those before."""
     day = F.when(F.col("date") >= F.lit(trained_until).cast("timestamp_ntz"), F.to_date("date")).alias("day")
@@ -401,6 +421,18 @@ b AS (SELECT *, row_number() OVER (PARTITION BY room ORDER BY date, id)
 SELECT room, arg_min(id, (date, id)) AS first_id, min(date) AS started, max(date) AS ended, count(*) AS readings
 FROM b WHERE occupancy = 1 GROUP BY room, island"""
 
+ROOMS_IN_USE_SQL = """
+WITH r AS (SELECT DISTINCT id, room, date, occupancy FROM room_readings WHERE occupancy IS NOT NULL),
+f AS (SELECT *, lead(date) OVER (PARTITION BY room ORDER BY date, id) AS next FROM r),
+u AS (SELECT date AS a, least(next, date + INTERVAL 1 HOUR) AS b FROM f WHERE occupancy = 1),
+p AS (SELECT a, least(b, date_trunc('day', a) + INTERVAL 1 DAY) AS b FROM u WHERE a < b
+      UNION ALL SELECT date_trunc('day', b)::TIMESTAMP, b FROM u WHERE date_trunc('day', b) > a AND date_trunc('day', b) < b),
+e AS (SELECT a::DATE AS day, a AS t, 1 AS change FROM p UNION ALL SELECT a::DATE, b, -1 FROM p),
+l AS (SELECT day, t, sum(sum(change)) OVER (PARTITION BY day ORDER BY t) AS level FROM e GROUP BY day, t),
+s AS (SELECT a::DATE AS day, sum(epoch_us(b) - epoch_us(a)) / 1e6 AS room_seconds FROM p GROUP BY 1)
+SELECT day, max(level) AS peak_rooms, arg_min(t, (-level, t)) AS peak_at, any_value(room_seconds) AS room_seconds
+FROM l JOIN s USING (day) GROUP BY day"""
+
 _LONG_READINGS = " UNION ALL ".join(
     f"SELECT CAST(date AS DATE) AS day, date < TIMESTAMP '{MODEL_CUTOFF}' AS base, '{f}' AS feature, {f} AS x "
     f"FROM r WHERE {f} IS NOT NULL AND isfinite({f})"

@@ -35,6 +35,7 @@ JOBS = [
     (wine.split_leakage, wine.SPLIT_LEAKAGE_SQL),
     (occupancy.gap_fill, occupancy.GAP_FILL_SQL),
     (occupancy.occupancy_spells, occupancy.SPELLS_SQL),
+    (occupancy.rooms_in_use, occupancy.ROOMS_IN_USE_SQL),
     (occupancy.measurement_drift, occupancy.DRIFT_SQL),
     (collision.signal_separation, collision.SIGNAL_SEPARATION_SQL),
     (collision.gaussian_scores, collision.GAUSSIAN_SCORES_SQL),

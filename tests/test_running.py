@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from labelwise.operators.distributions import drift, separation
-from labelwise.operators.readings import fill_gaps, spells
+from labelwise.operators.readings import fill_gaps, most_at_once_by_day, periods_in_use, spells
 from labelwise.operators.running import running
 
 
@@ -73,3 +73,18 @@ def test_drift_is_the_greatest_gap_between_the_distributions(spark):
         expected = max(abs(share(sides[None], x) - share(sides[p], x)) for x in points)
         assert found["m", p] == (len(sides[p]), pytest.approx(expected))
     assert found["m", 2][1] == 1 and found["m", 3][1] == 0 and found["no baseline", 1] == (1, None)
+
+
+def test_rooms_in_use_at_once(spark):
+    import datetime as dt
+
+    at = lambda day, hour, minute=0: dt.datetime(2026, 5, day, hour, minute)
+    rows = [  # room a from 8:00 to 9:30, b from 9:00 to 9:10, c over midnight for an hour at most
+        (1, at(1, 8), "a", None, 1), (2, at(1, 8, 30), "a", None, 1), (3, at(1, 8, 30), "a", None, 1), (4, at(1, 9, 30), "a", None, 0),
+        (9, at(1, 9), "b", None, 1), (5, at(1, 9, 5), "b", None, None), (6, at(1, 9, 10), "b", None, 0),
+        (7, at(1, 23, 30), "c", None, 1), (8, at(3, 5), "c", None, 0), (10, at(4, 23), "a", None, 1),
+    ]
+    df = readings_frame(spark, rows[::-1] + rows[:3])
+    found = [tuple(r) for r in most_at_once_by_day(periods_in_use(df, "occupancy")).orderBy("day").collect()]
+    day = lambda d: dt.date(2026, 5, d)
+    assert found == [(day(1), 2, at(1, 9), 7800.0), (day(2), 1, at(2, 0), 1800.0), (day(4), 1, at(4, 23), 3600.0)]
