@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelwise.sources.tables import read_table
+from labelwise.sources.tables import read_table, table_path
 
 
 def read_stream(
@@ -15,18 +15,22 @@ def read_stream(
     files_per_batch: int | None = None,
     deliveries: str | None = None,
 ) -> DataFrame:
-    """A table as a file stream with the schema stored in its files.
+    """A table, one file or a folder of files, as a file stream with the schema stored in its files.
 
     With ``deliveries``, the stream reads every parquet file that lands in
     that folder instead, ``files_per_batch`` files per micro-batch.
     """
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema)
+    table = read_table(spark, data_dir, name)
+    reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if deliveries:
         return reader.parquet(deliveries)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    path = table_path(data_dir, name)
+    if any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        # A stream takes a single file only by a pattern, which the brackets make of its name.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
 
 
 def run_to_end(query) -> None:

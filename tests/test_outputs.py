@@ -224,3 +224,20 @@ def test_selection_equals_separate_fits(spark, small_dir):
         assert (row.feature, row.correct) == (best, right[best])
         chosen.append(best)
     assert len(chosen) == 3
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        weather_streams.categorical_counts_stream,
+    ],
+)
+def test_streams_read_tables_stored_as_folders(spark, small_dir, job):
+    folder = _fresh(spark, "tables")
+    for table in ("room_readings", "weather_days"):
+        rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        rows.repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    found, expected = (job(spark, tables) for tables in (folder, small_dir))
+    key = [c for c in expected.columns if dict(expected.dtypes)[c] != "double"]
+    assert sorted(map(str, found.select(key).collect())) == sorted(map(str, expected.select(key).collect()))
+    assert found.count() > 0
