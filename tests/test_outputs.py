@@ -232,6 +232,7 @@ def test_selection_equals_separate_fits(spark, small_dir):
         weather_streams.categorical_counts_stream,
         streams.gaussian_fit_stream,
         streams.occupancy_daily_accuracy,
+        streams.occupancy_scoring,
     ],
 )
 def test_streams_read_tables_stored_as_folders(spark, small_dir, job):
