@@ -235,6 +235,7 @@ def test_selection_equals_separate_fits(spark, small_dir):
         streams.occupancy_scoring,
         streams.dedup_to_table,
         streams.hourly_occupancy,
+        streams.hourly_occupancy_watermarked,
     ],
 )
 def test_streams_read_tables_stored_as_folders(spark, small_dir, job):
