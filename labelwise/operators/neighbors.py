@@ -1,29 +1,25 @@
 """Exact k-nearest-neighbour search and classification.
 
-Exact kNN costs queries x training rows x dimensions whatever the plan, so
-the plan's job is to spread that work evenly and bound each task's memory
-without ever materialising all pairs as rows or collecting a side on the
-driver.
-
-Blocked plan:
-
-* training rows are hashed into ``bt`` blocks and query rows into ``bq``
-  blocks, giving ``bt * bq`` block pairs;
-* every training row is replicated to the ``bq`` pairs of its block and every
-  query row to the ``bt`` pairs of its block, and both sides are shuffled once
-  on the pair number; partitions hold equally many pairs, and their number
-  depends on the cluster's cores, not on the tables;
-* a cogrouped Arrow/NumPy kernel computes the distances of one pair in
-  bounded chunks and keeps, per query, the k nearest training rows;
-* when there is more than one training block, the per-block lists (at most
-  ``bt * k`` rows per query) are merged with a ranking window.
-
-Block sizes bound task memory, hashing on unique ids keeps blocks even, and
-there are at least as many pairs as cores.  Pairs are dealt to partitions by
-number, so tasks are equally loaded and no key or block can hold a third of
-the work.  Distances are summed left to right over the features in
-double precision and ties are broken by the smaller training id, so results
-do not depend on partitioning.
+Comparing every query with every training row grows with the square of the
+tables.  The search divides space instead, and skips what is provably too far:
+
+* a sample of the training rows, about ``SAMPLE_PER_BLOCK`` per block, is
+  halved along its principal axes until each part stands for
+  ``train_block_rows`` rows; every training row goes to the block of its part,
+  and blocks report their exact bounding boxes.  Rows that no cut can tell
+  apart are dealt to several blocks by a hash of their id;
+* every query is searched in the block it falls into.  Its k-th distance
+  there is an upper bound, and only blocks whose box is within that bound are
+  searched as well;
+* a cogrouped Arrow/NumPy kernel searches one block for a slice of queries,
+  skipping groups of rows by their boxes in the same way;
+* the lists of a query's blocks are merged with a ranking window.
+
+Block sizes and query slices bound task memory; block pairs are numbered and
+dealt to partitions by number, so no block or region can hold a large share of
+the work.  Distances are summed left to right over the features in double
+precision and ties are broken by the smaller training id, so results do not
+depend on partitioning and equal those of comparing all pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +27,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -39,7 +36,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelwise.session import default_parallelism
+from labelwise.functions.hashing import hash_unit
+from labelwise.session import default_parallelism, written
 
 # Ship the block kernel to Python workers by value, so executors need numpy
 # and pandas but not this package.
@@ -56,82 +54,152 @@ NEIGHBOR_SCHEMA = T.StructType(
 )
 
 
+#: About how many neighbouring queries walk through the boxes of a block at once.
+TOGETHER = 2_048
+
+
+def _axes(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and principal axes of the rows; boxes along these axes are tighter than along the features."""
+    centre = x.mean(axis=0)
+    spread = np.cov((x - centre).T).reshape(x.shape[1], x.shape[1]) if len(x) > 1 else np.eye(x.shape[1])
+    return centre, np.linalg.eigh(spread)[1] if np.isfinite(spread).all() else np.eye(x.shape[1])
+
+
+def _rounding(d: int) -> float:
+    """Bound of the relative rounding error of squared distances along turned axes, by |q|^2 + |t|^2."""
+    return 32.0 * np.finfo(np.float64).eps * (d + 4)
+
+
+def _halves(x: np.ndarray, rows: np.ndarray) -> tuple[int, float, np.ndarray, np.ndarray]:
+    """Axis and value at which the rows are cut into equal halves, and the halves."""
+    values = x[rows]
+    axis = int(np.argmax(values.var(axis=0)))
+    middle = len(rows) // 2
+    ranked = np.argpartition(values[:, axis], middle)
+    return axis, float(values[ranked[middle], axis]), rows[ranked[:middle]], rows[ranked[middle:]]
+
+
 def nearest_in_block(
     train_ids: np.ndarray,
     train_x: np.ndarray,
     query_x: np.ndarray,
     k: int,
     chunk_cells: int = 1_000_000,
-    group: int = 128,
+    group: int = 256,
+    within: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Indices into the training block and squared distances of each query's k nearest rows.
 
     Returns two (queries, min(k, t)) arrays ordered by (distance, training id).
-
-    Candidates come from the expansion |q|^2 + |t|^2 - 2 q.t, one matrix
-    product per chunk of queries.  Its rounding error is below
-    ``slack = 8 * (d + 4) * eps * (|q|^2 + max |t|^2)``.  The training rows
-    are cut into groups of ``group``; the k-th smallest group minimum is an
-    upper bound of the k-th smallest expanded value, so every row within
-    twice the slack of it sits in a group whose minimum is too.  Only those
-    groups are searched; the kept rows provably include the exact k nearest,
-    ties included.  They are then scored exactly, summing squared
-    differences feature by feature, and ordered by (distance, id).
+    With ``within``, a squared distance per query, rows beyond it may be
+    missing; their places hold index -1 and an infinite distance.
+
+    The training rows are halved along their principal axes into groups of at
+    most ``group`` rows, each with its bounding box.  Queries near each other
+    walk through the boxes together, nearest box first, and leave out every
+    box beyond their k-th distance so far.  In a group, candidates come from
+    the expansion |q|^2 + |t|^2 - 2 q.t, one matrix product per chunk of
+    queries.  All comparisons allow for rounding, and candidates are scored
+    exactly, summing squared differences feature by feature, so the result
+    equals that of comparing all pairs.
     """
-    order = np.argsort(train_ids, kind="stable")
-    tx = np.ascontiguousarray(train_x[order], dtype=np.float64)
-    t, d = tx.shape
+    by_id = np.argsort(train_ids, kind="stable")
+    tx = np.ascontiguousarray(train_x[by_id], dtype=np.float64)
+    qx = np.ascontiguousarray(query_x, dtype=np.float64)
+    (t, d), q_total = tx.shape, len(qx)
     kk = min(k, t)
-    q_total = query_x.shape[0]
-    sel_all = np.empty((q_total, kk), dtype=np.int64)
-    val_all = np.empty((q_total, kk), dtype=np.float64)
-    t_norm = np.einsum("ij,ij->i", tx, tx)
-    t_norm_max = float(t_norm.max()) if t else 0.0
-    # [-2 t, |t|^2, 1] so that [q, 1, |q|^2] times it is the expanded distance.
-    right = np.hstack([-2.0 * tx, t_norm[:, None], np.ones((t, 1))]).T.copy()
-    slack_share = 8.0 * np.finfo(np.float64).eps * (d + 4)
-    full = (t // group) * group
-    n_groups = full // group + (1 if full < t else 0)
-    offsets = np.arange(group)
-    step = max(1, chunk_cells // max(t, 1))
-    for start in range(0, q_total, step):
-        qx = np.ascontiguousarray(query_x[start : start + step], dtype=np.float64)
-        rows = qx.shape[0]
-        q_norm = np.einsum("ij,ij->i", qx, qx)
-        approx = np.hstack([qx, np.ones((rows, 1)), q_norm[:, None]]) @ right
-        minima = np.empty((rows, n_groups), dtype=np.float64)
-        if full:
-            minima[:, : full // group] = approx[:, :full].reshape(rows, full // group, group).min(axis=2)
-        if full < t:
-            minima[:, -1] = approx[:, full:].min(axis=1)
-        if kk < n_groups:
-            bound = np.partition(minima, kk - 1, axis=1)[:, kk - 1]
-        else:
-            bound = approx.max(axis=1)
-        limit = bound + 2.0 * slack_share * (q_norm + t_norm_max) + np.finfo(np.float64).tiny
-        g_rows, g_ids = np.nonzero(minima <= limit[:, None])
-        cols = g_ids[:, None] * group + offsets[None, :]
-        inside = cols < t
-        cols = np.where(inside, cols, 0)
-        near = inside & (approx[g_rows[:, None], cols] <= limit[g_rows][:, None])
-        cand_rows = np.broadcast_to(g_rows[:, None], cols.shape)[near]
-        cand_cols = cols[near]
-        exact = np.zeros(cand_rows.shape[0], dtype=np.float64)
+    best = np.full((q_total, kk), np.inf)
+    found = np.full((q_total, kk), t, dtype=np.int64)
+    if not t or not q_total:
+        return found, best
+    centre, axes = _axes(tx)
+    turned, asked = (tx - centre) @ axes, (qx - centre) @ axes
+    scale = np.einsum("ij,ij->i", tx, tx).max() + centre @ centre
+    slack = _rounding(d) * (np.einsum("ij,ij->i", qx, qx) + scale) + np.finfo(np.float64).tiny
+    limit = (np.full(q_total, np.inf) if within is None else np.asarray(within, dtype=np.float64)) + slack
+    left = np.hstack([asked, np.ones((q_total, 1)), np.einsum("ij,ij->i", asked, asked)[:, None]])
+
+    def build(rows: np.ndarray):
+        """(low corner, high corner, rows, matrix for the product, None) or (low, high, None, cut, children)."""
+        low, high = turned[rows].min(axis=0), turned[rows].max(axis=0)
+        if len(rows) <= group:
+            part = turned[rows]
+            right = np.hstack([-2.0 * part, np.einsum("ij,ij->i", part, part)[:, None], np.ones((len(rows), 1))])
+            return low, high, rows, right.T.copy(), None
+        axis, cut, lower, upper = _halves(turned, rows)
+        return low, high, None, (axis, cut), (build(lower), build(upper))
+
+    def together(node, queries: np.ndarray, most: int):
+        """Sets of queries that lie near each other, of at most ``most`` if the boxes tell them apart, and their boxes."""
+        if len(queries) <= most or node[4] is None:
+            if len(queries):
+                yield node, queries
+            return
+        axis, cut = node[3]
+        below = asked[queries, axis] < cut
+        yield from together(node[4][0], queries[below], most)
+        yield from together(node[4][1], queries[~below], most)
+
+    def tighten(approx: np.ndarray, queries: np.ndarray) -> None:
+        """No k-th distance exceeds the k-th among the rows of any one group."""
+        if approx.shape[1] >= kk:
+            bound = np.partition(approx, kk - 1, axis=1)[:, kk - 1] + 2.0 * slack[queries]
+            limit[queries] = np.minimum(limit[queries], bound)
+
+    def score(rows: np.ndarray, right: np.ndarray, queries: np.ndarray) -> None:
+        approx = left[queries] @ right
+        near = approx <= limit[queries][:, None]
+        if np.count_nonzero(near) > 2 * kk * len(queries):
+            tighten(approx, queries)
+            near = approx <= limit[queries][:, None]
+        at, col = np.divmod(np.flatnonzero(near), len(rows))
+        if not len(at):
+            return
+        query, row = queries[at], rows[col]
+        exact = np.zeros(len(at))
         for j in range(d):
-            diff = qx[cand_rows, j] - tx[cand_cols, j]
+            diff = qx[query, j] - tx[row, j]
             exact += diff * diff
-        ranked = np.lexsort((cand_cols, exact, cand_rows))
-        cand_rows, cand_cols, exact = cand_rows[ranked], cand_cols[ranked], exact[ranked]
-        first = np.searchsorted(cand_rows, np.arange(rows))
-        position = np.arange(cand_rows.shape[0]) - first[cand_rows]
-        keep = position < kk
-        sel = np.empty((rows, kk), dtype=np.int64)
-        vals = np.empty((rows, kk), dtype=np.float64)
-        sel[cand_rows[keep], position[keep]] = cand_cols[keep]
-        vals[cand_rows[keep], position[keep]] = exact[keep]
-        sel_all[start : start + rows] = order[sel]
-        val_all[start : start + rows] = vals
-    return sel_all, val_all
+        closer = exact <= best[query, -1]
+        query, row, exact = query[closer], row[closer], exact[closer]
+        if not len(query):
+            return
+        first = np.flatnonzero(np.r_[True, query[1:] != query[:-1]])
+        changed = query[first]
+        place = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(query)]))
+        place = np.concatenate([place, np.repeat(np.arange(len(first)), kk)])
+        exact = np.concatenate([exact, best[changed].ravel()])
+        row = np.concatenate([row, found[changed].ravel()])
+        ranked = np.lexsort((row, exact, place))
+        top = ranked[np.searchsorted(place[ranked], np.arange(len(first)))[:, None] + np.arange(kk)]
+        best[changed], found[changed] = exact[top], row[top]
+        limit[changed] = np.minimum(limit[changed], best[changed, -1] + slack[changed])
+
+    def outside(node, points: np.ndarray) -> np.ndarray:
+        gap = np.maximum(node[0] - points, points - node[1])
+        np.maximum(gap, 0.0, out=gap)
+        return np.einsum("ij,ij->i", gap, gap)
+
+    root = build(np.arange(t))
+    step = max(1, chunk_cells // group)
+    for node, queries in together(root, np.arange(q_total), 0):
+        for start in range(0, len(queries), step):
+            part = queries[start : start + step]
+            tighten(left[part] @ node[3], part)
+    for _, queries in together(root, np.arange(q_total), TOGETHER):
+        middle = asked[queries].mean(axis=0)[None, :]
+        waiting = [(root, queries)]
+        while waiting:
+            node, near = waiting.pop()
+            near = near[outside(node, asked[near]) <= limit[near]]
+            if not len(near):
+                continue
+            if node[4] is None:
+                for start in range(0, len(near), step):
+                    score(node[2], node[3], near[start : start + step])
+            else:
+                waiting += [(child, near) for child in sorted(node[4], key=lambda c: -outside(c, middle)[0])]
+    return np.append(by_id, -1)[found], best
 
 
 def nearest_in_block_direct(
@@ -189,6 +257,213 @@ def _block_kernel(k: int, dims: int, chunk_cells: int):
 #: Most shuffle partitions per core; each takes an equal number of block pairs, one after the other.
 PARTITIONS_PER_CORE = 16
 
+#: Training rows sampled per block to place the cuts between blocks.
+SAMPLE_PER_BLOCK = 200
+
+
+def _cuts(x: np.ndarray, rows: np.ndarray, parts: int, count: list[int]):
+    """Nested (axis, cut, below, above) over about ``parts`` parts; a part is its number."""
+    if parts <= 1 or len(rows) < 2:
+        count[0] += 1
+        return count[0] - 1
+    axis, cut, lower, upper = _halves(x, rows)
+    return axis, cut, _cuts(x, lower, parts // 2, count), _cuts(x, upper, parts - parts // 2, count)
+
+
+def _part_of(cuts, x: np.ndarray) -> np.ndarray:
+    """The number of the part that every row of ``x`` falls into."""
+    out = np.zeros(len(x), dtype=np.int64)
+    waiting = [(cuts, np.arange(len(x)))]
+    while waiting:
+        node, rows = waiting.pop()
+        if not isinstance(node, tuple):
+            out[rows] = node
+        elif len(rows):
+            below = x[rows, node[0]] < node[1]
+            waiting += [(node[2], rows[below]), (node[3], rows[~below])]
+    return out
+
+
+@dataclass
+class _Blocks:
+    """Where the training blocks lie: cuts along turned axes, and each block's box."""
+
+    centre: np.ndarray
+    axes: np.ndarray
+    cuts: object
+    first: np.ndarray | None = None  # first block of each part
+    shares: np.ndarray | None = None  # blocks of each part
+    low: np.ndarray | None = None
+    high: np.ndarray | None = None
+    reach: float = 0.0  # greatest squared length of a training row
+
+    def turned(self, x: np.ndarray) -> np.ndarray:
+        return (x - self.centre) @ self.axes
+
+    def home(self, ids: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """The block of every row; ids deal a part's rows to its blocks."""
+        part = _part_of(self.cuts, self.turned(x))
+        mixed = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
+        return self.first[part] + (mixed % self.shares[part].astype(np.uint64)).astype(np.int64)
+
+    def within(self, x: np.ndarray, bound: np.ndarray) -> np.ndarray:
+        """Which blocks (columns) may hold rows within each row's squared distance ``bound``."""
+        at = self.turned(x)
+        gaps = np.zeros((len(x), len(self.low)))
+        for j in range(x.shape[1]):
+            gap = np.maximum(self.low[:, j] - at[:, j, None], at[:, j, None] - self.high[:, j])
+            gaps += np.maximum(gap, 0.0) ** 2
+        size = np.einsum("ij,ij->i", x, x) + self.reach + self.centre @ self.centre
+        return gaps <= (bound + _rounding(x.shape[1]) * size)[:, None]
+
+
+def _fit_blocks(tr: DataFrame, fcols: list[str], n_train: int, block_rows: int) -> _Blocks:
+    """Cuts from a sample of the training rows, boxes and sizes from all of them."""
+    parts = math.ceil(n_train / block_rows)
+    share = min(1.0, SAMPLE_PER_BLOCK * parts / n_train)
+    sample = tr.where(hash_unit("tid", 7) < F.lit(share)).select(F.array(*fcols).alias("x")).collect()
+    x = np.array([r["x"] for r in sample], dtype=np.float64).reshape(-1, len(fcols))
+    if not len(x):
+        x = np.zeros((1, len(fcols)))
+    centre, axes = _axes(x)
+    count = [0]
+    blocks = _Blocks(centre, axes, _cuts((x - centre) @ axes, np.arange(len(x)), parts, count))
+
+    def measure(batches):
+        for pdf in batches:
+            x = pdf[fcols].to_numpy(dtype=np.float64)
+            at = blocks.turned(x)
+            part = _part_of(blocks.cuts, at)
+            reach = np.einsum("ij,ij->i", x, x)
+            for p in np.unique(part):
+                mine = part == p
+                low, high = at[mine].min(axis=0), at[mine].max(axis=0)
+                yield pd.DataFrame(
+                    {"part": p, "axis": range(len(low)), "low": low, "high": high, "n": mine.sum(), "reach": reach[mine].max()}
+                )
+
+    found = tr.select(*fcols).mapInPandas(measure, "part long, axis int, low double, high double, n long, reach double")
+    low, high = np.full((count[0], len(fcols)), np.inf), np.full((count[0], len(fcols)), -np.inf)
+    sizes = np.zeros(count[0])
+    for r in found.groupBy("part", "axis").agg(
+        F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"), F.max("reach").alias("reach")
+    ).collect():
+        low[r["part"], r["axis"]], high[r["part"], r["axis"]], sizes[r["part"]] = r["low"], r["high"], r["n"]
+        blocks.reach = max(blocks.reach, r["reach"])
+    # Cuts from a sample miss the wanted size by some way; only parts of twice that size are dealt out.
+    blocks.shares = np.where(sizes > 2 * block_rows, np.ceil(sizes / block_rows), 1).astype(np.int64)
+    blocks.first = np.cumsum(blocks.shares) - blocks.shares
+    blocks.low, blocks.high = np.repeat(low, blocks.shares, axis=0), np.repeat(high, blocks.shares, axis=0)
+    return blocks
+
+
+def _search(tr: DataFrame, queries: DataFrame, asked: dict[int, int], query_block_rows: int, kernel, schema) -> DataFrame:
+    """Runs ``kernel`` on every block of ``tr`` with slices of the queries sent to it; ``asked`` counts them by block."""
+    spark = tr.sparkSession
+    par = default_parallelism(spark)
+    most = max(1, min(query_block_rows, math.ceil(sum(asked.values()) / par)))
+    numbered, pairs = [], 0
+    for block, n in sorted(asked.items()):
+        slices = max(1, math.ceil(n / most))
+        numbered.append((block, pairs, slices))
+        pairs += slices
+    parts = max(1, min(pairs, PARTITIONS_PER_CORE * par))
+    slices = F.broadcast(spark.createDataFrame(numbered, "block long, first long, slices long"))
+    tr = tr.join(slices, "block").withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+    qr = queries.join(slices, "block").withColumn("slice", F.pmod(F.xxhash64("qid"), F.col("slices")))
+    tr, qr = (
+        df.withColumn("pair", F.col("first") + F.col("slice"))
+        .drop("first", "slices", "slice")
+        .withColumn("part", (F.col("pair") % parts).cast("int"))
+        .repartitionById(parts, "part")
+        for df in (tr, qr)
+    )
+    return tr.groupBy("part", "pair").cogroup(qr.groupBy("part", "pair")).applyInPandas(lambda a, b: kernel(a, b), schema)
+
+
+def _counts(blocks: DataFrame) -> dict[int, int]:
+    return {r["block"]: r["count"] for r in blocks.groupBy("block").count().collect()}
+
+
+def _first_kernel(k: int, fcols: list[str], chunk_cells: int):
+    """Each query with its features, block and the nearest rows of that block as arrays."""
+
+    def run(train: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        queries = queries[["qid", "block", *fcols]].reset_index(drop=True)
+        if train.empty:  # an empty block bounds nothing
+            return queries.assign(ids=[[] for _ in range(len(queries))], squares=[[] for _ in range(len(queries))], labels=[[] for _ in range(len(queries))])
+        ids, labels = train["tid"].to_numpy(dtype=np.int64), train["tlabel"].astype("Int32").to_numpy(dtype=object, na_value=None)
+        at, squares = nearest_in_block(ids, train[fcols].to_numpy(), queries[fcols].to_numpy(), k, chunk_cells)
+        return queries.assign(ids=list(ids[at]), squares=list(squares), labels=list(labels[at]))
+
+    return run
+
+
+def _further_kernel(k: int, fcols: list[str], chunk_cells: int):
+    """The rows of a block within each query's bound, at most k."""
+
+    def run(train: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        ids, labels = train["tid"].to_numpy(dtype=np.int64), train["tlabel"].astype("Int32").array
+        at, squares = nearest_in_block(
+            ids, train[fcols].to_numpy(), queries[fcols].to_numpy(), k, chunk_cells, within=queries["bound"].to_numpy()
+        )
+        query, place = np.nonzero(squares <= queries["bound"].to_numpy()[:, None]) if at.size else (np.zeros(0, int),) * 2
+        kept = at[query, place]
+        query, place, kept = query[kept >= 0], place[kept >= 0], kept[kept >= 0]
+        return pd.DataFrame(
+            {"query_id": queries["qid"].to_numpy()[query], "neighbor_id": ids[kept], "distance": np.sqrt(squares[query, place]), "label": labels[kept]}
+        )
+
+    return run
+
+
+def _search_blocks(
+    tr: DataFrame, qr: DataFrame, k: int, fcols: list[str], n_train: int, train_block_rows: int, query_block_rows: int, chunk_cells: int
+) -> DataFrame:
+    """The search over several training blocks: a query's own block first, then all within its k-th distance there."""
+    tr = written(tr, "knn-training")
+    blocks = _fit_blocks(tr, fcols, n_train, train_block_rows)
+
+    def at_home(key: str):
+        def run(batches):
+            for pdf in batches:
+                yield pdf.assign(block=blocks.home(pdf[key].to_numpy(dtype=np.int64), pdf[fcols].to_numpy(dtype=np.float64)))
+
+        return run
+
+    features = ", ".join(f"{f} double" for f in fcols)
+    tr = tr.mapInPandas(at_home("tid"), f"tid long, tlabel int, {features}, block long")
+    qr = written(qr.mapInPandas(at_home("qid"), f"qid long, {features}, block long"), "knn-queries")
+    schema = f"qid long, block long, {features}, ids array<long>, squares array<double>, labels array<int>"
+    home = written(_search(tr, qr, _counts(qr), query_block_rows, _first_kernel(k, fcols, chunk_cells), schema), "knn-home")
+
+    def further(columns: list[str]):
+        def run(batches):
+            for pdf in batches:
+                for start in range(0, len(pdf), 2_000):
+                    part = pdf.iloc[start : start + 2_000]
+                    near = blocks.within(part[fcols].to_numpy(dtype=np.float64), part["bound"].to_numpy())
+                    near[np.arange(len(part)), part["block"].to_numpy()] = False
+                    row, block = np.nonzero(near)
+                    yield part.iloc[row].assign(block=block)[columns]
+
+        return run
+
+    bound = F.when(F.size("squares") < k, F.lit(float("inf"))).otherwise(F.element_at("squares", -1))
+    bounded = home.select("qid", "block", *fcols, bound.alias("bound"))
+    asked = _counts(bounded.mapInPandas(further(["block"]), "block long"))
+    each = F.explode(F.arrays_zip("ids", "squares", "labels")).alias("n")
+    partial = home.select("qid", each).select(
+        F.col("qid").alias("query_id"), F.col("n.ids").alias("neighbor_id"), F.sqrt("n.squares").alias("distance"), F.col("n.labels").alias("label")
+    )
+    if asked:
+        sent = bounded.mapInPandas(further(["qid", *fcols, "bound", "block"]), f"qid long, {features}, bound double, block long")
+        more = "query_id long, neighbor_id long, distance double, label int"
+        partial = partial.union(_search(tr, sent, asked, query_block_rows, _further_kernel(k, fcols, chunk_cells), more))
+    order = Window.partitionBy("query_id").orderBy(F.col("distance").asc(), F.col("neighbor_id").asc())
+    ranked = partial.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= F.lit(k)).select(*[f.name for f in NEIGHBOR_SCHEMA.fields])
+
 
 def knn_join(
     train: DataFrame,
@@ -200,9 +475,9 @@ def knn_join(
     query_features: Sequence[str] | None = None,
     train_rows: int | None = None,
     query_rows: int | None = None,
-    train_block_rows: int = 100_000,
-    query_block_rows: int = 25_000,
-    chunk_cells: int = 1_000_000,
+    train_block_rows: int = 200_000,
+    query_block_rows: int = 200_000,
+    chunk_cells: int = 500_000,
 ) -> DataFrame:
     """The k nearest training rows of every query row.
 
@@ -212,58 +487,32 @@ def knn_join(
     Returns (query_id, rank, neighbor_id, distance, label), rank 1 nearest;
     all training rows when there are fewer than k.
 
-    A task searches one training block against one query block, so its work
-    is at most ``train_block_rows * query_block_rows`` distances.  Training
-    rows are shuffled once per query block and queries once per training
-    block; blocks of similar size keep that replication low for a given
-    amount of work per task.
+    A task searches one training block for at most about ``query_block_rows``
+    queries.  Queries are shuffled once per block within their reach, and
+    training rows once per slice of the queries that reach their block.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     features = list(features)
     query_features = list(query_features or features)
-    spark = train.sparkSession
     n_train = train_rows if train_rows is not None else train.count()
-    n_query = query_rows if query_rows is not None else queries.count()
     if n_train == 0:
         raise ValueError("no training rows")
-    dims = len(features)
-    par = default_parallelism(spark)
-    bt = max(1, math.ceil(n_train / train_block_rows))
-    bq = max(1, math.ceil(n_query / query_block_rows), math.ceil(par / bt))
-    bq = min(bq, max(1, n_query))
-    pairs = bt * bq
-    fcols = [f"f{j}" for j in range(dims)]
-
+    fcols = [f"f{j}" for j in range(len(features))]
     tr = train.select(
         F.col(id_col).cast("long").alias("tid"),
         F.col(label_col).cast("int").alias("tlabel"),
         *[F.col(c).cast("double").alias(f) for c, f in zip(features, fcols, strict=True)],
     )
-    tr = tr.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))).withColumn(
-        "pair", (F.col("qb") * F.lit(bt) + F.pmod(F.xxhash64("tid"), F.lit(bt))).cast("long")
-    ).drop("qb")
     qr = queries.select(
         F.col(id_col).cast("long").alias("qid"),
         *[F.col(c).cast("double").alias(f) for c, f in zip(query_features, fcols, strict=True)],
     )
-    qr = qr.withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1)))).withColumn(
-        "pair", (F.pmod(F.xxhash64("qid"), F.lit(bq)) * F.lit(bt) + F.col("tb")).cast("long")
-    ).drop("tb")
-
-    parts = min(pairs, PARTITIONS_PER_CORE * par)
-    tr, qr = (df.withColumn("part", (F.col("pair") % parts).cast("int")).repartitionById(parts, "part") for df in (tr, qr))
-    kernel = _block_kernel(k, dims, chunk_cells)
-    partial = (
-        tr.groupBy("part", "pair")
-        .cogroup(qr.groupBy("part", "pair"))
-        .applyInPandas(lambda a, b: kernel(a, b), NEIGHBOR_SCHEMA)
-    )
-    if bt == 1:
-        return partial
-    order = Window.partitionBy("query_id").orderBy(F.col("distance").asc(), F.col("neighbor_id").asc())
-    ranked = partial.drop("rank").withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= F.lit(k)).select(*[f.name for f in NEIGHBOR_SCHEMA.fields])
+    if n_train > train_block_rows:
+        return _search_blocks(tr, qr, k, fcols, n_train, train_block_rows, query_block_rows, chunk_cells)
+    n_query = query_rows if query_rows is not None else queries.count()
+    tr, qr = (df.withColumn("block", F.lit(0).cast("long")) for df in (tr, qr))
+    return _search(tr, qr, {0: n_query}, query_block_rows, _block_kernel(k, len(fcols), chunk_cells), NEIGHBOR_SCHEMA)
 
 
 def majority_vote(neighbors: DataFrame, query_col: str = "query_id", label_col: str = "label") -> DataFrame:

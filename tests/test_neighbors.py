@@ -220,3 +220,20 @@ def test_recall_grows_with_probes_and_ends_at_one(spark):
     assert all(r.test_rows == test.count() and r.recall == r.matched / r.test_rows and r.seconds > 0 for r in found)
     none = recall_by_probes(train, test.limit(0), knn_join(train, test.limit(0), 5, ["a", "b"]), 5, ["a", "b"], clusters=3)
     assert {(r.test_rows, r.matched, r.recall) for r in none.collect()} == {(0, 0, None)}
+
+
+def test_search_skips_blocks_beyond_a_query_s_reach(spark, monkeypatch):
+    from labelwise.operators import neighbors
+
+    rng = np.random.default_rng(3)
+    rows = [(i, i % 2, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(size=(4000, 2)))]
+    rows += [(i, 1, 9.0, 9.0) for i in range(4000, 4900)]  # equal rows that no cut can part
+    train = spark.createDataFrame(rows, "id long, label int, a double, b double")
+    asked = []
+    search = neighbors._search
+    monkeypatch.setattr(neighbors, "_search", lambda tr, qr, n, *more: asked.append(n) or search(tr, qr, n, *more))
+    found = knn_join(train, train.where("id < 1000"), 3, ["a", "b"], train_block_rows=200).collect()
+    at, squares = nearest_in_block_direct(np.arange(4900), np.array([r[2:] for r in rows]), np.array([r[2:] for r in rows[:1000]]), 3)
+    assert [r.neighbor_id for r in sorted(found)] == at.ravel().tolist()
+    home, further = asked
+    assert sum(home.values()) == 1000 and sum(further.values()) < 2000
