@@ -24,7 +24,7 @@ from labelwise.sources.tables import read_table
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the line classifier finds more likely good than bad."""
     labels = read_table(spark, sf_dir, "labels").where(key_fold("doc_id", FOLDS) != HELD_OUT)
-    chain = fit_quality(docs, labels, "doc_id", "text", "quality")
+    chain = fit_quality(docs, labels, "doc_id", "text", "quality", needs_labels=False)
     score = free_name(docs, "_quality")
     return score_quality(docs, chain, name=score).where(F.col(score) >= 0.5).drop(score)
 

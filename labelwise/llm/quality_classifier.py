@@ -178,12 +178,19 @@ def _sampled_measures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         )
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, sample: int = SAMPLE) -> LineChain:
-    """Fit on a bounded sample of the documents that ``labels`` names."""
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, sample: int = SAMPLE, needs_labels: bool = True
+) -> LineChain:
+    """Fit on a bounded sample of the documents that ``labels`` names.
+
+    Without any, raise an error or, if ``needs_labels`` is false, score every text 0.5.
+    """
     chosen = bounded_sample(one_label_each(labels, key, label), key, label, sample)
     known = docs.join(chosen, key).select(F.col(label).cast("int").alias("_good"), F.col(text).alias("_text"))
     rows = known.mapInArrow(_sampled_measures, "_good int, measures binary, n_bytes binary").collect()
-    if not rows:  # nothing to learn from: every text scores 0.5
+    if not rows:
+        if needs_labels:
+            raise ValueError("no labelled documents to learn from")
         width = line_measures(find_words(*text_bytes(pa.array([], pa.string()))))[0].shape[1]
         return LineChain(np.zeros(width), np.zeros((2, 2)), (0.0, 0.0))
     n_bytes = [np.frombuffer(r["n_bytes"], dtype=np.float64) for r in rows]
@@ -210,7 +217,7 @@ def score_quality(docs: DataFrame, chain: LineChain, text: str = "text", name: s
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of the documents table; a third of the labels is held out for testing."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    chain = fit_quality(docs, labels.where(key_fold("doc_id", FOLDS) != HELD_OUT), "doc_id", "text", "quality")
+    chain = fit_quality(docs, labels.where(key_fold("doc_id", FOLDS) != HELD_OUT), "doc_id", "text", "quality", needs_labels=False)
     return score_quality(docs.select("doc_id", "text"), chain).select(
         "doc_id",
         (key_fold("doc_id", FOLDS) == HELD_OUT).alias("held_out"),

@@ -222,7 +222,7 @@ def recall_by_probes(
 ) -> DataFrame:
     """Per number of probes: queries whose k neighbours equal the ``exact`` ones, their share, and the search's seconds.
 
-    The clusters are fitted and written once.  Searches take a tenth, a third, two thirds and all of
+    The clusters are fitted and written once.  Searches take one, a tenth, a third, two thirds and all of
     them; a larger one covers the smaller ones' clusters, so recall never falls.
     """
     spark, schema = train.sparkSession, "probes int, test_rows long, matched long, recall double, seconds double"
@@ -233,7 +233,7 @@ def recall_by_probes(
     index.placed = materialise(index.placed)
     groups = len(index.centroids)
     report = []
-    for probes in sorted({max(1, groups // 10), max(1, groups // 3), max(1, 2 * groups // 3), groups}):
+    for probes in sorted({1, max(1, groups // 10), max(1, groups // 3), max(1, 2 * groups // 3), groups}):
         began = time.monotonic()
         found = materialise(search_clusters(index, queries, k, features, probes))
         seconds = time.monotonic() - began
