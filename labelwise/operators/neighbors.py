@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,7 +55,10 @@ NEIGHBOR_SCHEMA = T.StructType(
 
 
 #: About how many neighbouring queries walk through the boxes of a block at once.
-TOGETHER = 2_048
+TOGETHER = 8_192
+
+#: Most queries in one matrix product, so that its result stays in the processor's cache.
+TILE = 512
 
 
 def _axes(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +88,7 @@ def nearest_in_block(
     query_x: np.ndarray,
     k: int,
     chunk_cells: int = 1_000_000,
-    group: int = 256,
+    group: int = 1_024,
     within: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Indices into the training block and squared distances of each query's k nearest rows.
@@ -98,10 +101,11 @@ def nearest_in_block(
     most ``group`` rows, each with its bounding box.  Queries near each other
     walk through the boxes together, nearest box first, and leave out every
     box beyond their k-th distance so far.  In a group, candidates come from
-    the expansion |q|^2 + |t|^2 - 2 q.t, one matrix product per chunk of
-    queries.  All comparisons allow for rounding, and candidates are scored
-    exactly, summing squared differences feature by feature, so the result
-    equals that of comparing all pairs.
+    the expansion |q|^2 + |t|^2 - 2 q.t around the group's middle, one matrix
+    product in single precision per chunk of queries.  All comparisons allow
+    for rounding, and candidates are scored exactly, summing squared
+    differences feature by feature, so the result equals that of comparing
+    all pairs.
     """
     by_id = np.argsort(train_ids, kind="stable")
     tx = np.ascontiguousarray(train_x[by_id], dtype=np.float64)
@@ -117,15 +121,18 @@ def nearest_in_block(
     scale = np.einsum("ij,ij->i", tx, tx).max() + centre @ centre
     slack = _rounding(d) * (np.einsum("ij,ij->i", qx, qx) + scale) + np.finfo(np.float64).tiny
     limit = (np.full(q_total, np.inf) if within is None else np.asarray(within, dtype=np.float64)) + slack
-    left = np.hstack([asked, np.ones((q_total, 1)), np.einsum("ij,ij->i", asked, asked)[:, None]])
+    single = np.finfo(np.float32)
+    kind = np.float32 if max(np.abs(turned).max(), np.abs(asked).max()) < 1e15 else np.float64  # squares must not overflow
 
     def build(rows: np.ndarray):
         """(low corner, high corner, rows, matrix for the product, None) or (low, high, None, cut, children)."""
         low, high = turned[rows].min(axis=0), turned[rows].max(axis=0)
         if len(rows) <= group:
-            part = turned[rows]
-            right = np.hstack([-2.0 * part, np.einsum("ij,ij->i", part, part)[:, None], np.ones((len(rows), 1))])
-            return low, high, rows, right.T.copy(), None
+            part = turned[rows] - (low + high) / 2
+            right = np.full((d + 2, -(-len(rows) // 8) * 8), np.inf, dtype=kind)
+            right[:d], right[d + 1] = 0.0, 1.0
+            right[:d, : len(rows)], right[d, : len(rows)] = -2.0 * part.T, np.einsum("ij,ij->i", part, part)
+            return low, high, rows, right, None
         axis, cut, lower, upper = _halves(turned, rows)
         return low, high, None, (axis, cut), (build(lower), build(upper))
 
@@ -140,27 +147,43 @@ def nearest_in_block(
         yield from together(node[4][0], queries[below], most)
         yield from together(node[4][1], queries[~below], most)
 
-    def tighten(approx: np.ndarray, queries: np.ndarray) -> None:
+    def tighten(rows: np.ndarray, queries: np.ndarray) -> None:
         """No k-th distance exceeds the k-th among the rows of any one group."""
-        if approx.shape[1] >= kk:
-            bound = np.partition(approx, kk - 1, axis=1)[:, kk - 1] + 2.0 * slack[queries]
+        if len(rows) >= kk:
+            part, at = turned[rows], asked[queries]
+            approx = np.einsum("ij,ij->i", part, part) - 2.0 * at @ part.T
+            bound = np.partition(approx, kk - 1, axis=1)[:, kk - 1] + np.einsum("ij,ij->i", at, at) + 2.0 * slack[queries]
             limit[queries] = np.minimum(limit[queries], bound)
 
-    def score(rows: np.ndarray, right: np.ndarray, queries: np.ndarray) -> None:
-        approx = left[queries] @ right
-        near = approx <= limit[queries][:, None]
-        if np.count_nonzero(near) > 2 * kk * len(queries):
-            tighten(approx, queries)
-            near = approx <= limit[queries][:, None]
-        at, col = np.divmod(np.flatnonzero(near), len(rows))
+    def candidates(node, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of queries and rows that may lie within the query's limit."""
+        at = asked[queries] - (node[0] + node[1]) / 2
+        size, most = np.einsum("ij,ij->i", at, at), limit[queries]
+        reach = np.square(node[1] - node[0]).sum() / 4
+        left = np.ones((len(queries), d + 2), dtype=kind)
+        left[:, :d] = at
+        left[:, d + 1] = size - most - 4 * (d + 4) * (single.eps * (size + reach + most) + single.tiny)
+        # Eight answers are looked at together.
+        far = (left @ node[3] > 0.0).view(np.uint64)
+        row, word = np.divmod(np.flatnonzero(far != 0x0101010101010101), far.shape[1])
+        place, bit = np.nonzero(far[row, word].view(np.uint8).reshape(-1, 8) == 0)
+        col = word[place] * 8 + bit
+        inside = col < len(node[2])
+        return row[place][inside], col[inside]
+
+    def score(node, queries: np.ndarray) -> None:
+        at, col = candidates(node, queries)
+        if len(at) > 8 * kk * len(queries):
+            tighten(node[2], queries)
+            at, col = candidates(node, queries)
         if not len(at):
             return
-        query, row = queries[at], rows[col]
+        query, row = queries[at], node[2][col]
         exact = np.zeros(len(at))
         for j in range(d):
             diff = qx[query, j] - tx[row, j]
             exact += diff * diff
-        closer = exact <= best[query, -1]
+        closer = exact <= np.minimum(best[query, -1], limit[query])
         query, row, exact = query[closer], row[closer], exact[closer]
         if not len(query):
             return
@@ -181,11 +204,10 @@ def nearest_in_block(
         return np.einsum("ij,ij->i", gap, gap)
 
     root = build(np.arange(t))
-    step = max(1, chunk_cells // group)
+    step = max(1, min(TILE, chunk_cells // group))
     for node, queries in together(root, np.arange(q_total), 0):
         for start in range(0, len(queries), step):
-            part = queries[start : start + step]
-            tighten(left[part] @ node[3], part)
+            tighten(node[2], queries[start : start + step])
     for _, queries in together(root, np.arange(q_total), TOGETHER):
         middle = asked[queries].mean(axis=0)[None, :]
         waiting = [(root, queries)]
@@ -196,7 +218,7 @@ def nearest_in_block(
                 continue
             if node[4] is None:
                 for start in range(0, len(near), step):
-                    score(node[2], node[3], near[start : start + step])
+                    score(node, near[start : start + step])
             else:
                 waiting += [(child, near) for child in sorted(node[4], key=lambda c: -outside(c, middle)[0])]
     return np.append(by_id, -1)[found], best
@@ -417,6 +439,40 @@ def _further_kernel(k: int, fcols: list[str], chunk_cells: int):
     return run
 
 
+def search_from_home(
+    tr: DataFrame,
+    queries: DataFrame,
+    others: Callable[[DataFrame, list[str]], DataFrame],
+    k: int,
+    fcols: list[str],
+    query_block_rows: int = 200_000,
+    chunk_cells: int = 500_000,
+) -> DataFrame:
+    """The k nearest rows of every query in its own block and in those that ``others`` names.
+
+    ``others`` takes the queries with the squared k-th distance in their own
+    block as ``bound``, and gives the asked columns once per further block.
+    Those blocks return only rows within the bound.
+    """
+    features = ", ".join(f"{f} double" for f in fcols)
+    schema = f"qid long, block long, {features}, ids array<long>, squares array<double>, labels array<int>"
+    home = written(_search(tr, queries, _counts(queries), query_block_rows, _first_kernel(k, fcols, chunk_cells), schema), "knn-home")
+    bound = F.when(F.size("squares") < k, F.lit(float("inf"))).otherwise(F.element_at("squares", -1))
+    bounded = home.select("qid", "block", *fcols, bound.alias("bound"))
+    asked = _counts(others(bounded, ["block"]))
+    each = F.explode(F.arrays_zip("ids", "squares", "labels")).alias("n")
+    partial = home.select("qid", each).select(
+        F.col("qid").alias("query_id"), F.col("n.ids").alias("neighbor_id"), F.sqrt("n.squares").alias("distance"), F.col("n.labels").alias("label")
+    )
+    if asked:
+        sent = others(bounded, ["qid", *fcols, "bound", "block"])
+        more = "query_id long, neighbor_id long, distance double, label int"
+        partial = partial.union(_search(tr, sent, asked, query_block_rows, _further_kernel(k, fcols, chunk_cells), more))
+    order = Window.partitionBy("query_id").orderBy(F.col("distance").asc(), F.col("neighbor_id").asc())
+    ranked = partial.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= F.lit(k)).select(*[f.name for f in NEIGHBOR_SCHEMA.fields])
+
+
 def _search_blocks(
     tr: DataFrame, qr: DataFrame, k: int, fcols: list[str], n_train: int, train_block_rows: int, query_block_rows: int, chunk_cells: int
 ) -> DataFrame:
@@ -434,8 +490,6 @@ def _search_blocks(
     features = ", ".join(f"{f} double" for f in fcols)
     tr = tr.mapInPandas(at_home("tid"), f"tid long, tlabel int, {features}, block long")
     qr = written(qr.mapInPandas(at_home("qid"), f"qid long, {features}, block long"), "knn-queries")
-    schema = f"qid long, block long, {features}, ids array<long>, squares array<double>, labels array<int>"
-    home = written(_search(tr, qr, _counts(qr), query_block_rows, _first_kernel(k, fcols, chunk_cells), schema), "knn-home")
 
     def further(columns: list[str]):
         def run(batches):
@@ -449,20 +503,11 @@ def _search_blocks(
 
         return run
 
-    bound = F.when(F.size("squares") < k, F.lit(float("inf"))).otherwise(F.element_at("squares", -1))
-    bounded = home.select("qid", "block", *fcols, bound.alias("bound"))
-    asked = _counts(bounded.mapInPandas(further(["block"]), "block long"))
-    each = F.explode(F.arrays_zip("ids", "squares", "labels")).alias("n")
-    partial = home.select("qid", each).select(
-        F.col("qid").alias("query_id"), F.col("n.ids").alias("neighbor_id"), F.sqrt("n.squares").alias("distance"), F.col("n.labels").alias("label")
-    )
-    if asked:
-        sent = bounded.mapInPandas(further(["qid", *fcols, "bound", "block"]), f"qid long, {features}, bound double, block long")
-        more = "query_id long, neighbor_id long, distance double, label int"
-        partial = partial.union(_search(tr, sent, asked, query_block_rows, _further_kernel(k, fcols, chunk_cells), more))
-    order = Window.partitionBy("query_id").orderBy(F.col("distance").asc(), F.col("neighbor_id").asc())
-    ranked = partial.withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= F.lit(k)).select(*[f.name for f in NEIGHBOR_SCHEMA.fields])
+    def others(bounded: DataFrame, columns: list[str]) -> DataFrame:
+        kinds = {"qid": "long", "bound": "double", "block": "long"}
+        return bounded.mapInPandas(further(columns), ", ".join(f"{c} {kinds.get(c, 'double')}" for c in columns))
+
+    return search_from_home(tr, qr, others, k, fcols, query_block_rows, chunk_cells)
 
 
 def knn_join(

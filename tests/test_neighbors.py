@@ -237,3 +237,14 @@ def test_search_skips_blocks_beyond_a_query_s_reach(spark, monkeypatch):
     assert [r.neighbor_id for r in sorted(found)] == at.ravel().tolist()
     home, further = asked
     assert sum(home.values()) == 1000 and sum(further.values()) < 2000
+
+
+def test_products_in_single_precision_lose_no_neighbour():
+    rng = np.random.default_rng(11)
+    ids = rng.permutation(3000)
+    for size, shift in ((1.0, 1e6), (1e-25, 0.0), (1e25, 0.0), (1e-3, 5e3)):
+        tx, qx = (rng.normal(size=(n, 4)) * size + shift for n in (3000, 200))
+        direct = nearest_in_block_direct(ids, tx, qx, 6)
+        for within in (None, direct[1][:, -1]):
+            fast = nearest_in_block(ids, tx, qx, 6, group=64, within=within)
+            assert np.array_equal(fast[0], direct[0]) and np.array_equal(fast[1], direct[1])
