@@ -17,9 +17,14 @@ Everything runs on Spark:
 * a cluster holding a large share of the rows is cut into sub-blocks of at
   most ``block_rows`` rows by a hash of the id, and a query probing it is
   sent to every sub-block, so no block outgrows a task;
-* blocks are searched with the exact block kernel of
+* a query is searched in its nearest cluster first and takes the k-th distance
+  found there along to the others, which return only rows within it;
+* blocks are searched with the exact block kernels of
   ``labelwise.operators.neighbors`` and the per-block lists are merged with a
   ranking window.
+
+Clusters have a bounded number of rows, so that a query visits few of them: a
+query is shuffled once per cluster that it probes.
 """
 
 from __future__ import annotations
@@ -37,13 +42,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labelwise.functions.hashing import hash_unit
-from labelwise.operators.neighbors import NEIGHBOR_SCHEMA, _block_kernel
-from labelwise.session import default_parallelism, materialise
+from labelwise.operators.neighbors import search_from_home
+from labelwise.session import materialise, written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_CLUSTERS = 20_000
 
+#: Clusters by default, unless they would hold more than ``ROWS_PER_CLUSTER`` rows each.
+CLUSTERS = 32
+ROWS_PER_CLUSTER = 100_000
+
 
 def _nearest_centroids(x: np.ndarray, centroids: np.ndarray, count: int, chunk_cells: int = 1_000_000) -> np.ndarray:
     """Indices of the ``count`` nearest centroids of every row, nearest first.
@@ -154,13 +163,13 @@ def _numbered(df: DataFrame, key: str, id_col: str, features: Sequence[str], *mo
 
 def cluster_rows(
     train: DataFrame, features: Sequence[str], id_col: str = "id", label_col: str = "label",
-    clusters: int | None = None, rounds: int = 2, block_rows: int = 50_000,
+    clusters: int | None = None, rounds: int = 2, block_rows: int = 200_000,
 ) -> ClusteredRows:
-    """Group the training rows around ``clusters`` centroids, by default about the square root of their number."""
+    """Group the training rows around ``clusters`` centroids, by default ``CLUSTERS`` or more."""
     n_train = train.count()
     if n_train == 0:
         raise ValueError("no training rows")
-    clusters = clusters or max(1, min(MAX_CLUSTERS, int(round(math.sqrt(n_train)))))
+    clusters = clusters or min(MAX_CLUSTERS, max(min(CLUSTERS, math.isqrt(n_train)), math.ceil(n_train / ROWS_PER_CLUSTER)))
     fcols = [f"f{j}" for j in range(len(features))]
     tr = _numbered(train, "tid", id_col, features, F.col(label_col).cast("int").alias("tlabel"))
     centroids, sizes = fit_clusters(tr, fcols, clusters, rounds, total_rows=n_train)
@@ -179,38 +188,29 @@ def search_clusters(
     if k < 1:
         raise ValueError("k must be at least 1")
     fcols = [f"f{j}" for j in range(index.features)]
-    probing = _with_nearest(_numbered(queries, "qid", id_col, features), index.centroids, fcols, probes, "probe")
-    probing = probing.withColumn("cluster", F.explode("probe")).join(index.blocks_per_cluster, "cluster").withColumn(
-        "block",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.col("parts") - 1),
-                lambda s: (F.col("cluster") * F.lit(index.stride) + s).cast("long"),
-            )
-        ),
-    ).drop("probe", "cluster", "parts")
-
-    n_blocks = max(default_parallelism(queries.sparkSession), min(sum(index.parts.values()), 4096))
-    kernel = _block_kernel(k, index.features, chunk_cells)
-    partial = (
-        index.placed.repartition(n_blocks, "block")
-        .groupBy("block")
-        .cogroup(probing.repartition(n_blocks, "block").groupBy("block"))
-        .applyInPandas(lambda a, b: kernel(a, b), NEIGHBOR_SCHEMA)
-    )
-    order = Window.partitionBy("query_id").orderBy(F.col("distance").asc(), F.col("neighbor_id").asc())
-    ranked = partial.drop("rank").withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= F.lit(k)).select(*[f.name for f in NEIGHBOR_SCHEMA.fields])
+
+    def blocks(df: DataFrame, count: int) -> DataFrame:
+        """Each query once per block of its ``count`` nearest clusters, as ``part`` of ``parts``."""
+        probing = _with_nearest(df, index.centroids, fcols, count, "probe").withColumn("cluster", F.explode("probe"))
+        each = probing.join(index.blocks_per_cluster, "cluster").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        return each.withColumn("probed", (F.col("cluster") * F.lit(index.stride) + F.col("part")).cast("long"))
+
+    def others(bounded: DataFrame, columns: list[str]) -> DataFrame:
+        return blocks(bounded, probes).where("probed != block").withColumn("block", F.col("probed")).select(*columns)
+
+    home = blocks(_numbered(queries, "qid", id_col, features), 1).where(F.col("part") == F.pmod(F.xxhash64("qid"), F.col("parts")))
+    home = written(home.select("qid", *fcols, F.col("probed").alias("block")), "knn-queries")
+    return search_from_home(index.placed, home, others, k, fcols, chunk_cells=chunk_cells)
 
 
 def approximate_knn(
     train: DataFrame, queries: DataFrame, k: int, features: Sequence[str], id_col: str = "id", label_col: str = "label",
-    clusters: int | None = None, probes: int | None = None, rounds: int = 2, block_rows: int = 50_000, chunk_cells: int = 1_000_000,
+    clusters: int | None = None, probes: int | None = None, rounds: int = 2, block_rows: int = 200_000, chunk_cells: int = 1_000_000,
 ) -> DataFrame:
     """(query_id, rank, neighbor_id, distance, label) from the probed clusters only.
 
-    ``clusters`` defaults to about sqrt(training rows) and ``probes`` to a
-    third of them (at least 8); on the collision events that returns a k-th
+    ``clusters`` defaults to ``CLUSTERS``, more if they would be too large, and
+    ``probes`` to a third of them (at least 8); on the collision events that returns a k-th
     distance within 5% of the exact one for over 99% of queries.
     """
     index = cluster_rows(train, features, id_col, label_col, clusters, rounds, block_rows)

@@ -248,3 +248,12 @@ def test_products_in_single_precision_lose_no_neighbour():
         for within in (None, direct[1][:, -1]):
             fast = nearest_in_block(ids, tx, qx, 6, group=64, within=within)
             assert np.array_equal(fast[0], direct[0]) and np.array_equal(fast[1], direct[1])
+
+
+def test_a_query_visits_no_more_clusters_as_the_table_grows(spark, monkeypatch):
+    from labelwise.operators import approximate
+
+    train = spark.range(5000).selectExpr("id", "0 as label", "cast(id * 7919 % 997 as double) as a", "cast(id * 31 % 613 as double) as b")
+    assert len(approximate.cluster_rows(train, ["a", "b"]).centroids) <= approximate.CLUSTERS
+    monkeypatch.setattr(approximate, "ROWS_PER_CLUSTER", 100)
+    assert len(approximate.cluster_rows(train, ["a", "b"]).centroids) == 50
