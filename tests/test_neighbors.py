@@ -257,3 +257,12 @@ def test_a_query_visits_no_more_clusters_as_the_table_grows(spark, monkeypatch):
     assert len(approximate.cluster_rows(train, ["a", "b"]).centroids) <= approximate.CLUSTERS
     monkeypatch.setattr(approximate, "ROWS_PER_CLUSTER", 100)
     assert len(approximate.cluster_rows(train, ["a", "b"]).centroids) == 50
+
+
+def test_recall_searches_few_clusters_by_default(spark):
+    from labelwise.operators.approximate import CLUSTERS, recall_by_probes
+
+    train = spark.range(3000).selectExpr("id", "0 as label", "cast(id * 7919 % 997 as double) as a", "cast(id * 31 % 613 as double) as b")
+    test = train.where("id % 50 = 0")
+    found = sorted(recall_by_probes(train, test, knn_join(train, test, 5, ["a", "b"]), 5, ["a", "b"]).collect())
+    assert len(found) >= 3 and found[-1].probes <= CLUSTERS and found[-1].matched == test.count()
