@@ -54,8 +54,15 @@ NEIGHBOR_SCHEMA = T.StructType(
 )
 
 
-#: About how many neighbouring queries walk through the boxes of a block at once.
+#: Most queries that are compared with the boxes of a block at once, and most such comparisons.
 TOGETHER = 8_192
+BOX_CELLS = 16_000_000
+
+#: Groups that a query looks into before all others, those with the nearest boxes.
+NEAREST_FIRST = 12
+
+#: Candidates that are scored together.
+CANDIDATES = 100_000
 
 #: Most queries in one matrix product, so that its result stays in the processor's cache.
 TILE = 512
@@ -82,13 +89,24 @@ def _halves(x: np.ndarray, rows: np.ndarray) -> tuple[int, float, np.ndarray, np
     return axis, float(values[ranked[middle], axis]), rows[ranked[:middle]], rows[ranked[middle:]]
 
 
+def _axes_cut(cuts) -> list[int]:
+    """The axes along which nested cuts part the rows."""
+    found, waiting = set(), [cuts]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, tuple):
+            found.add(node[0])
+            waiting += node[2:]
+    return sorted(found)
+
+
 def nearest_in_block(
     train_ids: np.ndarray,
     train_x: np.ndarray,
     query_x: np.ndarray,
     k: int,
     chunk_cells: int = 1_000_000,
-    group: int = 1_024,
+    group: int = 512,
     within: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Indices into the training block and squared distances of each query's k nearest rows.
@@ -98,14 +116,14 @@ def nearest_in_block(
     missing; their places hold index -1 and an infinite distance.
 
     The training rows are halved along their principal axes into groups of at
-    most ``group`` rows, each with its bounding box.  Queries near each other
-    walk through the boxes together, nearest box first, and leave out every
-    box beyond their k-th distance so far.  In a group, candidates come from
-    the expansion |q|^2 + |t|^2 - 2 q.t around the group's middle, one matrix
-    product in single precision per chunk of queries.  All comparisons allow
-    for rounding, and candidates are scored exactly, summing squared
-    differences feature by feature, so the result equals that of comparing
-    all pairs.
+    most ``group`` rows, each with its bounding box.  Every query first looks
+    into a few groups with the nearest boxes, which gives a
+    k-th distance close to the final one, and then into every other group
+    whose box is within it.  In a group, candidates come from the expansion
+    |q|^2 + |t|^2 - 2 q.t around the group's middle, one matrix product in
+    single precision per chunk of queries.  All comparisons allow for
+    rounding, and candidates are scored exactly, summing squared differences
+    feature by feature, so the result equals that of comparing all pairs.
     """
     by_id = np.argsort(train_ids, kind="stable")
     tx = np.ascontiguousarray(train_x[by_id], dtype=np.float64)
@@ -121,31 +139,24 @@ def nearest_in_block(
     scale = np.einsum("ij,ij->i", tx, tx).max() + centre @ centre
     slack = _rounding(d) * (np.einsum("ij,ij->i", qx, qx) + scale) + np.finfo(np.float64).tiny
     limit = (np.full(q_total, np.inf) if within is None else np.asarray(within, dtype=np.float64)) + slack
-    single = np.finfo(np.float32)
+    eps, tiny = float(np.finfo(np.float32).eps), 4 * (d + 4) * float(np.finfo(np.float32).tiny)
     kind = np.float32 if max(np.abs(turned).max(), np.abs(asked).max()) < 1e15 else np.float64  # squares must not overflow
 
+    groups, boxes = [], []
+
     def build(rows: np.ndarray):
-        """(low corner, high corner, rows, matrix for the product, None) or (low, high, None, cut, children)."""
+        """Nested cuts down to the numbers of the groups; a group is (middle, squared reach, rows, matrix for the product)."""
+        if len(rows) > group:
+            axis, cut, lower, upper = _halves(turned, rows)
+            return axis, cut, build(lower), build(upper)
         low, high = turned[rows].min(axis=0), turned[rows].max(axis=0)
-        if len(rows) <= group:
-            part = turned[rows] - (low + high) / 2
-            right = np.full((d + 2, -(-len(rows) // 8) * 8), np.inf, dtype=kind)
-            right[:d], right[d + 1] = 0.0, 1.0
-            right[:d, : len(rows)], right[d, : len(rows)] = -2.0 * part.T, np.einsum("ij,ij->i", part, part)
-            return low, high, rows, right, None
-        axis, cut, lower, upper = _halves(turned, rows)
-        return low, high, None, (axis, cut), (build(lower), build(upper))
-
-    def together(node, queries: np.ndarray, most: int):
-        """Sets of queries that lie near each other, of at most ``most`` if the boxes tell them apart, and their boxes."""
-        if len(queries) <= most or node[4] is None:
-            if len(queries):
-                yield node, queries
-            return
-        axis, cut = node[3]
-        below = asked[queries, axis] < cut
-        yield from together(node[4][0], queries[below], most)
-        yield from together(node[4][1], queries[~below], most)
+        part = turned[rows] - (low + high) / 2
+        right = np.full((d + 2, -(-len(rows) // 8) * 8), np.inf, dtype=kind)
+        right[:d], right[d + 1] = 0.0, 1.0
+        right[:d, : len(rows)], right[d, : len(rows)] = -2.0 * part.T, np.einsum("ij,ij->i", part, part)
+        boxes.append((low, high))
+        groups.append(((low + high) / 2, np.square(high - low).sum() / 4, rows, right))
+        return len(groups) - 1
 
     def tighten(rows: np.ndarray, queries: np.ndarray) -> None:
         """No k-th distance exceeds the k-th among the rows of any one group."""
@@ -155,31 +166,26 @@ def nearest_in_block(
             bound = np.partition(approx, kk - 1, axis=1)[:, kk - 1] + np.einsum("ij,ij->i", at, at) + 2.0 * slack[queries]
             limit[queries] = np.minimum(limit[queries], bound)
 
-    def candidates(node, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def candidates(number: int, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of queries and rows that may lie within the query's limit."""
-        at = asked[queries] - (node[0] + node[1]) / 2
+        middle, reach, rows, right = groups[number]
+        at = asked.take(queries, axis=0)
+        at -= middle
         size, most = np.einsum("ij,ij->i", at, at), limit[queries]
-        reach = np.square(node[1] - node[0]).sum() / 4
-        left = np.ones((len(queries), d + 2), dtype=kind)
-        left[:, :d] = at
-        left[:, d + 1] = size - most - 4 * (d + 4) * (single.eps * (size + reach + most) + single.tiny)
+        left = np.empty((len(queries), d + 2), dtype=kind)
+        left[:, :d], left[:, d] = at, 1.0
+        left[:, d + 1] = size - most - (size + reach + most) * (4 * (d + 4) * eps) - tiny
         # Eight answers are looked at together.
-        far = (left @ node[3] > 0.0).view(np.uint64)
+        far = (left @ right > 0.0).view(np.uint64)
         row, word = np.divmod(np.flatnonzero(far != 0x0101010101010101), far.shape[1])
         place, bit = np.nonzero(far[row, word].view(np.uint8).reshape(-1, 8) == 0)
         col = word[place] * 8 + bit
-        inside = col < len(node[2])
+        inside = col < len(rows)
         return row[place][inside], col[inside]
 
-    def score(node, queries: np.ndarray) -> None:
-        at, col = candidates(node, queries)
-        if len(at) > 8 * kk * len(queries):
-            tighten(node[2], queries)
-            at, col = candidates(node, queries)
-        if not len(at):
-            return
-        query, row = queries[at], node[2][col]
-        exact = np.zeros(len(at))
+    def score(query: np.ndarray, row: np.ndarray) -> None:
+        """Puts candidate rows into the lists of their queries."""
+        exact = np.zeros(len(query))
         for j in range(d):
             diff = qx[query, j] - tx[row, j]
             exact += diff * diff
@@ -187,6 +193,8 @@ def nearest_in_block(
         query, row, exact = query[closer], row[closer], exact[closer]
         if not len(query):
             return
+        by_query = np.argsort(query, kind="stable")
+        query, row, exact = query[by_query], row[by_query], exact[by_query]
         first = np.flatnonzero(np.r_[True, query[1:] != query[:-1]])
         changed = query[first]
         place = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(query)]))
@@ -198,29 +206,68 @@ def nearest_in_block(
         best[changed], found[changed] = exact[top], row[top]
         limit[changed] = np.minimum(limit[changed], best[changed, -1] + slack[changed])
 
-    def outside(node, points: np.ndarray) -> np.ndarray:
-        gap = np.maximum(node[0] - points, points - node[1])
-        np.maximum(gap, 0.0, out=gap)
-        return np.einsum("ij,ij->i", gap, gap)
+    def gaps(at: np.ndarray) -> np.ndarray:
+        """Squared distances, rounded down, from every group's box (rows) to the queries (columns)."""
+        out = np.zeros((len(groups), len(at)), dtype=kind)
+        columns = np.ascontiguousarray(at.T, dtype=kind)
+        room = np.empty((8, 2_048), dtype=kind)  # small enough for the processor's cache
+        for first in range(0, len(groups), 8):
+            for start in range(0, len(at), 2_048):
+                total = out[first : first + 8, start : start + 2_048]
+                gap = room[: total.shape[0], : total.shape[1]]
+                for j in parted:
+                    np.subtract(columns[j, start : start + 2_048], middles[first : first + 8, j, None], out=gap)
+                    np.abs(gap, out=gap)
+                    np.subtract(gap, halves[first : first + 8, j, None], out=gap)
+                    np.maximum(gap, 0.0, out=gap)
+                    np.multiply(gap, gap, out=gap)
+                    total += gap
+        out *= kind(1.0 - 2 * (d + 4) * np.finfo(kind).eps)
+        return out
 
-    root = build(np.arange(t))
+    def visit(asking) -> None:
+        """Looks into groups, each for some queries; ``asking`` gives both."""
+        waiting, size = [], 0
+        for number, queries in asking:
+            for start in range(0, len(queries), step):
+                some = queries[start : start + step]
+                at, col = candidates(number, some)
+                if len(at) > 8 * kk * len(some):
+                    tighten(groups[number][2], some)
+                    at, col = candidates(number, some)
+                waiting.append((some[at], groups[number][2][col]))
+                size += len(at)
+                if size > CANDIDATES:
+                    score(*map(np.concatenate, zip(*waiting)))
+                    waiting, size = [], 0
+        if size:
+            score(*map(np.concatenate, zip(*waiting)))
+
+    cuts = build(np.arange(t))
+    low, high = np.moveaxis(np.array(boxes), 1, 0)
+    margin = 4.0 * np.finfo(kind).eps * (np.abs(turned).max(axis=0) + np.abs(asked).max(axis=0))
+    middles, halves = ((low + high) / 2).astype(kind), ((high - low) / 2 + margin).astype(kind)
+    parted = _axes_cut(cuts)  # along the others all boxes are about as long as the block
     step = max(1, min(TILE, chunk_cells // group))
-    for node, queries in together(root, np.arange(q_total), 0):
+    own = _part_of(cuts, asked)
+    order = np.argsort(own, kind="stable")
+    for queries in np.split(order, np.flatnonzero(np.diff(own[order])) + 1):
         for start in range(0, len(queries), step):
-            tighten(node[2], queries[start : start + step])
-    for _, queries in together(root, np.arange(q_total), TOGETHER):
-        middle = asked[queries].mean(axis=0)[None, :]
-        waiting = [(root, queries)]
-        while waiting:
-            node, near = waiting.pop()
-            near = near[outside(node, asked[near]) <= limit[near]]
-            if not len(near):
-                continue
-            if node[4] is None:
-                for start in range(0, len(near), step):
-                    score(node, near[start : start + step])
-            else:
-                waiting += [(child, near) for child in sorted(node[4], key=lambda c: -outside(c, middle)[0])]
+            tighten(groups[own[queries[0]]][2], queries[start : start + step])
+    together = max(1, min(TOGETHER, BOX_CELLS // len(groups)))
+    for start in range(0, q_total, together):
+        near = order[start : start + together]
+        gap = gaps(asked[near])
+        if NEAREST_FIRST < len(groups):
+            number = np.argpartition(gap.T, NEAREST_FIRST, axis=1)[:, :NEAREST_FIRST].ravel()
+            place = np.repeat(np.arange(len(near)), NEAREST_FIRST)
+            reached = gap[number, place] <= limit[near[place]]
+            gap[number, place] = np.inf
+            by_group = np.argsort(number[reached], kind="stable")
+            number, place = number[reached][by_group], place[reached][by_group]
+            ends = np.searchsorted(number, np.arange(len(groups) + 1))
+            visit((g, near[place[ends[g] : ends[g + 1]]]) for g in range(len(groups)))
+        visit((g, near[(gap[g] <= limit[near]) & (gap[g] < np.inf)]) for g in range(len(groups)))
     return np.append(by_id, -1)[found], best
 
 

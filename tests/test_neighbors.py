@@ -266,3 +266,18 @@ def test_recall_searches_few_clusters_by_default(spark):
     test = train.where("id % 50 = 0")
     found = sorted(recall_by_probes(train, test, knn_join(train, test, 5, ["a", "b"]), 5, ["a", "b"]).collect())
     assert len(found) >= 3 and found[-1].probes <= CLUSTERS and found[-1].matched == test.count()
+
+
+def test_small_groups_and_steps_lose_no_neighbour(monkeypatch):
+    from labelwise.operators import neighbors
+
+    for name, value in (("NEAREST_FIRST", 3), ("CANDIDATES", 40), ("BOX_CELLS", 2_000), ("TOGETHER", 64)):
+        monkeypatch.setattr(neighbors, name, value)
+    rng = np.random.default_rng(19)
+    tx, qx = (rng.normal(size=(n, 5)) * [9, 4, 1, 1, 0.1] + [500, 0, 0, 0, 0] for n in (2000, 300))
+    tx[:90] = tx[0]  # more equal rows than a group holds
+    qx[:5], ids = tx[0], rng.permutation(2000)
+    direct = nearest_in_block_direct(ids, tx, qx, 7)
+    for within in (None, direct[1][:, -1]):
+        fast = nearest_in_block(ids, tx, qx, 7, group=32, within=within)
+        assert np.array_equal(fast[0], direct[0]) and np.array_equal(fast[1], direct[1])
