@@ -613,16 +613,45 @@ def majority_vote(neighbors: DataFrame, query_col: str = "query_id", label_col:
     return voted.select(F.col(query_col).alias("id"), "prediction")
 
 
+def _vote_lists(k_max: int):
+    """Pandas function from labels in order of rank to the vote of the first 1, 2, ..., ``k_max`` of them."""
+
+    def votes(lists: pd.Series) -> pd.Series:
+        sizes = lists.str.len().to_numpy()
+        labels = np.full((len(lists), k_max), np.nan)  # a null label has no vote
+        labels[np.arange(k_max) < sizes[:, None]] = np.concatenate([*lists, []]).astype(np.float64)
+        counts, out = np.zeros(labels.shape), np.empty(labels.shape)
+        for k in range(k_max):
+            counts += labels == labels[:, k, None]
+            so_far = counts[:, : k + 1]
+            top = np.maximum(so_far.max(axis=1, keepdims=True), 1)
+            out[:, k] = np.where(so_far == top, labels[:, : k + 1], np.inf).min(axis=1)
+        known = np.isfinite(out)
+        return pd.Series(list(np.where(known, np.where(known, out, 0).astype(np.int64).astype(object), None)), dtype=object)
+
+    return F.pandas_udf(votes, "array<int>")
+
+
+def vote_lists(neighbors: DataFrame, k_max: int) -> DataFrame:
+    """(id, predictions): the votes for k = 1, 2, ..., ``k_max`` as one array, from one list of k_max neighbours."""
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "label")))
+    lists = neighbors.groupBy("query_id").agg(ranked.alias("ranked"))
+    return lists.select(F.col("query_id").alias("id"), _vote_lists(k_max)(F.col("ranked.label")).alias("predictions"))
+
+
+def for_each_k(lists: DataFrame) -> DataFrame:
+    """One row per k in place of the array ``predictions``: k and prediction, beside the other columns."""
+    others = [c for c in lists.columns if c != "predictions"]
+    each = lists.select(*others, F.posexplode("predictions").alias("k", "prediction"))
+    return each.withColumn("k", F.col("k") + 1)
+
+
 def votes_for_each_k(neighbors: DataFrame, k_max: int) -> DataFrame:
     """(id, k, prediction) for every k in 1..k_max from one list of k_max neighbours.
 
-    A neighbour of rank r votes for every k >= r; one aggregation then takes
-    the mode per (query, k).  (Voting on label prefixes inside each row with
-    higher-order functions measured 2.4 times slower.)
+    Joins are cheaper on ``vote_lists``, which has one row per query.
     """
-    per_k = neighbors.withColumn("k", F.explode(F.sequence(F.col("rank"), F.lit(k_max))))
-    voted = per_k.groupBy("query_id", "k").agg(F.mode("label", deterministic=True).alias("prediction"))
-    return voted.select(F.col("query_id").alias("id"), "k", "prediction")
+    return for_each_k(vote_lists(neighbors, k_max)).select("id", "k", "prediction")
 
 
 def align_predictions(truth: DataFrame, predictions: DataFrame, id_col: str = "id") -> DataFrame:

@@ -18,12 +18,13 @@ from labelwise.functions.hashing import hash_fold
 from labelwise.operators.metrics import accuracy_for_each, accuracy_summary, confusion_counts
 from labelwise.operators.neighbors import (
     align_predictions,
+    for_each_k,
     keep_ordered,
     knn_join,
     majority_vote,
     separate_features_labels,
     standardise,
-    votes_for_each_k,
+    vote_lists,
 )
 from labelwise.operators.split import first_rows, hash_sample, sequential_holdout
 from labelwise.operators.validation import assert_unique, problem_rows, usable_rows
@@ -199,9 +200,9 @@ def knn_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_k_sweep(spark: SparkSession, data_dir: str, k_max: int = 15) -> DataFrame:
     """Hold-out accuracy for every k in 1..k_max from one search for k_max neighbours."""
     train, test = collision_tables(spark, data_dir)
-    per_k = votes_for_each_k(knn_join(train, test, k_max, FEATURES), k_max)
+    votes = vote_lists(knn_join(train, test, k_max, FEATURES), k_max)
     truth = test.select("id", "label")
-    scored = per_k.join(truth, "id")
+    scored = for_each_k(votes.join(truth, "id"))
     summary = accuracy_summary(scored, by=["k"])
     ks = spark.range(1, k_max + 1).select(F.col("id").cast("int").alias("k"))
     out = ks.join(summary, "k", "left")

@@ -14,7 +14,7 @@ from labelwise.functions.hashing import hash_fold, hash_unit, split_side
 from labelwise.operators.gaussian import fit_gaussian
 from labelwise.operators.metrics import accuracy_for_each, accuracy_summary, confusion_counts
 from labelwise.operators.mixed import predict_mixed
-from labelwise.operators.neighbors import align_predictions, knn_join, majority_vote, votes_for_each_k
+from labelwise.operators.neighbors import align_predictions, for_each_k, knn_join, majority_vote, vote_lists
 from labelwise.operators.distributions import drift, long_values
 from labelwise.operators.readings import (
     arrival_lags,
@@ -229,8 +229,8 @@ def knn_k_sweep(spark: SparkSession, data_dir: str, k_max: int = 15) -> DataFram
     train = df.where(F.col("split") == "train")
     test = df.where(F.col("split") == "test")
     n_train, n_test = _side_sizes(df)
-    per_k = votes_for_each_k(knn_join(train, test, k_max, FEATURES, train_rows=n_train, query_rows=n_test), k_max)
-    summary = accuracy_summary(per_k.join(test.select("id", "label"), "id"), by=["k"])
+    votes = vote_lists(knn_join(train, test, k_max, FEATURES, train_rows=n_train, query_rows=n_test), k_max)
+    summary = accuracy_summary(for_each_k(votes.join(test.select("id", "label"), "id")), by=["k"])
     keys = spark.range(1, k_max + 1).select(F.col("id").cast("int").alias("k"))
     return accuracy_for_each(summary, keys, "k")
 

@@ -281,3 +281,14 @@ def test_small_groups_and_steps_lose_no_neighbour(monkeypatch):
     for within in (None, direct[1][:, -1]):
         fast = nearest_in_block(ids, tx, qx, 7, group=32, within=within)
         assert np.array_equal(fast[0], direct[0]) and np.array_equal(fast[1], direct[1])
+
+
+def test_votes_for_every_k_are_one_row_per_query(spark):
+    from labelwise.operators.neighbors import vote_lists
+
+    labels = {1: [2, 1, 1, 2], 2: [None, 3], 3: [None], 4: [-5, 7, -5, 7]}
+    rows = [(q, rank, label) for q, found in labels.items() for rank, label in enumerate(found, 1)]
+    neighbours = spark.createDataFrame(rows, "query_id long, rank int, label int").repartition(3)
+    found = {r.id: r.predictions for r in vote_lists(neighbours, 5).collect()}
+    assert found == {1: [2, 1, 1, 1, 1], 2: [None, 3, 3, 3, 3], 3: [None] * 5, 4: [-5, -5, -5, -5, -5]}
+    assert vote_lists(neighbours.limit(0), 5).count() == 0
