@@ -34,6 +34,7 @@ import sys
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark import cloudpickle
@@ -42,7 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labelwise.functions.hashing import hash_unit
-from labelwise.operators.neighbors import search_from_home
+from labelwise.operators.neighbors import search_from_home, search_own_blocks
 from labelwise.session import materialise, written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -181,26 +182,36 @@ def cluster_rows(
     return index
 
 
-def search_clusters(
-    index: ClusteredRows, queries: DataFrame, k: int, features: Sequence[str], probes: int, id_col: str = "id", chunk_cells: int = 1_000_000
+def _probed_blocks(index: ClusteredRows, df: DataFrame, count: int) -> DataFrame:
+    """Each query once per block of its ``count`` nearest clusters, as ``part`` of ``parts``."""
+    fcols = [f"f{j}" for j in range(index.features)]
+    probing = _with_nearest(df, index.centroids, fcols, count, "probe").withColumn("cluster", F.explode("probe"))
+    each = probing.join(index.blocks_per_cluster, "cluster").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return each.withColumn("probed", (F.col("cluster") * F.lit(index.stride) + F.col("part")).cast("long"))
+
+
+def search_nearest_cluster(
+    index: ClusteredRows, queries: DataFrame, k: int, features: Sequence[str], id_col: str = "id", chunk_cells: int = 1_000_000
 ) -> DataFrame:
-    """(query_id, rank, neighbor_id, distance, label): the k nearest rows of each query's ``probes`` nearest clusters."""
+    """Each query with the k nearest rows of one block of its nearest cluster, where every search begins."""
     if k < 1:
         raise ValueError("k must be at least 1")
     fcols = [f"f{j}" for j in range(index.features)]
+    own = _probed_blocks(index, _numbered(queries, "qid", id_col, features), 1).where(F.col("part") == F.pmod(F.xxhash64("qid"), F.col("parts")))
+    own = written(own.select("qid", *fcols, F.col("probed").alias("block")), "knn-queries")
+    return search_own_blocks(index.placed, own, k, fcols, chunk_cells=chunk_cells)
 
-    def blocks(df: DataFrame, count: int) -> DataFrame:
-        """Each query once per block of its ``count`` nearest clusters, as ``part`` of ``parts``."""
-        probing = _with_nearest(df, index.centroids, fcols, count, "probe").withColumn("cluster", F.explode("probe"))
-        each = probing.join(index.blocks_per_cluster, "cluster").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        return each.withColumn("probed", (F.col("cluster") * F.lit(index.stride) + F.col("part")).cast("long"))
+
+def search_clusters(index: ClusteredRows, begun: DataFrame, k: int, probes: int, chunk_cells: int = 1_000_000) -> DataFrame:
+    """(query_id, rank, neighbor_id, distance, label): the k nearest rows of each query's ``probes`` nearest clusters.
+
+    ``begun`` comes from ``search_nearest_cluster`` and serves any number of probes.
+    """
 
     def others(bounded: DataFrame, columns: list[str]) -> DataFrame:
-        return blocks(bounded, probes).where("probed != block").withColumn("block", F.col("probed")).select(*columns)
+        return _probed_blocks(index, bounded, probes).where("probed != block").withColumn("block", F.col("probed")).select(*columns)
 
-    home = blocks(_numbered(queries, "qid", id_col, features), 1).where(F.col("part") == F.pmod(F.xxhash64("qid"), F.col("parts")))
-    home = written(home.select("qid", *fcols, F.col("probed").alias("block")), "knn-queries")
-    return search_from_home(index.placed, home, others, k, fcols, chunk_cells=chunk_cells)
+    return search_from_home(index.placed, begun, others, k, [f"f{j}" for j in range(index.features)], chunk_cells=chunk_cells)
 
 
 def approximate_knn(
@@ -214,7 +225,8 @@ def approximate_knn(
     distance within 5% of the exact one for over 99% of queries.
     """
     index = cluster_rows(train, features, id_col, label_col, clusters, rounds, block_rows)
-    return search_clusters(index, queries, k, features, probes or max(8, len(index.centroids) // 3), id_col, chunk_cells)
+    begun = search_nearest_cluster(index, queries, k, features, id_col, chunk_cells)
+    return search_clusters(index, begun, k, probes or max(8, len(index.centroids) // 3), chunk_cells)
 
 
 def recall_by_probes(
@@ -223,22 +235,27 @@ def recall_by_probes(
     """Per number of probes: queries whose k neighbours equal the ``exact`` ones, their share, and the search's seconds.
 
     The clusters are fitted and written once.  Searches take one, a tenth, a third, two thirds and all of
-    them; a larger one covers the smaller ones' clusters, so recall never falls.
+    them; a larger one covers the smaller ones' clusters, so recall never falls.  All begin in a query's
+    nearest cluster: that step is done once, and its seconds count for each search.
     """
     spark, schema = train.sparkSession, "probes int, test_rows long, matched long, recall double, seconds double"
-    neighbours = lambda found: found.groupBy("query_id").agg(F.sort_array(F.collect_list("neighbor_id")).alias("ids"))
+    neighbours = lambda found, *keys: found.groupBy(*keys, "query_id").agg(F.sort_array(F.collect_list("neighbor_id")).alias("ids"))
     total = queries.count()
-    truth = materialise(neighbours(exact))
     index = cluster_rows(train, features, clusters=clusters)
-    index.placed = materialise(index.placed)
+    index.placed = written(index.placed, "knn-clusters")
     groups = len(index.centroids)
-    report = []
+    began = time.monotonic()
+    begun = search_nearest_cluster(index, queries, k, features)
+    first = time.monotonic() - began
+    seconds, searches = {}, []
     for probes in sorted({1, max(1, groups // 10), max(1, groups // 3), max(1, 2 * groups // 3), groups}):
         began = time.monotonic()
-        found = materialise(search_clusters(index, queries, k, features, probes))
-        seconds = time.monotonic() - began
-        matched = neighbours(found).join(truth, ["query_id", "ids"]).count()
-        report.append((probes, total, matched, matched / total if total else None, seconds))
+        found = written(search_clusters(index, begun, k, probes), "knn-found")
+        seconds[probes] = first + time.monotonic() - began
+        searches.append(found.select(F.lit(probes).alias("probes"), "query_id", "neighbor_id"))
+    same = neighbours(reduce(DataFrame.union, searches), "probes").join(neighbours(exact), ["query_id", "ids"])
+    matched = {r["probes"]: r["count"] for r in same.groupBy("probes").count().collect()}
+    report = [(p, total, matched.get(p, 0), matched.get(p, 0) / total if total else None, s) for p, s in seconds.items()]
     return spark.createDataFrame(report, schema)
 
 

@@ -486,9 +486,18 @@ def _further_kernel(k: int, fcols: list[str], chunk_cells: int):
     return run
 
 
+def search_own_blocks(
+    tr: DataFrame, queries: DataFrame, k: int, fcols: list[str], query_block_rows: int = 200_000, chunk_cells: int = 500_000
+) -> DataFrame:
+    """Every query with its features, its block and, as arrays, the k nearest rows of that block; written once."""
+    features = ", ".join(f"{f} double" for f in fcols)
+    schema = f"qid long, block long, {features}, ids array<long>, squares array<double>, labels array<int>"
+    return written(_search(tr, queries, _counts(queries), query_block_rows, _first_kernel(k, fcols, chunk_cells), schema), "knn-home")
+
+
 def search_from_home(
     tr: DataFrame,
-    queries: DataFrame,
+    home: DataFrame,
     others: Callable[[DataFrame, list[str]], DataFrame],
     k: int,
     fcols: list[str],
@@ -497,13 +506,11 @@ def search_from_home(
 ) -> DataFrame:
     """The k nearest rows of every query in its own block and in those that ``others`` names.
 
-    ``others`` takes the queries with the squared k-th distance in their own
-    block as ``bound``, and gives the asked columns once per further block.
-    Those blocks return only rows within the bound.
+    ``home`` comes from ``search_own_blocks``.  ``others`` takes the queries
+    with the squared k-th distance in their own block as ``bound``, and gives
+    the asked columns once per further block.  Those blocks return only rows
+    within the bound.
     """
-    features = ", ".join(f"{f} double" for f in fcols)
-    schema = f"qid long, block long, {features}, ids array<long>, squares array<double>, labels array<int>"
-    home = written(_search(tr, queries, _counts(queries), query_block_rows, _first_kernel(k, fcols, chunk_cells), schema), "knn-home")
     bound = F.when(F.size("squares") < k, F.lit(float("inf"))).otherwise(F.element_at("squares", -1))
     bounded = home.select("qid", "block", *fcols, bound.alias("bound"))
     asked = _counts(others(bounded, ["block"]))
@@ -554,7 +561,8 @@ def _search_blocks(
         kinds = {"qid": "long", "bound": "double", "block": "long"}
         return bounded.mapInPandas(further(columns), ", ".join(f"{c} {kinds.get(c, 'double')}" for c in columns))
 
-    return search_from_home(tr, qr, others, k, fcols, query_block_rows, chunk_cells)
+    home = search_own_blocks(tr, qr, k, fcols, query_block_rows, chunk_cells)
+    return search_from_home(tr, home, others, k, fcols, query_block_rows, chunk_cells)
 
 
 def knn_join(

@@ -292,3 +292,16 @@ def test_votes_for_every_k_are_one_row_per_query(spark):
     found = {r.id: r.predictions for r in vote_lists(neighbours, 5).collect()}
     assert found == {1: [2, 1, 1, 1, 1], 2: [None, 3, 3, 3, 3], 3: [None] * 5, 4: [-5, -5, -5, -5, -5]}
     assert vote_lists(neighbours.limit(0), 5).count() == 0
+
+
+def test_recall_searches_the_nearest_cluster_once_for_all_probe_counts(spark, monkeypatch):
+    from labelwise.operators import approximate, neighbors
+
+    train = spark.range(3000).selectExpr("id", "0 as label", "cast(id * 7919 % 997 as double) as a", "cast(id * 31 % 613 as double) as b")
+    test = train.where("id % 50 = 0")
+    exact = knn_join(train, test, 5, ["a", "b"])
+    searches, search = [], neighbors._search
+    monkeypatch.setattr(neighbors, "_search", lambda tr, qr, n, *more: searches.append(n) or search(tr, qr, n, *more))
+    found = approximate.recall_by_probes(train, test, exact, 5, ["a", "b"], clusters=20).collect()
+    assert len(found) == 5 and found[-1].recall == 1.0
+    assert len(searches) == len(found)  # the shared step, and one search for each count above one
